@@ -1,0 +1,100 @@
+"""Read one huge CSV file with quoted line breaks in many tasks.
+
+A line starts a record exactly if an even number of quotes stands before it in its file. One
+pass counts the quotes of each block, which tells every block whether it begins inside a quoted
+field. Blocks then put their own records together, and only the records that cross a border
+between blocks are joined afterwards.
+
+This needs quotes to be balanced as RFC 4180 has them. A quote inside an unquoted field fails
+the job.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ordermart.functions import csv_text
+
+
+def has_quoted_line_breaks(spark: SparkSession, pattern: str) -> bool:
+    """Whether any record spans lines. If none does, Spark's own reader can split the files."""
+    return not _lines(spark, pattern).where(F.col("quotes") % 2 == 1).isEmpty()
+
+
+def read_in_blocks(spark: SparkSession, pattern: str, columns: list[str]) -> DataFrame:
+    """The records of the files as text columns. Every file must have ``columns`` as its header."""
+    pieces = _record_pieces(_lines(spark, pattern), columns)
+    complete = (F.col("piece") > 0) & ~F.col("ends_open")
+    in_file = Window.partitionBy("file").orderBy("block", "piece")
+    mended = (
+        pieces.where(~complete)
+        .withColumn("record", F.count_if(F.col("piece") > 0).over(in_file))
+        .groupBy("file", "record")
+        .agg(_joined_text("block"))
+    )
+    records = pieces.where(complete).select("text").union(mended.select("text"))
+
+    record = _without_line_end(F.col("text"))
+    split = records.select(record.alias("record"), csv_text.split_fields(record).alias("fields"))
+    readable = (F.size("fields") == len(columns)) & csv_text.is_well_quoted(F.col("record"))
+    fields = F.when(readable, F.col("fields")).otherwise(_fail("unreadable record: ", "record"))
+    return split.select(fields.alias("fields")).select(
+        [F.get("fields", index).alias(name) for index, name in enumerate(columns)]
+    )
+
+
+def _lines(spark: SparkSession, pattern: str) -> DataFrame:
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(pattern, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+        quotes.alias("quotes"),
+    )
+
+
+def _quotes_before_blocks(lines: DataFrame) -> DataFrame:
+    in_file = Window.partitionBy("file")
+    balanced = F.sum("quotes").over(in_file) % 2 == 0
+    before = F.sum("quotes").over(in_file.orderBy("block")) - F.col("quotes")
+    checked = F.when(balanced, before).otherwise(_fail("a quote is never closed in ", "file"))
+    per_block = lines.groupBy("file", "block").agg(F.sum("quotes").alias("quotes"))
+    return per_block.select("file", "block", checked.alias("quotes_before"))
+
+
+def _record_pieces(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Each block's lines, joined into records. Piece 0 continues a record of the block before."""
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    quotes_through = F.col("quotes_before") + F.sum("quotes").over(in_block)
+    filled = ~F.col("text").isin("", "\r")
+    marked = (
+        lines.join(_quotes_before_blocks(lines), ["file", "block"])
+        .withColumn("ends_open", quotes_through % 2 == 1)
+        .withColumn("starts", F.col("ends_open") == (F.col("quotes") % 2 == 1))
+        .where(filled | ~F.col("starts"))
+        .withColumn("piece", F.count_if("starts").over(in_block))
+    )
+    is_header = (F.col("block") == 0) & (F.col("piece") == 1)
+    expected = csv_text.split_fields(_without_line_end(F.col("text"))) == F.lit(columns)
+    keep = F.when(~is_header, True).when(expected, False).otherwise(_fail("changed header in ", "file"))
+    return (
+        marked.where(keep)
+        .groupBy("file", "block", "piece")
+        .agg(_joined_text("line"), F.max_by("ends_open", "line").alias("ends_open"))
+    )
+
+
+def _joined_text(order: str) -> Column:
+    """Aggregate: the lines of one record, in order."""
+    parts = F.sort_array(F.collect_list(F.struct(order, "text")))
+    return F.array_join(parts["text"], "\n").alias("text")
+
+
+def _without_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _fail(message: str, detail: str) -> Column:
+    return F.raise_error(F.concat(F.lit(message), detail))
