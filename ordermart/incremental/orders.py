@@ -34,7 +34,7 @@ class CurrentOrders:
     @classmethod
     def of(cls, warehouse: Warehouse) -> CurrentOrders:
         """The warehouse's table of current orders."""
-        return cls(warehouse.mart("current_orders", partition_by=PURCHASE_MONTH))
+        return cls(warehouse.mart("current_orders"))
 
     def start_from(self, raw_orders: DataFrame) -> None:
         """Replace the table by an export, which every update is newer than."""
@@ -44,7 +44,7 @@ class CurrentOrders:
             "is_deleted": F.lit(False),
         }
         rows = _stored_form(raw_orders.distinct().withColumns(never_updated))
-        self.table.replace(rows, "The newest version of each order, withdrawn ones included.")
+        self.table.replace(rows, "Each order's newest version, withdrawn or not.", PURCHASE_MONTH)
 
     def merge(self, updates: DataFrame) -> None:
         """Insert, replace and withdraw orders, rewriting only the months in which one changes."""

@@ -30,12 +30,16 @@ class MonthlySales:
     @classmethod
     def of(cls, warehouse: Warehouse) -> MonthlySales:
         """The warehouse's sales fact and date dimension."""
-        return cls(warehouse.mart("fact_sales", PURCHASE_MONTH), warehouse.mart("dim_date"))
+        return cls(warehouse.mart("fact_sales"), warehouse.mart("dim_date"))
+
+    def is_built(self) -> bool:
+        """Whether the fact is stored by month. A full build of the warehouse stores it whole."""
+        return self.fact.partition_column() == PURCHASE_MONTH
 
     def build(self, items: DataFrame, orders: DataFrame) -> None:
         """Replace both tables from staged lines and orders."""
         self.calendar.replace(dim_date(orders), MARTS["dim_date"].description)
-        self.fact.replace(_by_month(items, orders), MARTS["fact_sales"].description)
+        self.fact.replace(_by_month(items, orders), MARTS["fact_sales"].description, PURCHASE_MONTH)
 
     def refresh(self, items: DataFrame, versions: DataFrame) -> None:
         """Replace the rows of changed orders. Refreshing again changes nothing.

@@ -1 +1 @@
-"""The steps of the daily run, each usable alone: load, build and check."""
+"""What is run on a warehouse: load, build and check, alone or as the daily run; updates; reports."""

@@ -35,7 +35,10 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS) -> li
     )
     stored = table.read().select(F.concat_ws(".", *CHECK_LABELS), "failures", "status")
     results = sorted(CheckResult(*row) for row in stored.collect())
-    log.info("%d of %d checks failed", sum(result.failures > 0 for result in results), len(results))
+    failed = [result for result in results if result.failures]
+    for result in failed:
+        log.warning("%s: %d failures", result.name, result.failures)
+    log.info("%d of %d checks failed", len(failed), len(results))
     return results
 
 

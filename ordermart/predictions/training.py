@@ -16,9 +16,8 @@ def fit_and_store(pipeline: Pipeline, training: DataFrame, path: str) -> None:
 
 
 def yes_or_no(outcome: str) -> Column:
-    """A boolean as a ``label`` with two classes, even if the training rows show only one."""
-    classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    return F.col(outcome).cast("double").alias("label", metadata=classes)
+    """A boolean column as a classifier's ``label``."""
+    return F.col(outcome).cast("double").alias("label")
 
 
 def probability_of_yes() -> Column:

@@ -161,10 +161,10 @@ def by_model(checks: Iterable[SomeCheck]) -> dict[str, list[SomeCheck]]:
     return groups
 
 
-def broken_rules(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
-    """Every row once for each rule that it breaks, from a single scan.
+def broken_rules(rows: DataFrame, checks: Sequence[RowCheck], *context: Column | str) -> DataFrame:
+    """One row for each rule that a row breaks, from a single scan.
 
-    Adds the check's labels, and the offending value as text in ``bad_value``.
+    It has the check's labels, the offending value as text in ``bad_value``, and ``context``.
     """
     any_broken, findings = F.lit(False), []
     for check in checks:
@@ -172,7 +172,7 @@ def broken_rules(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
         value = F.col(check.column_name).cast("string").alias("bad_value")
         any_broken |= broken
         findings.append(F.when(broken, F.struct(*check.labels(), value)))
-    return rows.where(any_broken).select("*", F.inline(F.array_compact(F.array(*findings))))
+    return rows.where(any_broken).select(F.inline(F.array_compact(F.array(*findings))), *context)
 
 
 def status(failures: Column) -> Column:

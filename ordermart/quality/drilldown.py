@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import sum_money
 from ordermart.models import Models
 from ordermart.operators.joins import union_all
-from ordermart.quality.checks import broken_rules, by_model, unique
+from ordermart.quality.checks import RowCheck, broken_rules, by_model, unique
 from ordermart.quality.declared import DIMENSION_KEY_CHECKS, STAGING_CHECKS
 
 # Reviews are looked at before staging, which would hide their repeats.
@@ -29,16 +31,21 @@ def _declared(kind: str) -> list:
     return [check for check in STAGING_CHECKS if check.kind == kind]
 
 
-def _broken(models: Models, kind: str) -> dict[str, DataFrame]:
-    rules = by_model(_declared(kind))
-    return {model: broken_rules(models[model], rules[model]) for model in rules}
-
-
 def _line_number(model: str) -> Column:
     number = F.col(_LINE_NUMBERS[model]) if model in _LINE_NUMBERS else F.lit(None)
     return number.cast("bigint").alias("line_number")
 
 
+def _findings(models: Models, checks: Iterable[RowCheck]) -> DataFrame:
+    """The breaches of row rules, each with the ``record_id`` and ``line_number`` of its row."""
+
+    def findings(model: str, rules: list[RowCheck]) -> DataFrame:
+        record_id = F.col("product_id" if model == "stg_products" else "order_id")
+        return broken_rules(models[model], rules, record_id.alias("record_id"), _line_number(model))
+
+    return union_all(findings(model, rules) for model, rules in by_model(checks).items())
+
+
 def repeated_keys(models: Models) -> DataFrame:
     """The key values that occur more than once, with their number of rows."""
     return union_all(
@@ -66,33 +73,22 @@ def repeated_line_keys(models: Models) -> DataFrame:
 
 def missing_values(models: Models) -> DataFrame:
     """One row for each required value that an order, a line or a payment lacks."""
-    rules = by_model(_declared("not_null"))
-    return union_all(
-        broken_rules(models[model], rules[model]).select(
-            "model", "column_name", "order_id", _line_number(model)
-        )
-        for model in _ORDER_MODELS
+    rules = (check for check in _declared("not_null") if check.model in _ORDER_MODELS)
+    return _findings(models, rules).select(
+        "model", "column_name", F.col("record_id").alias("order_id"), "line_number"
     )
 
 
 def unaccepted_values(models: Models) -> DataFrame:
     """The statuses, payment types and scores outside their lists, with their number of rows."""
-    columns = ("model", "column_name", "bad_value")
-    found = union_all(rows.select(*columns) for rows in _broken(models, "accepted_values").values())
-    return found.groupBy(*columns).agg(F.count("*").alias("row_count"))
+    found = _findings(models, _declared("accepted_values"))
+    return found.groupBy("model", "column_name", "bad_value").agg(F.count("*").alias("row_count"))
 
 
 def values_out_of_range(models: Models) -> DataFrame:
     """One row for each amount or product measure that breaks its range rule."""
-    return union_all(
-        rows.select(
-            "model",
-            "column_name",
-            F.col("order_id" if model in _ORDER_MODELS else "product_id").alias("record_id"),
-            _line_number(model),
-            F.col("bad_value").cast("double"),
-        )
-        for model, rows in _broken(models, "expression_is_true").items()
+    return _findings(models, _declared("expression_is_true")).select(
+        "model", "column_name", "record_id", "line_number", F.col("bad_value").cast("double")
     )
 
 

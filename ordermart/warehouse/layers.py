@@ -66,17 +66,17 @@ class Warehouse:
         self._create_namespace(self.layers.staging)
         return quote_name(self.layers.staging, name)
 
-    def mart(self, name: str, partition_by: str | None = None) -> StoredTable:
+    def mart(self, name: str) -> StoredTable:
         """A table of the analytics layer."""
-        return self._table(self.layers.analytics, name, partition_by)
+        return self._table(self.layers.analytics, name)
 
     def audit(self, name: str) -> StoredTable:
         """A table of the audit layer."""
         return self._table(self.layers.audit, name)
 
-    def _table(self, namespace: str, name: str, partition_by: str | None = None) -> StoredTable:
+    def _table(self, namespace: str, name: str) -> StoredTable:
         self._create_namespace(namespace)
-        return StoredTable(self.spark, namespace, name, f"{self.root}/{namespace}/{name}", partition_by)
+        return StoredTable(self.spark, namespace, name, f"{self.root}/{namespace}/{name}")
 
     def _create_namespace(self, namespace: str) -> None:
         location = quote_text(f"{self.root}/{namespace}")

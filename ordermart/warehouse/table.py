@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -10,12 +11,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermart.files import committed_at
+from ordermart.files import committed_at, list_folder
 from ordermart.operators.joins import splittable_join
 from ordermart.session import small_frame
 from ordermart.warehouse.quoting import quote_name, quote_text
 
-_SLOTS = ("blue", "green")
+_BLUE, _GREEN = "blue", "green"
 
 
 @dataclass(frozen=True)
@@ -25,14 +26,13 @@ class StoredTable:
     Overwriting a Parquet table in place empties it first, so a failed write loses the old rows
     too. ``replace`` writes to the folder that is not in use and then points the table there.
     The rows are written once, the new rows may be computed from the old ones, and comments,
-    grants and dependent views are not touched.
+    grants and dependent views are not touched. A table takes one writer at a time.
     """
 
     spark: SparkSession
     namespace: str
     name: str
     folder: str
-    partition_by: str | None = None
 
     @property
     def identifier(self) -> str:
@@ -40,19 +40,8 @@ class StoredTable:
         return quote_name(self.namespace, self.name)
 
     def exists(self) -> bool:
-        """Whether the table has been written.
-
-        A catalog that lives only as long as its session learns here of an earlier session's
-        table.
-        """
-        if self.spark.catalog.tableExists(self.identifier):
-            return True
-        paths = [f"{self.folder}/{slot}" for slot in _SLOTS]
-        complete = [(time, path) for path in paths if (time := committed_at(self.spark, path))]
-        if complete:
-            _, newest = max(complete)
-            self.attach(newest, self.spark.read.parquet(newest).schema)
-        return bool(complete)
+        """Whether the table has been written, in this session or an earlier one."""
+        return self.spark.catalog.tableExists(self.identifier) or self._attach_from_folder()
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -60,86 +49,115 @@ class StoredTable:
             raise LookupError(f"{self.namespace}.{self.name} has not been written yet")
         return self.spark.table(self.identifier)
 
-    def attach(self, path: str, schema: StructType, description: str | None = None) -> None:
+    def partition_column(self) -> str | None:
+        """The column that the stored rows are divided by, if any."""
+        return self._details().get("partition_columns", [None])[0] if self.exists() else None
+
+    def attach(
+        self,
+        path: str,
+        schema: StructType,
+        description: str | None = None,
+        partition_by: str | None = None,
+    ) -> None:
         """Register Parquet files that already exist as this table."""
         clauses = [f"CREATE TABLE IF NOT EXISTS {self.identifier} ({schema.toDDL()}) USING parquet"]
-        if self.partition_by:
+        if partition_by:
             clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
-            clauses.append(f"PARTITIONED BY ({quote_name(self.partition_by)})")
+            clauses.append(f"PARTITIONED BY ({quote_name(partition_by)})")
         if description:
             clauses.append(f"COMMENT {quote_text(description)}")
         self.spark.sql(" ".join([*clauses, f"LOCATION {quote_text(path)}"]))
-        if self.partition_by:
+        if partition_by:
             self.spark.catalog.recoverPartitions(self.identifier)
 
-    def replace(self, rows: DataFrame, description: str | None = None) -> int:
+    def replace(
+        self, rows: DataFrame, description: str | None = None, partition_by: str | None = None
+    ) -> int:
         """Make ``rows`` the table's contents and return their number.
 
         If the write fails, the table stays as it was. Its catalog entry is made anew only if
         its columns change or it has partitions, each of which has a location of its own.
         """
-        existed = self.exists()
-        in_use = self._location().rsplit("/", 1)[-1] if existed else None
-        spare = f"{self.folder}/{_SLOTS[in_use == _SLOTS[0]]}"
+        before = self._details() if self.exists() else {}
+        blue_in_use = before.get("location", "").endswith(f"/{_BLUE}")
+        spare = f"{self.folder}/{_GREEN if blue_in_use else _BLUE}"
         written = Observation()
-        writer = self._arranged(rows).observe(written, F.count("*").alias("rows")).write
-        writer.option("partitionOverwriteMode", "static")
-        writer.parquet(spare, mode="overwrite", partitionBy=self.partition_by)
+        writer = _arranged(rows, partition_by).observe(written, F.count("*").alias("rows")).write
+        writer.option("partitionOverwriteMode", "static").parquet(spare, "overwrite", partition_by)
 
-        if existed and not self.partition_by and self.read().dtypes == rows.dtypes:
+        partitioned = partition_by or "partition_columns" in before
+        if before and not partitioned and self.read().dtypes == rows.dtypes:
             self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {quote_text(spare)}")
             self.spark.catalog.refreshTable(self.identifier)
         else:
-            if existed:
-                self.spark.sql(f"DROP TABLE {self.identifier}")
-            self.attach(spare, rows.schema.toNullable(), description)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
+            description = before.get("comment", description)
+            self.attach(spare, rows.schema.toNullable(), description, partition_by)
         return written.get["rows"]
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[date | None]) -> None:
         """Make the named partitions hold their share of ``rows``; no other file is touched.
 
-        A partition that is left without rows disappears. Spark puts the new files in place only
-        after every task has succeeded, one partition after the other.
+        None names the null partition, and one that is left without rows disappears. Spark puts
+        the new files in place only after every task has succeeded, partition by partition.
         """
+        column = self._required_partition_column()
         if not partitions:
             return
-        stored = self.read()
+        named = F.col(column).isin([value for value in partitions if value is not None])
+        if None in partitions:
+            named |= F.col(column).isNull()
+        chosen = _arranged(rows.where(named).select(self.read().columns), column)
         written = Observation()
-        filled = F.collect_set(F.struct(self.partition_by)).alias("partitions")
-        chosen = self._only_partitions(rows, partitions).select(stored.columns)
-        self._arranged(chosen).observe(written, filled).write.insertInto(self.identifier, True)
-
-        nothing = small_frame(self.spark, [], stored.drop(self.partition_by).schema)
-        for value in set(partitions) - {row[0] for row in written.get["partitions"]}:
-            literal = "NULL" if value is None else quote_text(str(value))
-            partition = f"PARTITION ({quote_name(self.partition_by)} = {literal})"
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.identifier} {partition} SELECT * FROM {{rows}}", rows=nothing
-            )
-            self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {partition}")
+        observed = chosen.observe(written, F.collect_set(F.struct(column)).alias("partitions"))
+        observed.write.insertInto(self.identifier, overwrite=True)
+        for value in set(partitions) - {value for (value,) in written.get["partitions"]}:
+            self._clear_partition(column, value)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that match ``keys`` and add ``rows``.
 
         Only the partitions that lose or gain a row are rewritten.
         """
-        stored = self.read()
+        column, stored = self._required_partition_column(), self.read()
         leaving = splittable_join(stored, keys, keys.columns, "left_semi")
-        affected = leaving.select(self.partition_by).union(rows.select(self.partition_by))
-        partitions = {value for (value,) in affected.distinct().collect()}
+        affected = leaving.select(column).union(rows.select(column)).distinct()
         staying = splittable_join(stored, keys, keys.columns, "left_anti")
-        self.replace_partitions(staying.unionByName(rows), partitions)
-
-    def _only_partitions(self, rows: DataFrame, partitions: Collection[date | None]) -> DataFrame:
-        """Those of ``rows`` that belong to the named partitions, None being the null partition."""
-        column = F.col(self.partition_by)
-        named = column.isin([value for value in partitions if value is not None])
-        return rows.where(named | column.isNull() if None in partitions else named)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into few files, while a large one is still split over tasks."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
-
-    def _location(self) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier}").collect()
-        return {row.col_name: row.data_type for row in details}["Location"]
+        self.replace_partitions(staying.unionByName(rows), [row[0] for row in affected.collect()])
+
+    def _clear_partition(self, column: str, value: date | None) -> None:
+        """Dropping alone would leave an external table's rows on disk, to be found again."""
+        literal = "NULL" if value is None else quote_text(str(value))
+        partition = f"PARTITION ({quote_name(column)} = {literal})"
+        nothing = small_frame(self.spark, [], self.read().drop(column).schema)
+        self.spark.sql(
+            f"INSERT OVERWRITE {self.identifier} {partition} SELECT * FROM {{rows}}", rows=nothing
+        )
+        self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {partition}")
+
+    def _required_partition_column(self) -> str:
+        column = self.partition_column()
+        if column is None:
+            raise ValueError(f"{self.namespace}.{self.name} is not stored in partitions")
+        return column
+
+    def _attach_from_folder(self) -> bool:
+        """Tell a catalog that lives only as long as its session of an earlier session's table."""
+        slots = (f"{self.folder}/{slot}" for slot in (_BLUE, _GREEN))
+        complete = [(time, slot) for slot in slots if (time := committed_at(self.spark, slot))]
+        if not complete:
+            return False
+        _, newest = max(complete)
+        subfolders = (entry.name for entry in list_folder(self.spark, newest) if entry.is_folder)
+        partition_by = next((name.split("=")[0] for name in subfolders if "=" in name), None)
+        self.attach(newest, self.spark.read.parquet(newest).schema, partition_by=partition_by)
+        return True
+
+    def _details(self) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").first()[0])
+
+
+def _arranged(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Gather each partition into few files, while a large one is still split over tasks."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows

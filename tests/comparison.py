@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from ordermart.duckdb_sql import self_contained
 from ordermart.sources.parquet import table_path
 from ordermart.sources.schemas import SCHEMAS
 
@@ -23,6 +24,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """DuckDB's rows for a query, which may read from the library's SQL statements by name."""
+    with connect(data_dir) as connection:
+        return connection.sql(self_contained(sql)).fetchall()
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """The rows are equal as multisets, with doubles equal to nine digits."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
