@@ -14,7 +14,8 @@ from pathlib import Path
 @cache
 def statements() -> dict[str, str]:
     """The text of every statement, by name."""
-    return {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+    paths = Path(__file__).parent.glob("*/sql/*.sql")
+    return {path.stem: path.read_text("utf-8") for path in paths}
 
 
 def self_contained(sql: str) -> str:

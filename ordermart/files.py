@@ -17,7 +17,6 @@ class Entry:
     path: str
     name: str
     is_folder: bool
-    size: int
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -40,10 +39,16 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     entries = []
     for status in system.listStatus(location):
         path = status.getPath()
-        entries.append(Entry(path.toString(), path.getName(), status.isDirectory(), status.getLen()))
+        entries.append(Entry(path.toString(), path.getName(), status.isDirectory()))
     return sorted(entries, key=lambda entry: entry.name)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, location = hadoop_path(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def committed_at(spark: SparkSession, folder: str) -> int | None:
     """When Spark finished writing a folder, in epoch milliseconds; None if it never did."""
     system, marker = hadoop_path(spark, f"{folder}/{COMMIT_MARKER}")

@@ -18,6 +18,8 @@ NULL_WORDS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+INFERRED_TYPES = ("bigint", "double", "string")
+
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # All repeats are possessive: matching takes linear time and no stack, however long a field is.
@@ -98,13 +100,14 @@ def read_as(value: Column, data_type: DataType) -> Column:
     return value.try_cast(data_type)
 
 
-def inferred_type(value: Column) -> Column:
-    """Aggregate: the name of the narrowest type for a column whose missing values are null.
+def type_rank(value: Column) -> Column:
+    """The place of a value's narrowest type in ``INFERRED_TYPES``; a column needs its greatest.
 
-    Integers with gaps count as ``double``, as in the data frame tools that write such exports.
+    A missing value needs ``double``, as in the data frame tools that write such exports.
     """
-    return (
-        F.when(F.bool_and(value.isNotNull() & is_integer(value)), "bigint")
-        .when(F.bool_and(value.isNull() | is_number(value)), "double")
-        .otherwise("string")
-    )
+    return F.when(is_integer(value), 0).when(value.isNull() | is_number(value), 1).otherwise(2)
+
+
+def type_name(rank: Column) -> Column:
+    """The type of a ``type_rank``. A column without any values has no rank, and is text."""
+    return F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), rank), F.lit("string"))

@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 
 
+def point(latitude: Column, longitude: Column) -> Column:
+    """A place, as a struct of ``latitude`` and ``longitude`` in degrees."""
+    return F.struct(latitude.alias("latitude"), longitude.alias("longitude"))
+
+
 def great_circle_km(origin: Column, destination: Column) -> Column:
-    """Haversine distance between two structs of ``latitude`` and ``longitude`` in degrees."""
+    """Haversine distance between two points; null if a coordinate is."""
     north = F.radians(destination["latitude"] - origin["latitude"])
     east = F.radians(destination["longitude"] - origin["longitude"])
     narrowing = F.cos(F.radians(origin["latitude"])) * F.cos(F.radians(destination["latitude"]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 SUNDAY, SATURDAY = 0, 6
 

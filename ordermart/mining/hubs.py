@@ -17,6 +17,8 @@ Point = tuple[float, float]
 # The hubs are settled once none moves further than this, in degrees.
 TOLERANCE = 1e-6
 
+PLACES_PER_TASK = 20_000
+
 
 def delivery_hub_clusters(models: Models, hubs: int = 12, seed: int = 0) -> DataFrame:
     """Each located zip prefix that has customers, with its nearest hub.
@@ -28,22 +30,22 @@ def delivery_hub_clusters(models: Models, hubs: int = 12, seed: int = 0) -> Data
         .groupBy("zip_code_prefix")
         .agg(F.count_distinct("customer_id").alias("customer_count"))
     )
-    # k-means draws its seeds per partition, so a fixed arrangement makes the result repeatable.
-    places = cut_lineage(
-        models["zip_locations"]
-        .join(customers, "zip_code_prefix")
-        .select("zip_code_prefix", "latitude", "longitude", "customer_count")
-        .repartition(models.spark.sparkContext.defaultParallelism, "zip_code_prefix")
-        .sortWithinPartitions("zip_code_prefix")
-    )
-    centres = [] if places.isEmpty() else _settled(places, _k_means(places, hubs, seed), hubs)
+    located = models["zip_locations"].select("zip_code_prefix", "latitude", "longitude")
+    places = cut_lineage(located.join(customers, "zip_code_prefix"))
+    count = places.count()
+    centres = _settled(places, _k_means(places, count, hubs, seed), hubs) if count else []
     return _with_nearest_hub(places, centres).drop("distance")
 
 
-def _k_means(places: DataFrame, hubs: int, seed: int) -> list[Point]:
-    points = places.withColumn("features", array_to_vector(F.array("latitude", "longitude")))
-    model = KMeans(k=hubs, seed=seed, weightCol="customer_count", maxIter=100, tol=TOLERANCE).fit(points)
-    return sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
+def _k_means(places: DataFrame, count: int, hubs: int, seed: int) -> list[Point]:
+    """Seeds are drawn per partition, so the arrangement follows the data and not the cluster."""
+    points = (
+        places.repartition(math.ceil(count / PLACES_PER_TASK), "zip_code_prefix")
+        .sortWithinPartitions("zip_code_prefix")
+        .withColumn("features", array_to_vector(F.array("latitude", "longitude")))
+    )
+    k_means = KMeans(k=hubs, seed=seed, weightCol="customer_count", maxIter=100, tol=TOLERANCE)
+    return sorted(tuple(centre.tolist()) for centre in k_means.fit(points).clusterCenters())
 
 
 def _settled(places: DataFrame, centres: list[Point], hubs: int) -> list[Point]:

@@ -76,19 +76,10 @@ def dim_date(orders: DataFrame, *, trim_names: bool = False) -> DataFrame:
 
 def zip_locations(geolocation: DataFrame) -> DataFrame:
     """The median coordinates of each zip prefix that has points; stray ones cannot move them."""
-    points = geolocation.dropna(subset=["zip_code_prefix", "latitude", "longitude"]).distinct()
-    axes = points.unpivot("zip_code_prefix", ["latitude", "longitude"], "axis", "degrees")
-    return (
-        exact_medians(axes, ["zip_code_prefix", "axis"], "degrees")
-        .groupBy("zip_code_prefix")
-        .agg(
-            F.max("value_count").alias("point_count"),
-            *(
-                F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis)
-                for axis in ("latitude", "longitude")
-            ),
-        )
-    )
+    points = geolocation.where(F.col("zip_code_prefix").isNotNull())
+    axes = ["latitude", "longitude"]
+    medians = exact_medians(points, "zip_code_prefix", axes, distinct_rows=True)
+    return medians.withColumnRenamed("row_count", "point_count")
 
 
 def dim_geography(geolocation: DataFrame, locations: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,12 +76,14 @@ class Models:
 
     A model is read where it is stored and derived from its inputs where it is not, so the same
     check or report runs on a built warehouse, on a folder of raw tables and on DataFrames.
+    Threads may share an instance; each model is looked up once.
     """
 
     def __init__(self, spark: SparkSession, stored: Callable[[str], DataFrame | None]) -> None:
         self.spark = spark
         self._stored = stored
         self._known: dict[str, DataFrame] = {}
+        self._locks: dict[str, Lock] = {}
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> Models:
@@ -90,7 +93,11 @@ class Models:
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Models:
         """Models derived from the raw Parquet tables of a data folder."""
-        return cls(spark, lambda name: read_table(spark, data_dir, name) if name in SCHEMAS else None)
+
+        def stored(name: str) -> DataFrame | None:
+            return read_table(spark, data_dir, name) if name in SCHEMAS else None
+
+        return cls(spark, stored)
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Models:
@@ -99,9 +106,9 @@ class Models:
 
         def stored(name: str) -> DataFrame | None:
             if name in STAGING_VIEWS:
-                raw = warehouse.raw(STAGING_VIEWS[name].source)
-                view = warehouse.staging(name)
-                return spark.table(view) if raw.exists() and spark.catalog.tableExists(view) else None
+                raw, view = warehouse.raw(STAGING_VIEWS[name].source), warehouse.staging(name)
+                published = raw.exists() and spark.catalog.tableExists(view)
+                return spark.table(view) if published else None
             mart = warehouse.mart(name)
             if name in STAR_SCHEMA or mart.exists():
                 return mart.read()
@@ -110,9 +117,10 @@ class Models:
         return cls(spark, stored)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._known:
-            stored = self._stored(name)
-            self._known[name] = self.derive(name) if stored is None else stored
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._known:
+                stored = self._stored(name)
+                self._known[name] = self.derive(name) if stored is None else stored
         return self._known[name]
 
     def derive(self, name: str) -> DataFrame:

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame
 from ordermart.functions.money import cents_sql
 from ordermart.functions.times import parse_time_sql
 
+# The staged times of the steps that an order goes through, in their order.
+ORDER_STEPS = ("purchased_at", "approved_at", "delivered_to_carrier_at", "delivered_to_customer_at")
+
 
 @dataclass(frozen=True)
 class StagingView:
@@ -46,7 +49,8 @@ class StagingView:
         rows = f"SELECT {', '.join(self.columns)} FROM {raw_table}"
         if not self.one_row_per:
             return rows
-        return f"SELECT * EXCEPT (_rank) FROM (SELECT *, {self._rank()} FROM ({rows})) WHERE _rank = 1"
+        ranked = f"SELECT *, {self._rank()} FROM ({rows})"
+        return f"SELECT * EXCEPT (_rank) FROM ({ranked}) WHERE _rank = 1"
 
     def _rank(self) -> str:
         order = ", ".join(self.precedence)

@@ -19,6 +19,7 @@ from ordermart.scratch import cut_lineage, scratch_tables
 # A basket that has to be expanded is cut into tiles of about this many partners per item.
 TILE_SIZE = 512
 
+# The iterations of one query share the shuffles of the network; longer queries plan slowly.
 _ITERATIONS_PER_QUERY = 5
 
 
@@ -32,7 +33,7 @@ class Baskets:
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str) -> Baskets:
         """The baskets in two columns. Nulls are left out and repeats count once."""
-        pairs = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct()
+        pairs = rows.select(basket, item).toDF("basket", "item").dropna().distinct()
         sizes = pairs.groupBy("basket").agg(F.count("*").alias("size"))
         members = cut_lineage(splittable_join(pairs, sizes, "basket"))
         items = members.groupBy("item").agg(
@@ -68,8 +69,8 @@ class Baskets:
             )
             .agg(F.count("*").alias("together"))
         )
-        present = self.members.select("basket", F.col("item").alias("other"), F.lit(1).alias("found"))
-        together = F.col("together") + F.coalesce("found", F.lit(0))
+        present = self.members.withColumnRenamed("item", "other")
+        together = F.col("together") + F.col("size").isNotNull().cast("int")
         return (
             splittable_join(candidates, present, ["basket", "other"], "left")
             .select("item", "partner", together.alias("together"))
@@ -98,29 +99,32 @@ class Baskets:
         an item would get back from itself is cancelled by a pool of its own, from which it
         takes a negative amount. An iteration is thus linear in the number of rows.
         """
-        linked = self.items.where(F.col("link_weight") > 0)
-        even_share = 1 / max(linked.count(), 1)
-        shared = splittable_join(self.members.where(F.col("size") > 1), linked, "item")
-        own = linked.withColumn("owner", F.col("item"))
-        flows = shared.unionByName(own, allowMissingColumns=True).select(
-            "item",
-            F.struct("basket", "owner").alias("pool"),
-            (1 / F.col("link_weight")).alias("gives"),
-            F.when(F.col("owner").isNull(), 1).otherwise(-F.col("shared_baskets")).alias("takes"),
-        )
-        pooled = F.sum(F.col("score") * F.col("gives")).alias("pooled")
-        received = F.sum(F.col("pooled") * F.col("takes"))
-        score = ((1 - damping) * even_share + damping * received).alias("score")
-
         with scratch_tables(self.members.sparkSession) as keep:
-            flows = keep(flows)
-            scores = linked.select("item", F.lit(even_share).alias("score"))
+            linked = self.items.where(F.col("link_weight") > 0)
+            nodes = keep(linked.withColumn("node", F.monotonically_increasing_id()))
+            shared = self.members.where(F.col("size") > 1).select("basket").distinct()
+            pools = keep(shared.withColumn("pool", F.monotonically_increasing_id()))
+            flows = keep(self._flows(nodes, pools))
+
+            even_share = 1 / max(nodes.count(), 1)
+            pooled = F.sum(F.col("score") * F.col("gives")).alias("pooled")
+            received = F.sum(F.col("pooled") * F.col("takes"))
+            score = ((1 - damping) * even_share + damping * received).alias("score")
+            scores = nodes.select("node", F.lit(even_share).alias("score"))
             for iteration in range(iterations):
                 if iteration and iteration % _ITERATIONS_PER_QUERY == 0:
                     scores = keep(scores)
-                pools = splittable_join(flows, scores, "item").groupBy("pool").agg(pooled)
-                scores = splittable_join(flows, pools, "pool").groupBy("item").agg(score)
-            return cut_lineage(scores)
+                levels = splittable_join(flows, scores, "node").groupBy("pool").agg(pooled)
+                scores = splittable_join(flows, levels, "pool").groupBy("node").agg(score)
+            return cut_lineage(scores.join(nodes, "node").select("item", "score"))
+
+    def _flows(self, nodes: DataFrame, pools: DataFrame) -> DataFrame:
+        """Who gives to and takes from which pool, by numbers, which shuffle faster than ids."""
+        shared = splittable_join(splittable_join(self.members, pools, "basket"), nodes, "item")
+        gives = (1 / F.col("link_weight")).alias("gives")
+        return shared.select("node", "pool", gives, F.lit(1).alias("takes")).union(
+            nodes.select("node", -1 - F.col("node"), gives, -F.col("shared_baskets"))
+        )
 
     def _outside_anchors(self) -> DataFrame:
         anchored = splittable_join(self.members, self.items.select("item", "anchor"), "item")

@@ -50,5 +50,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that points to a smaller one has no other link."""
     ends = links.unpivot([], ["high", "low"], "end", "node")
-    nodes = ends.groupBy("node").agg(F.count("*").alias("links"), F.count_if(F.col("end") == "high").alias("down"))
+    nodes = ends.groupBy("node").agg(
+        F.count("*").alias("links"), F.count_if(F.col("end") == "high").alias("down")
+    )
     return nodes.where((F.col("down") > 0) & (F.col("links") > 1)).isEmpty()

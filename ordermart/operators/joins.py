@@ -33,12 +33,13 @@ def splittable_join(
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     for key in keys:
         if left_types[key] != right_types[key]:
-            raise TypeError(f"{key} is {left_types[key]} on one side, {right_types[key]} on the other")
+            raise TypeError(f"{key} has two types: {left_types[key]} and {right_types[key]}")
 
     twins = {key: f"_right_{key}" for key in keys}
     condition = F.hash(*twins) == F.hash(*twins.values())
-    for key, twin in twins.items():
-        condition &= F.col(key).eqNullSafe(F.col(twin)) if nulls_match else F.col(key) == F.col(twin)
+    for key in keys:
+        own, twin = F.col(key), F.col(twins[key])
+        condition &= own.eqNullSafe(twin) if nulls_match else own == twin
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
@@ -50,6 +51,15 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, *columns: str) -> Da
     return splittable_join(rows, dimension.select(key, *columns).distinct(), key, "left")
 
 
+def unmatched(summary: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of an aggregate whose key, the columns of ``keys``, is not found there.
+
+    Spark would push an anti-join below the aggregate, where a hot key still has all its rows.
+    """
+    known = keys.distinct().withColumn("_known", F.lit(True))
+    return summary.join(known, keys.columns, "left").where(F.col("_known").isNull()).drop("_known")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same column names."""
     return reduce(lambda first, second: first.unionByName(second), frames)

@@ -1,4 +1,4 @@
-"""Exact medians that never hold a group's values in one task."""
+"""Exact medians of groups of any size."""
 
 from __future__ import annotations
 
@@ -7,27 +7,64 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.operators.groups import by_group_size
 from ordermart.operators.ordered import scan_in_order
 
 
-def histogram_median(value: str, copies: str) -> Column:
+def histogram_median(value: Column, copies: str) -> Column:
     """Aggregate: the median of a histogram that has ``<copies>_so_far`` and ``<copies>_total``.
 
     For an even count this is the mean of the two middle values.
     """
     through, total = F.col(f"{copies}_so_far"), F.col(f"{copies}_total")
     before = through - F.col(copies)
-    middle = F.when((2 * through >= total) & (2 * before <= total), F.col(value))
+    middle = F.when((2 * through >= total) & (2 * before <= total), value)
     return (F.min(middle) + F.max(middle)) / 2
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per key with the ``median`` and the ``value_count`` of its non-null values."""
-    histogram = (
-        rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("copies"))
+def exact_medians(
+    rows: DataFrame, key: str, columns: Sequence[str], *, distinct_rows: bool = False
+) -> DataFrame:
+    """One row per key with its ``row_count`` and the median of each column, under that name.
+
+    Only rows that have all the columns count; with ``distinct_rows``, copies count once. An
+    ordinary group is sorted in a task, an oversized one is read off a distributed histogram.
+    """
+
+    def counted(part: DataFrame) -> DataFrame:
+        return part.distinct() if distinct_rows else part
+
+    return by_group_size(
+        rows.dropna(subset=list(columns)),
+        key,
+        within_task=lambda part: _from_sorted_values(counted(part.repartition(key)), key, columns),
+        across_tasks=lambda part: _from_histograms(counted(part), key, columns),
+    )
+
+
+def _from_sorted_values(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    count = F.col("row_count")
+    lower, upper = ((count - 1) / 2).cast("int"), (count / 2).cast("int")
+    values = (F.sort_array(F.collect_list(name)).alias(name) for name in columns)
+    return (
+        rows.groupBy(key)
+        .agg(F.count("*").alias("row_count"), *values)
+        .withColumns({name: (F.get(name, lower) + F.get(name, upper)) / 2 for name in columns})
+    )
+
+
+def _from_histograms(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    histograms = (
+        rows.unpivot(key, list(columns), "_column", "_value")
+        .groupBy(key, "_column", "_value")
+        .agg(F.count("*").alias("copies"))
+    )
+    medians = (
+        histogram_median(F.when(F.col("_column") == name, F.col("_value")), "copies").alias(name)
+        for name in columns
     )
     return (
-        scan_in_order(histogram, keys, [value], sums=["copies"])
-        .groupBy(*keys)
-        .agg(histogram_median(value, "copies").alias("median"), F.sum("copies").alias("value_count"))
+        scan_in_order(histograms, [key, "_column"], ["_value"], sums=["copies"])
+        .groupBy(key)
+        .agg(F.max("copies_total").alias("row_count"), *medians)
     )

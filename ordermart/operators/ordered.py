@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordermart.scratch import cut_lineage
@@ -48,14 +48,7 @@ def scan_in_order(
     """
     ranged = _cut_into_ranges(rows, keys, order)
     piece = Window.partitionBy(_GROUP, _RANGE).orderBy(_PLACE)
-    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    added = {f"{name}_so_far": F.sum(name).over(so_far) for name in sums}
-    added |= {f"{name}_total": F.sum(name).over(whole) for name in sums}
-    borrowed = {f"previous_{name}": F.lag(name).over(piece) for name in neighbours}
-    borrowed |= {f"next_{name}": F.lead(name).over(piece) for name in neighbours}
-
+    added, borrowed = _sums(piece, sums), _neighbours(piece, neighbours)
     carried = F.broadcast(_carried_across_cuts(ranged, sums, neighbours))
     return (
         ranged.withColumns(added | borrowed)
@@ -68,6 +61,32 @@ def scan_in_order(
     )
 
 
+def scan_within_task(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    *,
+    sums: Sequence[str] = (),
+    neighbours: Sequence[str] = (),
+) -> DataFrame:
+    """``scan_in_order`` as a plain window, for groups that ``by_group_size`` has found small."""
+    group = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns(_sums(group, sums) | _neighbours(group, neighbours))
+
+
+def _sums(window: WindowSpec, names: Sequence[str]) -> dict[str, Column]:
+    frames = {
+        "so_far": window.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "total": window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    return {f"{name}_{end}": F.sum(name).over(frames[end]) for end in frames for name in names}
+
+
+def _neighbours(window: WindowSpec, names: Sequence[str]) -> dict[str, Column]:
+    sides = {"previous": F.lag, "next": F.lead}
+    return {f"{side}_{name}": sides[side](name).over(window) for side in sides for name in names}
+
+
 def _cut_into_ranges(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:

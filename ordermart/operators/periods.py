@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.ordered import scan_in_order
+from ordermart.operators.groups import by_group_size
+from ordermart.operators.ordered import scan_in_order, scan_within_task
+from ordermart.scratch import cut_lineage
 
 
 def collapse_to_periods(
@@ -23,21 +26,24 @@ def collapse_to_periods(
     key, ``period_number``, the attributes, ``version_count``, ``valid_from``, ``valid_to`` and
     ``is_current``.
     """
-    states = versions.select(
-        key, time, *tie_breakers, F.struct(*attributes).alias("state"), F.lit(1).alias("versions")
-    )
-    starts = (
-        scan_in_order(states, [key], [time, *tie_breakers], sums=["versions"], neighbours=["state"])
-        .where(~F.col("state").eqNullSafe(F.col("previous_state")))
-        .select(
-            key,
-            "state",
-            "versions_total",
-            F.struct(F.col("versions_so_far").alias("version"), F.col(time)).alias("start"),
-            F.lit(1).alias("periods"),
+    order = [time, *tie_breakers]
+
+    def period_starts(scan: Callable[..., DataFrame], states: DataFrame) -> DataFrame:
+        start = F.struct(F.col("versions_so_far").alias("version"), time).alias("start")
+        changes = (
+            scan(states, [key], order, sums=["versions"], neighbours=["state"])
+            .where(~F.col("state").eqNullSafe(F.col("previous_state")))
+            .select(key, "state", "versions_total", start, F.lit(1).alias("periods"))
         )
+        return scan(changes, [key], ["start.version"], sums=["periods"], neighbours=["start"])
+
+    state = F.struct(*attributes).alias("state")
+    periods = by_group_size(
+        cut_lineage(versions.select(key, *order, state, F.lit(1).alias("versions"))),
+        key,
+        within_task=partial(period_starts, scan_within_task),
+        across_tasks=partial(period_starts, scan_in_order),
     )
-    periods = scan_in_order(starts, [key], ["start.version"], sums=["periods"], neighbours=["start"])
     next_version = F.coalesce("next_start.version", F.col("versions_total") + 1)
     return periods.select(
         key,

@@ -42,5 +42,6 @@ def stratified_sample(
         splittable_join(lots, bins, [stratum, "bin"], nulls_match=True)
         .withColumn("place", F.col("before") + F.row_number().over(in_bin))
         .where(F.col("place") <= F.col("quota"))
-        .select(key, stratum, "stratum_size", (F.col("stratum_size") / F.col("quota")).alias("weight"))
+        .withColumn("weight", F.col("stratum_size") / F.col("quota"))
+        .select(key, stratum, "stratum_size", "weight")
     )

@@ -1 +1 @@
-"""What is run on a warehouse: load, build and check, alone or as the daily run; updates; reports."""
+"""What is run on a warehouse: the daily run and its three steps, updates and reports."""

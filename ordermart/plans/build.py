@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from functools import partial
 from typing import NamedTuple
 
 from ordermart.models import Models
@@ -28,14 +29,19 @@ class BuiltModel(NamedTuple):
     column_count: int
 
 
-def build_staging(warehouse: Warehouse, names: Collection[str] = STAGING_VIEWS) -> list[BuiltModel]:
-    """Define staging views over the raw tables."""
+def build_staging(warehouse: Warehouse) -> None:
+    """Define the staging views over the raw tables, which reads no rows."""
+    in_parallel(warehouse.spark, partial(publish_view, warehouse), STAGING_VIEWS)
 
-    def build(name: str) -> BuiltModel:
-        view = publish_view(warehouse, name)
+
+def measure_staging(warehouse: Warehouse) -> list[BuiltModel]:
+    """Count what the staging views show."""
+
+    def measure(name: str) -> BuiltModel:
+        view = warehouse.spark.table(warehouse.staging(name))
         return BuiltModel(name, "staging", "view", view.count(), len(view.columns))
 
-    return in_parallel(warehouse.spark, build, names)
+    return in_parallel(warehouse.spark, measure, STAGING_VIEWS)
 
 
 def build_marts(warehouse: Warehouse, names: Collection[str] = STAR_SCHEMA) -> list[BuiltModel]:
@@ -57,7 +63,11 @@ def build_warehouse(warehouse: Warehouse, extensions: Collection[str] = ()) -> l
     """
     if unknown := set(extensions) - set(EXTENSIONS):
         raise ValueError(f"unknown extensions: {sorted(unknown)}")
-    built = build_staging(warehouse) + build_marts(warehouse)
+    build_staging(warehouse)
+    marts, views = in_parallel(
+        warehouse.spark, lambda step: step(warehouse), [build_marts, measure_staging]
+    )
+    built = views + marts
     for name in EXTENSIONS:
         if name in extensions or warehouse.mart(name).exists():
             built += build_marts(warehouse, [name])

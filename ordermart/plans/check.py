@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.models import Models
-from ordermart.quality.checks import CHECK_LABELS, Check, evaluate
+from ordermart.quality.checks import CHECK_LABELS, ERROR, Check, evaluate
 from ordermart.quality.declared import ALL_CHECKS
+from ordermart.quality.quarantine import rejected, with_failed_checks
+from ordermart.scratch import scratch_tables
 from ordermart.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,7 +30,10 @@ class CheckResult(NamedTuple):
 
 
 def run_checks(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS) -> list[CheckResult]:
-    """Evaluate every check, whatever the others find, and store the results in one table."""
+    """Evaluate every check, whatever the others find, and store the results in one table.
+
+    If some check could not be evaluated, this raises after the results have been stored.
+    """
     table = warehouse.audit(CHECK_RESULTS)
     table.replace(
         evaluate(checks, Models.from_warehouse(warehouse)), "The failures of each check, last run."
@@ -39,12 +44,25 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS) -> li
     for result in failed:
         log.warning("%s: %d failures", result.name, result.failures)
     log.info("%d of %d checks failed", len(failed), len(results))
+    if broken := [result.name for result in results if result.status == ERROR]:
+        raise RuntimeError(f"checks could not be evaluated: {', '.join(broken)}")
     return results
 
 
-def failing_rows(warehouse: Warehouse, name: str, checks: Sequence[Check] = ALL_CHECKS) -> DataFrame:
+def failing_rows(
+    warehouse: Warehouse, name: str, checks: Sequence[Check] = ALL_CHECKS
+) -> DataFrame:
     """The rows that break the check of the given name, such as ``fact_sales.price.not_null``."""
     for check in checks:
         if check.name == name:
             return check.failing_rows(Models.from_warehouse(warehouse))
     raise KeyError(f"no check is called {name}")
+
+
+def quarantine(warehouse: Warehouse, model: str, checks: Sequence[Check] = ALL_CHECKS) -> DataFrame:
+    """Copy the rows of a model that break any check to the audit layer, each with its reasons."""
+    table = warehouse.audit(f"{model}_quarantine")
+    with scratch_tables(warehouse.spark) as keep:
+        judged = with_failed_checks(Models.from_warehouse(warehouse), model, checks, keep)
+        table.replace(rejected(judged), f"The rows of {model} that break a check.")
+    return table.read()

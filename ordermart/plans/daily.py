@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from ordermart.plans.build import build_warehouse
 from ordermart.plans.check import run_checks
 from ordermart.plans.load import load_raw
-from ordermart.quality.checks import PASS, Check
+from ordermart.quality.checks import ERROR, PASS, Check
 from ordermart.quality.declared import ALL_CHECKS
 from ordermart.session import small_frame
 from ordermart.warehouse import Warehouse
@@ -20,7 +20,6 @@ from ordermart.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 RUN_REPORT = "run_report"
-ERROR = "error"
 
 # A line of the report, without its step: name, amount and status.
 Line = tuple[str, int | None, str]
@@ -79,7 +78,7 @@ class DailyRun:
         try:
             return step()
         except Exception as error:
-            log.warning("%s failed, next try in %s seconds: %s", name, self.retry_delay_seconds, error)
+            log.warning("%s failed, next try in %s s: %s", name, self.retry_delay_seconds, error)
         time.sleep(self.retry_delay_seconds)
         return step()
 

@@ -6,13 +6,18 @@ import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from ordermart.session import in_parallel
 from ordermart.sources.exports import ExportReader, find_exports
 from ordermart.sources.schemas import RAW_SCHEMAS
-from ordermart.warehouse import Warehouse
+from ordermart.warehouse import StoredTable, Warehouse
 
 log = logging.getLogger(__name__)
 
+# An export whose header has been accepted: its table, the load mode and its rows.
+_OpenExport = tuple[StoredTable, str, DataFrame]
+
 
 class LoadedTable(NamedTuple):
     """One line of the load report."""
@@ -22,33 +27,33 @@ class LoadedTable(NamedTuple):
     row_count: int
 
 
-def load_export(
-    warehouse: Warehouse, table_name: str, path: str, reader: ExportReader = ExportReader()
-) -> LoadedTable:
-    """Create a raw table from an export, or replace its rows and keep its definition.
-
-    An export must fit the stored table, or on a first load the declared schema. The types of an
-    undeclared table are inferred once and then stay. A refused export changes nothing.
-    """
-    table = warehouse.raw(table_name)
-    reloading = table.exists()
-    schema = table.read().schema if reloading else RAW_SCHEMAS.get(table_name)
-    rows = reader.read(warehouse.spark, path, schema)
-    row_count = table.replace(rows, "The latest CSV export, before any cleaning.")
-    loaded = LoadedTable(table_name, "reload" if reloading else "create", row_count)
-    log.info("%s: %s, %d rows", *loaded)
-    return loaded
-
-
 def load_raw(
     warehouse: Warehouse,
     source_dir: str,
     aliases: Mapping[str, str] | None = None,
     reader: ExportReader = ExportReader(),
 ) -> list[LoadedTable]:
-    """Load every export of a folder. A folder without exports gives an empty report."""
-    exports = find_exports(warehouse.spark, source_dir, aliases)
+    """Create a raw table from each export of a folder, or replace the rows of the one there is.
+
+    An export must fit the stored table, or on a first load the declared schema. The types of an
+    undeclared table are inferred once and then stay. All headers are checked before anything is
+    written, and an unreadable record leaves its table as it was. A folder without exports gives
+    an empty report.
+    """
+    spark = warehouse.spark
+    exports = find_exports(spark, source_dir, aliases)
     log.info("%d exports found in %s", len(exports), source_dir)
-    return in_parallel(
-        warehouse.spark, lambda table: load_export(warehouse, table, exports[table], reader), exports
-    )
+
+    def open_export(name: str) -> _OpenExport:
+        table = warehouse.raw(name)
+        if table.exists():
+            return table, "reload", reader.read(spark, exports[name], table.read().schema)
+        return table, "create", reader.read(spark, exports[name], RAW_SCHEMAS.get(name))
+
+    def store(export: _OpenExport) -> LoadedTable:
+        table, load_mode, rows = export
+        row_count = table.replace(rows, "The latest CSV export, before any cleaning.")
+        log.info("%s: %s, %d rows", table.name, load_mode, row_count)
+        return LoadedTable(table.name, load_mode, row_count)
+
+    return in_parallel(spark, store, in_parallel(spark, open_export, exports))

@@ -57,17 +57,18 @@ def _moments_by_fold(products: DataFrame, folds: int) -> tuple[np.ndarray, np.nd
         .agg(F.array(F.count("*"), *sums).alias("moments"))
         .take(MAX_CATEGORIES * folds + 1)
     )
-    labels = {label: index for index, label in enumerate(sorted({row.known_category for row in rows}))}
+    names = sorted({row.known_category for row in rows})
+    labels = {name: index for index, name in enumerate(names)}
     if not 0 < len(labels) <= MAX_CATEGORIES:
         raise ValueError(f"products must carry between 1 and {MAX_CATEGORIES} categories")
     moments = np.zeros((folds + 1, len(labels), 1 + len(sums)))
     for row in rows:
         moments[row.fold, labels[row.known_category]] = row.moments
-    return np.array(list(labels), dtype=object), moments
+    return np.array(names, dtype=object), moments
 
 
 def _fit(moments: np.ndarray) -> np.ndarray:
-    """Per label, the log-likelihood's weights for 1 and each measure's presence, value and square."""
+    """Per label, the log-likelihood's weights: 1, and each measure's presence, value and square."""
     products, (count, total, squares) = moments[:, :1], np.split(moments[:, 1:], 3, axis=1)
     observed = np.maximum(count.sum(axis=0), 1)
     mean = np.where(count > 0, total / np.maximum(count, 1), total.sum(axis=0) / observed)
@@ -88,8 +89,7 @@ def _classify(labels: np.ndarray, weights: np.ndarray) -> Column:
         for number, rows in fold.groupby(fold).indices.items():
             scores[rows] = terms[rows] @ weights[number].T
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return pd.DataFrame(
-            {"predicted_category": labels[scores.argmax(axis=1)], "confidence": 1 / odds.sum(axis=1)}
-        )
+        best = labels[scores.argmax(axis=1)]
+        return pd.DataFrame({"predicted_category": best, "confidence": 1 / odds.sum(axis=1)})
 
     return best_label("fold", F.struct(*PRODUCT_MEASURES))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -12,7 +13,12 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.text import distinct_terms
 from ordermart.models import Models
-from ordermart.predictions.training import fit_and_store, probability_of_yes, yes_or_no
+from ordermart.predictions.training import (
+    fit_and_store,
+    probability_of_yes,
+    train_then_score,
+    yes_or_no,
+)
 from ordermart.scratch import cut_lineage
 
 # Hashing keeps the model this wide, however large the vocabulary grows.
@@ -50,8 +56,13 @@ class ComplaintModel:
         labelled = earlier.dropna(subset="is_complaint").select("terms", yes_or_no("is_complaint"))
         fit_and_store(Pipeline(stages=stages), labelled, self.folder)
 
-    def score(self, reviews: DataFrame) -> DataFrame:
+    def score(self, rows: DataFrame) -> DataFrame:
         """Apply the stored model to rows of ``review_texts``."""
-        scored = PipelineModel.load(self.folder).transform(reviews)
+        scored = PipelineModel.load(self.folder).transform(rows)
         probability = probability_of_yes().alias("complaint_probability")
         return scored.select("review_id", "is_complaint", probability)
+
+
+def review_complaint_score(models: Models, cutoff: date, folder: str) -> DataFrame:
+    """The chance that each review from the cutoff on is a complaint, judged by its text alone."""
+    return train_then_score(ComplaintModel(folder), review_texts(models), "created_date", cutoff)

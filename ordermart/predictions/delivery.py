@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -21,7 +22,12 @@ from ordermart.functions.times import SECONDS_PER_DAY, days_between, seconds_bet
 from ordermart.models import Models
 from ordermart.models.lookups import with_customer, with_distance, with_product
 from ordermart.operators.joins import splittable_join
-from ordermart.predictions.training import fit_and_store, probability_of_yes, yes_or_no
+from ordermart.predictions.training import (
+    fit_and_store,
+    probability_of_yes,
+    train_then_score,
+    yes_or_no,
+)
 from ordermart.scratch import cut_lineage
 
 # A seller's record is diluted with this many average orders, so that a few say little.
@@ -65,7 +71,11 @@ def shipments(models: Models) -> DataFrame:
         )
     )
     orders = with_customer(orders, models, "customer_state")
-    rows = with_distance(splittable_join(orders, parcels, "order_id", "left"), models)
+    # A left join could not split the parcels of a huge order, as they stand on its right side.
+    with_lines = with_distance(splittable_join(orders, parcels, "order_id"), models)
+    ordered = models["stg_order_items"].select("order_id").distinct()
+    without_lines = splittable_join(orders, ordered, "order_id", "left_anti")
+    rows = with_lines.unionByName(without_lines, allowMissingColumns=True)
     return cut_lineage(rows.withColumn("handover_days", days_between("purchased_date", "deadline")))
 
 
@@ -107,8 +117,8 @@ class DeliveryModel(ABC):
         orders = _order_features(self._with_seller_records(earlier).withColumns(without_own))
         labelled = orders.select(self.label(), "amounts", *_CATEGORIES).dropna(subset="label")
         stages = [
-            FeatureHasher(inputCols=_CATEGORIES, outputCol="categories", numFeatures=_CATEGORY_SLOTS),
-            VectorAssembler(inputCols=["amounts", "categories"], outputCol="features"),
+            FeatureHasher(inputCols=_CATEGORIES, outputCol="slots", numFeatures=_CATEGORY_SLOTS),
+            VectorAssembler(inputCols=["amounts", "slots"], outputCol="features"),
             self.learner(),
         ]
         fit_and_store(Pipeline(stages=stages), cut_lineage(labelled), f"{self.folder}/pipeline")
@@ -151,6 +161,17 @@ class DeliveryDays(DeliveryModel):
         return [F.col("actual_days"), days.alias("predicted_days")]
 
 
+def late_delivery_risk(models: Models, cutoff: date, folder: str) -> DataFrame:
+    """The chance that each order from the cutoff on misses its promised day."""
+    promised = shipments(models).dropna(subset="promised_days")
+    return train_then_score(LateDeliveryRisk(folder), promised, "purchased_date", cutoff)
+
+
+def delivery_days_estimate(models: Models, cutoff: date, folder: str) -> DataFrame:
+    """The days that each order from the cutoff on is expected to take."""
+    return train_then_score(DeliveryDays(folder), shipments(models), "purchased_date", cutoff)
+
+
 def _order_features(rows: DataFrame) -> DataFrame:
     """One row per order. It arrives with its farthest and slowest seller's parcel."""
     slowness = F.zeroifnull(F.col("seller_excess") / (F.col("seller_orders") + PRIOR_ORDERS))

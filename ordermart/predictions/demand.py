@@ -28,6 +28,7 @@ def category_demand_forecast(models: Models, start: date, days: int = 28) -> Dat
         .agg(F.count("*").alias("units"))
     )
     history = units.where(F.col("offset") < 0)
+    # One number per day: the calendar bounds what is collected, whatever the sales.
     market = dict(history.groupBy("offset").agg(F.sum("units")).collect())
 
     last_week = max(market, default=0) // 7
@@ -57,7 +58,8 @@ def _market_forecast(units_by_offset: dict[int, int], days: int) -> list[float]:
     if not units_by_offset:
         return []
     weeks = np.arange(min(units_by_offset) // 7, 0)
-    calendar = np.array([[units_by_offset.get(7 * week + day, 0) for day in range(7)] for week in weeks])
+    units = [units_by_offset.get(offset, 0) for offset in range(7 * weeks[0], 0)]
+    calendar = np.reshape(units, (len(weeks), 7))
     weight = 0.5 ** (-weeks / HALF_LIFE_WEEKS)
     degree = 1 if len(weeks) >= HALF_LIFE_WEEKS else 0
     trend = np.polynomial.Polynomial.fit(weeks, calendar.sum(axis=1), degree, w=np.sqrt(weight))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermart.models import Models
 from ordermart.predictions import categories, complaints, delivery, demand, freight, recommendations
@@ -16,45 +15,37 @@ TRAINING_CUTOFF = date(2018, 5, 1)
 FORECAST_START = date(2018, 9, 3)
 
 
-def _backtest(
-    model: delivery.DeliveryModel | complaints.ComplaintModel, rows: DataFrame, day: str, cutoff: date
+def late_delivery_risk(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    model.train(rows.where(F.col(day) < cutoff))
-    return model.score(rows.where(F.col(day) >= cutoff))
-
-
-def late_delivery_risk(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The chance that each order from ``cutoff`` on misses its promised day."""
-    promised = delivery.shipments(Models.from_folder(spark, data_dir)).dropna(subset="promised_days")
-    model = delivery.LateDeliveryRisk(new_folder(spark, "late-delivery-risk"))
-    return _backtest(model, promised, "purchased_date", cutoff)
+    models = Models.from_folder(spark, data_dir)
+    return delivery.late_delivery_risk(models, cutoff, new_folder(spark, "late-delivery-risk"))
 
 
 def delivery_days_estimate(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """The days that each order from ``cutoff`` on is expected to take."""
-    shipments = delivery.shipments(Models.from_folder(spark, data_dir))
-    model = delivery.DeliveryDays(new_folder(spark, "delivery-days"))
-    return _backtest(model, shipments, "purchased_date", cutoff)
+    models = Models.from_folder(spark, data_dir)
+    return delivery.delivery_days_estimate(models, cutoff, new_folder(spark, "delivery-days"))
 
 
 def review_complaint_score(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """The chance that each review from ``cutoff`` on is a complaint, judged by its text alone."""
-    reviews = complaints.review_texts(Models.from_folder(spark, data_dir))
-    model = complaints.ComplaintModel(new_folder(spark, "complaints"))
-    return _backtest(model, reviews, "created_date", cutoff)
+    models = Models.from_folder(spark, data_dir)
+    return complaints.review_complaint_score(models, cutoff, new_folder(spark, "complaints"))
 
 
 def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Store ten new products for every buyer, learned from the purchases before ``cutoff``."""
-    histories = recommendations.purchase_histories(Models.from_folder(spark, data_dir), cutoff)
+    models = Models.from_folder(spark, data_dir)
     table = Warehouse.isolated(spark).mart("product_recommendations")
-    table.replace(recommendations.recommend(histories))
+    table.replace(recommendations.product_recommendations(models, cutoff))
     return table.read()
 
 

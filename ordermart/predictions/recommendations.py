@@ -1,22 +1,26 @@
-"""Item-to-item recommendations, learned from what buyers bought around the same time.
+"""Recommendations from association rules between products bought around the same time.
 
-A product's score for a buyer is its affinity to the products they own, plus a little for being
-popular. The model is sparse, so a buyer's best products are among the companions of their own
-and the most popular ones they lack. Just those are scored, and the top of the list is exactly
-that of scoring the whole catalogue.
+A product's score for a buyer is the confidence of the rules that lead to it from the products
+they own, plus a little for being popular. So a buyer's best products are among the targets of
+their rules and the most popular products they lack. Just those are scored, and the top of the
+list is exactly that of scoring the whole catalogue.
+
+In between, a product goes by its popularity rank, which is cheaper to shuffle than its id.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.models import Models
 from ordermart.models.lookups import with_customer
+from ordermart.operators.groups import by_group_size
 from ordermart.operators.joins import splittable_join
-from ordermart.operators.ordered import scan_in_order
+from ordermart.operators.ordered import scan_in_order, scan_within_task
 from ordermart.scratch import cut_lineage
 
 _BUYER = "customer_unique_id"
@@ -25,89 +29,96 @@ _BUYER = "customer_unique_id"
 # buyer's history. Every purchase takes part, and the work is linear in their number.
 CONTEXT = 6
 
-# The size of a product's neighbourhood, the k of this k-nearest-neighbours model.
-COMPANIONS = 20
+# A rule needs this many buyers of both products, and this share of the first one's buyers.
+MIN_SUPPORT = 2
+MIN_CONFIDENCE = 0.02
 
-# Affinities are diluted with this many buyers, so that a rare product says little.
+# Confidence is diluted with this many buyers, so that a rare product says little.
 PRIOR_BUYERS = 10
 
+# What the most popular product scores without any rule; the n-th scores an n-th of it.
+POPULARITY_SCORE = 0.1
+
 
 def purchase_histories(models: Models, before: date) -> DataFrame:
     """The products that each buyer bought before a day, numbered as ``step`` by first purchase."""
     sales = models["fact_sales"].where(F.col("purchased_date") < before)
-    owned = (
+    owned = cut_lineage(
         with_customer(sales, models, _BUYER)
         .dropna(subset=[_BUYER, "product_id"])
         .groupBy(_BUYER, "product_id")
         .agg(F.min("purchased_at").alias("since"), F.lit(1).alias("steps"))
     )
-    numbered = scan_in_order(owned, [_BUYER], ["since", "product_id"], sums=["steps"])
+    walk = {"keys": [_BUYER], "order": ["since", "product_id"], "sums": ["steps"]}
+    numbered = by_group_size(
+        owned, _BUYER, partial(scan_within_task, **walk), partial(scan_in_order, **walk)
+    )
     return cut_lineage(numbered.select(_BUYER, "product_id", F.col("steps_so_far").alias("step")))
 
 
 def popularity(histories: DataFrame) -> DataFrame:
-    """Each product's ``buyers``, their ``share`` of all purchases, and its ``rank`` from 1."""
-    counts = histories.groupBy("product_id").agg(F.count("*").alias("buyers"), F.lit(1).alias("ranks"))
-    ranked = scan_in_order(counts, [], [F.desc("buyers"), "product_id"], sums=["buyers", "ranks"])
-    share = (F.col("buyers") / F.col("buyers_total")).alias("share")
-    return cut_lineage(ranked.select("product_id", "buyers", share, F.col("ranks_so_far").alias("rank")))
+    """Each product's ``buyers`` and its ``rank`` by them, from 1."""
+    counts = histories.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    most_first = [F.desc("buyers"), "product_id"]
+    ranked = scan_in_order(counts.withColumn("ranks", F.lit(1)), [], most_first, sums=["ranks"])
+    return cut_lineage(ranked.select("product_id", "buyers", F.col("ranks_so_far").alias("rank")))
+
 
+def association_rules(owned: DataFrame, popular: DataFrame) -> DataFrame:
+    """Rules from ``rank`` to ``target``, with the share of buyers who took both as ``confidence``.
 
-def companions(histories: DataFrame, popular: DataFrame) -> DataFrame:
-    """Each product's nearest neighbours; ``affinity`` is the share of its buyers who took one too."""
+    The confidences of a product add up to at most twice ``CONTEXT``, so even a bestseller has
+    few rules.
+    """
     step = F.col("step")
-    earlier = histories.select(
-        _BUYER,
-        F.col("product_id").alias("companion"),
-        F.explode(F.sequence(step + 1, step + CONTEXT)).alias("step"),
+    steps_in_reach = F.explode(F.sequence(step + 1, step + CONTEXT)).alias("step")
+    earlier = owned.select(_BUYER, F.col("rank").alias("target"), steps_in_reach)
+    both_ways = F.stack(F.lit(2), "rank", "target", "target", "rank")
+    supported = (
+        owned.join(earlier, [_BUYER, "step"])
+        .select(both_ways.alias("rank", "target"))
+        .groupBy("rank", "target")
+        .agg(F.count("*").alias("support"))
+        .where(F.col("support") >= MIN_SUPPORT)
     )
-    both_ways = F.stack(F.lit(2), "product_id", "companion", "companion", "product_id")
-    together = (
-        histories.join(earlier, [_BUYER, "step"])
-        .select(both_ways.alias("product_id", "companion"))
-        .groupBy("product_id", "companion")
-        .agg(F.count("*").alias("together"))
-    )
-    ranks = popular.select(F.col("product_id").alias("companion"), "rank")
-    nearness = Window.partitionBy("product_id").orderBy(F.desc("together"), "rank")
-    nearest = (
-        splittable_join(together, ranks, "companion")
-        .withColumn("nearness", F.row_number().over(nearness))
-        .where(F.col("nearness") <= COMPANIONS)
-    )
-    affinity = F.col("together") / (F.col("buyers") + PRIOR_BUYERS)
-    return splittable_join(nearest, popular.select("product_id", "buyers"), "product_id").select(
-        "product_id", "companion", affinity.alias("affinity")
+    # Decimals add up to the same sum in any order, which keeps ties, and so the list, repeatable.
+    confidence = (F.col("support") / (F.col("buyers") + PRIOR_BUYERS)).cast("decimal(8,7)")
+    return (
+        splittable_join(supported, popular, "rank")
+        .select("rank", "target", confidence.alias("confidence"))
+        .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
 
 
 def recommend(histories: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` best products that each buyer does not own yet; fewer only if fewer exist."""
     popular = popularity(histories)
-    related = splittable_join(histories, companions(histories, popular), "product_id").select(
-        _BUYER, F.col("companion").alias("product_id"), "affinity"
+    ranked = splittable_join(histories, popular, "product_id")
+    owned = cut_lineage(ranked.select(_BUYER, "rank", "step"))
+    related = splittable_join(owned, association_rules(owned, popular), "rank").select(
+        _BUYER, F.col("target").alias("rank"), "confidence"
     )
 
     # A buyer who owns n products lacks at least `count` of the n + `count` most popular.
     step = F.col("step")
-    ranks = F.sequence(F.when(step == 1, 1).otherwise(step + count), step + count)
-    wanted = histories.select(_BUYER, F.explode(ranks).alias("rank"))
-    bestsellers = splittable_join(wanted, popular, "rank").select(
-        _BUYER, "product_id", F.lit(0.0).alias("affinity")
+    bestsellers = F.sequence(F.when(step == 1, 1).otherwise(step + count), step + count)
+    own_and_popular = owned.select(
+        _BUYER, F.posexplode(F.array_prepend(bestsellers, F.col("rank"))).alias("place", "rank")
     )
 
-    # Decimals add up to the same sum in any order, which keeps ties, and so the list, repeatable.
-    candidates = (
-        related.unionByName(bestsellers)
-        .groupBy(_BUYER, "product_id")
-        .agg(F.sum(F.col("affinity").cast("decimal(8,7)")).cast("double").alias("affinity"))
-        .join(histories, [_BUYER, "product_id"], "left_anti")
-    )
+    score = F.zeroifnull(F.sum("confidence")).cast("double") + POPULARITY_SCORE / F.col("rank")
     best_first = Window.partitionBy(_BUYER).orderBy(F.desc("score"), "rank")
-    return (
-        splittable_join(candidates, popular, "product_id")
-        .withColumn("score", F.col("affinity") + F.col("share"))
+    best = (
+        related.unionByName(own_and_popular, allowMissingColumns=True)
+        .groupBy(_BUYER, "rank")
+        .agg(score.alias("score"), F.count_if(F.col("place") == 0).alias("times_owned"))
+        .where(F.col("times_owned") == 0)
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= count)
-        .select(_BUYER, "position", "product_id", "score")
     )
+    return splittable_join(best, popular, "rank").select(_BUYER, "position", "product_id", "score")
+
+
+def product_recommendations(models: Models, cutoff: date) -> DataFrame:
+    """Ten new products for every buyer, learned from the purchases before the cutoff."""
+    return recommend(purchase_histories(models, cutoff))

@@ -1,13 +1,32 @@
-"""What the MLlib models share: fitting into a stored pipeline, and reading its output."""
+"""What the MLlib models share: training on the past, storing the pipeline, reading its output."""
 
 from __future__ import annotations
 
+from datetime import date
+from typing import Protocol
+
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+class StoredModel(Protocol):
+    """A model that training stores and scoring loads, so the two may run on different days."""
+
+    def train(self, earlier: DataFrame) -> None:
+        """Learn from the rows whose outcome is known, and store the model."""
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Apply the stored model."""
+
+
+def train_then_score(model: StoredModel, rows: DataFrame, day: str, cutoff: date) -> DataFrame:
+    """Train on the rows whose ``day`` lies before ``cutoff``, and score all the others."""
+    model.train(rows.where(F.col(day) < cutoff))
+    return model.score(rows.where(F.col(day) >= cutoff))
+
+
 def fit_and_store(pipeline: Pipeline, training: DataFrame, path: str) -> None:
     """Fit a pipeline and save it to a path that does not exist yet."""
     if training.isEmpty():

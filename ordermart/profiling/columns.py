@@ -6,7 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
+from ordermart.models import Models
+from ordermart.operators.joins import union_all
 from ordermart.profiling.sketches import distinct_sketch
+from ordermart.sources.schemas import RAW_SCHEMAS
+
+_PROFILE = ("row_count", "null_count", "min_value", "max_value", "max_length", "distinct_estimate")
+
+
+def raw_column_profile(models: Models) -> DataFrame:
+    """Nulls, ranges, longest text and distinct values of every raw column."""
+    return union_all(profile_columns(table, models[table], *_PROFILE) for table in RAW_SCHEMAS)
 
 
 def profile_columns(table_name: str, rows: DataFrame, *measures: str) -> DataFrame:

@@ -2,29 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.models import Models
-from ordermart.operators.joins import union_all
-from ordermart.operators.sampling import stratified_sample
-from ordermart.profiling import sketches
-from ordermart.profiling.columns import profile_columns
-from ordermart.sources.parquet import read_table
-from ordermart.sources.schemas import RAW_SCHEMAS
+from ordermart.profiling import columns, samples, sketches
 from ordermart.warehouse import Warehouse
 
-AUDIT_ONE_IN = 100
-AUDIT_AT_LEAST = 20
-
-_PROFILE = ("row_count", "null_count", "min_value", "max_value", "max_length", "distinct_estimate")
-
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, ranges, longest text and distinct values of every raw column."""
-    return union_all(
-        profile_columns(table, read_table(spark, data_dir, table), *_PROFILE) for table in RAW_SCHEMAS
-    )
+    return columns.raw_column_profile(Models.from_folder(spark, data_dir))
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,15 +28,9 @@ def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sellers, products and orders that hold at least 0.5% of all order lines."""
-    items = read_table(spark, data_dir, "raw_order_items")
-    return sketches.heavy_keys(items, ["seller_id", "product_id", "order_id"])
+    return sketches.heavy_line_keys(Models.from_folder(spark, data_dir))
 
 
 def order_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Orders to audit by hand: 1% of each status, but at least 20. A seed repeats its draw."""
-
-    def quota(orders: Column) -> Column:
-        return F.greatest(F.ceil(orders / AUDIT_ONE_IN), F.lit(AUDIT_AT_LEAST))
-
-    orders = read_table(spark, data_dir, "raw_orders")
-    return stratified_sample(orders, "order_id", "order_status", quota, seed)
+    return samples.order_audit_sample(Models.from_folder(spark, data_dir), seed)

@@ -69,6 +69,11 @@ def delivery_quantiles(models: Models, percents: Sequence[int] = (50, 90, 99)) -
     )
 
 
+def heavy_line_keys(models: Models) -> DataFrame:
+    """The sellers, products and orders that hold at least 0.5% of all order lines."""
+    return heavy_keys(models["raw_order_items"], ["seller_id", "product_id", "order_id"])
+
+
 def heavy_keys(rows: DataFrame, columns: Sequence[str], one_in: int = 200) -> DataFrame:
     """The values that stand on at least one in ``one_in`` rows, with their exact counts.
 

@@ -116,9 +116,9 @@ def price_outliers(models: Models, factor: int = 5, min_lines: int = 5) -> DataF
         .select("order_id", "order_item_id", "product_id", "seller_id", "price")
     )
     usual = (
-        exact_medians(lines, ["product_id"], "price")
-        .where(F.col("value_count") >= min_lines)
-        .select("product_id", F.col("median").cast("decimal(19,3)").alias("median_price"))
+        exact_medians(lines, "product_id", ["price"])
+        .where(F.col("row_count") >= min_lines)
+        .select("product_id", F.col("price").cast("decimal(19,3)").alias("median_price"))
     )
     price, median = F.col("price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")

@@ -1,7 +1,8 @@
-"""The kinds of check, and the evaluation of many checks in one query."""
+"""The kinds of check, and their evaluation in as few scans as they allow."""
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
@@ -14,10 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.models import Models
-from ordermart.operators.joins import splittable_join, union_all
-from ordermart.session import small_frame
+from ordermart.operators.joins import splittable_join, unmatched
+from ordermart.session import in_parallel, small_frame
 
-PASS, FAIL = "pass", "fail"
+log = logging.getLogger(__name__)
+
+PASS, FAIL, ERROR = "pass", "fail", "error"
 CHECK_LABELS = ("model", "column_name", "kind")
 
 
@@ -42,9 +45,9 @@ class Check(ABC):
     def failing_rows(self, models: Models) -> DataFrame:
         """One row for each failure."""
 
-    def failure_counts(self, models: Models) -> DataFrame:
-        """Labelled rows whose ``failures`` add up to the number of failing rows."""
-        return self.failing_rows(models).select(*self.labels(), F.lit(1).alias("failures"))
+    def count_failures(self, models: Models) -> int:
+        """The number of failing rows."""
+        return self.failing_rows(models).count()
 
 
 @dataclass(frozen=True)
@@ -58,48 +61,55 @@ class RowCheck(Check):
 
 
 @dataclass(frozen=True)
-class KeyCheck(Check):
-    """Fails once for each value of ``columns`` that occurs more than once."""
+class ValueCheck(Check):
+    """Judges each value of ``columns`` once, however many rows hold it, so no value is hot."""
 
     columns: tuple[str, ...]
     ignore_nulls: bool
 
     def applies(self) -> Column:
-        """Whether a row's key is compared with the others."""
+        """Whether a row's value is judged at all."""
         required = self.columns if self.ignore_nulls else ()
         return reduce(and_, (F.col(column).isNotNull() for column in required), F.lit(True))
 
-    def failing_rows(self, models: Models) -> DataFrame:
+    def value_counts(self, models: Models) -> DataFrame:
+        """The values to be judged, each with its ``row_count``."""
         rows = models[self.model].where(self.applies())
-        counts = rows.groupBy(*self.columns).agg(F.count("*").alias("row_count"))
-        return counts.where(F.col("row_count") > 1)
+        return rows.groupBy(*self.columns).agg(F.count("*").alias("row_count"))
+
+    @abstractmethod
+    def offenders(self, models: Models) -> DataFrame:
+        """The rows of ``value_counts`` that break the check."""
+
+
+@dataclass(frozen=True)
+class KeyCheck(ValueCheck):
+    """Fails once for each value that occurs more than once."""
+
+    def offenders(self, models: Models) -> DataFrame:
+        return self.value_counts(models).where(F.col("row_count") > 1)
+
+    def failing_rows(self, models: Models) -> DataFrame:
+        return self.offenders(models)
 
 
 @dataclass(frozen=True)
-class RelationshipCheck(Check):
+class RelationshipCheck(ValueCheck):
     """Fails for each row whose non-null value is absent from a column of the parent model."""
 
     parent: str
     parent_column: str
 
+    def offenders(self, models: Models) -> DataFrame:
+        known = models[self.parent].select(F.col(self.parent_column).alias(self.column_name))
+        return unmatched(self.value_counts(models), known)
+
     def failing_rows(self, models: Models) -> DataFrame:
-        orphans = self.orphans(models, F.count("*")).select(self.column_name)
+        orphans = self.offenders(models).select(self.column_name)
         return splittable_join(models[self.model], orphans, self.column_name, "left_semi")
 
-    def failure_counts(self, models: Models) -> DataFrame:
-        return self.orphans(models, F.count("*").alias("failures")).select(*self.labels(), "failures")
-
-    def orphans(self, models: Models, *aggregates: Column) -> DataFrame:
-        """The missing values with aggregates of their rows, taken first so that no key is hot."""
-        values = (
-            models[self.model]
-            .where(F.col(self.column_name).isNotNull())
-            .groupBy(self.column_name)
-            .agg(*aggregates)
-        )
-        known = models[self.parent].select(F.col(self.parent_column).alias("_parent")).distinct()
-        matched = values.join(known, F.col(self.column_name) == F.col("_parent"), "left")
-        return matched.where(F.col("_parent").isNull()).drop("_parent")
+    def count_failures(self, models: Models) -> int:
+        return self.offenders(models).agg(F.zeroifnull(F.sum("row_count"))).first()[0]
 
 
 @dataclass(frozen=True)
@@ -140,7 +150,15 @@ def unique_combination(model: str, *columns: str) -> KeyCheck:
 
 def relationships(model: str, column: str, parent: str, parent_column: str) -> RelationshipCheck:
     """Every non-null value exists in the parent model."""
-    return RelationshipCheck(model, column, "relationships", parent, parent_column)
+    return RelationshipCheck(
+        model,
+        column,
+        "relationships",
+        (column,),
+        ignore_nulls=True,
+        parent=parent,
+        parent_column=parent_column,
+    )
 
 
 def assertion(
@@ -176,31 +194,42 @@ def broken_rules(rows: DataFrame, checks: Sequence[RowCheck], *context: Column |
 
 
 def status(failures: Column) -> Column:
-    """The verdict on a number of failures."""
-    return F.when(failures == 0, PASS).otherwise(FAIL)
+    """The verdict on a number of failures, which is null for a check that could not run."""
+    return F.when(failures == 0, PASS).when(failures > 0, FAIL).otherwise(ERROR)
 
 
 def evaluate(checks: Sequence[Check], models: Models) -> DataFrame:
-    """One row per check with its ``failures`` and ``status``.
+    """Run the checks side by side and return one row for each, with ``failures`` and ``status``.
 
     The row rules of a model share one scan, and every other check shuffles only its own key.
+    Only the counts leave the executors. A query that raises does not stop the others: its error
+    is logged, and its checks get the status ``error``.
     """
-    repeated = [name for name, count in Counter(check.name for check in checks).items() if count > 1]
-    if repeated:
+    declarations = Counter(check.name for check in checks)
+    if repeated := [name for name, count in declarations.items() if count > 1]:
         raise ValueError(f"checks are declared twice: {repeated}")
 
-    blank_results = small_frame(
+    def run(query: list[Check]) -> list[tuple]:
+        try:
+            counts = _count_failures(query, models)
+        except Exception:
+            log.exception("could not evaluate %s", ", ".join(check.name for check in query))
+            counts = [None] * len(query)
+        return [(c.model, c.column_name, c.kind, n) for c, n in zip(query, counts, strict=True)]
+
+    queries = [[check] for check in checks if not isinstance(check, RowCheck)]
+    queries += by_model(check for check in checks if isinstance(check, RowCheck)).values()
+    results = small_frame(
         models.spark,
-        [(check.model, check.column_name, check.kind, 0) for check in checks],
+        (row for rows in in_parallel(models.spark, run, queries) for row in rows),
         "model string, column_name string, kind string, failures bigint",
     )
-    counts = [check.failure_counts(models) for check in checks if not isinstance(check, RowCheck)]
-    for model, rules in by_model(check for check in checks if isinstance(check, RowCheck)).items():
-        broken = broken_rules(models[model], rules)
-        counts.append(broken.select(*CHECK_LABELS, F.lit(1).alias("failures")))
-    return (
-        union_all([blank_results, *counts])
-        .groupBy(*CHECK_LABELS)
-        .agg(F.sum("failures").alias("failures"))
-        .withColumn("status", status(F.col("failures")))
-    )
+    return results.coalesce(1).withColumn("status", status(F.col("failures")))
+
+
+def _count_failures(query: list[Check], models: Models) -> Sequence[int]:
+    """The failures of the row rules of one model, or those of a single check of another kind."""
+    first = query[0]
+    if not isinstance(first, RowCheck):
+        return [first.count_failures(models)]
+    return models[first.model].agg(*(F.count_if(rule.broken()) for rule in query)).first()

@@ -1,4 +1,4 @@
-"""From a failed check to the rows and values behind it, across all models of one kind of check."""
+"""From failed checks to the rows and values behind them, one kind of check at a time."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import sum_money
 from ordermart.models import Models
-from ordermart.operators.joins import union_all
+from ordermart.operators.joins import union_all, unmatched
 from ordermart.quality.checks import RowCheck, broken_rules, by_model, unique
 from ordermart.quality.declared import DIMENSION_KEY_CHECKS, STAGING_CHECKS
 
@@ -93,14 +93,20 @@ def values_out_of_range(models: Models) -> DataFrame:
 
 
 def missing_dimension_keys(models: Models) -> DataFrame:
-    """The customers, products and sellers that sales name in vain, with the revenue at stake."""
-    at_stake = (F.count("*").alias("row_count"), sum_money("total_amount").alias("revenue"))
-    return union_all(
-        check.orphans(models, *at_stake).select(
-            F.lit(check.column_name).alias("column_name"),
-            F.col(check.column_name).alias("missing_value"),
-            "row_count",
-            "revenue",
-        )
+    """The customers, products and sellers that sales name in vain, with the revenue at stake.
+
+    One pass over the fact sums up all three keys, so each value meets its dimension only once.
+    """
+    key = ["column_name", "missing_value"]
+    named = (
+        models["fact_sales"]
+        .unpivot("total_amount", [check.column_name for check in DIMENSION_KEY_CHECKS], *key)
+        .where(F.col("missing_value").isNotNull())
+        .groupBy(key)
+        .agg(F.count("*").alias("row_count"), sum_money("total_amount").alias("revenue"))
+    )
+    known = union_all(
+        models[check.parent].select(F.lit(check.column_name), check.parent_column).toDF(*key)
         for check in DIMENSION_KEY_CHECKS
     )
+    return unmatched(named, known)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.models import Models
-from ordermart.quality import assertions, audits, drilldown
+from ordermart.quality import assertions, audits, completeness, drilldown, plausibility
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +66,23 @@ def customer_address_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines priced far from their product's usual price."""
     return audits.price_outliers(Models.from_folder(spark, data_dir))
+
+
+def export_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the exports of orders, lines, payments and reviews cover the same orders."""
+    return completeness.export_coverage(Models.from_folder(spark, data_dir))
+
+
+def order_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days whose number of orders suggests a lost or doubled part of the export."""
+    return completeness.order_volume_anomalies(Models.from_folder(spark, data_dir))
+
+
+def order_timeline_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose steps are skipped, out of sequence or at odds with their status."""
+    return plausibility.timeline_conflicts(Models.from_folder(spark, data_dir))
+
+
+def stray_geolocation_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observed points that lie far from their zip prefix, and what went wrong with them."""
+    return plausibility.stray_points(Models.from_folder(spark, data_dir))

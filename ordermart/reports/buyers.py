@@ -77,8 +77,9 @@ def buyer_rfm(models: Models) -> DataFrame:
 
 def _score_bands(buyers: DataFrame, measures: list[str]) -> DataFrame:
     """The exact range of values behind each score: at most five rows per measure."""
+    values = [F.col(name).cast(TOTAL).alias(name) for name in measures]
     histogram = (
-        buyers.unpivot([], [F.col(name).cast(TOTAL).alias(name) for name in measures], "measure", "value")
+        buyers.unpivot([], values, "measure", "value")
         .groupBy("measure", "value")
         .agg(F.count("*").alias("buyers"))
     )

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import ratio, sum_money
-from ordermart.functions.times import days_between, each_day
+from ordermart.functions.times import (
+    SECONDS_PER_HOUR,
+    days_between,
+    each_day,
+    month_start,
+    seconds_between,
+)
 from ordermart.models import Models
 from ordermart.models.facts import DATE_ROLES
 from ordermart.models.lookups import with_customer, with_distance, with_seller
+from ordermart.models.staging import ORDER_STEPS
 from ordermart.operators.medians import histogram_median
 
 # Orders in these statuses are never going to be delivered.
@@ -46,10 +55,25 @@ def delivery_by_route(models: Models) -> DataFrame:
         F.sum("late").alias("late_orders"),
         (F.sum("late") / F.sum("orders")).alias("late_share"),
         (F.sum(F.col("days") * F.col("orders")) / F.sum("orders")).alias("mean_days"),
-        histogram_median("days", "orders").alias("median_days"),
+        histogram_median(F.col("days"), "orders").alias("median_days"),
     )
 
 
+def order_funnel(models: Models) -> DataFrame:
+    """Per purchase month: the orders that reached each step, and the mean hours it took them.
+
+    A step's hours count from the step before, where both times are known and in sequence.
+    """
+    names = ("approved", "shipped", "delivered")
+    measures = [F.count("*").alias("order_count")]
+    for name, (start, end) in zip(names, pairwise(map(F.col, ORDER_STEPS)), strict=True):
+        seconds = F.when(end >= start, seconds_between(start, end))
+        measures.append(F.count(end).alias(f"{name}_orders"))
+        measures.append((F.avg(seconds) / SECONDS_PER_HOUR).alias(f"hours_until_{name}"))
+    orders = models["stg_orders"].select("order_id", *ORDER_STEPS).distinct()
+    return orders.groupBy(month_start("purchased_at").alias("purchase_month")).agg(*measures)
+
+
 def open_order_backlog(models: Models) -> DataFrame:
     """The orders open and overdue at the end of each day, per customer state.
 

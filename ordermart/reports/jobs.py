@@ -63,6 +63,11 @@ def delivery_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.delivery_by_route(Models.from_folder(spark, data_dir))
 
 
+def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's orders were approved, shipped and delivered, and how fast."""
+    return delivery.order_funnel(Models.from_folder(spark, data_dir))
+
+
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open and overdue orders at the end of each day, per customer state."""
     return delivery.open_order_backlog(Models.from_folder(spark, data_dir))
@@ -78,6 +83,11 @@ def payments_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.payments_by_category(Models.from_folder(spark, data_dir))
 
 
+def installment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the money of payments in installments falls due, to the cent."""
+    return payments.installment_schedule(Models.from_folder(spark, data_dir))
+
+
 def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How review scores fall as deliveries miss the promised day."""
     return reviews.review_score_by_delay(Models.from_folder(spark, data_dir))

@@ -1,15 +1,19 @@
-"""How goods are paid for."""
+"""How goods are paid for, and when."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.money import cents, ratio
+from ordermart.functions.money import cents, ratio, sum_money
+from ordermart.functions.times import month_start
 from ordermart.models import Models
 from ordermart.models.facts import line_amount
 from ordermart.models.lookups import with_category
-from ordermart.operators.joins import splittable_join
+from ordermart.operators.joins import lookup, splittable_join
+
+# No payment plan runs for more months than this; a larger number is an error in the export.
+LONGEST_PLAN = 120
 
 
 def payments_by_category(models: Models) -> DataFrame:
@@ -42,3 +46,34 @@ def payments_by_category(models: Models) -> DataFrame:
         .groupBy("category", "payment_type")
         .agg(F.sum("payments").alias("payment_count"), F.sum(allocated).alias("allocated_value"))
     )
+
+
+def installment_schedule(models: Models) -> DataFrame:
+    """The money that falls due in each month, per payment type, from the agreed installments.
+
+    Installments are monthly and equal, and the first, in the month of the purchase, takes the odd
+    cents. A payment without a possible number of installments is due at once, and one without a
+    dated order in the null month, so the amounts add up to all payments. Plans of equal start and
+    length are summed before they are spread over their months.
+    """
+    agreed = F.col("payment_installments")
+    months = F.when(agreed.between(1, LONGEST_PLAN), agreed).otherwise(1).cast("int")
+    payments = models["stg_payments"].where(F.col("payment_value").isNotNull())
+    orders = models["stg_orders"].withColumn("first_month", month_start("purchased_at"))
+    plans = (
+        lookup(payments, orders, "order_id", "first_month")
+        .withColumns({"months": months, "amount": cents("payment_value")})
+        .withColumn("monthly", F.expr("(amount * 100 div months) * 0.01"))
+        .groupBy("payment_type", "first_month", "months")
+        .agg(
+            F.count("*").alias("payments"),
+            F.sum("monthly").alias("monthly"),
+            sum_money(F.col("amount") - F.col("monthly") * F.col("months")).alias("odd_cents"),
+        )
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("months") - 1)))
+    )
+    due = F.col("monthly") + F.when(F.col("number") == 0, F.col("odd_cents")).otherwise(0)
+    due_month = F.add_months("first_month", "number").alias("due_month")
+    return plans.groupBy(due_month, "payment_type").agg(
+        F.sum("payments").alias("installment_count"), sum_money(due).alias("amount_due")
+    )

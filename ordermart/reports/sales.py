@@ -29,22 +29,28 @@ def _lines_and_revenue() -> tuple[Column, Column]:
 
 
 def star_sales(models: Models) -> DataFrame:
-    """Lines, orders and amounts by month, category, seller state and customer state."""
-    sales = with_category(models["fact_sales"], models)
-    sales = with_seller(sales, models, "seller_state")
-    sales = with_customer(sales, models, "customer_state")
-    return sales.groupBy(
-        F.year("purchased_date").alias("year"),
-        F.month("purchased_date").alias("month"),
-        "category",
-        "seller_state",
-        "customer_state",
+    """Lines, orders and amounts by month, category, seller state and customer state.
+
+    Counting orders needs one row per order and group anyway. The customers, the largest
+    dimension, are looked up for those rows and not for every line.
+    """
+    amounts = {"price_total": "price", "freight_total": "freight_value", "revenue": "total_amount"}
+    lines = with_seller(with_category(models["fact_sales"], models), models, "seller_state")
+    orders = lines.groupBy(
+        "order_id", "customer_id", "purchased_date", "category", "seller_state"
     ).agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        sum_money("price").alias("price_total"),
-        sum_money("freight_value").alias("freight_total"),
-        sum_money("total_amount").alias("revenue"),
+        F.count("*").alias("lines"),
+        *(F.sum(amount).alias(total) for total, amount in amounts.items()),
+    )
+    month = F.year("purchased_date").alias("year"), F.month("purchased_date").alias("month")
+    return (
+        with_customer(orders, models, "customer_state")
+        .groupBy(*month, "category", "seller_state", "customer_state")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.count("*").alias("order_count"),
+            *(sum_money(total).alias(total) for total in amounts),
+        )
     )
 
 
@@ -64,7 +70,8 @@ def sales_rollup(models: Models) -> DataFrame:
         {"year": F.year(day), "quarter": F.quarter(day), "month": F.month(day)}
     )
     grouping = [*_PERIOD_LEVELS["month"], "customer_state"]
-    sets = [[*period, *state] for period in _PERIOD_LEVELS.values() for state in (["customer_state"], [])]
+    periods = list(_PERIOD_LEVELS.values())
+    sets = periods + [[*period, "customer_state"] for period in periods]
     finest_period = F.coalesce(
         *(F.when(F.grouping(level) == 0, level) for level in ("month", "quarter", "year")),
         F.lit("all"),
@@ -98,7 +105,8 @@ def top_products_by_category(models: Models, top: int = 10) -> DataFrame:
     group = ["year", "category"]
     totals = products.groupBy(group).agg(F.sum("revenue").alias("category_revenue"))
     ranking = Window.partitionBy(group).orderBy(F.desc("revenue"), "product_id")
-    best = products.withColumn("position", F.row_number().over(ranking)).where(F.col("position") <= top)
+    ranked = products.withColumn("position", F.row_number().over(ranking))
+    best = ranked.where(F.col("position") <= top)
     return best.join(totals, group).select(
         *group,
         "position",
@@ -179,10 +187,13 @@ def date_role_activity(models: Models) -> DataFrame:
         "promised_lines": promised,
         "missed_lines": promised & F.col("missed"),
     }
-    revenues = {"purchased_revenue": purchased, "delivered_revenue": delivered}
+    revenues = {
+        "purchased_revenue": F.when(purchased, F.col("total_amount")),
+        "delivered_revenue": F.when(delivered, F.col("total_amount")),
+    }
     activity = events.groupBy("date_day").agg(
         *(F.count_if(role).alias(name) for name, role in counts.items()),
-        *(F.sum(F.when(role, F.col("total_amount"))).alias(name) for name, role in revenues.items()),
+        *(F.sum(amount).alias(name) for name, amount in revenues.items()),
     )
     return (
         models["dim_date"]

@@ -24,7 +24,8 @@ def seller_revenue_classes(models: Models) -> DataFrame:
         .agg(sum_money("total_amount").alias("revenue"), F.lit(1).alias("sellers"))
         .where(F.col("revenue") > 0)
     )
-    ranked = scan_in_order(sellers, [], [F.desc("revenue"), "seller_id"], sums=["sellers", "revenue"])
+    largest_first = [F.desc("revenue"), "seller_id"]
+    ranked = scan_in_order(sellers, [], largest_first, sums=["sellers", "revenue"])
     through, total = F.col("revenue_so_far").cast(TOTAL), F.col("revenue_total").cast(TOTAL)
     before = through - F.col("revenue")
     classes = (F.when(before * 100 < total * limit, name) for name, limit in CLASS_LIMITS.items())
@@ -64,7 +65,7 @@ def seller_scorecard(models: Models) -> DataFrame:
             (F.sum("score_total") / F.sum("review_count")).alias("mean_review_score"),
         )
     )
-    counts = ["line_count", "order_count", "canceled_orders", "late_handover_orders", "review_count"]
+    counts = [name for name, data_type in figures.dtypes if data_type == "bigint"]
     return (
         models["dim_sellers"]
         .select("seller_id")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from ordermart.files import escape_glob, list_folder
+from ordermart.files import escape_glob, list_folder, total_bytes
 from ordermart.functions import csv_text
 from ordermart.sources import large_csv
 from ordermart.warehouse.quoting import quote_name
@@ -61,21 +61,18 @@ class ExportReader:
 
     def read(self, spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
         """The typed rows of an export. Without a schema, the types are inferred from all rows."""
-        pattern = escape_glob(path)
-        columns, line_end = _header(spark, pattern)
+        columns, line_end = _header(spark, path)
         if schema is not None and columns != schema.names:
             raise ExportError(f"{path} has the header {columns}, not {schema.names}")
-        text = self._read_text(spark, pattern, columns, line_end)
-        values = text.select(
-            [csv_text.null_if_missing(_column(name), self.null_words).alias(name) for name in columns]
-        )
+        present = [csv_text.null_if_missing(_column(name), self.null_words) for name in columns]
+        values = self._read_text(spark, path, columns, line_end).select(present).toDF(*columns)
         return values.select([_typed(field) for field in schema or _infer_schema(values)])
 
     def _read_text(
-        self, spark: SparkSession, pattern: str, columns: list[str], line_end: str
+        self, spark: SparkSession, path: str, columns: list[str], line_end: str
     ) -> DataFrame:
-        """Quoted line breaks make Spark read a file in one task, which an oversized one must avoid."""
-        oversized = self._has_oversized_file(spark, pattern)
+        """To allow quoted line breaks Spark reads a file in one task; an oversized one must not."""
+        pattern, oversized = escape_glob(path), self._has_oversized_file(spark, path)
         if oversized and large_csv.has_quoted_line_breaks(spark, pattern):
             return large_csv.read_in_blocks(spark, pattern, columns)
         return spark.read.csv(
@@ -90,24 +87,26 @@ class ExportReader:
             multiLine=not oversized,
         )
 
-    def _has_oversized_file(self, spark: SparkSession, pattern: str) -> bool:
+    def _has_oversized_file(self, spark: SparkSession, path: str) -> bool:
         """Whether some file is large, and more than one core's fair share of the export."""
-        sizes = spark.read.format("binaryFile").load(pattern)
+        if total_bytes(spark, path) <= self.split_above_bytes:
+            return False
+        sizes = spark.read.format("binaryFile").load(escape_glob(path))
         largest, total = sizes.agg(F.max("length"), F.sum("length")).first()
         return largest > max(self.split_above_bytes, total / spark.sparkContext.defaultParallelism)
 
 
-def _header(spark: SparkSession, pattern: str) -> tuple[list[str], str]:
+def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
     """The column names and the line end, from the first line of one of the export's files."""
     record = csv_text.first_record(F.concat("value", F.lit("\n")))
     first = (
-        spark.read.text(pattern, lineSep="\n")
+        spark.read.text(escape_glob(path), lineSep="\n")
         .where((F.col("_metadata.file_block_start") == 0) & record.isNotNull())
         .select(csv_text.split_fields(record), F.col("value").endswith("\r"))
         .first()
     )
     if first is None:
-        raise ExportError(f"{pattern} has no header")
+        raise ExportError(f"{path} has no header")
     columns, carriage_return = first
     return columns, "\r\n" if carriage_return else "\n"
 
@@ -126,7 +125,8 @@ def _typed(field: StructField) -> Column:
 
 
 def _infer_schema(values: DataFrame) -> StructType:
-    types = values.agg(*(csv_text.inferred_type(_column(name)) for name in values.columns)).first()
+    ranks = (F.max(csv_text.type_rank(_column(name))) for name in values.columns)
+    types = values.agg(*map(csv_text.type_name, ranks)).first()
     return StructType(
         [StructField(name, DataType.fromDDL(ddl)) for name, ddl in zip(values.columns, types)]
     )

@@ -1,6 +1,7 @@
-"""Files that have landed as rows (``file_id``, ``file_path``, ``content``): inspect and parse them.
+"""Inspect and parse files that have landed as rows (``file_id``, ``file_path``, ``content``).
 
-Each file is split into records where it is read, and all later work is per record, in the JVM.
+The task that reads a file only finds the borders of its records. They are then dealt out in
+runs, so that many tasks split and type the fields of a large file. All of it stays in the JVM.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from ordermart.sources.schemas import RAW_SCHEMAS
 
 LOADED, BAD_HEADER, BAD_RECORDS = "loaded", "bad_header", "bad_records"
 
+# This many consecutive records of a file go to the same task.
+RECORDS_PER_RUN = 2_000
+
 
 def export_name(table: str) -> str:
     """The file name under which a raw table's export lands."""
@@ -32,7 +36,7 @@ def loadable_files(landed: DataFrame) -> DataFrame:
 
 
 def file_catalog(landed: DataFrame) -> DataFrame:
-    """For each loadable file: its table, whether it creates that table and whether it is current."""
+    """For each loadable file: its table, whether it creates it and whether it is current."""
     table = F.col("file_path")
     for decoration in NAME_DECORATIONS:
         table = F.replace(table, F.lit(decoration))
@@ -94,24 +98,29 @@ def header_drift(landed: DataFrame) -> DataFrame:
 
 def inferred_types(landed: DataFrame) -> DataFrame:
     """The type that a first load would give each column of each loadable file."""
-    records = (
-        loadable_files(landed)
-        .select("file_id", "content", _header_fields().alias("header"))
-        .select("file_id", "header", _numbered(csv_text.split_records(F.col("content"))))
-        .where(F.col("record_number") > 0)
-        .select("file_id", "header", csv_text.split_fields(F.col("record")).alias("fields"))
+    files = loadable_files(landed).withColumn("width", F.size(_header_fields()))
+    fields = F.when(F.size("fields") == F.col("width"), F.col("fields"))
+    cells = _dealt_out(files, csv_text.split_records(F.col("content")), "width").select(
+        "file_id", "record_number", F.posexplode(fields).alias("index", "cell")
     )
-    cells = F.when(F.size("fields") == F.size("header"), F.arrays_zip("header", "fields"))
-    values = records.select("file_id", F.posexplode(cells).alias("index", "cell")).select(
-        "file_id",
-        (F.col("index") + 1).alias("position"),
-        F.col("cell.header").alias("column_name"),
-        csv_text.null_if_missing(F.col("cell.fields")).alias("value"),
+    is_header, value = F.col("record_number") == 0, csv_text.null_if_missing(F.col("cell"))
+    # The header cell is a group of its own at first: a text aggregate would force a sort.
+    names_and_values = cells.groupBy(
+        "file_id", "index", F.when(is_header, F.col("cell")).alias("column_name")
+    ).agg(
+        F.count_if(~is_header).alias("values"),
+        F.count_if(~is_header & value.isNull()).alias("missing"),
+        F.max(F.when(~is_header, csv_text.type_rank(value))).alias("rank"),
     )
-    return values.groupBy("file_id", "position", "column_name").agg(
-        F.count("*").alias("value_count"),
-        F.count_if(F.col("value").isNull()).alias("missing_count"),
-        csv_text.inferred_type(F.col("value")).alias("inferred_type"),
+    return (
+        names_and_values.groupBy("file_id", (F.col("index") + 1).alias("position"))
+        .agg(
+            F.max("column_name").alias("column_name"),
+            F.sum("values").alias("value_count"),
+            F.sum("missing").alias("missing_count"),
+            csv_text.type_name(F.max("rank")).alias("inferred_type"),
+        )
+        .where(F.col("value_count") > 0)
     )
 
 
@@ -143,8 +152,9 @@ class ParsedExports:
             field.name: csv_text.null_if_missing(F.get("fields", index))
             for index, field in enumerate(schema)
         }
-        typed = {field.name: csv_text.read_as(values[field.name], field.dataType) for field in schema}
-        typed |= {name: F.when(csv_text.is_time(values[name]), values[name]) for name in time_columns}
+        typed = {name: csv_text.read_as(values[name], schema[name].dataType) for name in values}
+        for name in time_columns:
+            typed[name] = F.when(csv_text.is_time(values[name]), values[name])
 
         problem = (
             F.when(~F.col("header_fits"), BAD_HEADER)
@@ -186,9 +196,10 @@ class ParsedExports:
             F.count("problem").alias("problems"),
         )
         parsed, flawless = ~F.col("bad_header"), F.col("problems") == 0
+        status = F.when(flawless, LOADED).when(parsed, BAD_RECORDS).otherwise(BAD_HEADER)
         return counts.select(
             "file_id",
-            F.when(flawless, LOADED).when(parsed, BAD_RECORDS).otherwise(BAD_HEADER).alias("status"),
+            status.alias("status"),
             F.when(parsed, F.col("records")).alias("record_count"),
             F.when(parsed, F.col("problems")).alias("bad_records"),
             F.when(flawless, F.col("records")).otherwise(0).alias("loaded_rows"),
@@ -202,17 +213,18 @@ def _export_records(landed: DataFrame, table: str) -> DataFrame:
     records = F.when(F.col("header_fits"), csv_text.split_records(content)).otherwise(
         F.array(csv_text.first_record(content))
     )
-    return (
-        landed.where(F.col("file_path") == export_name(table))
-        .withColumn("header_fits", fits)
-        .select("file_id", "header_fits", _numbered(records))
-        .withColumn("fields", csv_text.split_fields(F.col("record")))
-    )
+    files = landed.where(F.col("file_path") == export_name(table)).withColumn("header_fits", fits)
+    return _dealt_out(files, records, "header_fits")
 
 
 def _header_fields() -> Column:
     return csv_text.split_fields(csv_text.first_record(F.col("content")))
 
 
-def _numbered(records: Column) -> Column:
-    return F.posexplode(records).alias("record_number", "record")
+def _dealt_out(files: DataFrame, records: Column, *columns: str) -> DataFrame:
+    """One row for each of a file's ``records``, with its ``record_number`` and its ``fields``."""
+    return (
+        files.select("file_id", *columns, F.posexplode(records).alias("record_number", "record"))
+        .repartition("file_id", F.floor(F.col("record_number") / RECORDS_PER_RUN))
+        .withColumn("fields", csv_text.split_fields(F.col("record")))
+    )

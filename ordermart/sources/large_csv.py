@@ -78,7 +78,8 @@ def _record_pieces(lines: DataFrame, columns: list[str]) -> DataFrame:
     )
     is_header = (F.col("block") == 0) & (F.col("piece") == 1)
     expected = csv_text.split_fields(_without_line_end(F.col("text"))) == F.lit(columns)
-    keep = F.when(~is_header, True).when(expected, False).otherwise(_fail("changed header in ", "file"))
+    changed = _fail("changed header in ", "file")
+    keep = F.when(~is_header, True).when(expected, False).otherwise(changed)
     return (
         marked.where(keep)
         .groupBy("file", "block", "piece")

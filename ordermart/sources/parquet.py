@@ -1,4 +1,4 @@
-"""Source tables in a data folder, where each is ``<table>.parquet``: a file or a folder of files."""
+"""Source tables in a data folder, each named ``<table>.parquet``: a file or a folder of files."""
 
 from __future__ import annotations
 

@@ -19,6 +19,8 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -56,7 +58,9 @@ class StreamJob(ABC):
         shuffle partitions.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        settings = dict(STATE_ON_DISK)
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
@@ -64,7 +68,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self.store)
         )
-        with session_settings(self.spark, STATE_ON_DISK | partitions):
+        with session_settings(self.spark, settings):
             return writer.start()
 
     def table(self, name: str, *keys: str) -> BatchTable:

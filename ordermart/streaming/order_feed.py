@@ -82,7 +82,8 @@ class HourlyUpdates(StreamJob):
         self.hours = self.table("hours", *_HOUR_KEY)
 
     def transform(self, updates: DataFrame) -> DataFrame:
-        return first_arrivals(updates.select("update_id", "changed_at", "received_at", update_status()))
+        envelopes = updates.select("update_id", "changed_at", "received_at", update_status())
+        return first_arrivals(envelopes)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         late = F.col("received_at") > F.col("changed_at") + F.expr("INTERVAL 1 HOUR")

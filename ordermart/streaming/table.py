@@ -1,4 +1,4 @@
-"""A table that a stream writes batch by batch, at a cost that follows the batch and not the table."""
+"""A table that a stream updates batch by batch, writing only the rows that a batch changes."""
 
 from __future__ import annotations
 
@@ -66,7 +66,7 @@ class BatchTable:
             self._own_parts.remove(part)
 
     def read(self, through: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table now, or after batch ``through``; with ``matching``, only the keys found there."""
+        """The table now or after batch ``through``; with ``matching``, only the keys in there."""
         parts = self._live_parts(through)
         if not parts:
             raise LookupError(f"no batch has been written to {self.folder}")
@@ -100,8 +100,9 @@ class BatchTable:
             return []
         names = (entry.name for entry in files.list_folder(self.spark, self.folder))
         matches = (re.fullmatch(rf"({_CHANGES}|{_SNAPSHOT})_(-?\d+)", name) for name in names)
+        parts = (_Part(int(found[2]), found[1]) for found in matches if found)
         live = []
-        for part in sorted((_Part(int(found[2]), found[1]) for found in matches if found), reverse=True):
+        for part in sorted(parts, reverse=True):
             in_reach = through is None or part.batch_id <= through
             if in_reach and files.committed_at(self.spark, self._path(part)):
                 live.append(part)

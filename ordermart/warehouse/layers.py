@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from ordermart.files import hadoop_path
+from ordermart.files import exists, hadoop_path
 from ordermart.scratch import new_folder
 from ordermart.sources.parquet import table_path
 from ordermart.sources.schemas import RAW_SCHEMAS
@@ -27,8 +27,9 @@ class Layers:
 
     @classmethod
     def named(cls, **custom: str | None) -> Layers:
-        """Use each custom name trimmed and without a prefix, and the default where none is given."""
-        return cls(**{layer: name.strip() for layer, name in custom.items() if name and name.strip()})
+        """Use each custom name trimmed and without a prefix, else the default."""
+        trimmed = {layer: (name or "").strip() for layer, name in custom.items()}
+        return cls(**{layer: name for layer, name in trimmed.items() if name})
 
 
 class Warehouse:
@@ -38,6 +39,7 @@ class Warehouse:
         self.spark = spark
         self.root = self._absolute(root)
         self.layers = layers
+        self._namespaces: set[str] = set()
 
     @classmethod
     def isolated(cls, spark: SparkSession) -> Warehouse:
@@ -54,7 +56,10 @@ class Warehouse:
         warehouse = cls.isolated(spark)
         folder = warehouse._absolute(data_dir)
         for table in tables:
-            warehouse.raw(table).attach(table_path(folder, table), RAW_SCHEMAS[table])
+            path = table_path(folder, table)
+            if not exists(spark, path):
+                raise FileNotFoundError(path)
+            warehouse.raw(table).attach(path, RAW_SCHEMAS[table])
         return warehouse
 
     def raw(self, name: str) -> StoredTable:
@@ -79,8 +84,10 @@ class Warehouse:
         return StoredTable(self.spark, namespace, name, f"{self.root}/{namespace}/{name}")
 
     def _create_namespace(self, namespace: str) -> None:
-        location = quote_text(f"{self.root}/{namespace}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(namespace)} LOCATION {location}")
+        if namespace not in self._namespaces:
+            name, location = quote_name(namespace), quote_text(f"{self.root}/{namespace}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {location}")
+            self._namespaces.add(namespace)
 
     def _absolute(self, path: str) -> str:
         """The catalog would resolve a relative path against its own folder, not the caller's."""

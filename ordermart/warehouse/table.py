@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.files import committed_at, list_folder
+from ordermart.operators.groups import is_one_of
 from ordermart.operators.joins import splittable_join
 from ordermart.session import small_frame
 from ordermart.warehouse.quoting import quote_name, quote_text
@@ -86,6 +87,8 @@ class StoredTable:
         writer = _arranged(rows, partition_by).observe(written, F.count("*").alias("rows")).write
         writer.option("partitionOverwriteMode", "static").parquet(spare, "overwrite", partition_by)
 
+        if not before and self.spark.catalog.tableExists(self.identifier):
+            raise RuntimeError(f"{self.namespace}.{self.name} was created by another writer")
         partitioned = partition_by or "partition_columns" in before
         if before and not partitioned and self.read().dtypes == rows.dtypes:
             self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {quote_text(spare)}")
@@ -105,10 +108,8 @@ class StoredTable:
         column = self._required_partition_column()
         if not partitions:
             return
-        named = F.col(column).isin([value for value in partitions if value is not None])
-        if None in partitions:
-            named |= F.col(column).isNull()
-        chosen = _arranged(rows.where(named).select(self.read().columns), column)
+        named = rows.where(is_one_of(column, partitions))
+        chosen = _arranged(named.select(self.read().columns), column)
         written = Observation()
         observed = chosen.observe(written, F.collect_set(F.struct(column)).alias("partitions"))
         observed.write.insertInto(self.identifier, overwrite=True)
@@ -155,7 +156,8 @@ class StoredTable:
         return True
 
     def _details(self) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").first()[0])
+        [(details,)] = self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").collect()
+        return json.loads(details)
 
 
 def _arranged(rows: DataFrame, partition_by: str | None) -> DataFrame:

@@ -20,7 +20,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in SCHEMAS:
         path = Path(table_path(data_dir, table))
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(pattern)).create_view(table)
     return connection
 
 
@@ -34,7 +35,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """The rows are equal as multisets, with doubles equal to nine digits."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
-        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} instead of {wanted}"
+        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got}, not {wanted}"
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
@@ -43,7 +44,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         expected = connection.sql(sql)
         types = [str(name).lower() for name in expected.types]
         types = [_SPARK_TYPE_NAMES.get(name, name) for name in types]
-        assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} against {types}"
+        assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes}, not {types}"
         assert_same_rows([tuple(row) for row in result.collect()], expected.fetchall())
 
 

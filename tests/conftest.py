@@ -34,8 +34,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
-    """Plan as for large data: nothing is broadcast, and partitions are not merged."""
+    """Plan as for large data: no broadcasts, no merged partitions, and cross joins are errors."""
     settings = {
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

@@ -78,7 +78,8 @@ class OddMarketplace(Random):
 
     def product(self, product_id: str) -> dict:
         measures = self.choices([-1.0, 0.0, 1.0, 20.0, 300.0, 4000.0], k=7)
-        return self.row("raw_products", [product_id, self.choice(CATEGORIES), *measures], required=1)
+        values = [product_id, self.choice(CATEGORIES), *measures]
+        return self.row("raw_products", values, required=1)
 
     def point(self) -> dict:
         index = self.choice([0, 0, 2, 3, 4])
@@ -110,7 +111,8 @@ class OddMarketplace(Random):
                 record[-1:] = self.choice([[], ["1", "2"]])
         text = io.StringIO()
         for record in self.choice([[header, *records]] * 12 + [[]]):
-            end, quoting = self.choice(["\n", "\r\n"]), self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+            end = self.choice(["\n", "\r\n"])
+            quoting = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
             text.write(self.choice(["", "", "", end]))
             csv.writer(text, lineterminator=end, quoting=quoting).writerow(record)
         content = self.choice([text.getvalue(), text.getvalue().rstrip("\r\n")])

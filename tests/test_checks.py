@@ -9,6 +9,7 @@ import pytest
 from ordermart.models import Models
 from ordermart.quality import checks
 from ordermart.quality.declared import ALL_CHECKS, ASSERTIONS
+from ordermart.quality.quarantine import rejected, with_failed_checks
 from ordermart.session import small_frame
 from tests.rows import bag, by_key, item, models_of, order
 
@@ -45,10 +46,38 @@ def test_counts_agree_with_the_failing_rows(models, check, failures):
 
 def test_a_model_may_have_columns_named_like_the_results(spark):
     rows = small_frame(spark, [(None, "x")], "model string, kind string")
-    results = checks.evaluate([checks.not_null("cars", "model")], Models.from_frames(spark, {"cars": rows}))
+    models = Models.from_frames(spark, {"cars": rows})
+    results = checks.evaluate([checks.not_null("cars", "model")], models)
     assert list(bag(results)) == [("cars", "model", "not_null", 1, "fail")]
 
 
+def test_a_check_that_cannot_run_does_not_hide_the_others(models):
+    declared = [checks.unique("child", "misspelt"), checks.unique("child", "key")]
+    assert set(bag(checks.evaluate(declared, models), "column_name", "failures", "status")) == {
+        ("misspelt", None, "error"),
+        ("key", 1, "fail"),
+    }
+
+
+def test_each_row_is_told_all_the_checks_that_it_breaks(models):
+    declared = [
+        checks.unique_combination("child", "key", "number"),
+        checks.relationships("child", "number", "parent", "wide"),
+        checks.expression_is_true("child", "number", ">= 0"),
+        checks.not_null("parent", "id"),
+    ]
+    repeated, orphan, negative, _ = (check.name for check in declared)
+    judged = with_failed_checks(models, "child", declared)
+    assert judged.count() == len(ROWS)
+    assert bag(rejected(judged)) == {
+        ("a", 1, repeated): 2,
+        (None, None, repeated): 2,
+        ("a", -2, f"{negative} {orphan}"): 1,
+        ("B", 0, orphan): 1,
+    }
+    assert rejected(with_failed_checks(models, "child", [])).isEmpty()
+
+
 def test_a_check_cannot_be_declared_twice(models):
     twice = [checks.expression_is_true("child", "number", rule) for rule in ("> 0", "< 9")]
     with pytest.raises(ValueError, match="child.number.expression_is_true"):
@@ -83,4 +112,5 @@ def test_the_assertions_notice_a_damaged_warehouse(spark):
         "dim_date": sound["dim_date"].where("day_of_month = 6"),
     }
     results = checks.evaluate(ASSERTIONS, Models.from_frames(spark, damaged))
-    assert by_key(results, "column_name", "failures") == {"approved_at": 1, "total_amount": 2, "dates": 1}
+    failures = by_key(results, "column_name", "failures")
+    assert failures == {"approved_at": 1, "total_amount": 2, "dates": 1}

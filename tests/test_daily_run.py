@@ -14,6 +14,8 @@ from ordermart.models.staging import STAGING_VIEWS
 from ordermart.plans.check import CHECK_RESULTS
 from ordermart.plans.daily import DailyRun
 from ordermart.quality.checks import expression_is_true
+from ordermart.quality.declared import ALL_CHECKS
+from ordermart.sources.database import Database
 from tests.rows import bag, by_key, item, order, update, write_exports, write_folder
 
 CLEAN = {
@@ -25,6 +27,7 @@ CLEAN = {
 }
 
 OWN_CHECKS = [expression_is_true("fact_sales", "order_item_id", "< 2")]
+ORDER_CHECKS = [check for check in ALL_CHECKS if check.model == "stg_orders"]
 
 
 @pytest.fixture
@@ -47,7 +50,11 @@ def test_a_clean_export_passes_and_is_documented(spark, warehouse, command, tmp_
     assert command("run", "--source", write_exports(tmp_path, **CLEAN)) == cli.OK
 
     report = DailyRun(warehouse, str(tmp_path)).report()
-    assert bag(report, "step", "status") == {("load", "pass"): 9, ("build", "pass"): 14, ("check", "pass"): 74}
+    assert bag(report, "step", "status") == {
+        ("load", "pass"): 9,
+        ("build", "pass"): 14,
+        ("check", "pass"): 74,
+    }
     assert by_key(report, "name", "amount")["fact_sales"] == 2
 
     views = [warehouse.staging(name) for name in STAGING_VIEWS]
@@ -66,6 +73,37 @@ def test_failed_checks_end_non_zero_but_leave_the_tables(warehouse, command, tmp
     assert command("failures", "fact_sales.seller_id.relationships") == cli.OK
     assert bag(warehouse.audit("failing_rows").read(), "sales_key") == {("o1-1",): 1}
 
+    assert command("quarantine", "fact_sales") == cli.OK
+    reasons = by_key(warehouse.audit("fact_sales_quarantine").read(), "sales_key", "failed_checks")
+    assert reasons == {"o1-1": "fact_sales.seller_id.relationships"}
+
+
+def test_results_are_stored_even_if_a_check_cannot_run(warehouse, command, tmp_path):
+    source = write_exports(tmp_path, raw_orders=[order("o1", order_approved_at="soon")])
+    assert command("load", "--source", source) == cli.OK
+    assert command("check", "--checks", f"{__name__}:ORDER_CHECKS") == cli.STEP_FAILED
+    results = warehouse.audit(CHECK_RESULTS).read()
+    assert bag(results, "status") == {("pass",): 4, ("error",): 1}
+
+
+def test_a_prediction_is_stored_and_copied_to_a_database(
+    spark, warehouse, command, tmp_path, monkeypatch
+):
+    assert command("load", "--source", write_exports(tmp_path, **CLEAN)) == cli.OK
+    assert command("build") == cli.OK
+    assert command("predict", "category_demand_forecast", "--cutoff", "2018-03-06") == cli.OK
+    forecast = bag(warehouse.mart("category_demand_forecast").read())
+    assert len(forecast) == 28
+
+    monkeypatch.delenv("ORDERMART_JDBC_URL", raising=False)
+    assert command("copy", "raw_order_items") == cli.STEP_FAILED
+    database = Database.embedded()
+    monkeypatch.setenv("ORDERMART_JDBC_URL", database.url)
+    assert command("copy", "raw_order_items", "fact_sales", "category_demand_forecast") == cli.OK
+    assert database.read(spark, "raw_order_items").count() == 2
+    assert bag(database.read(spark, "fact_sales"), "total_amount") == {(11,): 2}
+    assert bag(database.read(spark, "category_demand_forecast")) == forecast
+
 
 def test_the_steps_work_alone(warehouse, command, tmp_path):
     assert command("build") == cli.STEP_FAILED

@@ -108,6 +108,14 @@ def test_a_reload_replaces_the_rows_and_keeps_the_definition(spark, warehouse, t
     assert spark.catalog.getTable(table.identifier).description == "ours"
 
 
+def test_one_changed_header_keeps_every_export_from_being_loaded(warehouse, tmp_path):
+    (tmp_path / "raw_sellers.csv").write_text(SELLERS + "s1,01037,x,AA\n")
+    (tmp_path / "raw_orders.csv").write_text("order_id\no1\n")
+    with pytest.raises(ExportError, match="raw_orders.csv"):
+        load_raw(warehouse, str(tmp_path))
+    assert not warehouse.raw("raw_sellers").exists()
+
+
 def test_inferred_types_stay_fixed_after_the_first_load(warehouse, tmp_path):
     (tmp_path / "returns.csv").write_text("units\n1\n")
     load_raw(warehouse, str(tmp_path))
@@ -124,6 +132,7 @@ def test_every_file_of_a_folder_must_have_the_header(warehouse, tmp_path, reader
     (parts / "2").write_text(SELLERS + "s2,01037,b,AA\n")
     assert load_raw(warehouse, str(tmp_path), reader=reader)[0].row_count == 2
 
-    (parts / "3").write_text("seller_id,seller_zip_code_prefix,seller_state,seller_city\ns3,1,A,c\n")
+    swapped = "seller_id,seller_zip_code_prefix,seller_state,seller_city\n"
+    (parts / "3").write_text(swapped + "s3,1,A,c\n")
     with pytest.raises(Exception, match="(?i)header"):
         load_raw(warehouse, str(tmp_path), reader=reader)

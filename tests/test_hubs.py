@@ -37,7 +37,10 @@ def test_hubs_are_as_many_as_the_different_points_allow(spark, points):
     prefixes = {str(number): 0.1 * (number % points) ** 3 for number in range(26)}
     models = models_of(
         spark,
-        raw_customers=[{"customer_id": p, "customer_zip_code_prefix": p} for p in [*prefixes, "none"]],
+        raw_customers=[
+            {"customer_id": prefix, "customer_zip_code_prefix": prefix}
+            for prefix in [*prefixes, "none"]
+        ],
         raw_geolocation=[
             {"geolocation_zip_code_prefix": prefix, "geolocation_lat": lat, "geolocation_lng": 0.7}
             for prefix, lat in prefixes.items()

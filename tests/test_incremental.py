@@ -36,7 +36,8 @@ def test_batches_in_any_order_give_the_result_of_a_full_rebuild(spark, odd_dir):
 
 def test_a_late_version_does_not_bring_a_withdrawn_order_back(spark, warehouse):
     orders = CurrentOrders.of(warehouse)
-    orders.start_from(frame(spark, "raw_orders", [order("o1"), order("old", "2016-01-01 00:00:00")]))
+    export = [order("o1"), order("old", "2016-01-01 00:00:00")]
+    orders.start_from(frame(spark, "raw_orders", export))
     untouched = file_of_each_order(orders.table)["old"]
 
     def merge(*updates: dict) -> dict:

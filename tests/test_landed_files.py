@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordermart.functions import csv_text
@@ -32,18 +33,31 @@ def test_records_and_fields_agree_with_the_standard_library(spark, odd_dir, medi
 
 def test_a_very_long_field_is_read_whole(spark):
     message = 'a "quoted", line\r\n' * 100_000
-    files = exports(spark, "raw_order_reviews", 'HEADER\nr,o,5,,"' + message.replace('"', '""') + '",,')
+    content = 'HEADER\nr,o,5,,"' + message.replace('"', '""') + '",,'
+    files = exports(spark, "raw_order_reviews", content)
     (row,) = ParsedExports.parse(files, "raw_order_reviews").good_records().collect()
     assert row.review_comment_message == message
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_the_records_of_a_large_file_are_parsed_by_many_tasks(spark):
+    content = "HEADER\n" + "".join(f'r{n},o,5,,"two\nlines",,\n' for n in range(60_000))
+    files = exports(spark, "raw_order_reviews", content)
+    records = ParsedExports.parse(files, "raw_order_reviews").good_records()
+    per_task = [count for _, count in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == records.select("review_id").distinct().count() == 60_000
+    assert max(per_task) < 20_000
+
+
 def test_a_file_is_loaded_whole_or_not_at_all(spark):
     good = "o1,1,p,s,2018-03-05 12:00:00,1.5,NA"
     bad = "o2,1,p,s,2018-02-30 10:00:00,1,1\no3,1,p,s,,free,1\no4,1"
-    files = exports(spark, "raw_order_items", f"HEADER\r\n{good}", f"HEADER\n{good}\n{bad}", "", "HEADER")
+    contents = [f"HEADER\r\n{good}", f"HEADER\n{good}\n{bad}", "", "HEADER"]
+    files = exports(spark, "raw_order_items", *contents)
     parsed = ParsedExports.parse(files, "raw_order_items", ["shipping_limit_date"])
 
-    assert bag(parsed.whole_files()) == {(0, "o1", 1, "p", "s", "2018-03-05 12:00:00", 1.5, None): 1}
+    typed = (0, "o1", 1, "p", "s", "2018-03-05 12:00:00", 1.5, None)
+    assert bag(parsed.whole_files()) == {typed: 1}
     assert set(bag(parsed.verdicts())) == {
         (0, "loaded", 1, 0, 1),
         (1, "bad_records", 4, 3, 0),

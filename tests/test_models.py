@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from ordermart.models import Models
+from ordermart.models import Models, jobs
 from ordermart.models.dimensions import dim_date
 from ordermart.session import session_settings
 from tests.rows import bag, by_key, item, models_of, order, review, time
@@ -61,7 +61,9 @@ def test_the_english_category_falls_back_step_by_step(spark):
     expected |= {" ": "Uncategorized", None: "Uncategorized"}
     models = models_of(
         spark,
-        raw_products=[{"product_id": f"p{name}", "product_category_name": name} for name in expected],
+        raw_products=[
+            {"product_id": f"p{name}", "product_category_name": name} for name in expected
+        ],
         raw_category_translation=[
             {"product_category_name": name, "product_category_name_english": translation}
             for name, translation in english.items()
@@ -76,7 +78,8 @@ def test_the_calendar_holds_the_days_of_three_roles_only(spark):
         "order_delivered_customer_date": "2016-12-31 23:59:59",
         "order_estimated_delivery_date": "2017-05-07 00:00:00",
     }
-    models = models_of(spark, raw_orders=[order("o1", "2016-02-29 08:00:00", **times), order("o2", None)])
+    orders = [order("o1", "2016-02-29 08:00:00", **times), order("o2", None)]
+    models = models_of(spark, raw_orders=orders)
     assert set(bag(models["dim_date"])) == {
         (date(2016, 2, 29), 2016, 2, 29, 1, 1, "Monday   ", "February ", False),
         (date(2016, 12, 31), 2016, 12, 31, 6, 4, "Saturday ", "December ", True),
@@ -121,3 +124,8 @@ def test_stray_and_repeated_points_do_not_move_a_zip_prefix(spark):
 def test_an_unknown_name_is_refused(spark):
     with pytest.raises(KeyError, match="dim_weather"):
         Models.from_frames(spark, {})["dim_weather"]
+
+
+def test_a_view_over_a_missing_table_is_an_error_and_not_empty(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="raw_orders"):
+        jobs.stg_orders(spark, str(tmp_path))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import statistics
 from collections import Counter, defaultdict
-from itertools import combinations, groupby, permutations
+from itertools import combinations, count, groupby, permutations
 from random import Random
 
 import numpy as np
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import baskets
 from ordermart.operators.components import connected_components
+from ordermart.operators.groups import by_group_size
 from ordermart.operators.joins import lookup, splittable_join
 from ordermart.operators.medians import exact_medians
 from ordermart.operators.ordered import scan_in_order
@@ -36,7 +37,29 @@ def groups() -> dict[str | None, list[int]]:
 @pytest.fixture
 def rows(spark, groups):
     records = [(key, *entry) for key, values in groups.items() for entry in enumerate(values)]
-    return small_frame(spark, Random(4).sample(records, len(records)), "key string, step int, value int")
+    Random(4).shuffle(records)
+    return small_frame(spark, records, "key string, step int, value int")
+
+
+@pytest.fixture(
+    params=[(1000, 5), (250, 5), (100, 5), (2, 5)],
+    ids=["no hot key", "one hot key", "null is hot too", "too many to name"],
+)
+def group_limits(request, monkeypatch) -> int:
+    """Lower the limits so that small groups take each of the plans; return the rows per group."""
+    group_rows, named_groups = request.param
+    monkeypatch.setattr("ordermart.operators.groups.MAX_GROUP_ROWS", group_rows)
+    monkeypatch.setattr("ordermart.operators.groups.MAX_NAMED_GROUPS", named_groups)
+    return group_rows
+
+
+def test_every_group_takes_one_plan_and_no_large_one_the_cheap_plan(rows, groups, group_limits):
+    def counted(cheap: bool):
+        return lambda part: part.groupBy("key", F.lit(cheap).alias("cheap")).count()
+
+    result = by_group_size(rows, "key", counted(True), counted(False))
+    assert by_key(result, "key", "count") == {key: len(values) for key, values in groups.items()}
+    assert result.where(F.col("cheap") & (F.col("count") > group_limits)).isEmpty()
 
 
 def test_sums_and_neighbours_carry_across_ranges(rows, groups):
@@ -44,7 +67,7 @@ def test_sums_and_neighbours_carry_across_ranges(rows, groups):
     assert bag(scanned) == Counter(
         (key, step, value, sum(values[: step + 1]), sum(values), before, after)
         for key, values in groups.items()
-        for step, (before, value, after) in enumerate(zip([None, *values], values, [*values[1:], None]))
+        for step, before, value, after in zip(count(), [None, *values], values, [*values[1:], None])
     )
 
 
@@ -54,14 +77,26 @@ def test_a_whole_table_can_be_ranked(spark):
     assert by_key(ranked, "id", "one_so_far") == {n: 1000 - n for n in range(1000)}
 
 
+@pytest.mark.usefixtures("group_limits")
 def test_medians_are_exact(rows, groups):
-    medians = exact_medians(rows.withColumn("x", F.col("value") * F.col("step")), ["key"], "x")
-    assert by_key(medians, "key", "median") == {
+    medians = exact_medians(rows.withColumn("x", F.col("value") * F.col("step")), "key", ["x"])
+    assert by_key(medians, "key", "x") == {
         key: statistics.median(step * value for step, value in enumerate(values))
         for key, values in groups.items()
     }
 
 
+@pytest.mark.usefixtures("group_limits")
+def test_medians_of_several_columns_can_leave_out_copies(rows, groups):
+    with_copies = rows.union(rows.where("value = 40")).union(rows.withColumn("step", F.lit(None)))
+    medians = exact_medians(with_copies, "key", ["step", "value"], distinct_rows=True)
+    assert set(bag(medians)) == {
+        (key, len(values), (len(values) - 1) / 2, statistics.median(values))
+        for key, values in groups.items()
+    }
+
+
+@pytest.mark.usefixtures("group_limits")
 def test_periods_run_across_ranges_and_treat_nulls_as_equal(rows, groups):
     versions = rows.withColumn("value", F.nullif("value", F.lit(1)))
     expected = Counter()
@@ -78,7 +113,8 @@ def test_periods_run_across_ranges_and_treat_nulls_as_equal(rows, groups):
 
 def test_a_lookup_neither_drops_nor_multiplies(spark, rows):
     names = small_frame(spark, [("hot", "x"), ("hot", "x"), (None, "y")], "key string, name string")
-    assert bag(lookup(rows, names, "key", "name"), "name") == {("x",): 301, (None,): rows.count() - 301}
+    found = bag(lookup(rows, names, "key", "name"), "name")
+    assert found == {("x",): 301, (None,): rows.count() - 301}
 
 
 def test_keys_of_different_types_are_refused(spark, rows):
@@ -88,10 +124,11 @@ def test_keys_of_different_types_are_refused(spark, rows):
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = Random(5).sample(range(100, 400), 300)
-    edges = [*zip(chain, chain[1:]), *((99, n) for n in range(10, 99)), (1, 2), (2, 3), (3, 1), (7, 7)]
+    hub, cycle = [(99, n) for n in range(10, 99)], [(1, 2), (2, 3), (3, 1)]
+    edges = [*zip(chain, chain[1:]), *hub, *cycle, (7, 7)]
     found = connected_components(small_frame(spark, edges, "a int, b int"), "a", "b")
-    expected = {2: 1, 3: 1} | dict.fromkeys(range(11, 100), 10) | dict.fromkeys(range(101, 400), 100)
-    assert by_key(found, "node", "component") == expected
+    expected = dict.fromkeys(range(11, 100), 10) | dict.fromkeys(range(101, 400), 100)
+    assert by_key(found, "node", "component") == expected | {2: 1, 3: 1}
 
 
 def test_basket_pairs_neighbours_and_ranks(spark, monkeypatch):
@@ -109,15 +146,17 @@ def test_basket_pairs_neighbours_and_ranks(spark, monkeypatch):
     links = defaultdict(Counter)
     for item, other in (pair for items in contents for pair in permutations(items, 2)):
         links[item][other] += 1
-    counts = by_key(network.neighbour_counts().where("neighbour_count > 0"), "item", "neighbour_count")
+    linked = network.neighbour_counts().where("neighbour_count > 0")
+    counts = by_key(linked, "item", "neighbour_count")
     assert counts == {item: len(others) for item, others in links.items()}
 
     scores = dict.fromkeys(links, 1 / len(links))
     for _ in range(7):
-        scores = {
-            item: 0.2 / len(links) + 0.8 * sum(scores[o] * n / links[o].total() for o, n in others.items())
+        received = {
+            item: sum(scores[other] * n / links[other].total() for other, n in others.items())
             for item, others in links.items()
         }
+        scores = {item: 0.2 / len(links) + 0.8 * received[item] for item in links}
     assert by_key(network.page_rank(7, 0.8), "item", "score") == pytest.approx(scores, rel=1e-9)
 
 

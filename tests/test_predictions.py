@@ -1,10 +1,11 @@
-"""Predictions beat simple baselines on held-out rows, cover odd rows and never see their answers."""
+"""Predictions beat baselines on held-out rows, cover odd rows and never see their answers."""
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import islice
+from itertools import islice, permutations
+from random import Random
 
 import numpy as np
 import pytest
@@ -47,10 +48,14 @@ def test_every_order_is_scored_and_its_outcome_plays_no_part(spark, odd_dir, tmp
     model_type(str(tmp_path)).train(known.where("purchased_date < '2018-05-01'"))
 
     later_facts = ["order_status", *RAW_SCHEMAS["raw_orders"].names[4:7]]
-    hidden = tables["raw_orders"].withColumns(dict.fromkeys(later_facts, F.lit(None).cast("string")))
+    unknown = F.lit(None).cast("string")
+    hidden = tables["raw_orders"].withColumns(dict.fromkeys(later_facts, unknown))
     blind = delivery.shipments(Models.from_frames(spark, tables | {"raw_orders": hidden}))
     stored = model_type(str(tmp_path))
-    seeing, unseeing = ({r[0]: r[2] for r in stored.score(rows).collect()} for rows in (known, blind))
+    seeing, unseeing = (
+        {order_id: prediction for order_id, _, prediction in stored.score(rows).collect()}
+        for rows in (known, blind)
+    )
 
     dated = "SELECT order_id FROM stg_orders WHERE purchased_at IS NOT NULL"
     assert seeing.keys() == {order_id for (order_id,) in sql_rows(dated, odd_dir)}
@@ -103,7 +108,7 @@ def test_products_with_unusable_measures_still_get_a_category(spark, odd_dir):
 
 def test_a_product_is_judged_by_a_model_that_never_saw_it(spark):
     def product(product_id, category, grams):
-        return {"product_id": product_id, "product_category_name": category, "product_weight_g": grams}
+        return dict(product_id=product_id, product_category_name=category, product_weight_g=grams)
 
     rows = [product(f"p{n}", "light", 10.0 + n) for n in range(30)]
     rows += [product("only anvil", "anvils", 90_000.0), product("unlabelled", None, 90_000.0)]
@@ -138,6 +143,44 @@ def test_recommendations_are_new_to_the_buyer_and_beat_the_bestsellers(spark, la
     assert hits > 2 * baseline_hits
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_the_recommended_scores_are_the_best_of_the_whole_catalogue(spark, monkeypatch):
+    monkeypatch.setattr("ordermart.operators.groups.MAX_GROUP_ROWS", 20)
+    random = Random(8)
+    sizes = [45, *random.choices([1, 2, 4], k=50)]
+    owned = {f"b{n}": random.sample(range(100, 160), size) for n, size in enumerate(sizes)}
+    models = models_of(
+        spark,
+        raw_customers=[{"customer_id": name, "customer_unique_id": name} for name in owned],
+        raw_orders=[order(name, customer_id=name) for name in owned],
+        raw_order_items=[item(name, product_id=str(p)) for name in owned for p in owned[name]],
+    )
+    buyers = Counter(product for products in owned.values() for product in products)
+    catalogue = sorted(buyers, key=lambda product: (-buyers[product], product))
+    support = Counter(
+        (one, other)
+        for products in owned.values()
+        for (step, one), (other_step, other) in permutations(enumerate(sorted(products)), 2)
+        if abs(step - other_step) <= recommendations.CONTEXT
+    )
+    confidence = {
+        (one, other): together / (buyers[one] + recommendations.PRIOR_BUYERS)
+        for (one, other), together in support.items()
+        if together >= recommendations.MIN_SUPPORT
+    }
+
+    offers = sorted(recommendations.product_recommendations(models, date(2019, 1, 1)).collect())
+    for buyer, products in owned.items():
+        scores = [
+            sum(confidence.get((own, other), 0) for own in products)
+            + recommendations.POPULARITY_SCORE / rank
+            for rank, other in enumerate(catalogue, 1)
+            if other not in products
+        ]
+        offered = [row.score for row in offers if row.customer_unique_id == buyer]
+        assert offered == pytest.approx(sorted(scores, reverse=True)[:10], abs=1e-6)
+
+
 def test_a_buyer_who_owns_nearly_everything_gets_the_rest(spark):
     models = models_of(
         spark,
@@ -159,7 +202,7 @@ def test_the_forecast_beats_repeating_the_last_week(spark, medium_dir):
     rows = jobs.category_demand_forecast(spark, medium_dir).collect()
     assert set(Counter(row.category for row in rows).values()) == {28}
     error = sum((actual - forecast) ** 2 for _, _, actual, forecast in rows)
-    baseline = sum((actual - repeated[name, day.isoweekday()]) ** 2 for name, day, actual, _ in rows)
+    baseline = sum((units - repeated[name, day.isoweekday()]) ** 2 for name, day, units, _ in rows)
     assert error < 0.7 * baseline
 
 
@@ -170,8 +213,9 @@ def test_a_forecast_from_one_day_ignores_later_sales(spark):
         raw_order_items=[item("before"), item("after"), item("after")],
     )
     forecast = demand.category_demand_forecast(models, date(2018, 3, 7), days=7).sort("date_day")
-    assert [row.actual_units for row in forecast.collect()] == [2, 0, 0, 0, 0, 0, 0]
-    assert [row.forecast_units for row in forecast.collect()] == pytest.approx([0, 0, 0, 0, 0, 1, 0])
+    days = forecast.collect()
+    assert [day.actual_units for day in days] == [2, 0, 0, 0, 0, 0, 0]
+    assert [day.forecast_units for day in days] == pytest.approx([0, 0, 0, 0, 0, 1, 0])
     assert demand.category_demand_forecast(models, date(2018, 1, 1)).isEmpty()
 
 
@@ -183,7 +227,7 @@ def test_freight_tariffs_are_the_least_squares_solutions(spark, medium_dir):
         GROUP BY seller_state HAVING count(*) >= 30
     """
     by_state = {state: np.array(rows) for state, rows in sql_rows(lines, medium_dir)}
-    tariffs = {row[0]: list(row[1:]) for row in jobs.freight_rate_model(spark, medium_dir).collect()}
+    tariffs = {state: fit for state, *fit in jobs.freight_rate_model(spark, medium_dir).collect()}
     assert tariffs.keys() == by_state.keys()
     for state, rows in by_state.items():
         solution, squares, rank, _ = np.linalg.lstsq(rows[:, :3], rows[:, 3])

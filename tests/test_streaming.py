@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 from uuid import uuid4
 
@@ -81,7 +82,7 @@ def test_each_payment_file_is_loaded_once_or_refused(deliver):
     later = [landed(3, name, f"{header}{good}o2,x,,,"), landed(4, "notes.txt", header + good)]
     job = deliver(PaymentFileLoad, [*later, landed(5, name, header + good)])
 
-    assert [tuple(map(str, row)) for row in job.result().collect()] == [("boleto", "2", "3", "8.04")]
+    assert bag(job.result()) == {("boleto", 2, 3, Decimal("8.04")): 1}
     assert by_key(job.refusals.read(), "file_id", "problem") == {
         2: "bad_header",
         3: "unreadable payment_sequential",
@@ -108,8 +109,9 @@ def test_orders_move_between_counts(spark, deliver):
 
 
 def test_late_updates_correct_their_hour_and_redeliveries_do_not(deliver):
-    prompt = update(1, "2018-11-04 00:10:00", order("o1", status=None), received="2018-11-04 01:10:00")
-    late = update(2, "2018-11-04 00:59:59", order("o2", status=None), received="2018-11-20 00:00:00")
+    first, second = order("o1", status=None), order("o2", status=None)
+    prompt = update(1, "2018-11-04 00:10:00", first, received="2018-11-04 01:10:00")
+    late = update(2, "2018-11-04 00:59:59", second, received="2018-11-20 00:00:00")
     withdrawal = update(3, "2018-11-04 01:00:00", order("o1"), deleted=True)
     deliver(HourlyUpdates, [prompt, prompt, withdrawal])
     assert bag(deliver(HourlyUpdates, [prompt, late]).result()) == {
@@ -124,7 +126,10 @@ def test_line_checks_see_copies_in_different_batches(deliver):
         return set(bag(job.result().where("status = 'fail'").drop("status")))
 
     job = deliver(OrderLineChecks, [item("o1", price=-0.004), item("o2", None, price=-0.005)])
-    assert failed(job) == {("order_item_id", "not_null", 1, 2), ("price", "expression_is_true", 1, 2)}
+    assert failed(job) == {
+        ("order_item_id", "not_null", 1, 2),
+        ("price", "expression_is_true", 1, 2),
+    }
     assert failed(deliver(OrderLineChecks, [item("o1"), item("o1"), item("o2", None)])) == {
         ("order_item_id", "not_null", 2, 5),
         ("price", "expression_is_true", 1, 5),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordermart import files
@@ -20,6 +22,10 @@ def monthly(spark, *rows):
     return small_frame(spark, rows, "id string, month date")
 
 
+def files_of(table, month):
+    return table.read().where(F.col("month") == month).select(F.input_file_name()).collect()
+
+
 def test_a_custom_layer_name_is_trimmed_and_not_prefixed():
     layers = Layers.named(raw="  landing ", staging=None, analytics=" ")
     assert (layers.raw, layers.staging, layers.analytics) == ("landing", "staging", "analytics")
@@ -45,6 +51,30 @@ def test_a_failed_write_leaves_the_table_as_it_was_also_for_a_new_catalog(spark,
     assert table.read().count() == 2
 
 
+def test_a_task_that_is_lost_midway_neither_loses_nor_doubles_rows(spark, warehouse):
+    def lose_the_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("the executor is gone")
+            yield batch
+
+    table = warehouse.mart("numbers")
+    rows = spark.range(100_000, numPartitions=2).mapInArrow(lose_the_first_attempt, "id bigint")
+    assert table.replace(rows) == table.read().count() == table.read().distinct().count() == 100_000
+
+
+def test_a_first_write_fails_if_the_table_appears_meanwhile(spark, warehouse, monkeypatch):
+    table, write = warehouse.mart("numbers"), DataFrameWriter.parquet
+
+    def write_while_another_creates(*arguments):
+        spark.sql(f"CREATE VIEW {table.identifier} AS SELECT 1 AS id")
+        write(*arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_while_another_creates)
+    with pytest.raises(RuntimeError, match="another writer"):
+        table.replace(spark.range(3))
+
+
 def test_changed_columns_replace_the_definition(spark, warehouse):
     table = warehouse.mart("numbers")
     table.replace(spark.range(1), "it's \\ described")
@@ -67,12 +97,13 @@ def test_the_root_may_hold_blanks(spark, tmp_path):
 
 def test_only_the_named_partitions_are_replaced(spark, warehouse):
     table = warehouse.mart("monthly")
-    table.replace(monthly(spark, ("a", JUNE), ("b", JULY), ("c", AUGUST), ("d", None)), None, "month")
-    june_files = [path for path in table.read().select(F.input_file_name()).collect() if "2018-06" in path[0]]
+    rows = monthly(spark, ("a", JUNE), ("b", JULY), ("c", AUGUST), ("d", None))
+    table.replace(rows, None, "month")
+    june_files = files_of(table, JUNE)
 
     table.replace_partitions(monthly(spark, ("x", JUNE), ("y", JULY)), [JULY, AUGUST, None])
     assert bag(table.read()) == {("a", JUNE): 1, ("y", JULY): 1}
-    assert table.read().where(F.col("month") == JUNE).select(F.input_file_name()).collect() == june_files
+    assert files_of(table, JUNE) == june_files
 
     spark.sql(f"DROP TABLE {table.identifier}")
     assert table.partition_column() == "month"
