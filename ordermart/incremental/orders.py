@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.times import month_start
 from ordermart.operators.ordered import first_per_key
-from ordermart.scratch import scratch_tables
-from ordermart.sources.schemas import ORDER_COLUMNS
+from ordermart.session import small_frame
+from ordermart.sources.schemas import FEED_SCHEMAS, ORDER_COLUMNS
 from ordermart.warehouse import StoredTable, Warehouse
+from ordermart.warehouse.quoting import quote_name
 
-PURCHASE_MONTH = "purchase_month"
+_VERSION_COLUMNS = (*ORDER_COLUMNS, "update_id", "changed_at", "is_deleted")
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
@@ -23,54 +23,64 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CurrentOrders:
-    """A stored table with one row per order, divided by purchase month.
+    """The table ``current_orders``, with one row per order, stored in two parts.
 
-    A row remembers which update wrote it, and a withdrawn order stays as a hidden row. So
-    updates may arrive late, twice and in any batches, and the outcome is the same.
+    Corrections reach into every month, so no partitioning would keep a batch from rewriting all
+    orders. Instead the large ``exported`` part is written once, and the small ``changed`` part
+    holds the outcome for every order that has been inserted, updated or withdrawn since. A view
+    puts the two together. The next export takes the changes in and empties the small part.
     """
 
-    table: StoredTable
+    exported: StoredTable
+    changed: StoredTable
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> CurrentOrders:
-        """The warehouse's table of current orders."""
-        return cls(warehouse.mart("current_orders"))
+        """The warehouse's current orders."""
+        return cls(*(warehouse.mart(f"current_orders_{part}") for part in ("exported", "changed")))
 
     def start_from(self, raw_orders: DataFrame) -> None:
-        """Replace the table by an export, which every update is newer than."""
-        never_updated = {
-            "update_id": F.lit(None).cast("bigint"),
-            "changed_at": F.lit(None).cast("timestamp_ntz"),
-            "is_deleted": F.lit(False),
-        }
-        rows = _stored_form(raw_orders.distinct().withColumns(never_updated))
-        self.table.replace(rows, "Each order's newest version, withdrawn or not.", PURCHASE_MONTH)
-
-    def merge(self, updates: DataFrame) -> None:
-        """Insert, replace and withdraw orders, rewriting only the months in which one changes."""
-        with scratch_tables(updates.sparkSession) as keep:
-            offered = keep(_stored_form(winning_updates(updates)))
-            held = self.versions_of(offered).select("order_id", _version().alias("held"))
-            newer = F.col("held").isNull() | (_version() > F.col("held"))
-            changes = keep(offered.join(held, "order_id", "left").where(newer).drop("held"))
-            self.table.replace_keys(changes.select("order_id"), changes)
-
-    def versions_of(self, orders: DataFrame) -> DataFrame:
-        """The stored versions of the given orders, with ``is_deleted`` marking withdrawn ones."""
-        return self.table.read().join(orders.select("order_id").distinct(), "order_id", "left_semi")
+        """Replace the orders by an export, which every update is newer than."""
+        self.exported.replace(raw_orders.distinct(), "Each order as it was last exported.")
+        nothing = small_frame(raw_orders.sparkSession, [], FEED_SCHEMAS["order_updates"])
+        description = "The winning update of each order since the export, withdrawn or not."
+        self.changed.replace(nothing.select(*_VERSION_COLUMNS), description)
+
+    def merge(self, updates: DataFrame) -> int:
+        """Insert, replace and withdraw orders, all at once and without reading the export.
+
+        The stored outcomes compete with the batch, and a withdrawal stays as a hidden row. So
+        updates may arrive late, twice and in any batches, and the result is the same. Returns the
+        number of orders that have changed since the export.
+        """
+        versions = self.changed.read().unionByName(updates.select(*_VERSION_COLUMNS))
+        return self.changed.replace(winning_updates(versions))
+
+    def versions_of(self, updates: DataFrame) -> DataFrame:
+        """What the orders of a merged batch are now, with ``is_deleted`` marking withdrawn ones."""
+        named = updates.select("order_id").distinct()
+        return self.changed.read().join(named, "order_id", "left_semi")
 
     def read(self) -> DataFrame:
         """The orders that stand, with the ``update_id`` of their version if it is an update."""
-        return self.table.read().where(~F.col("is_deleted")).select(*ORDER_COLUMNS, "update_id")
-
-
-def _version() -> Column:
-    return F.struct("changed_at", "update_id")
-
-
-def _stored_form(versions: DataFrame) -> DataFrame:
-    month = month_start(F.col("order_purchase_timestamp").try_cast("date")).alias(PURCHASE_MONTH)
-    return versions.select(*ORDER_COLUMNS, "update_id", "changed_at", "is_deleted", month)
+        return self.exported.spark.table(self.publish())
+
+    def publish(self) -> str:
+        """Define the view, unless the catalog has it already, and return its name."""
+        if not (self.exported.exists() and self.changed.exists()):
+            raise LookupError("the current orders have not been started from an export yet")
+        view = quote_name(self.exported.namespace, "current_orders")
+        columns, changed = ", ".join(ORDER_COLUMNS), self.changed.identifier
+        self.exported.spark.sql(
+            f"""
+            CREATE VIEW IF NOT EXISTS {view} COMMENT 'The newest version of each order.' AS
+            SELECT {columns}, update_id FROM {changed} WHERE NOT is_deleted
+            UNION ALL
+            SELECT {columns}, CAST(NULL AS bigint) AS update_id
+            FROM {self.exported.identifier} LEFT ANTI JOIN {changed} USING (order_id)
+            """
+        )
+        return view
 
 
 def diff_exports(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -25,9 +25,9 @@ def _line_key(number: str) -> Column:
     return F.concat("order_id", F.lit("-"), F.col(number).cast("string"))
 
 
-def sales_columns(lines_with_orders: DataFrame) -> DataFrame:
-    """The columns of the sales fact, from staged lines that are joined to their orders."""
-    return lines_with_orders.select(
+def fact_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per order line and row of its order. Lines without an order give nothing."""
+    return splittable_join(items, orders, "order_id").select(
         _line_key("order_item_id").alias("sales_key"),
         "order_id",
         "customer_id",
@@ -46,11 +46,6 @@ def sales_columns(lines_with_orders: DataFrame) -> DataFrame:
     )
 
 
-def fact_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per order line and row of its order. Lines without an order give nothing."""
-    return sales_columns(splittable_join(items, orders, "order_id"))
-
-
 def fact_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per payment and row of its order, with the sales fact's customer and date keys."""
     return splittable_join(payments, orders, "order_id").select(

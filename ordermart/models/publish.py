@@ -2,23 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.models.glossary import COLUMN_DESCRIPTIONS
 from ordermart.models.registry import MARTS, Models
 from ordermart.models.staging import STAGING_VIEWS
+from ordermart.sources.schemas import RAW_SCHEMAS
 from ordermart.warehouse import Warehouse
 from ordermart.warehouse.quoting import quote_name, quote_text
 
 
+def publish_raw(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
+    """Replace a raw table and return its number of rows. Each column says what it is staged as."""
+    descriptions = {
+        raw: f"Source of {view.name}.{staged}: {COLUMN_DESCRIPTIONS[staged]}"
+        for view in STAGING_VIEWS.values()
+        if view.source == name
+        for raw, staged in zip(RAW_SCHEMAS[name].names, view.names, strict=True)
+    }
+    table, described = warehouse.raw(name), _described(rows, descriptions)
+    return table.replace(described, "The latest CSV export, before any cleaning.")
+
+
 def publish_view(warehouse: Warehouse, name: str) -> DataFrame:
     """Define a staging view over its raw table. It shows reloaded rows without a rebuild."""
     view, identifier = STAGING_VIEWS[name], warehouse.staging(name)
     source = warehouse.raw(view.source)
+    if not source.exists():
+        raise LookupError(f"{name} needs {view.source}, which has not been loaded yet")
     columns = ", ".join(
         f"{quote_name(column)} COMMENT {quote_text(COLUMN_DESCRIPTIONS[column])}"
-        for column in view.project(source.read()).columns
+        for column in view.names
     )
     warehouse.spark.sql(
         f"CREATE OR REPLACE VIEW {identifier} ({columns}) "
@@ -29,9 +46,12 @@ def publish_view(warehouse: Warehouse, name: str) -> DataFrame:
 
 def publish_mart(warehouse: Warehouse, name: str, models: Models) -> int:
     """Derive a mart from ``models``, replace the stored table and return its number of rows."""
-    rows = models.derive(name)
-    described = [
-        F.col(column).alias(column, metadata={"comment": COLUMN_DESCRIPTIONS[column]})
-        for column in rows.columns
-    ]
-    return warehouse.mart(name).replace(rows.select(described), MARTS[name].description)
+    described = _described(models.derive(name), COLUMN_DESCRIPTIONS)
+    return warehouse.mart(name).replace(described, MARTS[name].description)
+
+
+def _described(rows: DataFrame, descriptions: Mapping[str, str]) -> DataFrame:
+    comments = {column: {"comment": text} for column, text in descriptions.items()}
+    return rows.select(
+        [F.col(quote_name(name)).alias(name, metadata=comments.get(name)) for name in rows.columns]
+    )

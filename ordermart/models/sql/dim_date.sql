@@ -4,6 +4,7 @@ SELECT DISTINCT date_day,
        quarter(date_day)::INT AS quarter,
        rpad(dayname(date_day), 9, ' ') AS day_name, rpad(monthname(date_day), 9, ' ') AS month_name,
        isodow(date_day) >= 6 AS is_weekend
-FROM (SELECT unnest([purchased_at, delivered_to_customer_at, estimated_delivery_at])::DATE AS date_day
+FROM (SELECT unnest([purchased_at, delivered_to_customer_at, estimated_delivery_at])::DATE
+             AS date_day
       FROM stg_orders)
 WHERE date_day IS NOT NULL

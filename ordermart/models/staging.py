@@ -33,6 +33,11 @@ class StagingView:
     one_row_per: str | None = None
     precedence: tuple[str, ...] = ()
 
+    @property
+    def names(self) -> list[str]:
+        """The view's column names. They stand in the order of the raw columns they come from."""
+        return [expression.rpartition(" AS ")[2] for expression in self.columns]
+
     def project(self, raw: DataFrame) -> DataFrame:
         """Rename and type every row of a batch or a stream, without deduplication."""
         return raw.selectExpr(*self.columns)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 SPLITTABLE_KINDS = ("inner", "left", "left_semi", "left_anti")
 
+# This many ids take some 100 MB on each executor.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def splittable_join(
     left: DataFrame,
@@ -54,12 +57,18 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, *columns: str) -> Da
 def unmatched(summary: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of an aggregate whose key, the columns of ``keys``, is not found there.
 
-    Spark would push an anti-join below the aggregate, where a hot key still has all its rows.
+    Spark pushes an anti-join below the aggregate if it expects to broadcast the keys. Should they
+    turn out too large for that, all rows of a hot key meet in one task. An outer join stays put.
     """
     known = keys.distinct().withColumn("_known", F.lit(True))
     return summary.join(known, keys.columns, "left").where(F.col("_known").isNull()).drop("_known")
 
 
+def few_enough_to_broadcast(keys: DataFrame) -> bool:
+    """Count stored keys, to tell whether a large table can be matched with them unshuffled."""
+    return keys.count() <= MAX_BROADCAST_KEYS
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same column names."""
     return reduce(lambda first, second: first.unionByName(second), frames)

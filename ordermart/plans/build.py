@@ -7,11 +7,13 @@ from collections.abc import Collection
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from ordermart.models import Models
 from ordermart.models.publish import publish_mart, publish_view
 from ordermart.models.registry import EXTENSIONS, STAR_SCHEMA
 from ordermart.models.staging import STAGING_VIEWS
-from ordermart.session import in_parallel
+from ordermart.session import in_parallel, small_frame
 from ordermart.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -72,3 +74,11 @@ def build_warehouse(warehouse: Warehouse, extensions: Collection[str] = ()) -> l
         if name in extensions or warehouse.mart(name).exists():
             built += build_marts(warehouse, [name])
     return built
+
+
+def store_build_report(warehouse: Warehouse, built: Collection[BuiltModel]) -> DataFrame:
+    """Keep the sizes of the built models in the audit layer, and return them from there."""
+    table = warehouse.audit("build_report")
+    report = small_frame(warehouse.spark, built, BUILD_REPORT).coalesce(1)
+    table.replace(report, "The size of each model after the last build.")
+    return table.read()

@@ -29,8 +29,8 @@ Line = tuple[str, int | None, str]
 class DailyRun:
     """One run over a folder of exports.
 
-    Every step replaces its tables whole and uses nothing that an earlier run left. So a run can
-    be repeated, and one that stopped midway is simply started again.
+    Every step replaces its tables whole, so a full set of exports leaves nothing of an earlier
+    run. A run can be repeated, and one that stopped midway is simply started again.
     """
 
     warehouse: Warehouse
@@ -48,11 +48,13 @@ class DailyRun:
         """
         lines = []
         for name, step in {"load": self.load, "build": self.build, "check": self.check}.items():
+            started = time.monotonic()
             try:
                 lines += [(name, *line) for line in self._with_retry(name, step)]
             except Exception as error:
                 self._store_report([*lines, (name, type(error).__name__, None, ERROR)])
                 raise
+            log.info("%s took %.0f s", name, time.monotonic() - started)
         self._store_report(lines)
         return all(status == PASS for *_, status in lines)
 

@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ordermart.session import in_parallel
+from ordermart.models.publish import publish_raw
+from ordermart.operators.joins import union_all
+from ordermart.profiling.columns import profile_columns
+from ordermart.session import in_parallel, small_frame
 from ordermart.sources.exports import ExportReader, find_exports
 from ordermart.sources.schemas import RAW_SCHEMAS
-from ordermart.warehouse import StoredTable, Warehouse
+from ordermart.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+LOAD_TOTALS = (
+    "table_name string, column_name string, load_mode string, "
+    "row_count bigint, null_count bigint, text_length bigint"
+)
+
 # An export whose header has been accepted: its table, the load mode and its rows.
-_OpenExport = tuple[StoredTable, str, DataFrame]
+_OpenExport = tuple[str, str, DataFrame]
 
 
 class LoadedTable(NamedTuple):
@@ -37,23 +46,35 @@ def load_raw(
 
     An export must fit the stored table, or on a first load the declared schema. The types of an
     undeclared table are inferred once and then stay. All headers are checked before anything is
-    written, and an unreadable record leaves its table as it was. A folder without exports gives
-    an empty report.
+    written, and an unreadable record leaves its table as it was. A table without an export keeps
+    its rows, so an empty folder gives an empty report.
     """
     spark = warehouse.spark
     exports = find_exports(spark, source_dir, aliases)
     log.info("%d exports found in %s", len(exports), source_dir)
+    if absent := [name for name in RAW_SCHEMAS if name not in exports]:
+        log.warning("no export for %s", ", ".join(absent))
 
     def open_export(name: str) -> _OpenExport:
         table = warehouse.raw(name)
         if table.exists():
-            return table, "reload", reader.read(spark, exports[name], table.read().schema)
-        return table, "create", reader.read(spark, exports[name], RAW_SCHEMAS.get(name))
+            return name, "reload", reader.read(spark, exports[name], table.read().schema)
+        return name, "create", reader.read(spark, exports[name], RAW_SCHEMAS.get(name))
 
     def store(export: _OpenExport) -> LoadedTable:
-        table, load_mode, rows = export
-        row_count = table.replace(rows, "The latest CSV export, before any cleaning.")
-        log.info("%s: %s, %d rows", table.name, load_mode, row_count)
-        return LoadedTable(table.name, load_mode, row_count)
+        name, load_mode, rows = export
+        loaded = LoadedTable(name, load_mode, publish_raw(warehouse, name, rows))
+        log.info("%s: %s, %d rows", *loaded)
+        return loaded
 
     return in_parallel(spark, store, in_parallel(spark, open_export, exports))
+
+
+def load_totals(warehouse: Warehouse, loaded: Iterable[LoadedTable]) -> DataFrame:
+    """Rows, nulls and characters of each loaded column, to hold against the source's own."""
+    totals = [small_frame(warehouse.spark, [], LOAD_TOTALS)]
+    for name, load_mode, _ in loaded:
+        stored = warehouse.raw(name).read()
+        columns = profile_columns(name, stored, "row_count", "null_count", "text_length")
+        totals.append(columns.withColumn("load_mode", F.lit(load_mode)))
+    return union_all(totals)

@@ -55,6 +55,7 @@ REPORTS: dict[str, Callable[[Models], DataFrame]] = {
     "check_accepted_values": drilldown.unaccepted_values,
     "check_value_ranges": drilldown.values_out_of_range,
     "check_relationships": drilldown.missing_dimension_keys,
+    "daily_control_totals": audits.daily_control_totals,
     "fact_sales_reconciliation": audits.sales_reconciliation,
     "payment_reconciliation": audits.payment_mismatches,
     "review_dedup_audit": audits.discarded_reviews,

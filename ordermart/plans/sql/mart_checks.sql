@@ -69,9 +69,11 @@ FROM (VALUES
     ('fact_sales', 'seller_id', 'relationships',
      (SELECT count(seller_id) FROM fact_sales ANTI JOIN dim_sellers USING (seller_id))),
     ('fact_sales', 'purchased_date', 'relationships',
-     (SELECT count(purchased_date) FROM fact_sales ANTI JOIN dim_date ON date_day = purchased_date)),
+     (SELECT count(purchased_date)
+      FROM fact_sales ANTI JOIN dim_date ON date_day = purchased_date)),
     ('fact_sales', 'delivered_date', 'relationships',
-     (SELECT count(delivered_date) FROM fact_sales ANTI JOIN dim_date ON date_day = delivered_date)),
+     (SELECT count(delivered_date)
+      FROM fact_sales ANTI JOIN dim_date ON date_day = delivered_date)),
     ('fact_sales', 'estimated_delivery_date', 'relationships',
      (SELECT count(estimated_delivery_date)
       FROM fact_sales ANTI JOIN dim_date ON date_day = estimated_delivery_date))

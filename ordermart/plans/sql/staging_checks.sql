@@ -6,7 +6,8 @@ FROM (VALUES
     ('stg_customers', 'customer_id', 'not_null',
      (SELECT count(*) FROM stg_customers WHERE customer_id IS NULL)),
     ('stg_orders', 'order_id', 'unique',
-     (SELECT count(*) FROM (SELECT 1 FROM stg_orders GROUP BY order_id HAVING count(order_id) > 1))),
+     (SELECT count(*)
+      FROM (SELECT 1 FROM stg_orders GROUP BY order_id HAVING count(order_id) > 1))),
     ('stg_orders', 'order_id', 'not_null',
      (SELECT count(*) FROM stg_orders WHERE order_id IS NULL)),
     ('stg_products', 'product_id', 'unique',
@@ -21,7 +22,8 @@ FROM (VALUES
      (SELECT count(*) FROM stg_sellers WHERE seller_id IS NULL)),
     ('stg_category_translation', 'category_name', 'unique',
      (SELECT count(*)
-      FROM (SELECT 1 FROM stg_category_translation GROUP BY category_name HAVING count(category_name) > 1))),
+      FROM (SELECT 1 FROM stg_category_translation GROUP BY category_name
+            HAVING count(category_name) > 1))),
     ('stg_category_translation', 'category_name', 'not_null',
      (SELECT count(*) FROM stg_category_translation WHERE category_name IS NULL)),
     ('stg_orders', 'customer_id', 'not_null',

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from ordermart.incremental.orders import CurrentOrders
@@ -9,6 +11,8 @@ from ordermart.incremental.sales import MonthlySales
 from ordermart.models import Models
 from ordermart.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def apply_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Merge a batch into the current orders, and refresh those orders in the sales fact.
@@ -18,8 +22,9 @@ def apply_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """
     models = Models.from_warehouse(warehouse)
     orders, sales = CurrentOrders.of(warehouse), MonthlySales.of(warehouse)
-    if not (sales.is_built() and orders.table.exists()):
+    if not (sales.is_built() and orders.changed.exists()):
         orders.start_from(models["raw_orders"])
         sales.build(models["stg_order_items"], models["stg_orders"])
-    orders.merge(updates)
+    log.info("%d orders have changed since the export", orders.merge(updates))
+    orders.publish()
     sales.refresh(models["stg_order_items"], orders.versions_of(updates))

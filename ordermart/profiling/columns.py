@@ -10,6 +10,7 @@ from ordermart.models import Models
 from ordermart.operators.joins import union_all
 from ordermart.profiling.sketches import distinct_sketch
 from ordermart.sources.schemas import RAW_SCHEMAS
+from ordermart.warehouse.quoting import quote_name
 
 _PROFILE = ("row_count", "null_count", "min_value", "max_value", "max_length", "distinct_estimate")
 
@@ -35,7 +36,7 @@ def profile_columns(table_name: str, rows: DataFrame, *measures: str) -> DataFra
 
 
 def _measure(name: str, field: StructField) -> Column:
-    value = F.col(field.name)
+    value = F.col(quote_name(field.name))
     is_text = isinstance(field.dataType, StringType)
     is_number = isinstance(field.dataType, NumericType)
     match name:
@@ -44,7 +45,7 @@ def _measure(name: str, field: StructField) -> Column:
         case "null_count":
             return F.count("*") - F.count(value)
         case "distinct_estimate":
-            return F.hll_sketch_estimate(distinct_sketch(field.name))
+            return F.hll_sketch_estimate(distinct_sketch(value))
         case "min_value":
             return (F.min(value) if is_number else F.lit(None)).cast("double")
         case "max_value":

@@ -18,9 +18,9 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_sketch(column: str) -> Column:
+def distinct_sketch(value: Column) -> Column:
     """Aggregate: a HyperLogLog sketch of the non-null values of a column of any type."""
-    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), SKETCH_BITS)
+    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
 
 
 def buyer_sketches(models: Models) -> DataFrame:
@@ -28,7 +28,7 @@ def buyer_sketches(models: Models) -> DataFrame:
     return (
         buyer_orders(models, "customer_state")
         .groupBy("customer_state", month_start("purchased_at").alias("purchase_month"))
-        .agg(distinct_sketch("customer_unique_id").alias("buyers"))
+        .agg(distinct_sketch(F.col("customer_unique_id")).alias("buyers"))
     )
 
 

@@ -13,6 +13,24 @@ from ordermart.operators.joins import splittable_join
 from ordermart.operators.medians import exact_medians
 
 
+def daily_control_totals(models: Models) -> DataFrame:
+    """Lines, orders and revenue of each purchase day, and whether the calendar has the day.
+
+    Two builds of the same export agree in these, so they show stale, lost and doubled rows.
+    """
+    days = (
+        models["fact_sales"]
+        .groupBy("purchased_date")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct("order_id").alias("order_count"),
+            sum_money("total_amount").alias("revenue"),
+        )
+    )
+    dated = days.join(models["dim_date"], F.col("purchased_date") == F.col("date_day"), "left")
+    return dated.select(*days.columns, F.col("date_day").isNotNull().alias("in_dim_date"))
+
+
 def sales_reconciliation(models: Models) -> DataFrame:
     """Per seller: raw lines, minus those without an order, plus multiplied ones, make the fact."""
     order_rows = models["stg_orders"].groupBy("order_id").agg(F.count("*").alias("order_rows"))

@@ -2,14 +2,14 @@ WITH
     plans AS (
         SELECT payment_type, date_trunc('month', purchased_at) AS first_month,
             if(payment_installments BETWEEN 1 AND 120, payment_installments, 1) AS length,
-            (payment_value::VARCHAR::DECIMAL(18, 2) * 100)::BIGINT AS cents
+            (payment_value::VARCHAR::DECIMAL(28, 2) * 100)::BIGINT AS cents
         FROM stg_payments
         LEFT JOIN (SELECT DISTINCT order_id, purchased_at FROM stg_orders) USING (order_id)
         WHERE payment_value IS NOT NULL),
     installments AS (SELECT *, unnest(range(length)) AS number FROM plans)
 SELECT (first_month + to_months(number::INTEGER))::DATE AS due_month, payment_type,
     count(*) AS installment_count,
-    (sum(cents // length + if(number = 0, cents % length, 0))::BIGINT * 0.01)::DECIMAL(28, 2)
+    (sum(cents // length + if(number = 0, cents % length, 0))::DECIMAL(28) * 0.01)::DECIMAL(28, 2)
         AS amount_due
 FROM installments
 GROUP BY due_month, payment_type

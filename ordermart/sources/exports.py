@@ -20,6 +20,10 @@ EXPORT_SUFFIX = ".csv"
 # Removed from a file name, in this order and wherever they stand, to give the table name.
 NAME_DECORATIONS = (EXPORT_SUFFIX, "_dataset")
 
+# Spark's reader insists on a second escape character, and by default swallows a NUL beside a
+# quote for it. Unicode reserves this code point as never standing for text.
+_NO_CHARACTER = "\uffff"
+
 
 class ExportError(ValueError):
     """An export cannot be loaded as it is."""
@@ -82,6 +86,7 @@ class ExportReader:
             enforceSchema=False,
             mode="FAILFAST",
             escape='"',
+            charToEscapeQuoteEscaping=_NO_CHARACTER,
             unescapedQuoteHandling="RAISE_ERROR",
             lineSep=line_end,
             multiLine=not oversized,

@@ -49,19 +49,28 @@ def _lines(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.text(pattern, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_length").alias("block_length"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
         quotes.alias("quotes"),
     )
 
 
-def _quotes_before_blocks(lines: DataFrame) -> DataFrame:
+def _with_quotes_before_block(lines: DataFrame) -> DataFrame:
+    """Add ``quotes_before`` from a second scan.
+
+    Spark sizes blocks by the cores at hand. Should those change between the two scans, the blocks
+    do not match and the job fails, where an inner join would lose lines.
+    """
     in_file = Window.partitionBy("file")
     balanced = F.sum("quotes").over(in_file) % 2 == 0
     before = F.sum("quotes").over(in_file.orderBy("block")) - F.col("quotes")
     checked = F.when(balanced, before).otherwise(_fail("a quote is never closed in ", "file"))
-    per_block = lines.groupBy("file", "block").agg(F.sum("quotes").alias("quotes"))
-    return per_block.select("file", "block", checked.alias("quotes_before"))
+    block = ["file", "block", "block_length"]
+    per_block = lines.groupBy(block).agg(F.sum("quotes").alias("quotes"))
+    matched = lines.join(per_block.select(*block, checked.alias("quotes_before")), block, "left")
+    recut = _fail("the scans cut different blocks from ", "file")
+    return matched.withColumn("quotes_before", F.coalesce("quotes_before", recut))
 
 
 def _record_pieces(lines: DataFrame, columns: list[str]) -> DataFrame:
@@ -70,7 +79,7 @@ def _record_pieces(lines: DataFrame, columns: list[str]) -> DataFrame:
     quotes_through = F.col("quotes_before") + F.sum("quotes").over(in_block)
     filled = ~F.col("text").isin("", "\r")
     marked = (
-        lines.join(_quotes_before_blocks(lines), ["file", "block"])
+        _with_quotes_before_block(lines)
         .withColumn("ends_open", quotes_through % 2 == 1)
         .withColumn("starts", F.col("ends_open") == (F.col("quotes") % 2 == 1))
         .where(filled | ~F.col("starts"))

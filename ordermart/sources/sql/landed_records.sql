@@ -1,7 +1,8 @@
 -- Every record of every landed file: its fields as written, and with missing values as nulls.
 SELECT *,
-       [if(f IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '<NA>',
-                 '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'), NULL, f)
+       [if(f IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan',
+                 '<NA>', '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'),
+           NULL, f)
         FOR f IN fields] AS cells,
        [coalesce(regexp_full_match(c, '[+-]?\d{1,18}'), true) FOR c IN cells] AS fits_integer,
        [coalesce(regexp_full_match(c, '[+-]?\d+(\.\d*)?([eE][+-]?\d+)?'), true)

@@ -5,10 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.models.facts import sales_columns
+from ordermart.models.facts import fact_sales
 from ordermart.models.staging import ORDER_ITEMS, ORDERS, REVIEWS
+from ordermart.scratch import scratch_tables
 from ordermart.streaming.job import StreamJob
 
+# What the sales fact takes from a line and from an order.
+_LINE = ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
+_ORDER = (
+    "order_id",
+    "customer_id",
+    "order_status",
+    "purchased_at",
+    "delivered_to_customer_at",
+    "estimated_delivery_at",
+)
+
 
 class NewestReviews(StreamJob):
     """The newest version of every review, in whatever order the versions arrive."""
@@ -35,28 +47,40 @@ class NewestReviews(StreamJob):
 class SalesFactStream(StreamJob):
     """The sales fact, appended to as soon as a line and its order have both arrived.
 
-    Adaptive execution cannot split a stateful join. So lines are dealt out over ``salts`` parts
-    of their order's state, and every order is kept once in each part.
+    Any row may yet meet a partner, so all of them must be kept. A stream-to-stream join would
+    keep them row by row on the executors' disks, and a huge order in a single task. Here they are
+    appended to a table, and each batch is joined with what is stored for its own orders.
     """
 
     sources = ("raw_order_items", "raw_orders")
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, salts: int = 8) -> None:
-        """``salts`` shapes the stored state and must stay the same for the life of the folder."""
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.salts = salts
+        self.arrivals = self.table("arrivals")
         self.sales = self.table("fact_sales")
 
     def transform(self, raw_items: DataFrame, raw_orders: DataFrame) -> DataFrame:
-        one_salt = (F.rand(seed=0) * self.salts).cast("int")
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1)))
-        lines = ORDER_ITEMS.project(raw_items).withColumn("salt", one_salt)
-        orders = ORDERS.project(raw_orders).withColumn("salt", every_salt)
-        return sales_columns(lines.join(orders, ["order_id", "salt"]))
+        lines = ORDER_ITEMS.project(raw_items).select(*_LINE, F.lit(True).alias("is_line"))
+        orders = ORDERS.project(raw_orders).select(*_ORDER, F.lit(False).alias("is_line"))
+        return lines.unionByName(orders, allowMissingColumns=True).dropna(subset="order_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.sales.write(batch, batch_id)
+        new = self.arrivals.write(batch, batch_id)
+        if not self.arrivals.exists(batch_id - 1):
+            self.sales.write(_sales(lines_in=new, orders_in=new), batch_id)
+            return
+        with scratch_tables(self.spark) as keep:
+            earlier = keep(self.arrivals.read(batch_id - 1, matching=new.select("order_id")))
+            of_new_lines = _sales(lines_in=new, orders_in=new.unionByName(earlier))
+            of_earlier_lines = _sales(lines_in=earlier, orders_in=new)
+            self.sales.write(of_new_lines.unionByName(of_earlier_lines), batch_id)
 
     def result(self) -> DataFrame:
         return self.sales.read()
+
+
+def _sales(lines_in: DataFrame, orders_in: DataFrame) -> DataFrame:
+    is_line = F.col("is_line")
+    lines, orders = lines_in.where(is_line), orders_in.where(~is_line)
+    return fact_sales(lines.select(*_LINE), orders.select(*_ORDER))

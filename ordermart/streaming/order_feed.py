@@ -41,7 +41,7 @@ class OrderStatusCounts(StreamJob):
         if not self.counts.exists():
             self._store_export()
         entering = self.orders.write(batch.withColumn("updated", F.lit(True)), batch_id)
-        leaving = self.orders.read(batch_id - 1, matching=entering)
+        leaving = self.orders.read(batch_id - 1, matching=entering.select("order_id"))
         moves = [self.counts.read(batch_id - 1), _counted(entering, 1), _counted(leaving, -1)]
         self.counts.replace(_summed(union_all(moves)), batch_id)
 

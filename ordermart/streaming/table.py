@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart import files
-from ordermart.operators.joins import splittable_join
+from ordermart.operators.joins import few_enough_to_broadcast, splittable_join
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 _BATCH = "_batch_id"
@@ -66,14 +66,16 @@ class BatchTable:
             self._own_parts.remove(part)
 
     def read(self, through: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table now or after batch ``through``; with ``matching``, only the keys in there."""
+        """The table now or after batch ``through``.
+
+        With ``matching``, a stored frame of key columns, only the rows that have one of its keys.
+        """
         parts = self._live_parts(through)
         if not parts:
             raise LookupError(f"no batch has been written to {self.folder}")
         rows = self.spark.read.parquet(*map(self._path, parts))
         if matching is not None:
-            wanted = matching.select(self.keys).distinct()
-            rows = splittable_join(rows, wanted, self.keys, "left_semi", nulls_match=True)
+            rows = _with_keys(rows, matching, look_first=len(parts) > self.compact_after)
         if self.keys and len(parts) > 1:
             age = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc(_BATCH)))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
@@ -83,7 +85,7 @@ class BatchTable:
         """``rows``, and what the table held for their keys before this batch."""
         if not self.exists(batch_id - 1):
             return rows
-        return rows.unionByName(self.read(batch_id - 1, matching=rows))
+        return rows.unionByName(self.read(batch_id - 1, matching=rows.select(self.keys)))
 
     def _write(self, rows: DataFrame, part: _Part) -> _Part:
         marked = rows.withColumn(_BATCH, F.lit(part.batch_id).cast("bigint"))
@@ -95,7 +97,10 @@ class BatchTable:
         return f"{self.folder}/{part.kind}_{part.batch_id}"
 
     def _live_parts(self, through: int | None) -> list[_Part]:
-        """The newest complete snapshot and the complete batches after it, oldest first."""
+        """The newest complete snapshot and the complete batches after it, oldest first.
+
+        A batch is finished before the next one starts, so older changes need no looking into.
+        """
         if not files.exists(self.spark, self.folder):
             return []
         names = (entry.name for entry in files.list_folder(self.spark, self.folder))
@@ -104,8 +109,23 @@ class BatchTable:
         live = []
         for part in sorted(parts, reverse=True):
             in_reach = through is None or part.batch_id <= through
-            if in_reach and files.committed_at(self.spark, self._path(part)):
+            surely_complete = bool(live) and part.kind == _CHANGES
+            if in_reach and (surely_complete or files.committed_at(self.spark, self._path(part))):
                 live.append(part)
                 if part.kind == _SNAPSHOT:
                     break
         return live[::-1]
+
+
+def _with_keys(rows: DataFrame, keys: DataFrame, look_first: bool) -> DataFrame:
+    """The rows that have one of the keys.
+
+    With ``look_first``, a scan of the key columns alone finds the batches that hold any. The
+    files of all other batches are then skipped by their statistics.
+    """
+    wanted = F.broadcast(keys.distinct()) if few_enough_to_broadcast(keys) else keys.distinct()
+    found = splittable_join(rows, wanted, keys.columns, "left_semi", nulls_match=True)
+    if not look_first:
+        return found
+    batches = [row[_BATCH] for row in found.select(_BATCH).distinct().collect()]
+    return found.where(F.col(_BATCH).isin(batches))

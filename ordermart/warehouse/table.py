@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from ordermart.files import committed_at, list_folder
 from ordermart.operators.groups import is_one_of
-from ordermart.operators.joins import splittable_join
+from ordermart.operators.joins import few_enough_to_broadcast, splittable_join
 from ordermart.session import small_frame
 from ordermart.warehouse.quoting import quote_name, quote_text
 
@@ -93,6 +93,8 @@ class StoredTable:
         if before and not partitioned and self.read().dtypes == rows.dtypes:
             self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {quote_text(spare)}")
             self.spark.catalog.refreshTable(self.identifier)
+            if description and "comment" not in before:
+                self.spark.sql(f"COMMENT ON TABLE {self.identifier} IS {quote_text(description)}")
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
             description = before.get("comment", description)
@@ -106,26 +108,37 @@ class StoredTable:
         the new files in place only after every task has succeeded, partition by partition.
         """
         column = self._required_partition_column()
-        if not partitions:
-            return
         named = rows.where(is_one_of(column, partitions))
-        chosen = _arranged(named.select(self.read().columns), column)
-        written = Observation()
-        observed = chosen.observe(written, F.collect_set(F.struct(column)).alias("partitions"))
-        observed.write.insertInto(self.identifier, overwrite=True)
-        for value in set(partitions) - {value for (value,) in written.get["partitions"]}:
-            self._clear_partition(column, value)
+        self._overwrite(column, partitions, _arranged(named, column))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove the stored rows that match ``keys`` and add ``rows``.
+        """Remove the stored rows that match the distinct ``keys`` and add ``rows``.
 
-        Only the partitions that lose or gain a row are rewritten.
+        Only the partitions that lose or gain a row are rewritten. If the keys are few enough to
+        broadcast, the rows that stay go from file to file without a shuffle.
         """
         column, stored = self._required_partition_column(), self.read()
+        few = few_enough_to_broadcast(keys)
+        keys = F.broadcast(keys) if few else keys
         leaving = splittable_join(stored, keys, keys.columns, "left_semi")
         affected = leaving.select(column).union(rows.select(column)).distinct()
-        staying = splittable_join(stored, keys, keys.columns, "left_anti")
-        self.replace_partitions(staying.unionByName(rows), [row[0] for row in affected.collect()])
+        partitions = [row[column] for row in affected.collect()]
+
+        touched = stored.where(is_one_of(column, partitions))
+        staying = splittable_join(touched, keys, keys.columns, "left_anti")
+        if few:
+            self._overwrite(column, partitions, staying.unionByName(_arranged(rows, column)))
+        else:
+            self._overwrite(column, partitions, _arranged(staying.unionByName(rows), column))
+
+    def _overwrite(self, column: str, partitions: Collection[date | None], rows: DataFrame) -> None:
+        if not partitions:
+            return
+        written = Observation()
+        observed = rows.observe(written, F.collect_set(F.struct(column)).alias("partitions"))
+        observed.select(self.read().columns).write.insertInto(self.identifier, overwrite=True)
+        for value in set(partitions) - {value for (value,) in written.get["partitions"]}:
+            self._clear_partition(column, value)
 
     def _clear_partition(self, column: str, value: date | None) -> None:
         """Dropping alone would leave an external table's rows on disk, to be found again."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import asdict
+from datetime import date
 
 import pytest
 
@@ -13,9 +14,11 @@ from ordermart.models.registry import STAR_SCHEMA
 from ordermart.models.staging import STAGING_VIEWS
 from ordermart.plans.check import CHECK_RESULTS
 from ordermart.plans.daily import DailyRun
+from ordermart.quality.audits import daily_control_totals
 from ordermart.quality.checks import expression_is_true
 from ordermart.quality.declared import ALL_CHECKS
 from ordermart.sources.database import Database
+from ordermart.sources.schemas import RAW_SCHEMAS
 from tests.rows import bag, by_key, item, order, update, write_exports, write_folder
 
 CLEAN = {
@@ -58,7 +61,8 @@ def test_a_clean_export_passes_and_is_documented(spark, warehouse, command, tmp_
     assert by_key(report, "name", "amount")["fact_sales"] == 2
 
     views = [warehouse.staging(name) for name in STAGING_VIEWS]
-    for identifier in views + [warehouse.mart(name).identifier for name in STAR_SCHEMA]:
+    tables = [*map(warehouse.raw, RAW_SCHEMAS), *map(warehouse.mart, STAR_SCHEMA)]
+    for identifier in views + [table.identifier for table in tables]:
         model = spark.catalog.getTable(identifier)
         assert model.description and (model.tableType == "VIEW") == (identifier in views)
         assert all(column.description for column in spark.catalog.listColumns(identifier))
@@ -137,7 +141,8 @@ def test_views_follow_a_reload_and_marts_wait_for_the_restart(warehouse, tmp_pat
     assert (stopped["stg_order_items"].count(), stopped["fact_sales"].count()) == (1, 2)
 
     assert run.run()
-    assert warehouse.mart("fact_sales").read().count() == 1
+    totals = daily_control_totals(Models.from_warehouse(warehouse))
+    assert bag(totals) == {(date(2018, 3, 5), 1, 1, 11, True): 1}
 
 
 def test_a_step_is_tried_a_second_time(warehouse, tmp_path):

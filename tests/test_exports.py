@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from ordermart.functions.csv_text import NULL_WORDS
-from ordermart.plans.load import load_raw
+from ordermart.plans.load import load_raw, load_totals
 from ordermart.session import session_settings
 from ordermart.sources.exports import ExportError, ExportReader, find_exports
 from tests.rows import bag
@@ -36,7 +36,7 @@ def read(request, spark, tmp_path):
 @pytest.mark.parametrize("line_breaks", [["\n", "\r\n", "\r", "\n\n"], []])
 def test_any_text_survives_the_trip_through_csv(read, tmp_path, line_end, line_breaks):
     random = Random(7)
-    pieces = ['"', '""', ",", "\\", " ", "\t", "é", "📦", "#", "word", *line_breaks]
+    pieces = ['"', '""', ",", "\\", " ", "\t", "é", "📦", "#", "\0", "word", *line_breaks]
     notes = ("".join(random.choices(pieces, k=random.choice([1, 5, 400]))) for _ in range(60))
     rows = [(number % 50, "01037", note) for number, note in enumerate(notes)]
     with open(tmp_path / "written", "w+", newline="", encoding="utf-8") as file:
@@ -86,6 +86,7 @@ def test_which_files_are_exports_and_of_which_table(spark, tmp_path):
 
 def test_an_empty_folder_gives_an_empty_report(warehouse, tmp_path):
     assert load_raw(warehouse, str(tmp_path)) == []
+    assert load_totals(warehouse, []).isEmpty()
     with pytest.raises(FileNotFoundError):
         load_raw(warehouse, str(tmp_path / "mistyped"))
 
@@ -108,6 +109,14 @@ def test_a_reload_replaces_the_rows_and_keeps_the_definition(spark, warehouse, t
     assert spark.catalog.getTable(table.identifier).description == "ours"
 
 
+def test_the_totals_of_a_load_count_rows_nulls_and_characters(warehouse, tmp_path):
+    (tmp_path / "returns.csv").write_text("units,why.not\n1,é📦\n2,NA\n", "utf-8")
+    assert set(bag(load_totals(warehouse, load_raw(warehouse, str(tmp_path))))) == {
+        ("returns", "units", "create", 2, 0, None),
+        ("returns", "why.not", "create", 2, 1, 2),
+    }
+
+
 def test_one_changed_header_keeps_every_export_from_being_loaded(warehouse, tmp_path):
     (tmp_path / "raw_sellers.csv").write_text(SELLERS + "s1,01037,x,AA\n")
     (tmp_path / "raw_orders.csv").write_text("order_id\no1\n")

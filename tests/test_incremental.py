@@ -38,18 +38,36 @@ def test_a_late_version_does_not_bring_a_withdrawn_order_back(spark, warehouse):
     orders = CurrentOrders.of(warehouse)
     export = [order("o1"), order("old", "2016-01-01 00:00:00")]
     orders.start_from(frame(spark, "raw_orders", export))
-    untouched = file_of_each_order(orders.table)["old"]
+    export_files = file_of_each_order(orders.exported)
 
     def merge(*updates: dict) -> dict:
         orders.merge(frame(spark, "order_updates", list(updates)))
         return by_key(orders.read(), "order_id", "update_id")
 
+    assert merge() == {"old": None, "o1": None}
     assert merge(update(5, "2018-10-05 00:00:00", order("o1"), deleted=True)) == {"old": None}
-    files = file_of_each_order(orders.table)
+    stored = bag(orders.changed.read())
     assert merge(update(9, "2018-10-01 00:00:00", order("o1"))) == {"old": None}
-    assert file_of_each_order(orders.table) == files
+    assert bag(orders.changed.read()) == stored
     assert merge(update(6, "2018-10-05 00:00:00", order("o1", None))) == {"old": None, "o1": 6}
-    assert file_of_each_order(orders.table)["old"] == untouched
+    assert file_of_each_order(orders.exported) == export_files
+
+    orders.start_from(frame(spark, "raw_orders", [order("o1")]))
+    assert merge() == {"o1": None}
+
+
+def test_a_refresh_rewrites_only_the_months_of_changed_orders(spark, warehouse):
+    export = [order("o1"), order("old", "2016-01-01 00:00:00")]
+    models = models_of(spark, raw_orders=export, raw_order_items=[item("o1"), item("old")])
+    sales = MonthlySales.of(warehouse)
+    sales.build(models["stg_order_items"], models["stg_orders"])
+    old_file = file_of_each_order(sales.fact)["old"]
+
+    version = update(1, "2018-10-01 00:00:00", order("o1", status="canceled"))
+    sales.refresh(models["stg_order_items"], frame(spark, "order_updates", [version]))
+    statuses = by_key(sales.read(), "order_id", "order_status")
+    assert statuses == {"o1": "canceled", "old": "delivered"}
+    assert file_of_each_order(sales.fact)["old"] == old_file
 
 
 def test_rebuilding_months_leaves_the_others_alone(spark, warehouse):

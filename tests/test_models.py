@@ -9,7 +9,11 @@ import pytest
 
 from ordermart.models import Models, jobs
 from ordermart.models.dimensions import dim_date
+from ordermart.models.glossary import COLUMN_DESCRIPTIONS
+from ordermart.models.registry import MARTS
+from ordermart.models.staging import STAGING_VIEWS
 from ordermart.session import session_settings
+from ordermart.sources.schemas import RAW_SCHEMAS
 from tests.rows import bag, by_key, item, models_of, order, review, time
 
 
@@ -121,6 +125,18 @@ def test_stray_and_repeated_points_do_not_move_a_zip_prefix(spark):
     assert list(bag(geography)) == [("01037", 4, -20.5, 1.0, "a", None)]
 
 
+def test_the_glossary_holds_exactly_the_columns_of_the_models(spark):
+    models = models_of(spark)
+    columns = {column for name in (*STAGING_VIEWS, *MARTS) for column in models[name].columns}
+    assert columns == set(COLUMN_DESCRIPTIONS)
+
+
+@pytest.mark.parametrize("view", STAGING_VIEWS.values(), ids=STAGING_VIEWS)
+def test_staged_columns_stand_in_the_order_of_their_raw_columns(view):
+    pairs = zip(RAW_SCHEMAS[view.source].names, view.columns, strict=True)
+    assert all(raw in expression for raw, expression in pairs)
+
+
 def test_an_unknown_name_is_refused(spark):
     with pytest.raises(KeyError, match="dim_weather"):
         Models.from_frames(spark, {})["dim_weather"]

@@ -74,8 +74,12 @@ def test_only_the_exports_among_the_landed_files_are_read(models, final_plan):
     assert "PushedFilters: [In(file_path" in final_plan(header_drift(models["landed_files"]))
 
 
-def test_a_relationship_check_counts_values_before_it_looks_them_up(spark, models, final_plan):
+@pytest.mark.parametrize("broadcast_threshold", ["-1", "10m"])
+def test_a_relationship_check_counts_values_before_it_looks_them_up(
+    spark, models, final_plan, broadcast_threshold
+):
     tables = {"fact_sales": models["stg_order_items"], "dim_sellers": models["dim_sellers"]}
-    plan = final_plan(DIMENSION_KEY_CHECKS[-1].offenders(Models.from_frames(spark, tables)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        plan = final_plan(DIMENSION_KEY_CHECKS[-1].offenders(Models.from_frames(spark, tables)))
     assert plan.index("Join") < plan.index("partial_count")
-    assert plan.count("Exchange") == 2
+    assert plan.count("Exchange hashpartitioning") == 2

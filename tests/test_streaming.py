@@ -176,3 +176,18 @@ def test_compaction_bounds_the_folders_and_spares_those_of_earlier_runs(spark, t
     assert by_key(table.read(through=7), "key", "value")[0] == 4
     kept = {"changes_0", "snapshot_6", "changes_7", "changes_8", "snapshot_8", "changes_9"}
     assert {folder.name for folder in tmp_path.iterdir()} == kept
+
+
+@pytest.mark.parametrize("broadcast_keys", [3, 2])
+@pytest.mark.usefixtures("many_partitions")
+def test_rows_are_found_by_key_among_many_batches(spark, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("ordermart.operators.joins.MAX_BROADCAST_KEYS", broadcast_keys)
+    table = BatchTable(spark, str(tmp_path), compact_after=2)
+    for batch_id, key in enumerate([1, 2, None, 1, 1]):
+        table.write(small_frame(spark, [(key, batch_id), (3, 0)], "key int, value int"), batch_id)
+
+    def found(*keys):
+        return bag(table.read(through=3, matching=small_frame(spark, zip(keys), "key int")))
+
+    assert found(1, 1, None) == {(1, 0): 1, (None, 2): 1, (1, 3): 1}
+    assert found(9) == {}

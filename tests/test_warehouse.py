@@ -83,6 +83,14 @@ def test_changed_columns_replace_the_definition(spark, warehouse):
     assert spark.catalog.getTable(table.identifier).description == "it's \\ described"
 
 
+def test_a_table_that_was_found_again_gets_its_description_back(spark, warehouse):
+    table = warehouse.mart("numbers")
+    table.replace(spark.range(1), "ours")
+    spark.sql(f"DROP TABLE {table.identifier}")
+    table.replace(spark.range(2), "ours")
+    assert spark.catalog.getTable(table.identifier).description == "ours"
+
+
 def test_a_missing_table_is_named_in_the_error(warehouse):
     with pytest.raises(LookupError, match="fact_sales has not been written"):
         warehouse.mart("fact_sales").read()
@@ -111,7 +119,10 @@ def test_only_the_named_partitions_are_replaced(spark, warehouse):
     assert bag(table.read()) == {("y", JULY): 1}
 
 
-def test_a_key_can_move_between_partitions(spark, warehouse):
+@pytest.mark.parametrize("broadcast_keys", [3, 2])
+@pytest.mark.usefixtures("many_partitions")
+def test_a_key_can_move_between_partitions(spark, warehouse, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("ordermart.operators.joins.MAX_BROADCAST_KEYS", broadcast_keys)
     table = warehouse.mart("monthly")
     table.replace(monthly(spark, ("a", JUNE), ("b", JULY), ("c", JULY), ("d", None)), None, "month")
     keys = small_frame(spark, ["a", "b", "d"], "id string")
