@@ -19,6 +19,9 @@ from ordermart.scratch import cut_lineage, scratch_tables
 # A basket that has to be expanded is cut into tiles of about this many partners per item.
 TILE_SIZE = 512
 
+# No shopper fills a basket of more items than this; it is a bulk order or a placeholder id.
+LARGE_BASKET = 2_000
+
 # The iterations of one query share the shuffles of the network; longer queries plan slowly.
 _ITERATIONS_PER_QUERY = 5
 
@@ -78,18 +81,28 @@ class Baskets:
         )
 
     def neighbour_counts(self) -> DataFrame:
-        """For each item, how many others share a basket with it: its anchor's, plus the rest."""
-        partners = self.members.withColumnRenamed("item", "partner")
-        met = _meet_in_basket(self._outside_anchors(), partners)
-        met = met.select("item", "partner", F.col("anchor.basket").alias("basket")).distinct()
-        beyond_anchor = (
-            splittable_join(met, partners, ["basket", "partner"], "left")
+        """For each item, how many others share a basket with it: its anchor's, plus the rest.
+
+        A large basket is not expanded even where it is no anchor. Items that stand in the same
+        large baskets form a class, and all they reach through those is counted once per class.
+        """
+        is_large = F.col("size") > LARGE_BASKET
+        classes = cut_lineage(
+            self.members.where(is_large)
             .groupBy("item")
-            .agg(F.count_if(F.col("size").isNull()).alias("beyond_anchor"))
+            .agg(F.sort_array(F.collect_list("basket")).alias("large"))
         )
-        count = F.col("anchor.size") - 1 + F.coalesce("beyond_anchor", F.lit(0))
-        return self.items.join(beyond_anchor, "item", "left").select(
-            "item", count.alias("neighbour_count")
+        beyond = self._beyond_anchor(self._outside_anchors().where(~is_large))
+        beyond = splittable_join(beyond, classes, "item", "left")
+        beyond = splittable_join(beyond, classes.toDF("partner", "theirs"), "partner", "left")
+        counted_already = F.arrays_overlap("large", "theirs").eqNullSafe(True)
+        further = beyond.groupBy("item").agg(F.count_if(~counted_already).alias("further"))
+
+        count = F.coalesce("reach", "anchor.size") - 1 + F.zeroifnull("further")
+        return (
+            self.items.join(_reach_of_classes(classes), "item", "left")
+            .join(further, "item", "left")
+            .select("item", count.alias("neighbour_count"))
         )
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
@@ -130,6 +143,29 @@ class Baskets:
         anchored = splittable_join(self.members, self.items.select("item", "anchor"), "item")
         return anchored.where(F.col("basket") != F.col("anchor.basket"))
 
+    def _beyond_anchor(self, items: DataFrame) -> DataFrame:
+        """Each ``partner`` that an ``item`` meets in the given baskets but not in its anchor."""
+        partners = self.members.withColumnRenamed("item", "partner")
+        met = _meet_in_basket(items, partners)
+        met = met.select("item", "partner", F.col("anchor.basket").alias("basket")).distinct()
+        return splittable_join(met, partners, ["basket", "partner"], "left_anti").drop("basket")
+
+
+def _reach_of_classes(classes: DataFrame) -> DataFrame:
+    """For each item, the ``reach`` of its ``large`` baskets: how many items they hold together."""
+    heads = classes.groupBy("large").agg(F.count("*").alias("heads"))
+    seats = heads.withColumn("basket", F.explode("large"))
+    sizes = seats.groupBy("basket").agg(F.count("*").alias("size"))
+    seats = splittable_join(seats, sizes, "basket")
+    reach = (
+        _meet_in_basket(seats.drop("heads"), seats.withColumnRenamed("large", "partner"))
+        .select("large", "partner", "heads")
+        .distinct()
+        .groupBy("large")
+        .agg(F.sum("heads").alias("reach"))
+    )
+    return splittable_join(classes, reach, "large").drop("large")
+
 
 def _meet_in_basket(items: DataFrame, partners: DataFrame) -> DataFrame:
     """Join items to the partners in their basket, tile by tile so that no basket is one task."""

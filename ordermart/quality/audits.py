@@ -11,6 +11,7 @@ from ordermart.models import Models
 from ordermart.models.facts import line_amount, lines_per_order, payments_per_order
 from ordermart.operators.joins import splittable_join
 from ordermart.operators.medians import exact_medians
+from ordermart.scratch import cut_lineage
 
 
 def daily_control_totals(models: Models) -> DataFrame:
@@ -102,11 +103,13 @@ def discarded_reviews(models: Models) -> DataFrame:
 def unbacked_addresses(models: Models) -> DataFrame:
     """The customers whose zip prefix, state or city no observed point of that prefix has.
 
-    Each different address is judged once, however many customers share it.
+    Each different address is judged once, however many customers share it. The different places
+    are stored first, or the optimizer would fold the names of all points before it drops repeats.
     """
     address = ["zip_code_prefix", "customer_city", "customer_state"]
     customers = models["stg_customers"].select("customer_id", *address)
-    places = models["stg_geolocation"].select("zip_code_prefix", "state", "city")
+    points = models["stg_geolocation"]
+    places = cut_lineage(points.select("zip_code_prefix", "state", "city").distinct())
 
     judged = (
         customers.select(address)
@@ -114,7 +117,7 @@ def unbacked_addresses(models: Models) -> DataFrame:
         .withColumns({part: fold_place_name(f"customer_{part}") for part in ("state", "city")})
     )
     for problem, parts in {"zip": [], "state": ["state"], "city": ["city"]}.items():
-        spellings = places.select("zip_code_prefix", *parts).distinct()
+        spellings = places.select("zip_code_prefix", *parts)
         known = spellings.withColumns({part: fold_place_name(part) for part in parts}).distinct()
         flagged = known.withColumn(f"{problem}_known", F.lit(True))
         judged = splittable_join(judged, flagged, known.columns, "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.files import escape_glob
 from ordermart.sources.schemas import SCHEMAS
 
 
@@ -24,4 +25,5 @@ def read_stream(
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(data_dir, table))
+    # A stream takes a plain path only for a folder, but a pattern for a single file too.
+    return reader.parquet(table_path(escape_glob(data_dir), f"{{{table}}}"))

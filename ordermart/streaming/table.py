@@ -75,7 +75,7 @@ class BatchTable:
             raise LookupError(f"no batch has been written to {self.folder}")
         rows = self.spark.read.parquet(*map(self._path, parts))
         if matching is not None:
-            rows = _with_keys(rows, matching, look_first=len(parts) > self.compact_after)
+            rows = _with_keys(rows, matching, look_first=not self.keys and len(parts) > 1)
         if self.keys and len(parts) > 1:
             age = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc(_BATCH)))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
@@ -120,8 +120,8 @@ class BatchTable:
 def _with_keys(rows: DataFrame, keys: DataFrame, look_first: bool) -> DataFrame:
     """The rows that have one of the keys.
 
-    With ``look_first``, a scan of the key columns alone finds the batches that hold any. The
-    files of all other batches are then skipped by their statistics.
+    With ``look_first``, a scan of the key columns alone finds the batches that hold any, and the
+    files of all others are skipped by their statistics. That pays where there is no snapshot.
     """
     wanted = F.broadcast(keys.distinct()) if few_enough_to_broadcast(keys) else keys.distinct()
     found = splittable_join(rows, wanted, keys.columns, "left_semi", nulls_match=True)

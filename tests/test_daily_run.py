@@ -40,9 +40,9 @@ def command(spark, warehouse):
 
     def run(*arguments: str) -> int:
         for namespace in filter(spark.catalog.databaseExists, layers.values()):
-            for table in spark.sql(f"SHOW TABLES IN {namespace}").collect():
-                kind = "VIEW" if table.tableName in STAGING_VIEWS else "TABLE"
-                spark.sql(f"DROP {kind} {namespace}.{table.tableName}")
+            for kind in ("VIEW", "TABLE"):
+                for _, name, _ in spark.sql(f"SHOW {kind}S IN {namespace}").collect():
+                    spark.sql(f"DROP {kind} {namespace}.{name}")
         options = [f"--{layer}= {name} " for layer, name in layers.items()]
         return cli.main([*arguments, "--warehouse", warehouse.root, *options])
 
@@ -123,6 +123,8 @@ def test_the_steps_work_alone(warehouse, command, tmp_path):
     assert command("update", "--feed", feed) == cli.OK
     assert command("update", "--feed", feed) == cli.OK
     assert bag(warehouse.mart("fact_sales").read(), "order_status") == {("canceled",): 2}
+    current = warehouse.spark.table(f"{warehouse.layers.analytics}.current_orders")
+    assert by_key(current, "order_id", "update_id") == {"o1": 1}
     assert command("check") == cli.OK
 
     write_exports(tmp_path, **CLEAN | {"raw_order_items": [item("o1")]})

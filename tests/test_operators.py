@@ -146,9 +146,11 @@ def test_basket_pairs_neighbours_and_ranks(spark, monkeypatch):
     links = defaultdict(Counter)
     for item, other in (pair for items in contents for pair in permutations(items, 2)):
         links[item][other] += 1
-    linked = network.neighbour_counts().where("neighbour_count > 0")
-    counts = by_key(linked, "item", "neighbour_count")
-    assert counts == {item: len(others) for item, others in links.items()}
+    for large_basket in (1000, 40, 20, 2):
+        monkeypatch.setattr(baskets, "LARGE_BASKET", large_basket)
+        linked = network.neighbour_counts().where("neighbour_count > 0")
+        counts = by_key(linked, "item", "neighbour_count")
+        assert counts == {item: len(others) for item, others in links.items()}
 
     scores = dict.fromkeys(links, 1 / len(links))
     for _ in range(7):
@@ -168,6 +170,16 @@ def test_a_huge_basket_is_never_expanded(spark):
     assert bag(network.neighbour_counts().select("neighbour_count").distinct()) == {(199_999,): 1}
 
 
+def test_neighbours_are_counted_without_expanding_several_huge_baskets(spark):
+    def basket(number, start, end):
+        return spark.range(start, end).select(F.lit(number).alias("basket"), "id")
+
+    rows = basket(1, 0, 100_000).union(basket(2, 50_000, 150_000)).union(basket(3, 0, 60_000))
+    counts = baskets.Baskets.of(rows, "basket", "id").neighbour_counts()
+    sizes = by_key(counts.groupBy("neighbour_count").count(), "neighbour_count", "count")
+    assert sizes == {99_999: 100_000, 149_999: 50_000}
+
+
 def test_a_sample_has_its_quota_and_follows_only_the_seed(spark):
     keys = spark.range(20_000).withColumn("stratum", F.when(F.col("id") < 3, "tiny"))
 

@@ -161,6 +161,12 @@ def test_a_stream_can_be_run_from_the_command_line(spark, warehouse, tmp_path):
     assert NewestReviews(spark, f"{warehouse.root}/streams/newest_reviews").result().count() == 1
 
 
+def test_a_table_that_is_a_single_file_can_be_streamed(spark, odd_dir, tmp_path):
+    job = NewestReviews(spark, str(tmp_path))
+    job.start(read_stream(spark, odd_dir, "raw_order_reviews")).awaitTermination()
+    assert_matches_sql(job.result(), statement("stg_reviews"), odd_dir)
+
+
 def test_compaction_bounds_the_folders_and_spares_those_of_earlier_runs(spark, tmp_path):
     def write(table: BatchTable, batch_id: int) -> None:
         rows = [(None, batch_id), (batch_id % 4, batch_id)]
@@ -182,7 +188,7 @@ def test_compaction_bounds_the_folders_and_spares_those_of_earlier_runs(spark, t
 @pytest.mark.usefixtures("many_partitions")
 def test_rows_are_found_by_key_among_many_batches(spark, tmp_path, monkeypatch, broadcast_keys):
     monkeypatch.setattr("ordermart.operators.joins.MAX_BROADCAST_KEYS", broadcast_keys)
-    table = BatchTable(spark, str(tmp_path), compact_after=2)
+    table = BatchTable(spark, str(tmp_path))
     for batch_id, key in enumerate([1, 2, None, 1, 1]):
         table.write(small_frame(spark, [(key, batch_id), (3, 0)], "key int, value int"), batch_id)
 
