@@ -10,7 +10,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.files import hadoop_path
-from ordermart.session import is_local
+from ordermart.session import is_local, session_settings, shuffle_partitions
+
+# Once rows are written, the shuffle files behind them only take up the executors' disks.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +43,30 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder, for a result that reads them later.
+
+    The optimizer knows the true size of the table, and reads only the columns that it needs.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "table")
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def store_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """``store``, in a layout that is grouped and joined by ``key`` without a shuffle."""
+    spark = rows.sparkSession
+    name = f"bucketed_{uuid4().hex}"
+    writer = rows.write.bucketBy(shuffle_partitions(spark), key).option("compression", "zstd")
+    writer.saveAsTable(name, "parquet", path=new_folder(spark, "table"))
+    table = spark.table(name)
+    # Only the catalog can declare buckets. The resolved table and its files outlive the entry.
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that stores a DataFrame until the ``with`` block ends.

@@ -9,19 +9,16 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from ordermart.duckdb_sql import self_contained
-from ordermart.sources.parquet import table_path
-from ordermart.sources.schemas import SCHEMAS
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view for each source table of a data folder."""
+    """A DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(table_path(data_dir, table))
+    for path in Path(data_dir).glob("*.parquet"):
         pattern = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(pattern)).create_view(table)
+        connection.read_parquet(str(pattern)).create_view(path.stem)
     return connection
 
 
