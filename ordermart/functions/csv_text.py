@@ -1,7 +1,8 @@
 """Column expressions for CSV text: records, fields, missing values and typed values.
 
 Fields are separated by commas and may stand in double quotes, which may enclose commas, line
-breaks and doubled quotes. Records end in LF or CRLF. A backslash is ordinary text.
+breaks and doubled quotes. Each record ends in LF or CRLF. A backslash is ordinary text, and so is
+a quote inside a field that does not start with one.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 
+from ordermart.functions.times import TIME_SHAPE
+
 # The words that exporting tools write for a missing value. They match exactly, quoted or not.
 NULL_WORDS = (
     "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>",
@@ -23,13 +26,16 @@ INFERRED_TYPES = ("bigint", "double", "string")
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # All repeats are possessive: matching takes linear time and no stack, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = rf'"{_IN_QUOTES}"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_SOUND_FIELD = rf'(?>{_QUOTED}|(?!")[^,]*+)'
+_WHOLE_FIELDS = rf"(?:{_SOUND_FIELD},)*+"
+_LAST_FIELD = rf"{_SOUND_FIELD}\z"
 
 _INTEGER = r"\A[+-]?[0-9]{1,18}\z"
 _NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]*+)?(?:[eE][+-]?[0-9]++)?\z"
-_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -64,9 +70,19 @@ def _unquote(field: Column) -> Column:
 
 
 def is_well_quoted(record: Column) -> Column:
-    """Whether every field of a record either stands in quotes or holds none."""
-    field = rf'(?:{_QUOTED}|[^",]*+)'
-    return ~record.contains('"') | record.rlike(rf"\A{field}(?:,{field})*+\z")
+    """Whether every field of a record that starts with a quote stands in quotes as a whole."""
+    return ~record.contains('"') | record.rlike(rf"\A{_WHOLE_FIELDS}{_LAST_FIELD}")
+
+
+def opens_field(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return line.contains('"') & line.rlike(rf'\A{_WHOLE_FIELDS}"{_IN_QUOTES}\z')
+
+
+def closes_field(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field ends its record."""
+    further_fields = rf"(?:\r?\z|,{_WHOLE_FIELDS}(?:{_QUOTED}\r\z|{_LAST_FIELD}))"
+    return line.contains('"') & line.rlike(rf'\A{_IN_QUOTES}"{further_fields}')
 
 
 def null_if_missing(field: Column, null_words: Sequence[str] = NULL_WORDS) -> Column:
@@ -86,7 +102,7 @@ def is_number(value: Column) -> Column:
 
 def is_time(value: Column) -> Column:
     """Whether text is a real time written ``YYYY-MM-DD HH:MM:SS``."""
-    return value.rlike(_TIME) & value.try_cast("timestamp_ntz").isNotNull()
+    return value.rlike(TIME_SHAPE) & value.try_cast("timestamp_ntz").isNotNull()
 
 
 def read_as(value: Column, data_type: DataType) -> Column:

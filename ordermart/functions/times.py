@@ -9,16 +9,18 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 SUNDAY, SATURDAY = 0, 6
 
+TIME_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
 
 def parse_time_sql(column: str) -> str:
     """SQL for text as a zone-free timestamp.
 
-    Text that is no time fails the job, with or without ANSI mode. So does a bare year or month,
-    which a plain cast would complete.
+    Text that is no real time written ``YYYY-MM-DD HH:MM:SS`` fails the job, with or without ANSI
+    mode. A plain cast would trim blanks, complete a partial time and drop a zone.
     """
     return (
         f"CASE WHEN {column} IS NOT NULL THEN coalesce("
-        f"CASE WHEN octet_length({column}) >= 10 THEN try_cast({column} AS timestamp_ntz) END, "
+        f"CASE WHEN {column} RLIKE r'{TIME_SHAPE}' THEN try_cast({column} AS timestamp_ntz) END, "
         f"raise_error(concat('{column} is no valid time: ', {column}))) END"
     )
 

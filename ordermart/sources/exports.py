@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from ordermart.files import escape_glob, list_folder, total_bytes
+from ordermart.files import escape_glob, list_folder
 from ordermart.functions import csv_text
-from ordermart.sources import large_csv
+from ordermart.sources.csv_records import ExportError, read_fields, read_header
+from ordermart.sources.schemas import RAW_SCHEMAS
 from ordermart.warehouse.quoting import quote_name
 
 EXPORT_SUFFIX = ".csv"
@@ -20,20 +21,17 @@ EXPORT_SUFFIX = ".csv"
 # Removed from a file name, in this order and wherever they stand, to give the table name.
 NAME_DECORATIONS = (EXPORT_SUFFIX, "_dataset")
 
-# Spark's reader insists on a second escape character, and by default swallows a NUL beside a
-# quote for it. Unicode reserves this code point as never standing for text.
-_NO_CHARACTER = "\uffff"
 
-
-class ExportError(ValueError):
-    """An export cannot be loaded as it is."""
+def bare_name(file_name: str) -> str:
+    """A file name without its decorations."""
+    for decoration in NAME_DECORATIONS:
+        file_name = file_name.replace(decoration, "")
+    return file_name
 
 
 def table_name(file_name: str) -> str:
     """The table that an export is loaded into, in the characters that a catalog allows."""
-    for decoration in NAME_DECORATIONS:
-        file_name = file_name.replace(decoration, "")
-    return re.sub(r"\W", "_", file_name, flags=re.ASCII).lower()
+    return re.sub(r"\W", "_", bare_name(file_name), flags=re.ASCII).lower()
 
 
 def find_exports(
@@ -41,12 +39,15 @@ def find_exports(
 ) -> dict[str, str]:
     """The path of each table's export: a file, or a folder of files, whose name ends in ``.csv``.
 
-    ``aliases`` sends exports that are named otherwise to the tables that the models read.
+    ``aliases`` sends exports that are named otherwise to the tables that the models read. Without
+    one, a name that only resembles such a table's, as ``Raw-Orders.csv`` does, is refused.
     """
     exports: dict[str, str] = {}
     for entry in list_folder(spark, folder):
         if entry.name.endswith(EXPORT_SUFFIX):
             name = table_name(entry.name)
+            if name in RAW_SCHEMAS and name not in (bare_name(entry.name), *(aliases or ())):
+                raise ExportError(f"{entry.path} is not named exactly like {name}")
             table = (aliases or {}).get(name, name)
             if exports.setdefault(table, entry.path) != entry.path:
                 raise ExportError(f"{exports[table]} and {entry.path} would both replace {table}")
@@ -57,64 +58,19 @@ def find_exports(
 class ExportReader:
     """Reads exports strictly: a changed header or an unreadable record fails the job.
 
-    The records of one export end in either LF or CRLF; its header tells which.
+    Each record may end in LF or CRLF. The rows never depend on the sizes of the files.
     """
 
     null_words: Sequence[str] = csv_text.NULL_WORDS
-    split_above_bytes: int = 64 * 1024**2
 
     def read(self, spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
         """The typed rows of an export. Without a schema, the types are inferred from all rows."""
-        columns, line_end = _header(spark, path)
-        if schema is not None and columns != schema.names:
-            raise ExportError(f"{path} has the header {columns}, not {schema.names}")
+        pattern = escape_glob(path)
+        columns = schema.names if schema else read_header(spark, pattern)
         present = [csv_text.null_if_missing(_column(name), self.null_words) for name in columns]
-        values = self._read_text(spark, path, columns, line_end).select(present).toDF(*columns)
+        values = read_fields(spark, pattern, columns).select(present).toDF(*columns)
         return values.select([_typed(field) for field in schema or _infer_schema(values)])
 
-    def _read_text(
-        self, spark: SparkSession, path: str, columns: list[str], line_end: str
-    ) -> DataFrame:
-        """To allow quoted line breaks Spark reads a file in one task; an oversized one must not."""
-        pattern, oversized = escape_glob(path), self._has_oversized_file(spark, path)
-        if oversized and large_csv.has_quoted_line_breaks(spark, pattern):
-            return large_csv.read_in_blocks(spark, pattern, columns)
-        return spark.read.csv(
-            pattern,
-            schema=StructType([StructField(name, StringType()) for name in columns]),
-            header=True,
-            enforceSchema=False,
-            mode="FAILFAST",
-            escape='"',
-            charToEscapeQuoteEscaping=_NO_CHARACTER,
-            unescapedQuoteHandling="RAISE_ERROR",
-            lineSep=line_end,
-            multiLine=not oversized,
-        )
-
-    def _has_oversized_file(self, spark: SparkSession, path: str) -> bool:
-        """Whether some file is large, and more than one core's fair share of the export."""
-        if total_bytes(spark, path) <= self.split_above_bytes:
-            return False
-        sizes = spark.read.format("binaryFile").load(escape_glob(path))
-        largest, total = sizes.agg(F.max("length"), F.sum("length")).first()
-        return largest > max(self.split_above_bytes, total / spark.sparkContext.defaultParallelism)
-
-
-def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The column names and the line end, from the first line of one of the export's files."""
-    record = csv_text.first_record(F.concat("value", F.lit("\n")))
-    first = (
-        spark.read.text(escape_glob(path), lineSep="\n")
-        .where((F.col("_metadata.file_block_start") == 0) & record.isNotNull())
-        .select(csv_text.split_fields(record), F.col("value").endswith("\r"))
-        .first()
-    )
-    if first is None:
-        raise ExportError(f"{path} has no header")
-    columns, carriage_return = first
-    return columns, "\r\n" if carriage_return else "\n"
-
 
 def _column(name: str) -> Column:
     return F.col(quote_name(name))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import io
 from random import Random
 
 import pytest
@@ -11,24 +12,27 @@ from pyspark.sql.types import StructType
 from ordermart.functions.csv_text import NULL_WORDS
 from ordermart.plans.load import load_raw, load_totals
 from ordermart.session import session_settings
-from ordermart.sources.exports import ExportError, ExportReader, find_exports
+from ordermart.sources.csv_records import ExportError
+from ordermart.sources.exports import ExportReader, find_exports
 from tests.rows import bag
 
+BLOCK_SIZE = "spark.sql.files.maxPartitionBytes"
 SCHEMA = "id bigint, zip string, note string"
+BADLY_QUOTED = ['1,"a"x,b', '1,"a,b', '1,"a\nb"x,c']
 SELLERS = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
 
 
-@pytest.fixture(params=["whole files", "in blocks"])
+@pytest.fixture(params=[1, 25], ids=["one block", "many blocks"])
 def read(request, spark, tmp_path):
-    """Read CSV text, once as an ordinary file and once as one that is too large for a task."""
-    reader = ExportReader() if request.param == "whole files" else ExportReader(split_above_bytes=0)
+    """Read CSV text, once in one task and once as a file that is too large for that."""
 
     def read_text(text: str, schema: str | None = SCHEMA):
         path = tmp_path / "export [1].csv"
         path.write_bytes(text.encode())
-        return reader.read(spark, str(path), schema and StructType.fromDDL(schema))
+        spark.conf.set(BLOCK_SIZE, len(text.encode()) // request.param + 1)
+        return ExportReader().read(spark, str(path), schema and StructType.fromDDL(schema))
 
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+    with session_settings(spark, {BLOCK_SIZE: "1"}):
         yield read_text
 
 
@@ -46,6 +50,36 @@ def test_any_text_survives_the_trip_through_csv(read, tmp_path, line_end, line_b
     assert sorted(bag(loaded).elements()) == sorted([*rows, rows[0]])
 
 
+@pytest.mark.parametrize("quoted", ["b", "b\nc", "b\r\nc"])
+@pytest.mark.parametrize("first_end, second_end", [("\n", "\r\n"), ("\r\n", "\n")])
+def test_each_record_has_its_own_line_end(read, quoted, first_end, second_end):
+    loaded = read(f'id,zip,note{first_end}1,"{quoted}",SP{second_end}2,a,NA{second_end}3,a,"x"\r\n')
+    assert set(bag(loaded)) == {(1, quoted, "SP"), (2, "a", None), (3, "a", "x")}
+
+
+@pytest.mark.parametrize("spanning", [[], ['"a\n"', '"\n,""\n"', '"x\n\ntv 32"', '"a\r\nb,"']])
+def test_a_quote_inside_a_bare_field_is_text(read, spanning):
+    random = Random(3)
+    fields = ['tv 32" wide', 'tv 32"', 'a""', "plain", '"a,b"', '""""', *spanning]
+    text = "".join(f"{n},{random.choice(fields)},{random.choice(fields)}\n" for n in range(150))
+    expected = [(int(n), *rest) for n, *rest in csv.reader(io.StringIO(text, newline=""))]
+    assert sorted(bag(read(f"id,zip,note\n{text}")).elements()) == expected
+
+
+def test_a_record_may_look_like_the_header(read):
+    loaded = read("\n\r\n\n\na,b\na,b\nc,d\n", "a string, b string")
+    assert bag(loaded) == {("a", "b"): 1, ("c", "d"): 1}
+
+
+def test_a_folder_may_mix_line_ends(warehouse, tmp_path):
+    (tmp_path / "raw_sellers.csv").mkdir()
+    for name, end in {"1": "\n", "2": "\r\n"}.items():
+        text = f"{SELLERS}s{name},01037,x,AA\n".replace("\n", end)
+        (tmp_path / "raw_sellers.csv" / name).write_bytes(text.encode())
+    load_raw(warehouse, str(tmp_path))
+    assert bag(warehouse.raw("raw_sellers").read(), "seller_state") == {("AA",): 2}
+
+
 def test_null_words_are_missing_values_and_their_lookalikes_are_text(read):
     missing = "".join(f'{word},"{word}",{word}\n' for word in ("", *NULL_WORDS))
     loaded = read(f'\n"id",zip,note\n{missing}\n+7, NA,na')
@@ -58,7 +92,7 @@ def test_a_changed_header_is_refused(read, header):
         read(f"{header}\n")
 
 
-@pytest.mark.parametrize("record", ["1,a", "1,a,b,c", "one,a,b", "1.5,a,b", '1,"a"x,b', '1,"a,b'])
+@pytest.mark.parametrize("record", ["1,a", "1,a,b,c", "one,a,b", "1.5,a,b", *BADLY_QUOTED, "   "])
 @pytest.mark.parametrize("sound", ["2,a,b", '2,a,"b\nc"'])
 def test_an_unreadable_record_fails_the_load(read, record, sound):
     with pytest.raises(Exception, match="FAILED_READ_FILE|USER_RAISED_EXCEPTION"):
@@ -84,6 +118,13 @@ def test_which_files_are_exports_and_of_which_table(spark, tmp_path):
         find_exports(spark, str(tmp_path))
 
 
+def test_a_name_that_only_resembles_a_declared_table_needs_an_alias(spark, tmp_path):
+    (tmp_path / "Raw-Orders_dataset.csv").touch()
+    with pytest.raises(ExportError, match="not named exactly like raw_orders"):
+        find_exports(spark, str(tmp_path))
+    assert set(find_exports(spark, str(tmp_path), {"raw_orders": "raw_orders"})) == {"raw_orders"}
+
+
 def test_an_empty_folder_gives_an_empty_report(warehouse, tmp_path):
     assert load_raw(warehouse, str(tmp_path)) == []
     assert load_totals(warehouse, []).isEmpty()
@@ -102,7 +143,7 @@ def test_a_reload_replaces_the_rows_and_keeps_the_definition(spark, warehouse, t
     for _ in range(2):
         assert load_raw(warehouse, str(tmp_path)) == [("raw_sellers", "reload", 1)]
     export.write_text(SELLERS + "s4,00001,z,CC\ns5,too short\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="unreadable record: s5"):
         load_raw(warehouse, str(tmp_path))
 
     assert bag(spark.table(warehouse.staging("v"))) == {("s3", "00001", "z", "CC"): 1}
@@ -133,15 +174,14 @@ def test_inferred_types_stay_fixed_after_the_first_load(warehouse, tmp_path):
         load_raw(warehouse, str(tmp_path))
 
 
-@pytest.mark.parametrize("reader", [ExportReader(), ExportReader(split_above_bytes=0)])
-def test_every_file_of_a_folder_must_have_the_header(warehouse, tmp_path, reader):
+def test_every_file_of_a_folder_must_have_the_header(warehouse, tmp_path):
     parts = tmp_path / "raw_sellers.csv"
     parts.mkdir()
     (parts / "1").write_text(SELLERS + 's1,01037,"a\nlonger name",AA\n')
     (parts / "2").write_text(SELLERS + "s2,01037,b,AA\n")
-    assert load_raw(warehouse, str(tmp_path), reader=reader)[0].row_count == 2
+    assert load_raw(warehouse, str(tmp_path))[0].row_count == 2
 
     swapped = "seller_id,seller_zip_code_prefix,seller_state,seller_city\n"
     (parts / "3").write_text(swapped + "s3,1,A,c\n")
     with pytest.raises(Exception, match="(?i)header"):
-        load_raw(warehouse, str(tmp_path), reader=reader)
+        load_raw(warehouse, str(tmp_path))

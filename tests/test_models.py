@@ -30,7 +30,11 @@ def test_a_time_that_the_session_zone_skips_is_kept(spark):
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-@pytest.mark.parametrize("text", ["2018-02-30 10:00:00", "31/07/2018 08:15", "2018", ""])
+@pytest.mark.parametrize(
+    "text",
+    ["2018-02-30 10:00:00", "31/07/2018 08:15", "2018", ""]
+    + ["2018      ", "2018-03-05 1", "2018-03-05 10:00:00+09:00"],
+)
 def test_a_malformed_time_fails_the_job(spark, ansi, text):
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         with pytest.raises(Exception, match="order_purchase_timestamp is no valid time"):
