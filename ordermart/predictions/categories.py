@@ -1,12 +1,15 @@
 """Guess a product's category from its measures, by Gaussian naive Bayes on their logarithms.
 
-One aggregation gives the counts and sums from which the models of all folds follow. A measure
-that is missing or not positive is left out of a product's likelihood, where MLlib's classifier
-would need an invented value.
+One aggregation gives the counts and sums from which the models of all folds follow. Their weights
+are a stored table, and products meet them tile by tile, so there may be any number of categories.
+A measure that is missing or not positive is left out of a product's likelihood, where MLlib's
+classifier would need an invented value.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -14,9 +17,11 @@ from pyspark.sql import functions as F
 
 from ordermart.models import Models
 from ordermart.models.dimensions import PRODUCT_MEASURES, UNCATEGORIZED
+from ordermart.scratch import store
 
-# The model, some 2 KB per category, goes to every executor.
-MAX_CATEGORIES = 10_000
+# A task scores about this many products against about this many categories at once.
+TILE_PRODUCTS = 20_000
+TILE_CATEGORIES = 256
 
 # A category's spread is diluted with this many products of typical spread.
 PRIOR_PRODUCTS = 5
@@ -27,11 +32,12 @@ _MIN_VARIANCE = 1e-3
 def predict_categories(models: Models, folds: int = 10) -> DataFrame:
     """Each product's known category, and the one predicted by a model that never saw it.
 
-    A labelled product is judged by the other folds, an unlabelled one by all of them.
+    A labelled product is judged by the other folds, an unlabelled one by all of them. Only where
+    those hold no label at all is the prediction null.
     """
     known = F.nullif("category_name_english", F.lit(UNCATEGORIZED))
     fold = F.when(known.isNull(), folds).otherwise(F.pmod(F.xxhash64("product_id"), F.lit(folds)))
-    products = (
+    products = store(
         models["dim_products"]
         .select(
             "product_id",
@@ -41,55 +47,88 @@ def predict_categories(models: Models, folds: int = 10) -> DataFrame:
         )
         .distinct()
     )
-    labels, moments = _moments_by_fold(products, folds)
-    weights = np.stack([_fit(moments.sum(axis=0) - held_out) for held_out in moments])
-    guess = _classify(labels, weights)
-    return products.withColumn("guess", guess).select("product_id", "known_category", "guess.*")
-
-
-def _moments_by_fold(products: DataFrame, folds: int) -> tuple[np.ndarray, np.ndarray]:
-    """The labels, and per fold and label: products, then each measure's count, sum and squares."""
-    values = [F.col(measure) for measure in PRODUCT_MEASURES]
-    sums = [F.zeroifnull(F.sum(value**power)) for power in (0, 1, 2) for value in values]
-    rows = (
-        products.where(F.col("known_category").isNotNull())
-        .groupBy("fold", "known_category")
-        .agg(F.array(F.count("*"), *sums).alias("moments"))
-        .take(MAX_CATEGORIES * folds + 1)
+    weights = store(_fit(_moments_without_fold(products, folds)))
+    guesses = _classify(products, weights, folds)
+    return products.select("product_id", "known_category").join(guesses, "product_id", "left")
+
+
+def _moments_without_fold(products: DataFrame, folds: int) -> DataFrame:
+    """Per fold and label, over the other folds: products, and each measure's sums of powers."""
+    powers = {f"{m}_{power}": F.col(m) ** power for m in PRODUCT_MEASURES for power in (0, 1, 2)}
+    terms = {"products": F.lit(1), **powers}
+    return (
+        products.dropna(subset="known_category")
+        .groupBy(F.col("known_category").alias("label"), F.col("fold").alias("seen_in"))
+        .agg(*(F.zeroifnull(F.sum(term)).alias(name) for name, term in terms.items()))
+        .withColumn("fold", _each(folds + 1))
+        .where(F.col("fold") != F.col("seen_in"))
+        .groupBy("fold", "label")
+        .agg(*(F.sum(name).alias(name) for name in terms))
+    )
+
+
+def _fit(moments: DataFrame) -> DataFrame:
+    """The log-likelihood's ``weights``: of 1, and of each measure's presence, value and square."""
+    typical, weights = [], [F.log("products")]
+    for measure in PRODUCT_MEASURES:
+        count, total, squares = (F.col(f"{measure}_{power}") for power in (0, 1, 2))
+        scatter = F.greatest(squares - F.try_divide(total**2, count), F.lit(0.0))
+        observed = F.greatest(F.sum(count), F.lit(1.0))
+        typical.append((F.sum(total) / observed).alias(f"{measure}_mean"))
+        typical.append((F.sum(scatter) / observed).alias(f"{measure}_variance"))
+
+        mean = F.coalesce(F.try_divide(total, count), f"{measure}_mean")
+        diluted = scatter + PRIOR_PRODUCTS * F.col(f"{measure}_variance")
+        variance = diluted / (count + PRIOR_PRODUCTS) + _MIN_VARIANCE
+        weights += [-0.5 * (F.log(variance) + mean**2 / variance), mean / variance, -0.5 / variance]
+    per_fold = F.broadcast(moments.groupBy("fold").agg(*typical))
+    return moments.join(per_fold, "fold").select("fold", "label", F.array(weights).alias("weights"))
+
+
+def _classify(products: DataFrame, weights: DataFrame, folds: int) -> DataFrame:
+    """Find the best label of each block of categories, and then the best of those."""
+    blocks = max(math.ceil(weights.where(F.col("fold") == folds).count() / TILE_CATEGORIES), 1)
+    (largest_fold,) = products.groupBy("fold").count().agg(F.max("count")).first()
+    shards = math.ceil((largest_fold or 1) / TILE_PRODUCTS)
+
+    def best_of_block(scored: pd.DataFrame, labels: pd.DataFrame) -> pd.DataFrame:
+        if scored.empty or labels.empty:
+            return pd.DataFrame()
+        labels = labels.sort_values("label")
+        scores = np.stack(scored["terms"]) @ np.stack(labels["weights"]).T
+        top = scores.max(axis=1)
+        return scored[["product_id"]].assign(
+            cost=-top,
+            label=labels["label"].to_numpy()[scores.argmax(axis=1)],
+            odds=np.exp(scores - top[:, None]).sum(axis=1),
+        )
+
+    powers = (F.zeroifnull(F.col(m) ** power) for m in PRODUCT_MEASURES for power in (0, 1, 2))
+    scored = products.select("product_id", "fold", F.array(F.lit(1.0), *powers).alias("terms"))
+    scored = scored.withColumns({"shard": _one_of(shards, "product_id"), "block": _each(blocks)})
+    labels = weights.withColumns({"shard": _each(shards), "block": _one_of(blocks, "label")})
+    tile = ["fold", "shard", "block"]
+    finalists = (
+        scored.groupBy(tile)
+        .cogroup(labels.groupBy(tile))
+        .applyInPandas(best_of_block, "product_id string, cost double, label string, odds double")
+        .groupBy("product_id")
+        .agg(F.sort_array(F.collect_list(F.struct("cost", "label", "odds"))).alias("finalists"))
+    )
+    winner = F.col("finalists")[0]
+    odds = F.aggregate(
+        "finalists",
+        F.lit(0.0),
+        lambda total, block: total + block["odds"] * F.exp(winner["cost"] - block["cost"]),
+    )
+    return finalists.select(
+        "product_id", winner["label"].alias("predicted_category"), (1 / odds).alias("confidence")
     )
-    names = sorted({row.known_category for row in rows})
-    labels = {name: index for index, name in enumerate(names)}
-    if not 0 < len(labels) <= MAX_CATEGORIES:
-        raise ValueError(f"products must carry between 1 and {MAX_CATEGORIES} categories")
-    moments = np.zeros((folds + 1, len(labels), 1 + len(sums)))
-    for row in rows:
-        moments[row.fold, labels[row.known_category]] = row.moments
-    return np.array(names, dtype=object), moments
-
-
-def _fit(moments: np.ndarray) -> np.ndarray:
-    """Per label, the log-likelihood's weights: 1, and each measure's presence, value and square."""
-    products, (count, total, squares) = moments[:, :1], np.split(moments[:, 1:], 3, axis=1)
-    observed = np.maximum(count.sum(axis=0), 1)
-    mean = np.where(count > 0, total / np.maximum(count, 1), total.sum(axis=0) / observed)
-    scatter = np.maximum(squares - count * mean**2, 0)
-    typical = scatter.sum(axis=0) / observed
-    variance = (scatter + PRIOR_PRODUCTS * typical) / (count + PRIOR_PRODUCTS) + _MIN_VARIANCE
-    prior = np.where(products > 0, np.log(np.maximum(products, 1)), np.finfo(np.float32).min)
-    presence = -0.5 * (np.log(variance) + mean**2 / variance)
-    return np.hstack([prior, presence, mean / variance, -0.5 / variance])
-
-
-def _classify(labels: np.ndarray, weights: np.ndarray) -> Column:
-    @F.pandas_udf("predicted_category string, confidence double")
-    def best_label(fold: pd.Series, measures: pd.DataFrame) -> pd.DataFrame:
-        values = measures.fillna(0).to_numpy()
-        terms = np.column_stack([np.ones(len(values)), measures.notna(), values, values**2])
-        scores = np.empty((len(values), len(labels)))
-        for number, rows in fold.groupby(fold).indices.items():
-            scores[rows] = terms[rows] @ weights[number].T
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        best = labels[scores.argmax(axis=1)]
-        return pd.DataFrame({"predicted_category": best, "confidence": 1 / odds.sum(axis=1)})
-
-    return best_label("fold", F.struct(*PRODUCT_MEASURES))
+
+
+def _each(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+
+
+def _one_of(count: int, key: str) -> Column:
+    return F.pmod(F.hash(key), F.lit(count)).cast("long")

@@ -6,6 +6,7 @@ table of how slow each seller was in the training period.
 
 from __future__ import annotations
 
+import sys
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import date
@@ -33,9 +34,6 @@ from ordermart.scratch import cut_lineage
 # A seller's record is diluted with this many average orders, so that a few say little.
 PRIOR_ORDERS = 5
 
-# No prediction is longer, whatever odd values an order carries.
-LONGEST_DAYS = 365
-
 _AMOUNTS = ("promised_days", "handover_days", "km", "lines", "weight_g")
 _CATEGORIES = ("customer_state", "purchase_month", "purchase_weekday")
 _CATEGORY_SLOTS = 512
@@ -157,7 +155,7 @@ class DeliveryDays(DeliveryModel):
         return LinearRegression(regParam=0.001, solver="normal")
 
     def output(self) -> list[Column]:
-        days = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(LONGEST_DAYS))
+        days = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(sys.float_info.max))
         return [F.col("actual_days"), days.alias("predicted_days")]
 
 

@@ -1,124 +1,125 @@
-"""Recommendations from association rules between products bought around the same time.
+"""Recommendations from segments of products that the same buyers take.
 
-A product's score for a buyer is the confidence of the rules that lead to it from the products
-they own, plus a little for being popular. So a buyer's best products are among the targets of
-their rules and the most popular products they lack. Just those are scored, and the top of the
-list is exactly that of scoring the whole catalogue.
+Segments start as the sellers' ranges and are then refined by label propagation: a buyer joins the
+segment that most of their products are in, and a product the one that most of its buyers are in.
+Every purchase counts alike, and the work is linear in their number; no pair is ever formed.
 
-In between, a product goes by its popularity rank, which is cheaper to shuffle than its id.
+A product scores the share of the buyer's purchases in its segment times its own share of that
+segment's, plus a little for being popular. Both grow with its buyers. So the best products lie at
+the top of the buyer's segments or of the whole catalogue. Just those are scored, and the result is
+exactly that of scoring everything.
 """
 
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.models import Models
-from ordermart.models.lookups import with_customer
-from ordermart.operators.groups import by_group_size
+from ordermart.models.lookups import buyer_orders
 from ordermart.operators.joins import splittable_join
-from ordermart.operators.ordered import scan_in_order, scan_within_task
+from ordermart.operators.ordered import first_per_key, scan_in_order
 from ordermart.scratch import cut_lineage
 
 _BUYER = "customer_unique_id"
 
-# Two products count as bought around the same time if they are at most this far apart in a
-# buyer's history. Every purchase takes part, and the work is linear in their number.
-CONTEXT = 6
+REFINEMENTS = 2
 
-# A rule needs this many buyers of both products, and this share of the first one's buyers.
-MIN_SUPPORT = 2
-MIN_CONFIDENCE = 0.02
+# A segment's shares are diluted with this many purchases, so that a tiny one says little.
+PRIOR_PURCHASES = 10
 
-# Confidence is diluted with this many buyers, so that a rare product says little.
-PRIOR_BUYERS = 10
+# What a product scores for the share of all buyers who took it.
+POPULARITY_WEIGHT = 1.5
 
-# What the most popular product scores without any rule; the n-th scores an n-th of it.
-POPULARITY_SCORE = 0.1
+# The ranks that a buyer with a huge history needs are spread over tasks in pages of this size.
+RANKS_PER_PAGE = 1024
 
 
-def purchase_histories(models: Models, before: date) -> DataFrame:
-    """The products that each buyer bought before a day, numbered as ``step`` by first purchase."""
-    sales = models["fact_sales"].where(F.col("purchased_date") < before)
-    owned = cut_lineage(
-        with_customer(sales, models, _BUYER)
-        .dropna(subset=[_BUYER, "product_id"])
-        .groupBy(_BUYER, "product_id")
-        .agg(F.min("purchased_at").alias("since"), F.lit(1).alias("steps"))
-    )
-    walk = {"keys": [_BUYER], "order": ["since", "product_id"], "sums": ["steps"]}
-    numbered = by_group_size(
-        owned, _BUYER, partial(scan_within_task, **walk), partial(scan_in_order, **walk)
-    )
-    return cut_lineage(numbered.select(_BUYER, "product_id", F.col("steps_so_far").alias("step")))
+def purchases(models: Models, before: date) -> DataFrame:
+    """Each buyer, product and seller of an order line from before a day, once."""
+    orders = buyer_orders(models).where(F.to_date("purchased_at") < before)
+    lines = models["stg_order_items"].dropna(subset="product_id")
+    bought = splittable_join(lines, orders.select("order_id", _BUYER).distinct(), "order_id")
+    return cut_lineage(bought.select(_BUYER, "product_id", "seller_id").distinct())
 
 
-def popularity(histories: DataFrame) -> DataFrame:
-    """Each product's ``buyers`` and its ``rank`` by them, from 1."""
-    counts = histories.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    most_first = [F.desc("buyers"), "product_id"]
-    ranked = scan_in_order(counts.withColumn("ranks", F.lit(1)), [], most_first, sums=["ranks"])
-    return cut_lineage(ranked.select("product_id", "buyers", F.col("ranks_so_far").alias("rank")))
-
+def learn_segments(bought: DataFrame) -> DataFrame:
+    """The ``segment`` of each product. Products with the same buyers end up in the same one.
 
-def association_rules(owned: DataFrame, popular: DataFrame) -> DataFrame:
-    """Rules from ``rank`` to ``target``, with the share of buyers who took both as ``confidence``.
-
-    The confidences of a product add up to at most twice ``CONTEXT``, so even a bestseller has
-    few rules.
+    A segment's pull on products is damped by the root of its size, or one would swallow the rest.
     """
-    step = F.col("step")
-    steps_in_reach = F.explode(F.sequence(step + 1, step + CONTEXT)).alias("step")
-    earlier = owned.select(_BUYER, F.col("rank").alias("target"), steps_in_reach)
-    both_ways = F.stack(F.lit(2), "rank", "target", "target", "rank")
-    supported = (
-        owned.join(earlier, [_BUYER, "step"])
-        .select(both_ways.alias("rank", "target"))
-        .groupBy("rank", "target")
-        .agg(F.count("*").alias("support"))
-        .where(F.col("support") >= MIN_SUPPORT)
+    owned = bought.select(_BUYER, "product_id").distinct()
+    ranges = bought.groupBy("product_id", F.xxhash64("seller_id").alias("segment")).count()
+    segments = first_per_key(ranges, ["product_id"], [F.desc("count"), "segment"])
+    histories = owned.groupBy(_BUYER).agg((F.count("*") > 1).alias("links_products"))
+    for _ in range(REFINEMENTS):
+        placed = splittable_join(owned, segments.select("product_id", "segment"), "product_id")
+        choices = placed.groupBy(_BUYER, "segment").count()
+        homes = first_per_key(choices, [_BUYER], [F.desc("count"), "segment"])
+        homes = cut_lineage(homes.join(histories, _BUYER))
+        sizes = homes.groupBy("segment").agg(F.count("*").alias("members"))
+        votes = (
+            splittable_join(owned, homes, _BUYER)
+            .groupBy("product_id", "segment")
+            .agg(F.count_if("links_products").alias("votes"))
+        )
+        pull = F.col("votes") / F.sqrt("members")
+        pulled = splittable_join(votes, sizes, "segment")
+        segments = first_per_key(pulled, ["product_id"], [pull.desc(), "segment"])
+    return cut_lineage(segments.select("product_id", "segment"))
+
+
+def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
+    """The ``count`` best products that each buyer does not own yet; fewer only if fewer exist."""
+    owned = bought.select(_BUYER, "product_id").distinct()
+    # The null segment is the whole catalogue.
+    listed = cut_lineage(splittable_join(owned, learn_segments(bought), "product_id")).withColumn(
+        "segment", F.explode(F.array("segment", F.lit(None)))
     )
-    # Decimals add up to the same sum in any order, which keeps ties, and so the list, repeatable.
-    confidence = (F.col("support") / (F.col("buyers") + PRIOR_BUYERS)).cast("decimal(8,7)")
+    holdings = listed.groupBy(_BUYER, "segment").agg(F.count("*").alias("held"))
+    histories = holdings.where(F.isnull("segment")).select(_BUYER, F.col("held").alias("history"))
+    affinity = F.when(F.isnull("segment"), 0).otherwise(F.col("held") / F.col("history"))
+    interests = splittable_join(holdings, histories, _BUYER).withColumn("affinity", affinity)
+
+    # Whoever owns n products of a segment lacks at least `count` of its first n + `count`.
+    wanted = _with_ranks(interests, F.col("held") + count)
+    in_segment = F.col("buyers") / (F.col("buyers_total") + PRIOR_PURCHASES)
+    overall = F.col("buyers") / histories.agg(F.count("*")).scalar()
+    offers = splittable_join(wanted, _rankings(listed), ["segment", "rank"], nulls_match=True)
+    score = F.col("affinity") * in_segment + POPULARITY_WEIGHT * overall
+
+    best_first = Window.partitionBy(_BUYER).orderBy(F.desc("score"), "product_id")
     return (
-        splittable_join(supported, popular, "rank")
-        .select("rank", "target", confidence.alias("confidence"))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
+        offers.select(_BUYER, "product_id", score.alias("offered"))
+        .unionByName(owned, allowMissingColumns=True)
+        .groupBy(_BUYER, "product_id")
+        .agg(F.max("offered").alias("score"), F.bool_or(F.isnull("offered")).alias("is_owned"))
+        .where(~F.col("is_owned"))
+        .select(_BUYER, F.row_number().over(best_first).alias("position"), "product_id", "score")
+        .where(F.col("position") <= count)
     )
 
 
-def recommend(histories: DataFrame, count: int = 10) -> DataFrame:
-    """The ``count`` best products that each buyer does not own yet; fewer only if fewer exist."""
-    popular = popularity(histories)
-    ranked = splittable_join(histories, popular, "product_id")
-    owned = cut_lineage(ranked.select(_BUYER, "rank", "step"))
-    related = splittable_join(owned, association_rules(owned, popular), "rank").select(
-        _BUYER, F.col("target").alias("rank"), "confidence"
-    )
+def product_recommendations(models: Models, cutoff: date) -> DataFrame:
+    """Ten new products for every buyer, learned from the purchases before the cutoff."""
+    return recommend(purchases(models, cutoff))
 
-    # A buyer who owns n products lacks at least `count` of the n + `count` most popular.
-    step = F.col("step")
-    bestsellers = F.sequence(F.when(step == 1, 1).otherwise(step + count), step + count)
-    own_and_popular = owned.select(
-        _BUYER, F.posexplode(F.array_prepend(bestsellers, F.col("rank"))).alias("place", "rank")
-    )
 
-    score = F.zeroifnull(F.sum("confidence")).cast("double") + POPULARITY_SCORE / F.col("rank")
-    best_first = Window.partitionBy(_BUYER).orderBy(F.desc("score"), "rank")
-    best = (
-        related.unionByName(own_and_popular, allowMissingColumns=True)
-        .groupBy(_BUYER, "rank")
-        .agg(score.alias("score"), F.count_if(F.col("place") == 0).alias("times_owned"))
-        .where(F.col("times_owned") == 0)
-        .withColumn("position", F.row_number().over(best_first))
-        .where(F.col("position") <= count)
+def _rankings(listed: DataFrame) -> DataFrame:
+    """Each segment's products with their ``buyers``, ``rank`` by them, and ``buyers_total``."""
+    counts = listed.groupBy("segment", "product_id").agg(
+        F.count("*").alias("buyers"), F.lit(1).alias("ranks")
     )
-    return splittable_join(best, popular, "rank").select(_BUYER, "position", "product_id", "score")
+    most_first = [F.desc("buyers"), "product_id"]
+    ranked = scan_in_order(counts, ["segment"], most_first, sums=["ranks", "buyers"])
+    return ranked.withColumnRenamed("ranks_so_far", "rank")
 
 
-def product_recommendations(models: Models, cutoff: date) -> DataFrame:
-    """Ten new products for every buyer, learned from the purchases before the cutoff."""
-    return recommend(purchase_histories(models, cutoff))
+def _with_ranks(rows: DataFrame, last: Column) -> DataFrame:
+    """Repeat each row for every ``rank`` from 1 to ``last``."""
+    page = F.col("page")
+    paged = rows.withColumn("page", F.explode(F.sequence(F.lit(1), last, F.lit(RANKS_PER_PAGE))))
+    ranks = F.sequence(page, F.least(last, page + RANKS_PER_PAGE - 1))
+    return paged.repartition(_BUYER, "segment", "page").withColumn("rank", F.explode(ranks))

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.money import cents, ratio, sum_money
-from ordermart.functions.times import month_start
+from ordermart.functions.money import cents, ratio, total_or_zero
 from ordermart.models import Models
 from ordermart.models.facts import line_amount
 from ordermart.models.lookups import with_category
 from ordermart.operators.joins import lookup, splittable_join
 
-# No payment plan runs for more months than this; a larger number is an error in the export.
-LONGEST_PLAN = 120
+# Months are counted from January of the year 0. The calendar ends with the year 9999.
+CALENDAR_MONTHS = 10_000 * 12
+
+SCHEDULED, UNDATED, IMPOSSIBLE = "scheduled", "undated", "impossible"
 
 
 def payments_by_category(models: Models) -> DataFrame:
@@ -52,28 +53,69 @@ def installment_schedule(models: Models) -> DataFrame:
     """The money that falls due in each month, per payment type, from the agreed installments.
 
     Installments are monthly and equal, and the first, in the month of the purchase, takes the odd
-    cents. A payment without a possible number of installments is due at once, and one without a
-    dated order in the null month, so the amounts add up to all payments. Plans of equal start and
-    length are summed before they are spread over their months.
+    cents. A payment without installments is due at once. Payments that cannot be scheduled have
+    rows without a month, so the amounts add up to all payments: ``plan`` is ``undated`` if the
+    order has no date, and ``impossible`` if the number is negative or outlasts the calendar.
+
+    A plan is a step up in its first month and a step down after its last, so the work does not
+    depend on its length. The calendar bounds the steps of a payment type.
     """
-    agreed = F.col("payment_installments")
-    months = F.when(agreed.between(1, LONGEST_PLAN), agreed).otherwise(1).cast("int")
-    payments = models["stg_payments"].where(F.col("payment_value").isNotNull())
-    orders = models["stg_orders"].withColumn("first_month", month_start("purchased_at"))
-    plans = (
-        lookup(payments, orders, "order_id", "first_month")
-        .withColumns({"months": months, "amount": cents("payment_value")})
-        .withColumn("monthly", F.expr("(amount * 100 div months) * 0.01"))
-        .groupBy("payment_type", "first_month", "months")
-        .agg(
-            F.count("*").alias("payments"),
-            F.sum("monthly").alias("monthly"),
-            sum_money(F.col("amount") - F.col("monthly") * F.col("months")).alias("odd_cents"),
+    month, monthly, months = F.col("month"), F.col("monthly"), F.col("months")
+
+    def step(when: Column, sign: int, odd_cents: Column) -> Column:
+        fields = {"month": when, "plans": F.lit(sign), "rate": sign * monthly, "once": odd_cents}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    start = step(month, 1, F.col("amount") - monthly * months)
+    end = step(month + months, -1, F.lit(0))
+    steps = (
+        _plans(models)
+        .select("payment_type", "plan", F.inline(F.array(start, end)))
+        .groupBy("payment_type", "plan", "month")
+        .agg(*(F.sum(name).alias(name) for name in ("plans", "rate", "once")))
+    )
+    in_time = Window.partitionBy("payment_type", "plan").orderBy("month")
+    levels = steps.withColumns(
+        {
+            "plans": F.sum("plans").over(in_time),
+            "rate": F.sum("rate").over(in_time),
+            "until": F.lead("month").over(in_time),
+        }
+    )
+    due = F.col("due")
+    due_month = F.when(F.col("plan") == SCHEDULED, F.add_months(F.lit("0000-01-01"), due))
+    amount = F.col("rate") + F.when(due == month, F.col("once")).otherwise(0)
+    return (
+        levels.where(F.col("plans") > 0)
+        .withColumn("due", F.explode(F.sequence(month, F.col("until") - 1)))
+        .select(
+            due_month.alias("due_month"),
+            "payment_type",
+            "plan",
+            F.col("plans").alias("installment_count"),
+            total_or_zero(amount).alias("amount_due"),
         )
-        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("months") - 1)))
     )
-    due = F.col("monthly") + F.when(F.col("number") == 0, F.col("odd_cents")).otherwise(0)
-    due_month = F.add_months("first_month", "number").alias("due_month")
-    return plans.groupBy(due_month, "payment_type").agg(
-        F.sum("payments").alias("installment_count"), sum_money(due).alias("amount_due")
+
+
+def _plans(models: Models) -> DataFrame:
+    """Each payment's ``plan``, first ``month``, ``months``, ``amount`` and ``monthly`` part."""
+    payments = models["stg_payments"].where(F.col("payment_value").isNotNull())
+    first = F.year("purchased_at") * 12 + F.month("purchased_at") - 1
+    agreed = F.coalesce(F.nullifzero("payment_installments"), F.lit(1))
+    plan = (
+        F.when(first.isNull(), UNDATED)
+        .when(agreed.between(1, CALENDAR_MONTHS - first), SCHEDULED)
+        .otherwise(IMPOSSIBLE)
+    )
+    return (
+        lookup(payments, models["stg_orders"], "order_id", "purchased_at")
+        .select(
+            "payment_type",
+            plan.alias("plan"),
+            F.when(plan == SCHEDULED, first).otherwise(0).alias("month"),
+            F.when(plan == SCHEDULED, agreed).otherwise(1).cast("int").alias("months"),
+            cents("payment_value").alias("amount"),
+        )
+        .withColumn("monthly", F.expr("(amount * 100 div months) * 0.01"))
     )

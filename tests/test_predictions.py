@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import islice, permutations
+from itertools import islice
 from random import Random
 
 import numpy as np
@@ -15,7 +15,7 @@ from ordermart.models import Models
 from ordermart.predictions import categories, complaints, delivery, demand, jobs, recommendations
 from ordermart.sources.parquet import read_table
 from ordermart.sources.schemas import RAW_SCHEMAS
-from tests.comparison import sql_rows
+from tests.comparison import assert_same_rows, sql_rows
 from tests.rows import bag, by_key, item, models_of, order, review
 
 
@@ -59,10 +59,18 @@ def test_every_order_is_scored_and_its_outcome_plays_no_part(spark, odd_dir, tmp
 
     dated = "SELECT order_id FROM stg_orders WHERE purchased_at IS NOT NULL"
     assert seeing.keys() == {order_id for (order_id,) in sql_rows(dated, odd_dir)}
-    assert all(0 <= prediction <= delivery.LONGEST_DAYS for prediction in seeing.values())
+    assert all(0 <= prediction < np.inf for prediction in seeing.values())
     assert seeing == pytest.approx(unseeing)
 
 
+def test_very_slow_deliveries_are_predicted_as_such(spark, tmp_path):
+    slow = order("o1", "2016-01-01 00:00:00", order_delivered_customer_date="2017-05-15 00:00:00")
+    rows = delivery.shipments(models_of(spark, raw_orders=[slow]))
+    model = delivery.DeliveryDays(str(tmp_path))
+    model.train(rows)
+    assert model.score(rows).first().predicted_days == pytest.approx(500)
+
+
 @pytest.mark.parametrize(("delivered", "late"), [("2018-03-09", False), ("2018-03-10", True)])
 def test_a_history_with_one_outcome_predicts_that_outcome(spark, tmp_path, delivered, late):
     times = {
@@ -117,6 +125,22 @@ def test_a_product_is_judged_by_a_model_that_never_saw_it(spark):
     assert (predicted["only anvil"], predicted["unlabelled"]) == ("light", "anvils")
 
 
+def test_tiles_change_neither_category_nor_confidence(spark, small_dir, monkeypatch):
+    whole = jobs.product_category_prediction(spark, small_dir).collect()
+    monkeypatch.setattr(categories, "TILE_CATEGORIES", 10)
+    monkeypatch.setattr(categories, "TILE_PRODUCTS", 10)
+    assert_same_rows(jobs.product_category_prediction(spark, small_dir).collect(), whole)
+
+
+@pytest.mark.parametrize("labels", [0, 10_050])
+def test_any_number_of_categories_is_accepted(spark, labels):
+    rows = [{"product_id": f"p{n}", "product_category_name": f"c{n}"} for n in range(labels)]
+    models = models_of(spark, raw_products=[*rows, {"product_id": "unlabelled"}])
+    guesses = categories.predict_categories(models, folds=2).toPandas()
+    assert len(guesses) == labels + 1
+    assert guesses.predicted_category.notna().all() == bool(labels)
+
+
 def test_recommendations_are_new_to_the_buyer_and_beat_the_bestsellers(spark, large_dir):
     purchases = """
         SELECT customer_unique_id, product_id, purchased_date < '2018-05-01'
@@ -145,7 +169,7 @@ def test_recommendations_are_new_to_the_buyer_and_beat_the_bestsellers(spark, la
 
 @pytest.mark.usefixtures("many_partitions")
 def test_the_recommended_scores_are_the_best_of_the_whole_catalogue(spark, monkeypatch):
-    monkeypatch.setattr("ordermart.operators.groups.MAX_GROUP_ROWS", 20)
+    monkeypatch.setattr(recommendations, "RANKS_PER_PAGE", 7)
     random = Random(8)
     sizes = [45, *random.choices([1, 2, 4], k=50)]
     owned = {f"b{n}": random.sample(range(100, 160), size) for n, size in enumerate(sizes)}
@@ -153,34 +177,51 @@ def test_the_recommended_scores_are_the_best_of_the_whole_catalogue(spark, monke
         spark,
         raw_customers=[{"customer_id": name, "customer_unique_id": name} for name in owned],
         raw_orders=[order(name, customer_id=name) for name in owned],
-        raw_order_items=[item(name, product_id=str(p)) for name in owned for p in owned[name]],
+        raw_order_items=[
+            item(name, product_id=str(product), seller_id=f"s{product % 9}")
+            for name, products in owned.items()
+            for product in products
+        ],
     )
     buyers = Counter(product for products in owned.values() for product in products)
-    catalogue = sorted(buyers, key=lambda product: (-buyers[product], product))
-    support = Counter(
-        (one, other)
-        for products in owned.values()
-        for (step, one), (other_step, other) in permutations(enumerate(sorted(products)), 2)
-        if abs(step - other_step) <= recommendations.CONTEXT
-    )
-    confidence = {
-        (one, other): together / (buyers[one] + recommendations.PRIOR_BUYERS)
-        for (one, other), together in support.items()
-        if together >= recommendations.MIN_SUPPORT
-    }
+    bought = recommendations.purchases(models, date(2019, 1, 1))
+    learned = by_key(recommendations.learn_segments(bought), "product_id", "segment")
+    segment = {product: learned[str(product)] for product in buyers}
+    sales = Counter(segment[product] for product in buyers.elements())
 
-    offers = sorted(recommendations.product_recommendations(models, date(2019, 1, 1)).collect())
+    offers = sorted(recommendations.recommend(bought).collect())
     for buyer, products in owned.items():
+        held = Counter(segment[product] for product in products)
         scores = [
-            sum(confidence.get((own, other), 0) for own in products)
-            + recommendations.POPULARITY_SCORE / rank
-            for rank, other in enumerate(catalogue, 1)
+            held[segment[other]]
+            / len(products)
+            * (buyers[other] / (sales[segment[other]] + recommendations.PRIOR_PURCHASES))
+            + recommendations.POPULARITY_WEIGHT * buyers[other] / len(owned)
+            for other in buyers
             if other not in products
         ]
         offered = [row.score for row in offers if row.customer_unique_id == buyer]
         assert offered == pytest.approx(sorted(scores, reverse=True)[:10], abs=1e-6)
 
 
+def test_equal_evidence_gives_equal_weight_whatever_the_ids(spark):
+    baskets = {"a": range(10), "b": range(10), "c": range(10), "new": [0], "other": [20, 21]}
+    models = models_of(
+        spark,
+        raw_customers=[{"customer_id": name, "customer_unique_id": name} for name in baskets],
+        raw_orders=[order(name, customer_id=name) for name in baskets],
+        raw_order_items=[
+            item(name, product_id=f"p{n}", seller_id=f"s{n}")
+            for name, products in baskets.items()
+            for n in products
+        ],
+    )
+    offers = recommendations.product_recommendations(models, date(2019, 1, 1))
+    scores = by_key(offers.where("customer_unique_id = 'new'"), "product_id", "score")
+    assert len({scores[f"p{n}"] for n in range(1, 10)}) == 1
+    assert scores["p9"] > 3 * scores["p20"]
+
+
 def test_a_buyer_who_owns_nearly_everything_gets_the_rest(spark):
     models = models_of(
         spark,
@@ -188,7 +229,7 @@ def test_a_buyer_who_owns_nearly_everything_gets_the_rest(spark):
         raw_orders=[order(name, customer_id=name) for name in "ab"],
         raw_order_items=[item("a" if n < 28 else "b", n, product_id=f"p{n:02}") for n in range(30)],
     )
-    offers = recommendations.recommend(recommendations.purchase_histories(models, date(2019, 1, 1)))
+    offers = recommendations.product_recommendations(models, date(2019, 1, 1))
     expected = {("a", "p28"), ("a", "p29")} | {("b", f"p{n:02}") for n in range(10)}
     assert bag(offers, "customer_unique_id", "product_id") == Counter(expected)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
@@ -25,16 +26,27 @@ def test_an_order_counts_once_in_each_group_that_it_has_lines_in(spark):
 
 
 def test_installments_add_up_to_the_cent(spark):
-    rows = [payment("o1", 100.0, 3), payment("o1", 0.5, 10**12), payment("unknown", 7.0, None)]
+    rows = [payment("o1", 100.0, 3), payment("o1", 2.0, 0), payment("unknown", 7.0, None)]
+    rows += [payment("o1", 0.5, 10**12), payment("o1", 0.25, -1)]
     models = models_of(spark, raw_orders=[order("o1")] * 2, raw_order_payments=rows)
-    assert by_key(payments.installment_schedule(models), "due_month", "amount_due") == {
-        date(2018, 3, 1): Decimal("33.84"),
-        date(2018, 4, 1): Decimal("33.33"),
-        date(2018, 5, 1): Decimal("33.33"),
-        None: Decimal("7.00"),
+    assert set(bag(payments.installment_schedule(models).drop("payment_type"))) == {
+        (date(2018, 3, 1), "scheduled", 2, Decimal("35.34")),
+        (date(2018, 4, 1), "scheduled", 1, Decimal("33.33")),
+        (date(2018, 5, 1), "scheduled", 1, Decimal("33.33")),
+        (None, "undated", 1, Decimal("7.00")),
+        (None, "impossible", 2, Decimal("0.75")),
     }
 
 
+def test_a_plan_may_be_as_long_as_the_calendar(spark):
+    until_the_end = (9999 - 2018) * 12 + 10
+    rows = [payment("o1", 121.0, 121), payment("o1", until_the_end, until_the_end)]
+    models = models_of(spark, raw_orders=[order("o1")], raw_order_payments=rows)
+    due = by_key(payments.installment_schedule(models), "due_month", "amount_due")
+    assert Counter(due.values()) == {2: 121, 1: until_the_end - 121}
+    assert max(due) == date(9999, 12, 1)
+
+
 def test_the_funnel_counts_a_step_out_of_sequence_but_does_not_time_it(spark):
     orders = [
         order("waiting"),
