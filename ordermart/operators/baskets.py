@@ -1,19 +1,21 @@
 """The network of items that share baskets, worked out from ``(basket, item)`` rows.
 
 A basket of k items stands for k² links, so the links are never written out as a whole. Each
-item's largest basket, its anchor, is accounted for by arithmetic and lookups; only its smaller
-baskets are expanded. A basket that holds a third of all rows is the anchor of all its items and
-gives no pair at all. All results are exact.
+item's largest basket, its anchor, is accounted for by arithmetic and lookups. In its other baskets
+an item meets only the partners that it shares a second basket with, and its neighbours are counted
+in bitmaps. A basket that holds a third of all rows is the anchor of all its items and gives no pair
+at all. All results are exact.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import splittable_join
+from ordermart.operators.joins import splittable_join, union_all
 from ordermart.scratch import cut_lineage, scratch_tables
 
 # A basket that has to be expanded is cut into tiles of about this many partners per item.
@@ -22,6 +24,12 @@ TILE_SIZE = 512
 # No shopper fills a basket of more items than this; it is a bulk order or a placeholder id.
 LARGE_BASKET = 2_000
 
+# An item in at most this many baskets finds its partners through pairs of baskets.
+FEW_BASKETS = 8
+
+# Sets of items are bitmaps, in chunks of this many 64-bit words.
+_WORDS = [f"word_{place}" for place in range(8)]
+
 # The iterations of one query share the shuffles of the network; longer queries plan slowly.
 _ITERATIONS_PER_QUERY = 5
 
@@ -58,11 +66,9 @@ class Baskets:
         No basket that two items share is larger than the smaller of their anchors. So every
         shared basket but that one is an anchor of neither, and one lookup settles that one.
         """
-        rest = self._outside_anchors()
-        partners = rest.withColumnsRenamed({"item": "partner", "anchor": "partner_anchor"})
         own_is_smaller = F.col("anchor") <= F.col("partner_anchor")
         candidates = (
-            _meet_in_basket(rest, partners)
+            self._meet_outside_anchors()
             .where(F.col("item") < F.col("partner"))
             .groupBy(
                 "item",
@@ -81,28 +87,39 @@ class Baskets:
         )
 
     def neighbour_counts(self) -> DataFrame:
-        """For each item, how many others share a basket with it: its anchor's, plus the rest.
+        """For each item, how many others share a basket with it.
 
-        A large basket is not expanded even where it is no anchor. Items that stand in the same
-        large baskets form a class, and all they reach through those is counted once per class.
+        An item's cover is its large baskets, or else its anchor. Items with the same cover share
+        one bitmap of all that it reaches. Their other baskets add the bits that this one lacks.
         """
-        is_large = F.col("size") > LARGE_BASKET
-        classes = cut_lineage(
-            self.members.where(is_large)
+        in_cover = (F.col("size") > LARGE_BASKET) | (F.col("basket") == F.col("anchor.basket"))
+        seats = self._with_item_facts()
+        cover = F.sort_array(F.collect_list("basket")).alias("cover")
+        # Items of one cover get neighbouring numbers, which keeps the bitmaps dense.
+        covers = seats.where(in_cover).groupBy("item").agg(cover).orderBy("cover", "item")
+        covers = cut_lineage(covers.withColumn("number", F.monotonically_increasing_id()))
+        bitmaps = cut_lineage(_bitmaps(splittable_join(self.members, covers, "item")))
+
+        def reached(owners: DataFrame, *owner: str) -> DataFrame:
+            chunks = splittable_join(owners, bitmaps, "basket").groupBy(*owner, "chunk")
+            return chunks.agg(*(F.bit_or(word).alias(word) for word in _WORDS))
+
+        shared = covers.select("cover").distinct().withColumn("basket", F.explode("cover"))
+        known = {word: f"known_{word}" for word in _WORDS}
+        by_cover = reached(shared, "cover").withColumnsRenamed(known)
+        reach = by_cover.groupBy("cover").agg(_ones(known.values()).alias("reach"))
+
+        by_rest = reached(splittable_join(seats.where(~in_cover), covers, "item"), "item", "cover")
+        new = (F.col(word).bitwiseAND(F.bitwise_not(F.zeroifnull(known[word]))) for word in _WORDS)
+        further = (
+            splittable_join(by_rest, by_cover, ["cover", "chunk"], "left")
             .groupBy("item")
-            .agg(F.sort_array(F.collect_list("basket")).alias("large"))
+            .agg(_ones(new).alias("further"))
         )
-        beyond = self._beyond_anchor(self._outside_anchors().where(~is_large))
-        beyond = splittable_join(beyond, classes, "item", "left")
-        beyond = splittable_join(beyond, classes.toDF("partner", "theirs"), "partner", "left")
-        counted_already = F.arrays_overlap("large", "theirs").eqNullSafe(True)
-        further = beyond.groupBy("item").agg(F.count_if(~counted_already).alias("further"))
-
-        count = F.coalesce("reach", "anchor.size") - 1 + F.zeroifnull("further")
         return (
-            self.items.join(_reach_of_classes(classes), "item", "left")
+            splittable_join(covers, reach, "cover")
             .join(further, "item", "left")
-            .select("item", count.alias("neighbour_count"))
+            .select("item", (F.col("reach") - 1 + F.zeroifnull("further")).alias("neighbour_count"))
         )
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
@@ -139,32 +156,52 @@ class Baskets:
             nodes.select("node", -1 - F.col("node"), gives, -F.col("shared_baskets"))
         )
 
-    def _outside_anchors(self) -> DataFrame:
-        anchored = splittable_join(self.members, self.items.select("item", "anchor"), "item")
-        return anchored.where(F.col("basket") != F.col("anchor.basket"))
-
-    def _beyond_anchor(self, items: DataFrame) -> DataFrame:
-        """Each ``partner`` that an ``item`` meets in the given baskets but not in its anchor."""
-        partners = self.members.withColumnRenamed("item", "partner")
-        met = _meet_in_basket(items, partners)
-        met = met.select("item", "partner", F.col("anchor.basket").alias("basket")).distinct()
-        return splittable_join(met, partners, ["basket", "partner"], "left_anti").drop("basket")
-
-
-def _reach_of_classes(classes: DataFrame) -> DataFrame:
-    """For each item, the ``reach`` of its ``large`` baskets: how many items they hold together."""
-    heads = classes.groupBy("large").agg(F.count("*").alias("heads"))
-    seats = heads.withColumn("basket", F.explode("large"))
-    sizes = seats.groupBy("basket").agg(F.count("*").alias("size"))
-    seats = splittable_join(seats, sizes, "basket")
-    reach = (
-        _meet_in_basket(seats.drop("heads"), seats.withColumnRenamed("large", "partner"))
-        .select("large", "partner", "heads")
-        .distinct()
-        .groupBy("large")
-        .agg(F.sum("heads").alias("reach"))
+    def _with_item_facts(self) -> DataFrame:
+        facts = self.items.select("item", "anchor", "shared_baskets")
+        return splittable_join(self.members, facts, "item")
+
+    def _meet_outside_anchors(self) -> DataFrame:
+        """A row for each basket that two items share as an anchor of neither, if they share two.
+
+        Items in few baskets are joined on a second shared basket as a witness, which yields only
+        pairs of the result. For the others it is cheaper to meet everything in the basket.
+        """
+        seats = self._with_item_facts().where((F.col("size") > 1) & (F.col("shared_baskets") > 1))
+        seats = cut_lineage(seats)
+        rest = seats.where(F.col("basket") != F.col("anchor.basket"))
+        is_rare = F.col("shared_baskets") <= FEW_BASKETS
+        by_witness = is_rare & (F.col("size") > FEW_BASKETS)
+        witnesses = seats.where(is_rare).select("item", F.col("basket").alias("witness"))
+        witnessed = rest.where(by_witness).join(witnesses, "item").where("basket != witness")
+
+        def as_partners(rows: DataFrame) -> DataFrame:
+            return rows.withColumnsRenamed({"item": "partner", "anchor": "partner_anchor"})
+
+        meeting = ["basket", "item", "anchor", "partner", "partner_anchor"]
+        both_rare = splittable_join(witnessed, as_partners(witnessed), ["basket", "witness"])
+        others = (
+            _meet_in_basket(rest.where(~by_witness), as_partners(rest)),
+            _meet_in_basket(rest.where(by_witness), as_partners(rest.where(~by_witness))),
+        )
+        met_otherwise = union_all(rows.select(meeting) for rows in others)
+        return both_rare.select(meeting).distinct().union(met_otherwise)
+
+
+def _bitmaps(members: DataFrame) -> DataFrame:
+    """The items of each ``basket``, by their ``number``, as one row for each ``chunk`` with any."""
+    word = F.expr("number div 64")
+    bit = F.expr("shiftleft(1L, cast(number % 64 as int))")
+    words = (
+        F.bit_or(F.when(word % len(_WORDS) == place, bit).otherwise(0)).alias(name)
+        for place, name in enumerate(_WORDS)
     )
-    return splittable_join(classes, reach, "large").drop("large")
+    chunk = F.expr(f"number div {64 * len(_WORDS)}").alias("chunk")
+    return members.groupBy("basket", chunk).agg(*words)
+
+
+def _ones(words: Iterable[Column | str]) -> Column:
+    """Aggregate: the number of set bits."""
+    return F.sum(sum(map(F.bit_count, words)))
 
 
 def _meet_in_basket(items: DataFrame, partners: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from ordermart.functions.times import (
     seconds_between,
 )
 from ordermart.models import Models
-from ordermart.models.facts import DATE_ROLES
 from ordermart.models.lookups import with_customer, with_distance, with_seller
 from ordermart.models.staging import ORDER_STEPS
 from ordermart.operators.medians import histogram_median
@@ -31,17 +30,15 @@ def delivery_by_route(models: Models) -> DataFrame:
     The median comes from a histogram of whole days, so the calendar bounds a route's rows.
     """
     route = ["seller_state", "customer_state"]
-    shipments = (
-        with_seller(models["fact_sales"].dropna(subset=list(DATE_ROLES)), models, "seller_state")
-        .select(
-            "order_id",
-            "customer_id",
-            "seller_state",
-            days_between("purchased_date", "delivered_date").alias("days"),
-            (F.col("delivered_date") > F.col("estimated_delivery_date")).alias("late"),
-        )
-        .distinct()
+    orders = models["stg_orders"].select(
+        "order_id",
+        "customer_id",
+        days_between("purchased_at", "delivered_to_customer_at").alias("days"),
+        (days_between("estimated_delivery_at", "delivered_to_customer_at") > 0).alias("late"),
     )
+    lines = with_seller(models["stg_order_items"], models, "seller_state")
+    origins = lines.select("order_id", "seller_state").distinct()
+    shipments = origins.join(orders.dropna(subset=["days", "late"]).distinct(), "order_id")
     on_route = Window.partitionBy(route)
     histogram = (
         with_customer(shipments, models, "customer_state")

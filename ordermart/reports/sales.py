@@ -57,8 +57,8 @@ def star_sales(models: Models) -> DataFrame:
 def sales_rollup(models: Models) -> DataFrame:
     """Subtotals by month, quarter, year and all time, per customer state and over all states.
 
-    An order has one day and one customer, so lines are summed per order first. Only the buyers
-    then need a distinct count.
+    An order has one day and one customer, so lines are summed per order first, and orders per
+    buyer, state and month. Only those rows are repeated for the eight levels.
     """
     orders = (
         models["fact_sales"]
@@ -66,10 +66,17 @@ def sales_rollup(models: Models) -> DataFrame:
         .agg(*_lines_and_revenue())
     )
     day = F.col("purchased_date")
-    orders = with_customer(orders, models, "customer_state", "customer_unique_id").withColumns(
-        {"year": F.year(day), "quarter": F.quarter(day), "month": F.month(day)}
-    )
     grouping = [*_PERIOD_LEVELS["month"], "customer_state"]
+    buyers = (
+        with_customer(orders, models, "customer_state", "customer_unique_id")
+        .withColumns({"year": F.year(day), "quarter": F.quarter(day), "month": F.month(day)})
+        .groupBy(*grouping, "customer_unique_id")
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.count("*").alias("order_count"),
+            sum_money("revenue").alias("revenue"),
+        )
+    )
     periods = list(_PERIOD_LEVELS.values())
     sets = periods + [[*period, "customer_state"] for period in periods]
     finest_period = F.coalesce(
@@ -78,12 +85,12 @@ def sales_rollup(models: Models) -> DataFrame:
     )
     measures = {
         "line_count": F.sum("line_count"),
-        "order_count": F.count("*"),
+        "order_count": F.sum("order_count"),
         "buyer_count": F.count_distinct("customer_unique_id"),
         "revenue": sum_money("revenue"),
     }
     return (
-        orders.groupingSets(sets, *grouping)
+        buyers.groupingSets(sets, *grouping)
         .agg(
             finest_period.alias("period_level"),
             (F.grouping("customer_state") == 1).alias("all_states"),

@@ -162,6 +162,24 @@ def test_basket_pairs_neighbours_and_ranks(spark, monkeypatch):
     assert by_key(network.page_rank(7, 0.8), "item", "score") == pytest.approx(scores, rel=1e-9)
 
 
+def test_overlapping_bulk_orders_are_not_paired_up(spark):
+    random = Random(7)
+    contents = [random.sample(range(5000), 500) for _ in range(20)]
+    members = [(basket, item) for basket, items in enumerate(contents) for item in items]
+    network = baskets.Baskets.of(small_frame(spark, members, "b int, i int"), "b", "i")
+    holds = np.zeros((20, 5000), np.float32)
+    holds[tuple(zip(*members))] = 1
+    together = holds.T @ holds
+
+    found = network.repeated_pairs().toPandas()
+    assert len(found) == np.count_nonzero(np.triu(together, 1) >= 2)
+    assert (together[found["item"], found["partner"]] == found["together"]).all()
+    assert network._meet_outside_anchors().where("item < partner").count() < 1.5 * len(found)
+
+    counts = by_key(network.neighbour_counts(), "item", "neighbour_count")
+    assert counts == {item: np.count_nonzero(together[item]) - 1 for _, item in members}
+
+
 def test_a_huge_basket_is_never_expanded(spark):
     huge = spark.range(200_000).select(F.lit(-1).alias("basket"), "id")
     small = spark.range(100).select(F.floor(F.col("id") / 2), "id")
