@@ -1,8 +1,9 @@
-"""File listings on any file system that Spark can read."""
+"""Listings and small files on any file system that Spark can read."""
 
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -21,7 +22,7 @@ class Entry:
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -49,10 +50,25 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def committed_at(spark: SparkSession, folder: str) -> int | None:
-    """When Spark finished writing a folder, in epoch milliseconds; None if it never did."""
-    system, marker = hadoop_path(spark, f"{folder}/{COMMIT_MARKER}")
-    return system.getFileStatus(marker).getModificationTime() if system.exists(marker) else None
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark finished writing a folder."""
+    return exists(spark, f"{folder}/{COMMIT_MARKER}")
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a file of settings or definitions."""
+    system, location = hadoop_path(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create or overwrite a file of settings or definitions."""
+    system, location = hadoop_path(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
 
 
 def escape_glob(path: str) -> str:

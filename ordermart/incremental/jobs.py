@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.incremental import history
+from ordermart.incremental import history, restatements
 from ordermart.incremental.orders import winning_updates
 from ordermart.incremental.sales import MonthlySales
 from ordermart.models import Models
@@ -33,3 +33,8 @@ def buyer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Warehouse.isolated(spark).mart("buyer_address_history")
     table.replace(history.buyer_address_history(Models.from_folder(spark, data_dir)))
     return table.read()
+
+
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each archived export changed the revenue that the one before reported per month."""
+    return restatements.sales_restatements(Models.from_folder(spark, data_dir))

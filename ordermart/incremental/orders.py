@@ -28,7 +28,7 @@ class CurrentOrders:
     Corrections reach into every month, so no partitioning would keep a batch from rewriting all
     orders. Instead the large ``exported`` part is written once, and the small ``changed`` part
     holds the outcome for every order that has been inserted, updated or withdrawn since. A view
-    puts the two together. The next export takes the changes in and empties the small part.
+    puts the two together. The next build starts both parts again from its export.
     """
 
     exported: StoredTable
@@ -39,6 +39,10 @@ class CurrentOrders:
         """The warehouse's current orders."""
         return cls(*(warehouse.mart(f"current_orders_{part}") for part in ("exported", "changed")))
 
+    def is_started(self) -> bool:
+        """Whether the orders have been started from an export."""
+        return self.exported.exists() and self.changed.exists()
+
     def start_from(self, raw_orders: DataFrame) -> None:
         """Replace the orders by an export, which every update is newer than."""
         self.exported.replace(raw_orders.distinct(), "Each order as it was last exported.")
@@ -67,7 +71,7 @@ class CurrentOrders:
 
     def publish(self) -> str:
         """Define the view, unless the catalog has it already, and return its name."""
-        if not (self.exported.exists() and self.changed.exists()):
+        if not self.is_started():
             raise LookupError("the current orders have not been started from an export yet")
         view = quote_name(self.exported.namespace, "current_orders")
         columns, changed = ", ".join(ORDER_COLUMNS), self.changed.identifier

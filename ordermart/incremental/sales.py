@@ -1,4 +1,4 @@
-"""The sales fact stored by purchase month, so that a change rewrites months and not the table."""
+"""Change the stored sales fact in part: single orders by an overlay, or whole purchase months."""
 
 from __future__ import annotations
 
@@ -13,13 +13,12 @@ from ordermart.functions.money import sum_money
 from ordermart.functions.times import month_start
 from ordermart.models.dimensions import dim_date
 from ordermart.models.facts import fact_sales
-from ordermart.models.registry import MARTS
+from ordermart.models.publish import store_mart
 from ordermart.models.staging import ORDERS
 from ordermart.scratch import scratch_tables
+from ordermart.session import in_parallel
 from ordermart.warehouse import StoredTable, Warehouse
 
-PURCHASE_MONTH = "purchase_month"
-
 
 @dataclass(frozen=True)
 class MonthlySales:
@@ -33,17 +32,13 @@ class MonthlySales:
         """The warehouse's sales fact and date dimension."""
         return cls(warehouse.mart("fact_sales"), warehouse.mart("dim_date"))
 
-    def is_built(self) -> bool:
-        """Whether the fact is stored by month. A full build of the warehouse stores it whole."""
-        return self.fact.partition_column() == PURCHASE_MONTH
-
     def build(self, items: DataFrame, orders: DataFrame) -> None:
-        """Replace both tables from staged lines and orders."""
-        self.calendar.replace(dim_date(orders), MARTS["dim_date"].description)
-        self.fact.replace(_by_month(items, orders), MARTS["fact_sales"].description, PURCHASE_MONTH)
+        """Replace both tables from staged lines and orders, as a build of the warehouse does."""
+        marts = [(self.calendar, dim_date(orders)), (self.fact, fact_sales(items, orders))]
+        in_parallel(items.sparkSession, lambda mart: store_mart(*mart), marts)
 
     def refresh(self, items: DataFrame, versions: DataFrame) -> None:
-        """Replace the rows of changed orders. Refreshing again changes nothing.
+        """Lay the rows of changed orders over the stored ones. Refreshing again changes nothing.
 
         ``versions`` holds the current version of each changed order: its raw columns and
         ``is_deleted``, as ``winning_updates`` and ``CurrentOrders.versions_of`` give them.
@@ -52,24 +47,24 @@ class MonthlySales:
             versions = keep(versions)
             standing = ORDERS.apply(versions.where(~F.col("is_deleted")))
             self._add_days(standing)
-            self.fact.replace_keys(versions.select("order_id"), keep(_by_month(items, standing)))
+            self.fact.replace_keys(versions.select("order_id"), fact_sales(items, standing))
 
     def rebuild_months(self, items: DataFrame, orders: DataFrame, months: Collection[date]) -> None:
         """Rebuild the months that the given days lie in, from corrected lines and orders."""
         first_days = {day.replace(day=1) for day in months}
         chosen = orders.where(month_start("purchased_at").isin(list(first_days)))
         self._add_days(chosen)
-        self.fact.replace_partitions(_by_month(items, chosen), first_days)
+        self.fact.replace_months(fact_sales(items, chosen), "purchased_date", first_days)
 
     def read(self) -> DataFrame:
-        """The stored fact, in the columns of a full build."""
-        return self.fact.read().drop(PURCHASE_MONTH)
+        """The stored fact, with all refreshes."""
+        return self.fact.read()
 
     def month_totals(self) -> DataFrame:
         """Control totals of each stored month: its lines, canceled lines and revenue."""
         return (
             self.fact.read()
-            .groupBy(PURCHASE_MONTH)
+            .groupBy(month_start("purchased_date").alias("purchase_month"))
             .agg(
                 F.count("*").alias("line_count"),
                 F.count_if(F.col("order_status") == "canceled").alias("canceled_lines"),
@@ -79,7 +74,3 @@ class MonthlySales:
 
     def _add_days(self, orders: DataFrame) -> None:
         self.calendar.replace(self.calendar.read().unionByName(dim_date(orders)).distinct())
-
-
-def _by_month(items: DataFrame, orders: DataFrame) -> DataFrame:
-    return fact_sales(items, orders).withColumn(PURCHASE_MONTH, month_start("purchased_date"))

@@ -1,4 +1,16 @@
-"""What each column of the models means. A name has one meaning wherever it stands."""
+"""What each raw table holds, and what each column means wherever it stands."""
+
+RAW_DESCRIPTIONS = {
+    "raw_orders": "Exported orders, each with its status and the times of its steps as text.",
+    "raw_order_items": "Exported order lines: one unit of a product, its seller and its amounts.",
+    "raw_order_payments": "Exported payments, of which an order may have several.",
+    "raw_order_reviews": "Exported reviews, with every version of each.",
+    "raw_customers": "Exported customer records, each with its buyer and delivery address.",
+    "raw_products": "Exported products, with their category, listing and measures.",
+    "raw_sellers": "Exported sellers, with the address that they ship from.",
+    "raw_geolocation": "Exported coordinates that were observed in each zip prefix.",
+    "raw_category_translation": "Exported English names of the product categories.",
+}
 
 COLUMN_DESCRIPTIONS = {
     # Orders
@@ -9,9 +21,9 @@ COLUMN_DESCRIPTIONS = {
     "delivered_to_carrier_at": "When the order was handed to the carrier.",
     "delivered_to_customer_at": "When the order reached the customer.",
     "estimated_delivery_at": "The delivery day promised at purchase.",
-    "purchased_date": "Day of the purchase; a key of dim_date.",
-    "delivered_date": "Day of the delivery, null until then; a key of dim_date.",
-    "estimated_delivery_date": "Promised delivery day; a key of dim_date.",
+    "purchased_date": "Day of the purchase.",
+    "delivered_date": "Day of the delivery, null until then.",
+    "estimated_delivery_date": "Promised delivery day.",
     "line_count": "Number of lines in the order.",
     "seller_count": "Number of different sellers in the order.",
     "items_total": "Prices and freight of all lines of the order.",
@@ -19,8 +31,8 @@ COLUMN_DESCRIPTIONS = {
     "sales_key": "Order and line number joined by a hyphen.",
     "order_item_id": "Number of the line within its order.",
     "shipping_limit_date": "The seller's deadline for handing the line to the carrier.",
-    "price": "Price of the unit, in whole cents.",
-    "freight_value": "Freight charged for the unit, in whole cents.",
+    "price": "Price of the unit, with two decimals once staged.",
+    "freight_value": "Freight charged for the unit, with two decimals once staged.",
     "total_amount": "Price plus freight; null if either is unknown.",
     # Payments
     "payment_key": "Order and payment number joined by a hyphen.",

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.models.glossary import COLUMN_DESCRIPTIONS
+from ordermart.models.glossary import COLUMN_DESCRIPTIONS, RAW_DESCRIPTIONS
+from ordermart.models.keys import is_key, refers_to
 from ordermart.models.registry import MARTS, Models
 from ordermart.models.staging import STAGING_VIEWS
 from ordermart.sources.schemas import RAW_SCHEMAS
-from ordermart.warehouse import Warehouse
-from ordermart.warehouse.quoting import quote_name, quote_text
+from ordermart.warehouse import StoredTable, Warehouse
+from ordermart.warehouse.quoting import quote_name
 
 
 def publish_raw(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
@@ -23,31 +24,43 @@ def publish_raw(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
         if view.source == name
         for raw, staged in zip(RAW_SCHEMAS[name].names, view.names, strict=True)
     }
-    table, described = warehouse.raw(name), _described(rows, descriptions)
-    return table.replace(described, "The latest CSV export, before any cleaning.")
+    description = RAW_DESCRIPTIONS.get(name, f"The latest export of {name}, before any cleaning.")
+    return warehouse.raw(name).replace(_described(rows, descriptions), description)
 
 
-def publish_view(warehouse: Warehouse, name: str) -> DataFrame:
+def publish_view(warehouse: Warehouse, name: str) -> None:
     """Define a staging view over its raw table. It shows reloaded rows without a rebuild."""
-    view, identifier = STAGING_VIEWS[name], warehouse.staging(name)
+    view = STAGING_VIEWS[name]
     source = warehouse.raw(view.source)
     if not source.exists():
         raise LookupError(f"{name} needs {view.source}, which has not been loaded yet")
-    columns = ", ".join(
-        f"{quote_name(column)} COMMENT {quote_text(COLUMN_DESCRIPTIONS[column])}"
-        for column in view.names
-    )
-    warehouse.spark.sql(
-        f"CREATE OR REPLACE VIEW {identifier} ({columns}) "
-        f"COMMENT {quote_text(view.description)} AS {view.query(source.identifier)}"
-    )
-    return warehouse.spark.table(identifier)
+    query, columns = view.query(source.identifier), describe_columns(name, view.names)
+    warehouse.define_view(warehouse.layers.staging, name, query, view.description, columns)
 
 
 def publish_mart(warehouse: Warehouse, name: str, models: Models) -> int:
     """Derive a mart from ``models``, replace the stored table and return its number of rows."""
-    described = _described(models.derive(name), COLUMN_DESCRIPTIONS)
-    return warehouse.mart(name).replace(described, MARTS[name].description)
+    return store_mart(warehouse.mart(name), models.derive(name))
+
+
+def store_mart(table: StoredTable, rows: DataFrame) -> int:
+    """Replace the table of a mart, in that mart's layout, and return its number of rows."""
+    mart, columns = MARTS[table.name], describe_columns(table.name, rows.columns)
+    return table.replace(_described(rows, columns), mart.description, mart.by_month)
+
+
+def describe_columns(model: str, columns: Iterable[str]) -> dict[str, str]:
+    """What each column means, and which part it plays in the keys of this model."""
+
+    def describe(column: str) -> str:
+        sentences = [COLUMN_DESCRIPTIONS[column]]
+        if is_key(model, column):
+            sentences.append(f"Belongs to the primary key of {model}.")
+        if parent := refers_to(model, column):
+            sentences.append(f"Foreign key: refers to {parent}.")
+        return " ".join(sentences)
+
+    return {column: describe(column) for column in columns}
 
 
 def _described(rows: DataFrame, descriptions: Mapping[str, str]) -> DataFrame:

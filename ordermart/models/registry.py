@@ -17,11 +17,15 @@ from ordermart.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Mart:
-    """A table of the analytics layer: ``transform`` applied to the models named in ``inputs``."""
+    """A table of the analytics layer: ``transform`` applied to the models named in ``inputs``.
+
+    With ``by_month``, its files are divided by the month of that date column.
+    """
 
     transform: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     description: str
+    by_month: str | None = None
 
 
 STAR_SCHEMA = {
@@ -43,6 +47,7 @@ STAR_SCHEMA = {
         facts.fact_sales,
         ("stg_order_items", "stg_orders"),
         "One row per order line, with keys to the four dimensions.",
+        by_month="purchased_date",
     ),
 }
 

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from ordermart.incremental.orders import CurrentOrders
 from ordermart.models import Models
 from ordermart.models.publish import publish_mart, publish_view
 from ordermart.models.registry import EXTENSIONS, STAR_SCHEMA
@@ -61,7 +62,8 @@ def build_marts(warehouse: Warehouse, names: Collection[str] = STAR_SCHEMA) -> l
 def build_warehouse(warehouse: Warehouse, extensions: Collection[str] = ()) -> list[BuiltModel]:
     """Build staging, the star schema and the named extensions, in that order.
 
-    Extensions that an earlier build stored are built again too, so that none goes stale.
+    Nothing of an earlier build stays behind to go stale. Other extensions are retired, so that
+    their readers derive them from staging, and the current orders start again from this export.
     """
     if unknown := set(extensions) - set(EXTENSIONS):
         raise ValueError(f"unknown extensions: {sorted(unknown)}")
@@ -71,8 +73,13 @@ def build_warehouse(warehouse: Warehouse, extensions: Collection[str] = ()) -> l
     )
     built = views + marts
     for name in EXTENSIONS:
-        if name in extensions or warehouse.mart(name).exists():
+        if name in extensions:
             built += build_marts(warehouse, [name])
+        else:
+            warehouse.mart(name).retire()
+    orders = CurrentOrders.of(warehouse)
+    if orders.is_started():
+        orders.start_from(warehouse.raw("raw_orders").read())
     return built
 
 

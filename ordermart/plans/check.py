@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.models import Models
-from ordermart.quality.checks import CHECK_LABELS, ERROR, Check, evaluate
+from ordermart.operators.joins import union_all
+from ordermart.quality.checks import CHECK_LABELS, ERROR, Check, by_model, evaluate
 from ordermart.quality.declared import ALL_CHECKS
-from ordermart.quality.quarantine import rejected, with_failed_checks
+from ordermart.quality.quarantine import as_records, rejected, with_failed_checks
 from ordermart.scratch import scratch_tables
+from ordermart.session import in_parallel
 from ordermart.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,8 +43,9 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS) -> li
     stored = table.read().select(F.concat_ws(".", *CHECK_LABELS), "failures", "status")
     results = sorted(CheckResult(*row) for row in stored.collect())
     failed = [result for result in results if result.failures]
+    rules = {check.name: check.rule for check in checks}
     for result in failed:
-        log.warning("%s: %d failures", result.name, result.failures)
+        log.warning("%s: %d failures. %s", result.name, result.failures, rules[result.name])
     log.info("%d of %d checks failed", len(failed), len(results))
     if broken := [result.name for result in results if result.status == ERROR]:
         raise RuntimeError(f"checks could not be evaluated: {', '.join(broken)}")
@@ -66,3 +69,16 @@ def quarantine(warehouse: Warehouse, model: str, checks: Sequence[Check] = ALL_C
         judged = with_failed_checks(Models.from_warehouse(warehouse), model, checks, keep)
         table.replace(rejected(judged), f"The rows of {model} that break a check.")
     return table.read()
+
+
+def quarantine_all(warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS) -> DataFrame:
+    """Replace one audit table by the rows of all models that break a check, with their reasons."""
+    table, models = warehouse.audit("quarantine"), Models.from_warehouse(warehouse)
+    with scratch_tables(warehouse.spark) as keep:
+
+        def records(model: str) -> DataFrame:
+            return as_records(model, with_failed_checks(models, model, checks, keep))
+
+        rows = union_all(in_parallel(warehouse.spark, records, by_model(checks)))
+        table.replace(rows, "Every row of any model that breaks a check.")
+    return table.read()

@@ -15,6 +15,7 @@ from ordermart.plans.load import load_raw
 from ordermart.quality.checks import ERROR, PASS, Check
 from ordermart.quality.declared import ALL_CHECKS
 from ordermart.session import small_frame
+from ordermart.sources.schemas import RAW_SCHEMAS
 from ordermart.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,7 +30,7 @@ Line = tuple[str, int | None, str]
 class DailyRun:
     """One run over a folder of exports.
 
-    Every step replaces its tables whole, so a full set of exports leaves nothing of an earlier
+    It needs all nine exports and replaces its tables whole, so it leaves nothing of an earlier
     run. A run can be repeated, and one that stopped midway is simply started again.
     """
 
@@ -60,7 +61,7 @@ class DailyRun:
 
     def load(self) -> list[Line]:
         """Replace the raw tables; the amounts are their rows."""
-        loaded = load_raw(self.warehouse, self.source_dir, self.aliases)
+        loaded = load_raw(self.warehouse, self.source_dir, self.aliases, required=RAW_SCHEMAS)
         return [(table.table_name, table.row_count, PASS) for table in loaded]
 
     def build(self) -> list[Line]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from ordermart.models.publish import publish_raw
 from ordermart.operators.joins import union_all
 from ordermart.profiling.columns import profile_columns
 from ordermart.session import in_parallel, small_frame
+from ordermart.sources.csv_records import ExportError
 from ordermart.sources.exports import ExportReader, find_exports
 from ordermart.sources.schemas import RAW_SCHEMAS
 from ordermart.warehouse import Warehouse
@@ -41,17 +42,20 @@ def load_raw(
     source_dir: str,
     aliases: Mapping[str, str] | None = None,
     reader: ExportReader = ExportReader(),
+    required: Collection[str] = (),
 ) -> list[LoadedTable]:
     """Create a raw table from each export of a folder, or replace the rows of the one there is.
 
     An export must fit the stored table, or on a first load the declared schema. The types of an
     undeclared table are inferred once and then stay. All headers are checked before anything is
     written, and an unreadable record leaves its table as it was. A table without an export keeps
-    its rows, so an empty folder gives an empty report.
+    its rows, so an empty folder gives an empty report, unless the table is ``required``.
     """
     spark = warehouse.spark
     exports = find_exports(spark, source_dir, aliases)
     log.info("%d exports found in %s", len(exports), source_dir)
+    if missing := [name for name in required if name not in exports]:
+        raise ExportError(f"{source_dir} has no export for {', '.join(missing)}")
     if absent := [name for name in RAW_SCHEMAS if name not in exports]:
         log.warning("no export for %s", ", ".join(absent))
 

@@ -17,14 +17,15 @@ log = logging.getLogger(__name__)
 def apply_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Merge a batch into the current orders, and refresh those orders in the sales fact.
 
-    Batches may come late, twice and in any order. The first one after a full build starts from
-    that build's export and divides the fact by month.
+    Batches may come late, twice and in any order. Only the changed orders are written; the files
+    of the built fact stay as they are.
     """
     models = Models.from_warehouse(warehouse)
     orders, sales = CurrentOrders.of(warehouse), MonthlySales.of(warehouse)
-    if not (sales.is_built() and orders.changed.exists()):
+    if not sales.fact.exists():
+        raise LookupError("updates need a built warehouse")
+    if not orders.is_started():
         orders.start_from(models["raw_orders"])
-        sales.build(models["stg_order_items"], models["stg_orders"])
     log.info("%d orders have changed since the export", orders.merge(updates))
     orders.publish()
     sales.refresh(models["stg_order_items"], orders.versions_of(updates))

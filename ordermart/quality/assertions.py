@@ -1,4 +1,4 @@
-"""Business rules that need a query of their own. Each returns the rows that break it."""
+"""Business rules beyond single columns, and the rows that break them."""
 
 from __future__ import annotations
 
@@ -8,27 +8,39 @@ from pyspark.sql import functions as F
 from ordermart.models.facts import DATE_ROLES
 
 
+def is_approved_early() -> Column:
+    """Whether a staged order was approved before it was placed."""
+    return F.col("approved_at") < F.col("purchased_at")
+
+
+def has_wrong_total() -> Column:
+    """Whether a sale's total is not price plus freight, to the cent."""
+    return F.round("total_amount", 2) != _expected_total()
+
+
 def approved_before_purchase(orders: DataFrame) -> DataFrame:
     """Orders that were approved before they were placed."""
-    early = orders.where(F.col("approved_at") < F.col("purchased_at"))
-    return early.select("order_id", "purchased_at", "approved_at")
+    return orders.where(is_approved_early()).select("order_id", "purchased_at", "approved_at")
 
 
 def wrong_totals(sales: DataFrame) -> DataFrame:
     """Sales whose total is not price plus freight, to the cent."""
-    amounts = sales.select(
+    return sales.where(has_wrong_total()).select(
         "sales_key",
         "order_id",
         "order_item_id",
         "price",
         "freight_value",
         "total_amount",
-        (F.col("price") + F.col("freight_value")).cast("decimal(19,2)").alias("expected_total"),
+        _expected_total().alias("expected_total"),
     )
-    return amounts.where(F.round("total_amount", 2) != F.col("expected_total"))
 
 
 def days_missing_from_calendar(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """Days that the sales use in any role but the date dimension lacks."""
     used = sales.select(F.explode(F.array(*DATE_ROLES)).alias("missing_date")).dropna().distinct()
     return used.join(calendar, F.col("missing_date") == F.col("date_day"), "left_anti")
+
+
+def _expected_total() -> Column:
+    return (F.col("price") + F.col("freight_value")).cast("decimal(19,2)")

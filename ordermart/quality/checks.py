@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from operator import and_
 from typing import TypeVar
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.models import Models
-from ordermart.operators.joins import splittable_join, unmatched
+from ordermart.operators.joins import splittable_join, union_all, unmatched
 from ordermart.session import in_parallel, small_frame
 
 log = logging.getLogger(__name__)
@@ -26,17 +27,22 @@ CHECK_LABELS = ("model", "column_name", "kind")
 
 @dataclass(frozen=True)
 class Check(ABC):
-    """A rule on a model, which holds if it has no failing rows."""
+    """A rule on a model, which holds if it has no failing rows. ``rule`` states it in words."""
 
     model: str
     column_name: str
     kind: str
+    rule: str
 
     @property
     def name(self) -> str:
         """The check's unique name, such as ``fact_sales.price.not_null``."""
         return f"{self.model}.{self.column_name}.{self.kind}"
 
+    def names_column(self, column: str) -> bool:
+        """Whether the check is about a column of its model."""
+        return column == self.column_name
+
     def labels(self) -> list[Column]:
         """The model, column name and kind as constant columns."""
         return [F.lit(getattr(self, label)).alias(label) for label in CHECK_LABELS]
@@ -45,9 +51,14 @@ class Check(ABC):
     def failing_rows(self, models: Models) -> DataFrame:
         """One row for each failure."""
 
-    def count_failures(self, models: Models) -> int:
-        """The number of failing rows."""
-        return self.failing_rows(models).count()
+    def scan(self) -> Hashable:
+        """Checks of one class that give the same value here are counted by one query."""
+        return self.name
+
+    @classmethod
+    def count_together(cls, checks: Sequence[Check], models: Models) -> Sequence[int]:
+        """The failures of each of the checks that share a ``scan``."""
+        return [check.failing_rows(models).count() for check in checks]
 
 
 @dataclass(frozen=True)
@@ -59,35 +70,50 @@ class RowCheck(Check):
     def failing_rows(self, models: Models) -> DataFrame:
         return models[self.model].where(self.broken())
 
+    def scan(self) -> Hashable:
+        return self.model
+
+    @classmethod
+    def count_together(cls, checks: Sequence[RowCheck], models: Models) -> Sequence[int]:
+        counts = (F.count_if(check.broken()) for check in checks)
+        return models[checks[0].model].agg(*counts).first()
+
 
 @dataclass(frozen=True)
 class ValueCheck(Check):
     """Judges each value of ``columns`` once, however many rows hold it, so no value is hot."""
 
     columns: tuple[str, ...]
-    ignore_nulls: bool
 
-    def applies(self) -> Column:
-        """Whether a row's value is judged at all."""
-        required = self.columns if self.ignore_nulls else ()
-        return reduce(and_, (F.col(column).isNotNull() for column in required), F.lit(True))
-
-    def value_counts(self, models: Models) -> DataFrame:
-        """The values to be judged, each with its ``row_count``."""
-        rows = models[self.model].where(self.applies())
-        return rows.groupBy(*self.columns).agg(F.count("*").alias("row_count"))
+    def names_column(self, column: str) -> bool:
+        return column in self.columns
 
     @abstractmethod
     def offenders(self, models: Models) -> DataFrame:
-        """The rows of ``value_counts`` that break the check."""
+        """The values that break the check, each followed by its ``row_count``."""
+
+    @abstractmethod
+    def places(self) -> list[tuple[str, ...]]:
+        """Each set of columns in which a row may hold one of the offenders."""
 
 
 @dataclass(frozen=True)
 class KeyCheck(ValueCheck):
     """Fails once for each value that occurs more than once."""
 
+    ignore_nulls: bool
+
+    def applies(self) -> Column:
+        """Whether a row's value is judged at all."""
+        required = self.columns if self.ignore_nulls else ()
+        return reduce(and_, (F.col(column).isNotNull() for column in required), F.lit(True))
+
     def offenders(self, models: Models) -> DataFrame:
-        return self.value_counts(models).where(F.col("row_count") > 1)
+        values = models[self.model].where(self.applies()).groupBy(*self.columns)
+        return values.agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+
+    def places(self) -> list[tuple[str, ...]]:
+        return [self.columns]
 
     def failing_rows(self, models: Models) -> DataFrame:
         return self.offenders(models)
@@ -95,21 +121,73 @@ class KeyCheck(ValueCheck):
 
 @dataclass(frozen=True)
 class RelationshipCheck(ValueCheck):
-    """Fails for each row whose non-null value is absent from a column of the parent model."""
+    """Fails for each row whose non-null value is absent from a column of the parent model.
+
+    With ``per_value`` it fails once for each such value, in whichever of ``columns`` it stands.
+    """
 
     parent: str
     parent_column: str
+    per_value: bool = False
 
     def offenders(self, models: Models) -> DataFrame:
-        known = models[self.parent].select(F.col(self.parent_column).alias(self.column_name))
-        return unmatched(self.value_counts(models), known)
+        value = self.column_name
+        used = models[self.model].select(F.explode(F.array(*self.columns)).alias(value)).dropna()
+        known = models[self.parent].select(F.col(self.parent_column).alias(value))
+        return unmatched(used.groupBy(value).agg(F.count("*").alias("row_count")), known)
+
+    def places(self) -> list[tuple[str, ...]]:
+        return [(column,) for column in self.columns]
 
     def failing_rows(self, models: Models) -> DataFrame:
+        if self.per_value:
+            return self.offenders(models)
         orphans = self.offenders(models).select(self.column_name)
         return splittable_join(models[self.model], orphans, self.column_name, "left_semi")
 
-    def count_failures(self, models: Models) -> int:
-        return self.offenders(models).agg(F.zeroifnull(F.sum("row_count"))).first()[0]
+    def scan(self) -> Hashable:
+        return self.model
+
+    @classmethod
+    def count_together(cls, checks: Sequence[RelationshipCheck], models: Models) -> Sequence[int]:
+        """Count the values of all columns in one scan, and look them up in all parents at once."""
+        targets = list(dict.fromkeys(check._target for check in checks))
+        links = list(dict.fromkeys(link for check in checks for link in check._links))
+
+        def tagged(column: str, target: tuple[str, str]) -> Column:
+            """A struct with a field for each target, since their types may differ."""
+            fields = (F.col(column) if other == target else F.lit(None) for other in targets)
+            return F.struct(*(field.alias(f"_{place}") for place, field in enumerate(fields)))
+
+        uses = [
+            F.struct(
+                F.lit(number).alias("link"),
+                F.isnull(column).alias("absent"),
+                tagged(column, target).alias("value"),
+            )
+            for number, (column, target) in enumerate(links)
+        ]
+        used = models[checks[0].model].select(F.inline(F.array(*uses))).where("not absent")
+        rows = (F.count_if(F.col("link") == number) for number in range(len(links)))
+        counted = used.groupBy("value").agg(F.array(*rows).alias("rows"))
+        known = union_all(
+            models[parent].select(tagged(column, (parent, column)).alias("value"))
+            for parent, column in targets
+        )
+
+        def failures(check: RelationshipCheck) -> Column:
+            holders = sum(F.col("rows")[links.index(link)] for link in check._links)
+            return F.count_if(holders > 0) if check.per_value else F.zeroifnull(F.sum(holders))
+
+        return unmatched(counted, known).agg(*map(failures, checks)).first()
+
+    @property
+    def _target(self) -> tuple[str, str]:
+        return self.parent, self.parent_column
+
+    @property
+    def _links(self) -> list[tuple[str, tuple[str, str]]]:
+        return [(column, self._target) for column in self.columns]
 
 
 @dataclass(frozen=True)
@@ -125,47 +203,59 @@ class Assertion(Check):
 
 def not_null(model: str, column: str) -> RowCheck:
     """The column has a value in every row."""
-    return RowCheck(model, column, "not_null", lambda: F.col(column).isNull())
+    return RowCheck(model, column, "not_null", "Never null.", lambda: F.col(column).isNull())
 
 
 def accepted_values(model: str, column: str, values: Sequence) -> RowCheck:
     """The column holds only the listed values, or null."""
-    return RowCheck(model, column, "accepted_values", lambda: ~F.col(column).isin(*values))
+    rule = f"One of {', '.join(map(str, values))}."
+    return RowCheck(model, column, "accepted_values", rule, lambda: ~F.col(column).isin(*values))
 
 
 def expression_is_true(model: str, column: str, condition: str) -> RowCheck:
     """The SQL ``<column> <condition>`` is never false, as in ``price >= 0``."""
-    return RowCheck(model, column, "expression_is_true", lambda: ~F.expr(f"{column} {condition}"))
+    sql = f"{column} {condition}"
+    return RowCheck(model, column, "expression_is_true", f"Always {sql}.", lambda: ~F.expr(sql))
 
 
 def unique(model: str, column: str) -> KeyCheck:
     """No non-null value occurs twice."""
-    return KeyCheck(model, column, "unique", (column,), ignore_nulls=True)
+    return KeyCheck(model, column, "unique", "No value occurs twice.", (column,), ignore_nulls=True)
 
 
 def unique_combination(model: str, *columns: str) -> KeyCheck:
     """No combination of values occurs twice, nulls being equal."""
-    return KeyCheck(model, ",".join(columns), "unique_combination", columns, ignore_nulls=False)
+    name, rule = ",".join(columns), f"No combination of {' and '.join(columns)} occurs twice."
+    return KeyCheck(model, name, "unique_combination", rule, columns, ignore_nulls=False)
 
 
 def relationships(model: str, column: str, parent: str, parent_column: str) -> RelationshipCheck:
     """Every non-null value exists in the parent model."""
+    rule = f"Every value is found in {parent}.{parent_column}."
+    return RelationshipCheck(model, column, "relationships", rule, (column,), parent, parent_column)
+
+
+def row_assertion(model: str, column: str, rule: str, broken: Callable[[], Column]) -> RowCheck:
+    """A business rule that each row can be held against by itself."""
+    return RowCheck(model, column, "assertion", rule, broken)
+
+
+def coverage_assertion(
+    model: str, subject: str, columns: Sequence[str], parent: str, parent_column: str
+) -> RelationshipCheck:
+    """The parent model has every value that any of the columns uses."""
+    rule = f"{parent}.{parent_column} has every value of {', '.join(columns)}."
     return RelationshipCheck(
-        model,
-        column,
-        "relationships",
-        (column,),
-        ignore_nulls=True,
-        parent=parent,
-        parent_column=parent_column,
+        model, subject, "assertion", rule, tuple(columns), parent, parent_column, per_value=True
     )
 
 
 def assertion(
     model: str, subject: str, query: Callable[..., DataFrame], *other_models: str
 ) -> Assertion:
-    """The query returns no rows."""
-    return Assertion(model, subject, "assertion", query, other_models)
+    """The query returns no rows. Its docstring says what such rows would be."""
+    rule = f"There are none of these: {query.__doc__ or f'rows that are wrong in {subject}.'}"
+    return Assertion(model, subject, "assertion", rule, query, other_models)
 
 
 SomeCheck = TypeVar("SomeCheck", bound=Check)
@@ -199,37 +289,43 @@ def status(failures: Column) -> Column:
 
 
 def evaluate(checks: Sequence[Check], models: Models) -> DataFrame:
-    """Run the checks side by side and return one row for each, with ``failures`` and ``status``.
+    """One row for each check, with its labels, ``failures`` and ``status``."""
+    counts = count_failures(checks, models)
+    results = small_frame(
+        models.spark,
+        ((check.model, check.column_name, check.kind, counts[check.name]) for check in checks),
+        "model string, column_name string, kind string, failures bigint",
+    )
+    return results.coalesce(1).withColumn("status", status(F.col("failures")))
 
-    The row rules of a model share one scan, and every other check shuffles only its own key.
-    Only the counts leave the executors. A query that raises does not stop the others: its error
-    is logged, and its checks get the status ``error``.
+
+def count_failures(checks: Sequence[Check], models: Models) -> dict[str, int | None]:
+    """Run the checks side by side and return the failures of each, by name.
+
+    The row rules of a model share one scan, its relationships another, and a check of a key
+    shuffles only that key. Only the counts leave the executors. A check that raises does not stop
+    the others: its error is logged, and its count is None.
     """
     declarations = Counter(check.name for check in checks)
     if repeated := [name for name, count in declarations.items() if count > 1]:
         raise ValueError(f"checks are declared twice: {repeated}")
 
-    def run(query: list[Check]) -> list[tuple]:
+    def run(query: list[Check]) -> list[tuple[str, int | None]]:
         try:
-            counts = _count_failures(query, models)
+            counts = query[0].count_together(query, models)
         except Exception:
-            log.exception("could not evaluate %s", ", ".join(check.name for check in query))
-            counts = [None] * len(query)
-        return [(c.model, c.column_name, c.kind, n) for c, n in zip(query, counts, strict=True)]
+            if len(query) > 1:
+                return [result for check in query for result in run([check])]
+            log.exception("could not evaluate %s", query[0].name)
+            counts = [None]
+        return [(check.name, count) for check, count in zip(query, counts, strict=True)]
 
-    queries = [[check] for check in checks if not isinstance(check, RowCheck)]
-    queries += by_model(check for check in checks if isinstance(check, RowCheck)).values()
-    results = small_frame(
-        models.spark,
-        (row for rows in in_parallel(models.spark, run, queries) for row in rows),
-        "model string, column_name string, kind string, failures bigint",
-    )
-    return results.coalesce(1).withColumn("status", status(F.col("failures")))
+    return dict(chain.from_iterable(in_parallel(models.spark, run, shared_scans(checks))))
 
 
-def _count_failures(query: list[Check], models: Models) -> Sequence[int]:
-    """The failures of the row rules of one model, or those of a single check of another kind."""
-    first = query[0]
-    if not isinstance(first, RowCheck):
-        return [first.count_failures(models)]
-    return models[first.model].agg(*(F.count_if(rule.broken()) for rule in query)).first()
+def shared_scans(checks: Iterable[Check]) -> list[list[Check]]:
+    """The groups of checks that one query counts, those that need a shuffle first."""
+    groups: dict[Hashable, list[Check]] = {}
+    for check in checks:
+        groups.setdefault((type(check), check.scan()), []).append(check)
+    return sorted(groups.values(), key=lambda group: (isinstance(group[0], RowCheck), -len(group)))

@@ -11,10 +11,11 @@ from ordermart.quality import assertions
 from ordermart.quality.checks import (
     Check,
     accepted_values,
-    assertion,
+    coverage_assertion,
     expression_is_true,
     not_null,
     relationships,
+    row_assertion,
     unique,
     unique_combination,
 )
@@ -91,9 +92,24 @@ MART_CHECKS = (
 )
 
 ASSERTIONS = (
-    assertion("stg_orders", "approved_at", assertions.approved_before_purchase),
-    assertion("fact_sales", "total_amount", assertions.wrong_totals),
-    assertion("fact_sales", "dates", assertions.days_missing_from_calendar, "dim_date"),
+    row_assertion(
+        "stg_orders",
+        "approved_at",
+        "No order is approved before it was placed.",
+        assertions.is_approved_early,
+    ),
+    row_assertion(
+        "fact_sales",
+        "total_amount",
+        "The total is price plus freight, to the cent.",
+        assertions.has_wrong_total,
+    ),
+    coverage_assertion("fact_sales", "dates", DATE_ROLES, "dim_date", "date_day"),
 )
 
 ALL_CHECKS = (*STAGING_CHECKS, *MART_CHECKS, *ASSERTIONS)
+
+
+def checks_on(model: str, column: str) -> list[Check]:
+    """The declared checks that are about one column."""
+    return [check for check in ALL_CHECKS if check.model == model and check.names_column(column)]

@@ -15,6 +15,8 @@ from ordermart.session import in_parallel
 
 FAILED_CHECKS = "failed_checks"
 
+_LINE_NUMBERS = ("order_item_id", "payment_sequential")
+
 
 def with_failed_checks(
     models: Models,
@@ -24,7 +26,7 @@ def with_failed_checks(
 ) -> DataFrame:
     """Every row of a model with ``failed_checks``, the sorted names of the checks that it breaks.
 
-    Assertions are left out, since what they return need not be rows of the model. ``keep`` stores
+    Free queries are left out, since what they return need not be rows of the model. ``keep`` stores
     the offending values of each key first. They are few as a rule, and where Spark can see that,
     it marks the rows in one scan without shuffling them.
     """
@@ -34,15 +36,35 @@ def with_failed_checks(
 
     rows = models[model]
     marks = [F.when(check.broken(), check.name) for check in own if isinstance(check, RowCheck)]
-    for number, (check, values) in enumerate(zip(by_value, offenders, strict=True)):
-        marked = values.select(*check.columns, F.lit(check.name).alias(f"_mark_{number}"))
-        rows = splittable_join(rows, marked, check.columns, "left", nulls_match=True)
-        marks.append(F.col(f"_mark_{number}"))
-    names = F.sort_array(F.array_compact(F.array(*marks).cast("array<string>")))
-    return rows.select(*models[model].columns, names.alias(FAILED_CHECKS))
+    for check, values in zip(by_value, offenders, strict=True):
+        for place in check.places():
+            mark = f"_mark_{len(marks)}"
+            marked = values.drop("row_count").toDF(*place).withColumn(mark, F.lit(check.name))
+            rows = splittable_join(rows, marked, place, "left", nulls_match=True)
+            marks.append(F.col(mark))
+    names = F.array_distinct(F.array_compact(F.array(*marks).cast("array<string>")))
+    return rows.select(*models[model].columns, F.sort_array(names).alias(FAILED_CHECKS))
 
 
 def rejected(judged: DataFrame) -> DataFrame:
     """The rows of ``with_failed_checks`` that break a check, the names joined by blanks."""
     bad = judged.where(F.size(FAILED_CHECKS) > 0)
     return bad.withColumn(FAILED_CHECKS, F.array_join(FAILED_CHECKS, " "))
+
+
+def as_records(model: str, judged: DataFrame) -> DataFrame:
+    """The rows of ``with_failed_checks`` that break a check, in a shape that all models share.
+
+    ``record_id`` and ``line_number`` lead to the row at its source, and ``record`` holds it whole.
+    """
+    columns = judged.drop(FAILED_CHECKS).columns
+    record_id = "order_id" if model == "fact_sales" else columns[0]
+    line_number = next((F.col(name) for name in _LINE_NUMBERS if name in columns), F.lit(None))
+    names = F.transform(FAILED_CHECKS, lambda name: F.substr(name, F.lit(len(model) + 2)))
+    return judged.where(F.size(FAILED_CHECKS) > 0).select(
+        F.lit(model).alias("model"),
+        F.col(record_id).cast("string").alias("record_id"),
+        line_number.cast("bigint").alias("line_number"),
+        F.array_join(names, ";").alias(FAILED_CHECKS),
+        F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("record"),
+    )

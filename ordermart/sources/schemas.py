@@ -1,10 +1,11 @@
-"""The declared columns of the nine raw tables and of the two feeds."""
+"""The declared columns of the nine raw tables, the two feeds and the archive of exports."""
 
 from __future__ import annotations
 
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -108,4 +109,23 @@ FEED_SCHEMAS = {
     ),
 }
 
-SCHEMAS = RAW_SCHEMAS | FEED_SCHEMAS
+# An archive keeps whole exports of several days. Each of its tables holds these raw tables; where
+# there are several, ``source_table`` says which a row belongs to.
+ARCHIVED_IN = {
+    "export_orders": ("raw_orders",),
+    "export_order_items": ("raw_order_items",),
+    "export_order_payments": ("raw_order_payments",),
+    "export_order_reviews": ("raw_order_reviews",),
+    "export_master_data": ("raw_customers", "raw_products", "raw_sellers", "raw_geolocation"),
+}
+
+
+def _archive(raw_tables: tuple[str, ...]) -> StructType:
+    origin = _columns(source_table=TEXT) if len(raw_tables) > 1 else ()
+    own = (field for table in raw_tables for field in RAW_SCHEMAS[table])
+    return StructType([*origin, *own, *_columns(export_date=DateType())])
+
+
+ARCHIVE_SCHEMAS = {name: _archive(raw_tables) for name, raw_tables in ARCHIVED_IN.items()}
+
+SCHEMAS = RAW_SCHEMAS | FEED_SCHEMAS | ARCHIVE_SCHEMAS

@@ -69,9 +69,9 @@ class StreamJob(ABC):
         with session_settings(self.spark, settings):
             return writer.start()
 
-    def table(self, name: str, *keys: str) -> BatchTable:
+    def table(self, name: str, *keys: str, accumulates: bool = False) -> BatchTable:
         """One of the job's tables."""
-        return BatchTable(self.spark, f"{self.folder}/{name}", keys)
+        return BatchTable(self.spark, f"{self.folder}/{name}", keys, accumulates=accumulates)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

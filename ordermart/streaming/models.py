@@ -57,7 +57,7 @@ class SalesFactStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.arrivals = self.table("arrivals")
+        self.arrivals = self.table("arrivals", "order_id", accumulates=True)
         self.sales = self.table("fact_sales")
 
     def transform(self, raw_items: DataFrame, raw_orders: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ class SalesFactStream(StreamJob):
             self.sales.write(_sales(lines_in=new, orders_in=new), batch_id)
             return
         with scratch_tables(self.spark) as keep:
-            earlier = keep(self.arrivals.read(batch_id - 1, matching=new.select("order_id")))
+            earlier = keep(self.arrivals.read(batch_id - 1, matching=new))
             of_new_lines = _sales(lines_in=new, orders_in=new.unionByName(earlier))
             of_earlier_lines = _sales(lines_in=earlier, orders_in=new)
             self.sales.write(of_new_lines.unionByName(of_earlier_lines), batch_id)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.times import epoch_seconds, seconds_between
 from ordermart.models.staging import ORDERS
-from ordermart.operators.joins import lookup, splittable_join
+from ordermart.operators.joins import lookup
 from ordermart.scratch import scratch_tables
 from ordermart.streaming.job import StreamJob, first_arrivals
 
@@ -20,6 +20,7 @@ class BuyerSessions(StreamJob):
     Spark's session windows either drop late rows or emit all sessions with every batch. Here a
     batch merges its orders into the stored sessions of just its buyers. Orders are first summed
     into slots of one gap, so the calendar bounds a buyer's rows however many orders they place.
+    The customers are read once per start, and stored so that a batch can look up just its own.
     """
 
     sources = ("raw_orders",)
@@ -31,12 +32,17 @@ class BuyerSessions(StreamJob):
         self.customers = customers
         self.gap_seconds = gap_seconds
         self.sessions = self.table("sessions", _BUYER)
+        self.buyers = self.table("buyers", "customer_id")
+        self._has_stored_buyers = False
 
     def transform(self, raw_orders: DataFrame) -> DataFrame:
         orders = ORDERS.project(raw_orders).select("order_id", "customer_id", "purchased_at")
         return first_arrivals(orders.dropna())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        if not self._has_stored_buyers:
+            self.buyers.replace(self.customers.select("customer_id", _BUYER), batch_id)
+            self._has_stored_buyers = True
         with scratch_tables(self.spark) as keep:
             slots = keep(self._slots(keep(batch)))
             merged = self._merged(self.sessions.with_earlier_rows(slots, batch_id))
@@ -46,11 +52,9 @@ class BuyerSessions(StreamJob):
         return self.sessions.read()
 
     def _slots(self, orders: DataFrame) -> DataFrame:
-        ordering = orders.select("customer_id").distinct()
-        customers = splittable_join(self.customers, ordering, "customer_id", "left_semi")
         time = F.col("purchased_at")
         spans = (
-            lookup(orders, customers, "customer_id", _BUYER)
+            lookup(orders, self.buyers.read(matching=orders), "customer_id", _BUYER)
             .where(F.col(_BUYER).isNotNull())
             .withColumns({"session_start": time, "session_end": time, "order_count": F.lit(1)})
         )

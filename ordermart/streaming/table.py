@@ -5,40 +5,56 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart import files
 from ordermart.operators.joins import few_enough_to_broadcast, splittable_join
-
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
-_BATCH = "_batch_id"
+from ordermart.scratch import scratch_tables
 
 # The batch id for contents that a table has before its stream starts.
 BEFORE_FIRST_BATCH = -1
 
+# A larger folder is divided by the hash of the keys, into a power of two of buckets.
+BUCKET_BYTES = 16 << 20
+MAX_BUCKETS = 1 << 16
+
+_BATCH, _BUCKET = "_batch_id", "key_bucket"
+
 
 class _Part(NamedTuple):
-    batch_id: int
-    kind: str
+    """A folder that stands for the batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
 
 
 class BatchTable:
     """One Parquet folder per batch. Writing a batch again replaces its folder, so replays are safe.
 
-    Without ``keys`` the batches add up. With them, a batch's rows replace all earlier rows of
-    the same key, and after ``compact_after`` batches the table is merged into a snapshot. Only
-    the newest snapshot and the batches after it are read.
+    A batch's rows replace all earlier rows of the same ``keys``; without keys, or if the table
+    ``accumulates``, they are added. Every ``fan_in`` batches are merged into one folder, every
+    ``fan_in`` such folders again, and so on. So both the folders to read and the times that a row
+    is rewritten grow only with the logarithm of the number of batches. In a large merged folder,
+    looking up keys opens only their buckets.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str] = (), compact_after: int = 20
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str] = (),
+        *,
+        accumulates: bool = False,
+        fan_in: int = 8,
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
-        self.compact_after = compact_after
+        self.accumulates = accumulates or not keys
+        self.fan_in = fan_in
         self._own_parts: set[_Part] = set()
 
     def exists(self, through: int | None = None) -> bool:
@@ -47,85 +63,118 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add or replace rows, and return them as stored."""
-        part = self._write(rows, _Part(batch_id, _CHANGES))
-        if self.keys and len(self._live_parts(batch_id)) > self.compact_after:
-            self.replace(self.read(batch_id), batch_id)
+        part = _Part(batch_id, batch_id)
+        self._write(rows, part)
+        span = 1
+        while (batch_id + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        self._merge([*self._live_parts(batch_id - 1), part], since=batch_id + 1 - span)
         return self.spark.read.schema(rows.schema).parquet(self._path(part))
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the whole table as of this batch.
-
-        Folders that this object wrote are removed once neither a replay of the batch nor a
-        reader of the version before needs them. Those of earlier runs are left to expire.
-        """
-        needed = self._live_parts(batch_id - 1)
-        self._write(rows, _Part(batch_id, _SNAPSHOT))
-        for part in [part for part in self._own_parts if needed and part < needed[0]]:
-            system, own_folder = files.hadoop_path(self.spark, self._path(part))
-            system.delete(own_folder, True)
-            self._own_parts.remove(part)
+        """Make ``rows`` the whole table as of this batch."""
+        whole = _Part(BEFORE_FIRST_BATCH, batch_id)
+        if self.keys:
+            with scratch_tables(self.spark) as keep:
+                staged = keep(rows)
+                self._write(staged, whole, self._bytes([*map(unquote, staged.inputFiles())]))
+        else:
+            self._write(rows, whole)
+        self._remove_superseded(batch_id)
 
     def read(self, through: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table now or after batch ``through``.
 
-        With ``matching``, a stored frame of key columns, only the rows that have one of its keys.
+        With ``matching``, a stored frame that has the key columns, only the rows of its keys.
         """
         parts = self._live_parts(through)
         if not parts:
             raise LookupError(f"no batch has been written to {self.folder}")
-        rows = self.spark.read.parquet(*map(self._path, parts))
-        if matching is not None:
-            rows = _with_keys(rows, matching, look_first=not self.keys and len(parts) > 1)
-        if self.keys and len(parts) > 1:
-            age = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc(_BATCH)))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return rows.drop(_BATCH)
+        return self._read(parts, None if matching is None else matching.select(self.keys))
 
     def with_earlier_rows(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """``rows``, and what the table held for their keys before this batch."""
         if not self.exists(batch_id - 1):
             return rows
-        return rows.unionByName(self.read(batch_id - 1, matching=rows.select(self.keys)))
+        return rows.unionByName(self.read(batch_id - 1, matching=rows))
+
+    def _read(self, parts: list[_Part], keys: DataFrame | None = None) -> DataFrame:
+        paths = list(map(self._path, parts)) if keys is None else self._paths_of_keys(parts, keys)
+        rows = self.spark.read.parquet(*paths, recursiveFileLookup=True)
+        if keys is not None:
+            wanted = F.broadcast(keys) if few_enough_to_broadcast(keys) else keys.distinct()
+            rows = splittable_join(rows, wanted, self.keys, "left_semi", nulls_match=True)
+        if not self.accumulates and len(parts) > 1:
+            age = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc(_BATCH)))
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return rows.drop(_BATCH)
 
-    def _write(self, rows: DataFrame, part: _Part) -> _Part:
-        marked = rows.withColumn(_BATCH, F.lit(part.batch_id).cast("bigint"))
-        marked.write.parquet(self._path(part), mode="overwrite")
+    def _paths_of_keys(self, parts: list[_Part], keys: DataFrame) -> list[str]:
+        """The undivided folders, and those buckets of the others that the keys hash to."""
+        paths, hashes = [], None
+        for path in map(self._path, parts):
+            buckets = [entry for entry in files.list_folder(self.spark, path) if entry.is_folder]
+            if not buckets:
+                paths.append(path)
+                continue
+            if hashes is None:
+                hashes = keys.select(self._bucket(MAX_BUCKETS)).distinct().collect()
+            count = int(buckets[0].name.rpartition("-")[2])
+            wanted = {f"{_BUCKET}={number % count}-of-{count}" for (number,) in hashes}
+            # One bucket is read in any case, since the columns are known only from the files.
+            paths += [entry.path for entry in buckets if entry.name in wanted] or [buckets[0].path]
+        return paths
+
+    def _write(self, rows: DataFrame, part: _Part, size: int = 0) -> None:
+        marked = rows.withColumn(_BATCH, F.lit(part.last).cast("bigint"))
+        count = min(1 << (size // BUCKET_BYTES).bit_length(), MAX_BUCKETS)
+        if self.keys and count > 1:
+            bucket = F.concat(self._bucket(count), F.lit(f"-of-{count}"))
+            divided = marked.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+            writer = divided.write.partitionBy(_BUCKET).option("partitionOverwriteMode", "static")
+        else:
+            writer = marked.write
+        writer.parquet(self._path(part), mode="overwrite")
         self._own_parts.add(part)
-        return part
 
-    def _path(self, part: _Part) -> str:
-        return f"{self.folder}/{part.kind}_{part.batch_id}"
+    def _merge(self, live: list[_Part], since: int) -> None:
+        parts = [part for part in live if part.first >= since]
+        if len(parts) > 1:
+            size = self._bytes([self._path(part) for part in parts])
+            self._write(self._read(parts), _Part(parts[0].first, parts[-1].last), size)
+            self._remove_superseded(parts[-1].last)
 
-    def _live_parts(self, through: int | None) -> list[_Part]:
-        """The newest complete snapshot and the complete batches after it, oldest first.
+    def _remove_superseded(self, batch_id: int) -> None:
+        """Remove own folders that neither a replay of the batch nor a slow reader still needs.
 
-        A batch is finished before the next one starts, so older changes need no looking into.
+        Those of earlier runs are left to expire.
         """
+        needed = self._live_parts(batch_id - 1)
+        for part in [p for p in self._own_parts if p.last < batch_id and p not in needed]:
+            system, own_folder = files.hadoop_path(self.spark, self._path(part))
+            system.delete(own_folder, True)
+            self._own_parts.remove(part)
+
+    def _live_parts(self, through: int | None) -> list[_Part]:
+        """The fewest complete folders that cover all batches so far, oldest first."""
         if not files.exists(self.spark, self.folder):
             return []
         names = (entry.name for entry in files.list_folder(self.spark, self.folder))
-        matches = (re.fullmatch(rf"({_CHANGES}|{_SNAPSHOT})_(-?\d+)", name) for name in names)
-        parts = (_Part(int(found[2]), found[1]) for found in matches if found)
+        matches = (re.fullmatch(r"batches_(-?\d+)_(-?\d+)", name) for name in names)
+        parts = (_Part(int(found[1]), int(found[2])) for found in matches if found)
         live = []
-        for part in sorted(parts, reverse=True):
-            in_reach = through is None or part.batch_id <= through
-            surely_complete = bool(live) and part.kind == _CHANGES
-            if in_reach and (surely_complete or files.committed_at(self.spark, self._path(part))):
+        for part in sorted(parts, key=lambda part: (-part.last, part.first)):
+            in_reach = through is None or part.last <= through
+            if in_reach and files.is_committed(self.spark, self._path(part)):
                 live.append(part)
-                if part.kind == _SNAPSHOT:
-                    break
+                through = part.first - 1
         return live[::-1]
 
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(count))
 
-def _with_keys(rows: DataFrame, keys: DataFrame, look_first: bool) -> DataFrame:
-    """The rows that have one of the keys.
+    def _bytes(self, paths: Sequence[str]) -> int:
+        return sum(files.total_bytes(self.spark, path) for path in paths)
 
-    With ``look_first``, a scan of the key columns alone finds the batches that hold any, and the
-    files of all others are skipped by their statistics. That pays where there is no snapshot.
-    """
-    wanted = F.broadcast(keys.distinct()) if few_enough_to_broadcast(keys) else keys.distinct()
-    found = splittable_join(rows, wanted, keys.columns, "left_semi", nulls_match=True)
-    if not look_first:
-        return found
-    batches = [row[_BATCH] for row in found.select(_BATCH).distinct().collect()]
-    return found.where(F.col(_BATCH).isin(batches))
+    def _path(self, part: _Part) -> str:
+        return f"{self.folder}/batches_{part.first}_{part.last}"

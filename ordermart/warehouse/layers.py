@@ -2,28 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+import json
+import logging
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import asdict, astuple, dataclass, replace
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from ordermart.files import exists, hadoop_path
+from ordermart.files import exists, hadoop_path, list_folder, read_small_file, write_small_file
 from ordermart.scratch import new_folder
 from ordermart.sources.parquet import table_path
 from ordermart.sources.schemas import RAW_SCHEMAS
+from ordermart.warehouse.definitions import Definition, load_definition, save_definition
 from ordermart.warehouse.quoting import quote_name, quote_text
 from ordermart.warehouse.table import StoredTable
 
+log = logging.getLogger(__name__)
+
+_LAYERS_FILE = "layers.json"
+
 
 @dataclass(frozen=True)
 class Layers:
-    """The namespaces for raw tables, staging views, marts, and check results and run reports."""
+    """The namespaces for raw tables, staging views, marts, and check results and run reports.
+
+    ``published`` shows the star schema of the last export that passed its audit.
+    """
 
     raw: str = "raw"
     staging: str = "staging"
     analytics: str = "analytics"
     audit: str = "audit"
+    published: str = "published"
 
     @classmethod
     def named(cls, **custom: str | None) -> Layers:
@@ -41,6 +54,27 @@ class Warehouse:
         self.layers = layers
         self._namespaces: set[str] = set()
 
+    @classmethod
+    @contextmanager
+    def open(cls, spark: SparkSession, root: str, **layer_names: str | None) -> Iterator[Warehouse]:
+        """Bring all tables and views into the catalog, as an earlier process left them.
+
+        Layers keep the names that they had, unless others are given. When the ``with`` block
+        ends, comments and views that were made or dropped with plain SQL are kept too.
+        """
+        remembered = f"{root}/{_LAYERS_FILE}"
+        names = json.loads(read_small_file(spark, remembered)) if exists(spark, remembered) else {}
+        given = {layer: name for layer, name in layer_names.items() if (name or "").strip()}
+        warehouse = cls(spark, root, Layers.named(**names | given))
+        restored_views = warehouse._restore()
+        try:
+            yield warehouse
+        finally:
+            for namespace, name in restored_views:
+                if not spark.catalog.tableExists(quote_name(namespace, name)):
+                    save_definition(spark, warehouse._folder(namespace, name), None)
+            warehouse.keep_definitions()
+
     @classmethod
     def isolated(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the shared folder, with namespaces that nothing else uses."""
@@ -79,9 +113,88 @@ class Warehouse:
         """A table of the audit layer."""
         return self._table(self.layers.audit, name)
 
+    def define_view(
+        self,
+        namespace: str,
+        name: str,
+        query: str,
+        description: str | None = None,
+        columns: Mapping[str, str] | None = None,
+    ) -> str:
+        """Create or replace a view, keep it for later processes and return its identifier."""
+        self._create_namespace(namespace)
+        identifier = quote_name(namespace, name)
+        view = Definition(description, columns or {}, query=query)
+        view.create_view(self.spark, identifier)
+        save_definition(self.spark, self._folder(namespace, name), view)
+        return identifier
+
+    def keep_definitions(self) -> None:
+        """Write down the layers' names, and all descriptions and views that the catalog holds."""
+        remembered, names = f"{self.root}/{_LAYERS_FILE}", json.dumps(asdict(self.layers))
+        if not exists(self.spark, remembered) or read_small_file(self.spark, remembered) != names:
+            write_small_file(self.spark, remembered, names)
+        for namespace, name in self.contents():
+            folder = self._folder(namespace, name)
+            kept = load_definition(self.spark, folder)
+            shown = Definition.in_catalog(self.spark, quote_name(namespace, name))
+            if kept and kept.location:
+                described = replace(kept, description=shown.description, columns=shown.columns)
+                save_definition(self.spark, folder, described)
+            elif shown.query:
+                save_definition(self.spark, folder, shown)
+
+    def contents(self) -> list[tuple[str, str]]:
+        """The namespace and name of each table and view that the catalog holds in the layers."""
+        namespaces = filter(self.spark.catalog.databaseExists, dict.fromkeys(astuple(self.layers)))
+        return [
+            (namespace, table.tableName)
+            for namespace in namespaces
+            for table in self.spark.sql(f"SHOW TABLES IN {quote_name(namespace)}").collect()
+            if not table.isTemporary
+        ]
+
+    def _restore(self) -> list[tuple[str, str]]:
+        """Register what the catalog lacks, and return the namespace and name of each view."""
+        views = {}
+        for namespace in astuple(self.layers):
+            self._create_namespace(namespace)
+            layer = f"{self.root}/{namespace}"
+            for entry in list_folder(self.spark, layer) if exists(self.spark, layer) else ():
+                kept = load_definition(self.spark, entry.path)
+                if kept and kept.location:
+                    self._table(namespace, entry.name).exists()
+                elif kept:
+                    views[namespace, entry.name] = kept
+
+        # A view can only be created after those that it reads.
+        waiting = dict(views)
+        while created := [key for key, view in waiting.items() if self._try_view(*key, view)]:
+            waiting = {key: view for key, view in waiting.items() if key not in created}
+        for key in waiting:
+            log.warning("the view %s.%s reads something that is no longer there", *key)
+        return [key for key in views if key not in waiting]
+
+    def _try_view(self, namespace: str, name: str, view: Definition) -> bool:
+        catalog, identifier = self.spark.catalog, quote_name(namespace, name)
+        if catalog.tableExists(identifier):
+            return True
+        current = catalog.currentDatabase()
+        try:
+            catalog.setCurrentDatabase(view.current_namespace or current)
+            view.create_view(self.spark, identifier)
+        except AnalysisException:
+            return False
+        finally:
+            catalog.setCurrentDatabase(current)
+        return True
+
     def _table(self, namespace: str, name: str) -> StoredTable:
         self._create_namespace(namespace)
-        return StoredTable(self.spark, namespace, name, f"{self.root}/{namespace}/{name}")
+        return StoredTable(self.spark, namespace, name, self._folder(namespace, name))
+
+    def _folder(self, namespace: str, name: str) -> str:
+        return f"{self.root}/{namespace}/{name}"
 
     def _create_namespace(self, namespace: str) -> None:
         if namespace not in self._namespaces:

@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
-import json
+import dataclasses
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from ordermart.files import committed_at, list_folder
+from ordermart.files import exists, list_folder
+from ordermart.functions.times import month_start
 from ordermart.operators.groups import is_one_of
-from ordermart.operators.joins import few_enough_to_broadcast, splittable_join
+from ordermart.operators.joins import splittable_join
 from ordermart.session import small_frame
+from ordermart.warehouse.definitions import Definition, comment, load_definition, save_definition
 from ordermart.warehouse.quoting import quote_name, quote_text
 
 _BLUE, _GREEN = "blue", "green"
 
+# The catalog names of the two parts of a table whose keys have been replaced.
+_BASE, _CHANGES = "__base", "__changes"
+
+# Marks a row of the changes that only hides the base's rows of its key.
+_HIDES = "_hides"
+
+_MONTH, _NO_MONTH = "stored_month", "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -41,8 +51,13 @@ class StoredTable:
         return quote_name(self.namespace, self.name)
 
     def exists(self) -> bool:
-        """Whether the table has been written, in this session or an earlier one."""
-        return self.spark.catalog.tableExists(self.identifier) or self._attach_from_folder()
+        """Whether the table has been written. One of an earlier process enters the catalog now."""
+        if self.spark.catalog.tableExists(self.identifier):
+            return True
+        kept = load_definition(self.spark, self.folder)
+        if kept and kept.location:
+            self._register(kept)
+        return bool(kept and kept.location)
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -50,129 +65,152 @@ class StoredTable:
             raise LookupError(f"{self.namespace}.{self.name} has not been written yet")
         return self.spark.table(self.identifier)
 
-    def partition_column(self) -> str | None:
-        """The column that the stored rows are divided by, if any."""
-        return self._details().get("partition_columns", [None])[0] if self.exists() else None
-
-    def attach(
-        self,
-        path: str,
-        schema: StructType,
-        description: str | None = None,
-        partition_by: str | None = None,
-    ) -> None:
-        """Register Parquet files that already exist as this table."""
-        clauses = [f"CREATE TABLE IF NOT EXISTS {self.identifier} ({schema.toDDL()}) USING parquet"]
-        if partition_by:
-            clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
-            clauses.append(f"PARTITIONED BY ({quote_name(partition_by)})")
-        if description:
-            clauses.append(f"COMMENT {quote_text(description)}")
-        self.spark.sql(" ".join([*clauses, f"LOCATION {quote_text(path)}"]))
-        if partition_by:
-            self.spark.catalog.recoverPartitions(self.identifier)
+    def attach(self, path: str, schema: StructType) -> None:
+        """Register Parquet files that already exist elsewhere as this table, for this session."""
+        self._create(self.identifier, path, schema, None)
 
     def replace(
-        self, rows: DataFrame, description: str | None = None, partition_by: str | None = None
+        self, rows: DataFrame, description: str | None = None, by_month: str | None = None
     ) -> int:
         """Make ``rows`` the table's contents and return their number.
 
-        If the write fails, the table stays as it was. Its catalog entry is made anew only if
-        its columns change or it has partitions, each of which has a location of its own.
+        If the write fails, the table stays as it was. Descriptions that it has already win over
+        the given ones. With ``by_month``, each month of that date column gets files of its own,
+        so that a condition on the date skips all others; readers see no further column.
         """
-        before = self._details() if self.exists() else {}
-        blue_in_use = before.get("location", "").endswith(f"/{_BLUE}")
-        spare = f"{self.folder}/{_GREEN if blue_in_use else _BLUE}"
+        before = self._definition()
+        spare = _GREEN if before and before.location == _BLUE else _BLUE
         written = Observation()
-        writer = _arranged(rows, partition_by).observe(written, F.count("*").alias("rows")).write
-        writer.option("partitionOverwriteMode", "static").parquet(spare, "overwrite", partition_by)
-
+        writer = _arranged(rows, by_month).observe(written, F.count("*").alias("rows")).write
+        writer.option("partitionOverwriteMode", "static").parquet(
+            f"{self.folder}/{spare}", "overwrite", by_month and _MONTH
+        )
         if not before and self.spark.catalog.tableExists(self.identifier):
             raise RuntimeError(f"{self.namespace}.{self.name} was created by another writer")
-        partitioned = partition_by or "partition_columns" in before
-        if before and not partitioned and self.read().dtypes == rows.dtypes:
-            self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {quote_text(spare)}")
+
+        known = before or Definition()
+        given = {column.name: column.metadata.get("comment") for column in rows.schema}
+        columns = {name: known.columns.get(name) or text for name, text in given.items()}
+        schema = StructType([StructField(f.name, f.dataType) for f in rows.schema]).toNullable()
+        now = Definition(known.description or description, columns, schema.jsonValue(), spare)
+        save_definition(self.spark, self.folder, now)
+        if dataclasses.replace(known, location=spare) == now:
+            location = quote_text(f"{self.folder}/{spare}")
+            self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {location}")
             self.spark.catalog.refreshTable(self.identifier)
-            if description and "comment" not in before:
-                self.spark.sql(f"COMMENT ON TABLE {self.identifier} IS {quote_text(description)}")
         else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
-            description = before.get("comment", description)
-            self.attach(spare, rows.schema.toNullable(), description, partition_by)
+            self._unregister()
+            self._register(now)
         return written.get["rows"]
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[date | None]) -> None:
-        """Make the named partitions hold their share of ``rows``; no other file is touched.
+    def replace_months(
+        self, rows: DataFrame, by_month: str, months: Collection[date | None]
+    ) -> None:
+        """Make the named months hold their share of ``rows``; no other file is touched.
 
-        None names the null partition, and one that is left without rows disappears. Spark puts
-        the new files in place only after every task has succeeded, partition by partition.
+        A month is named by its first day, and None stands for the undated rows. Spark puts the
+        new files in place only after every task has succeeded, month by month. Rows that
+        ``replace_keys`` has put in stay in force.
         """
-        column = self._required_partition_column()
-        named = rows.where(is_one_of(column, partitions))
-        self._overwrite(column, partitions, _arranged(named, column))
+        stored, definition = self.read(), self._definition()
+        path = f"{self.folder}/{definition.location}"
+        if any(entry.name.endswith(".parquet") for entry in list_folder(self.spark, path)):
+            raise ValueError(f"{self.namespace}.{self.name} is not stored by month")
+
+        written = Observation()
+        named = _arranged(rows.select(stored.columns), by_month).where(is_one_of(_MONTH, months))
+        writer = named.observe(written, F.collect_set(F.struct(_MONTH)).alias("months")).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", _MONTH)
+        for month in set(months) - {month for (month,) in written.get["months"]}:
+            emptied = f"{path}/{_MONTH}={month or _NO_MONTH}"
+            if exists(self.spark, emptied):
+                small_frame(self.spark, [], stored.schema).write.parquet(emptied, "overwrite")
+        self.spark.catalog.refreshTable(self._part(_BASE) if definition.query else self.identifier)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove the stored rows that match the distinct ``keys`` and add ``rows``.
+        """Hide the stored rows that match the distinct ``keys`` and add ``rows``, all at once.
 
-        Only the partitions that lose or gain a row are rewritten. If the keys are few enough to
-        broadcast, the rows that stay go from file to file without a shuffle.
+        The large part of the table is neither read nor written. The changes since the last
+        ``replace`` gather in a small table, and the table's name becomes a view that lays them
+        over the rest. Every call must use the same key columns.
         """
-        column, stored = self._required_partition_column(), self.read()
-        few = few_enough_to_broadcast(keys)
-        keys = F.broadcast(keys) if few else keys
-        leaving = splittable_join(stored, keys, keys.columns, "left_semi")
-        affected = leaving.select(column).union(rows.select(column)).distinct()
-        partitions = [row[column] for row in affected.collect()]
-
-        touched = stored.where(is_one_of(column, partitions))
-        staying = splittable_join(touched, keys, keys.columns, "left_anti")
-        if few:
-            self._overwrite(column, partitions, staying.unionByName(_arranged(rows, column)))
+        columns, definition = self.read().columns, self._definition()
+        changes = self._changes(definition)
+        newer = rows.select(*columns, F.lit(False).alias(_HIDES)).unionByName(
+            keys.withColumn(_HIDES, F.lit(True)), allowMissingColumns=True
+        )
+        if definition.query:
+            untouched = splittable_join(changes.read(), keys, keys.columns, "left_anti")
+            changes.replace(untouched.unionByName(newer))
+            return
+
+        changes.replace(newer, f"The changes to {self.name} since it was last replaced.")
+        listed, key = (", ".join(map(quote_name, names)) for names in (columns, keys.columns))
+        query = (
+            f"SELECT {listed} FROM {self._part(_BASE)} "
+            f"LEFT ANTI JOIN (SELECT {key} FROM {changes.identifier} WHERE {_HIDES}) USING ({key}) "
+            f"UNION ALL SELECT {listed} FROM {changes.identifier} WHERE NOT {_HIDES}"
+        )
+        overlaid = dataclasses.replace(definition, query=query)
+        save_definition(self.spark, self.folder, overlaid)
+        self.spark.sql(f"DROP TABLE {self.identifier}")
+        self._register(overlaid)
+
+    def retire(self) -> None:
+        """Take the table out of the warehouse. Its files stay until it is written again."""
+        save_definition(self.spark, self.folder, None)
+        self._unregister()
+
+    def _definition(self) -> Definition | None:
+        """The kept definition, with the descriptions that a user may have changed since."""
+        if not self.exists():
+            return None
+        shown = Definition.in_catalog(self.spark, self.identifier)
+        kept = load_definition(self.spark, self.folder) or Definition()
+        return dataclasses.replace(kept, description=shown.description, columns=shown.columns)
+
+    def _register(self, definition: Definition) -> None:
+        schema = StructType.fromJson(definition.schema)
+        for column in schema:
+            text = definition.columns.get(column.name)
+            column.metadata = {"comment": text} if text else {}
+        path = f"{self.folder}/{definition.location}"
+        if definition.query and self._changes(definition).exists():
+            self._create(self._part(_BASE), path, schema, f"{self.name} as it was last replaced.")
+            definition.create_view(self.spark, self.identifier)
         else:
-            self._overwrite(column, partitions, _arranged(staying.unionByName(rows), column))
+            self._create(self.identifier, path, schema, definition.description)
 
-    def _overwrite(self, column: str, partitions: Collection[date | None], rows: DataFrame) -> None:
-        if not partitions:
-            return
-        written = Observation()
-        observed = rows.observe(written, F.collect_set(F.struct(column)).alias("partitions"))
-        observed.select(self.read().columns).write.insertInto(self.identifier, overwrite=True)
-        for value in set(partitions) - {value for (value,) in written.get["partitions"]}:
-            self._clear_partition(column, value)
-
-    def _clear_partition(self, column: str, value: date | None) -> None:
-        """Dropping alone would leave an external table's rows on disk, to be found again."""
-        literal = "NULL" if value is None else quote_text(str(value))
-        partition = f"PARTITION ({quote_name(column)} = {literal})"
-        nothing = small_frame(self.spark, [], self.read().drop(column).schema)
+    def _unregister(self) -> None:
+        for identifier in (self.identifier, self._part(_BASE), self._part(_CHANGES)):
+            drop_from_catalog(self.spark, identifier)
+
+    def _create(self, name: str, path: str, schema: StructType, description: str | None) -> None:
         self.spark.sql(
-            f"INSERT OVERWRITE {self.identifier} {partition} SELECT * FROM {{rows}}", rows=nothing
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
+            f"OPTIONS (recursiveFileLookup true){comment(description)} LOCATION {quote_text(path)}"
         )
-        self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {partition}")
-
-    def _required_partition_column(self) -> str:
-        column = self.partition_column()
-        if column is None:
-            raise ValueError(f"{self.namespace}.{self.name} is not stored in partitions")
-        return column
-
-    def _attach_from_folder(self) -> bool:
-        """Tell a catalog that lives only as long as its session of an earlier session's table."""
-        slots = (f"{self.folder}/{slot}" for slot in (_BLUE, _GREEN))
-        complete = [(time, slot) for slot in slots if (time := committed_at(self.spark, slot))]
-        if not complete:
-            return False
-        _, newest = max(complete)
-        subfolders = (entry.name for entry in list_folder(self.spark, newest) if entry.is_folder)
-        partition_by = next((name.split("=")[0] for name in subfolders if "=" in name), None)
-        self.attach(newest, self.spark.read.parquet(newest).schema, partition_by=partition_by)
-        return True
-
-    def _details(self) -> dict:
-        [(details,)] = self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").collect()
-        return json.loads(details)
-
-
-def _arranged(rows: DataFrame, partition_by: str | None) -> DataFrame:
-    """Gather each partition into few files, while a large one is still split over tasks."""
-    return rows.hint("rebalance", partition_by) if partition_by else rows
+
+    def _changes(self, definition: Definition) -> StoredTable:
+        """The changes lie hidden in the folder of the rows that they apply to, and go with it."""
+        folder = f"{self.folder}/{definition.location}/{_CHANGES}"
+        return StoredTable(self.spark, self.namespace, self.name + _CHANGES, folder)
+
+    def _part(self, suffix: str) -> str:
+        return quote_name(self.namespace, self.name + suffix)
+
+
+def drop_from_catalog(spark: SparkSession, identifier: str) -> None:
+    """Make the catalog forget a view or an external table, if it knows it. No file is removed."""
+    if spark.catalog.tableExists(identifier):
+        kind = spark.catalog.getTable(identifier).tableType
+        if kind == "MANAGED":
+            raise RuntimeError(f"{identifier} is a managed table, whose files would go with it")
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {identifier}")
+
+
+def _arranged(rows: DataFrame, by_month: str | None) -> DataFrame:
+    """Gather each month into few files, while a large one is still split over tasks."""
+    if not by_month:
+        return rows
+    return rows.withColumn(_MONTH, month_start(by_month)).hint("rebalance", _MONTH)

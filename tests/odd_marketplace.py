@@ -10,12 +10,12 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from random import Random
 
 from ordermart.sources.landed import export_name
-from ordermart.sources.schemas import RAW_SCHEMAS
+from ordermart.sources.schemas import ARCHIVED_IN, RAW_SCHEMAS
 from tests.rows import write_folder
 
 STATUSES = ["delivered"] * 4 + ["canceled", "unavailable", "shipped", "Delivered", " canceled"]
@@ -31,6 +31,9 @@ CELLS = ["7", "+12", "-3.5", "1e3", "5.", "", "NA", "#N/A N/A", " NA", "na", "1,
 DAYS = ["2017-10-15", "2016-02-29", "2017-02-28", "2017-12-31", "2018-01-01", "2018-02-17"]
 DAYS += ["2018-04-30", "2018-05-01", "2018-07-31", "2018-08-28", "2018-09-03"]
 
+# The share of the rows that each archived export holds.
+EXPORT_SHARES = {date(2018, 9, 3): 0.97, date(2018, 9, 4): 0.3, date(2018, 9, 17): 1.0}
+
 
 class OddMarketplace(Random):
     def optional(self, value):
@@ -93,6 +96,18 @@ class OddMarketplace(Random):
         envelope = {"update_id": update_id, "changed_at": changed, "received_at": received}
         return envelope | {"is_deleted": self.random() < 0.2} | self.order(self.key("o", 90))
 
+    def archive(self, raw: dict[str, list[dict]]) -> dict[str, list[dict]]:
+        """Dated exports, each with some rows of the raw tables lost and a few orders redrawn."""
+        tables = {name: [] for name in ARCHIVED_IN}
+        for day, share in EXPORT_SHARES.items():
+            redrawn = {"raw_orders": raw["raw_orders"] + [self.order(f"o{n}") for n in (1, 2, 3)]}
+            for name, sources in ARCHIVED_IN.items():
+                for source in sources:
+                    stamp = {"source_table": source} if len(sources) > 1 else {}
+                    rows = (row for row in (raw | redrawn)[source] if self.random() < share)
+                    tables[name] += [row | stamp | {"export_date": day} for row in rows]
+        return tables
+
     def landed_file(self, file_id: int) -> dict:
         table, make_row = self.choice(
             [
@@ -150,4 +165,5 @@ def write_odd_marketplace(folder: Path, seed: int) -> str:
             odd.row("raw_category_translation", pair, required=2) for pair in english.items()
         ],
         landed_files=[odd.landed_file(n) for n in range(150)],
+        **odd.archive(repeating),
     )

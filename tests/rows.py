@@ -60,7 +60,7 @@ def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
 
 def models_of(spark: SparkSession, **tables: list[dict]) -> Models:
     """Models over the given rows; the other source tables are empty."""
-    return Models.from_frames(spark, {t: frame(spark, t, tables.get(t, [])) for t in SCHEMAS})
+    return Models(spark, lambda t: frame(spark, t, tables.get(t, [])) if t in SCHEMAS else None)
 
 
 def write_folder(folder: Path, **tables: list[dict]) -> str:

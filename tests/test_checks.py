@@ -44,6 +44,20 @@ def test_counts_agree_with_the_failing_rows(models, check, failures):
     assert check.failing_rows(models).count() == failures
 
 
+def test_relationships_of_several_types_are_counted_in_one_scan(models):
+    declared = [
+        checks.relationships("child", "key", "parent", "id"),
+        checks.relationships("child", "number", "parent", "wide"),
+        checks.coverage_assertion("child", "keys", ["key"], "parent", "id"),
+    ]
+    assert checks.shared_scans(declared) == [declared]
+    assert list(declared[0].count_together(declared, models)) == [4, 2, 2]
+
+
+def test_the_whole_suite_scans_the_sales_fact_three_times():
+    assert sum(group[0].model == "fact_sales" for group in checks.shared_scans(ALL_CHECKS)) == 3
+
+
 def test_a_model_may_have_columns_named_like_the_results(spark):
     rows = small_frame(spark, [(None, "x")], "model string, kind string")
     models = Models.from_frames(spark, {"cars": rows})

@@ -128,9 +128,34 @@ def test_the_steps_work_alone(warehouse, command, tmp_path):
     assert command("check") == cli.OK
 
     write_exports(tmp_path, **CLEAN | {"raw_order_items": [item("o1")]})
+    assert command("run", "--source", str(tmp_path)) == cli.OK
+    assert DailyRun(warehouse, str(tmp_path)).report().count() == 97
+    assert not warehouse.mart("fact_orders").exists()
+    assert bag(Models.from_warehouse(warehouse)["fact_orders"], "line_count") == {(1,): 1}
+    assert bag(warehouse.mart("fact_sales").read(), "order_status") == {("delivered",): 1}
+    current = warehouse.spark.table(f"{warehouse.layers.analytics}.current_orders")
+    assert bag(current, "order_status", "update_id") == {("delivered", None): 1}
+
+
+def test_a_missing_export_stops_the_run_but_not_a_load(warehouse, command, tmp_path):
     assert command("load", "--source", str(tmp_path)) == cli.OK
+    assert command("run", "--source", str(tmp_path), "--retry-delay", "0") == cli.STEP_FAILED
+    assert bag(DailyRun(warehouse, str(tmp_path)).report(), "step") == {("load",): 1}
+
+
+def test_an_export_is_published_followed_and_documented(spark, warehouse, command, tmp_path):
+    own_checks = "--checks", f"{__name__}:OWN_CHECKS"
+    assert command("load", "--source", write_exports(tmp_path, **CLEAN)) == cli.OK
+    assert command("publish", "--date", "2018-10-01", *own_checks) == cli.OK
     assert command("build") == cli.OK
-    assert bag(warehouse.mart("fact_orders").read(), "line_count") == {(1,): 1}
+    assert command("trend", "--date", "2018-10-01", *own_checks) == cli.OK
+    fact = warehouse.mart("fact_sales").identifier
+    assert command("sql", f"COMMENT ON TABLE {fact} IS 'ours'") == cli.OK
+    assert command("dictionary") == cli.OK
+
+    assert spark.table(f"{warehouse.layers.published}.fact_sales").count() == 2
+    assert bag(warehouse.audit("check_failure_trend").read(), "trend") == {("baseline",): 1}
+    assert bag(warehouse.audit("data_dictionary").read(), "table_description")["ours",] == 15
 
 
 def test_views_follow_a_reload_and_marts_wait_for_the_restart(warehouse, tmp_path):

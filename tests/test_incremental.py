@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ordermart.duckdb_sql import statement
 from ordermart.incremental.orders import CurrentOrders, diff_exports
 from ordermart.incremental.sales import MonthlySales
+from ordermart.plans.build import build_marts
 from ordermart.plans.update import apply_updates
 from ordermart.quality.assertions import days_missing_from_calendar
 from ordermart.sources.parquet import read_table
@@ -23,6 +24,9 @@ def file_of_each_order(table) -> dict[str, str]:
 
 def test_batches_in_any_order_give_the_result_of_a_full_rebuild(spark, odd_dir):
     warehouse = Warehouse.over_parquet(spark, odd_dir)
+    build_marts(warehouse, ["fact_sales", "dim_date"])
+    built = warehouse.mart("fact_sales").read()
+    built_files = set(built.inputFiles())
     updates = read_table(spark, odd_dir, "order_updates")
     for number in (2, 0, 1, 2):
         apply_updates(warehouse, updates.where(F.col("update_id") % 3 == number))
@@ -31,6 +35,8 @@ def test_batches_in_any_order_give_the_result_of_a_full_rebuild(spark, odd_dir):
     assert_matches_sql(CurrentOrders.of(warehouse).read(), statement("current_orders"), odd_dir)
     assert_matches_sql(sales.read(), statement("fact_sales_incremental"), odd_dir)
     assert days_missing_from_calendar(sales.read(), sales.calendar.read()).isEmpty()
+    assert sales.fact.read().columns == built.columns
+    assert built_files < set(sales.read().inputFiles())
     assert max(bag(sales.calendar.read(), "date_day").values()) == 1
 
 
@@ -56,18 +62,18 @@ def test_a_late_version_does_not_bring_a_withdrawn_order_back(spark, warehouse):
     assert merge() == {"o1": None}
 
 
-def test_a_refresh_rewrites_only_the_months_of_changed_orders(spark, warehouse):
+def test_a_refresh_rewrites_no_file_of_the_built_fact(spark, warehouse):
     export = [order("o1"), order("old", "2016-01-01 00:00:00")]
     models = models_of(spark, raw_orders=export, raw_order_items=[item("o1"), item("old")])
     sales = MonthlySales.of(warehouse)
     sales.build(models["stg_order_items"], models["stg_orders"])
-    old_file = file_of_each_order(sales.fact)["old"]
+    built_files = set(sales.read().inputFiles())
 
     version = update(1, "2018-10-01 00:00:00", order("o1", status="canceled"))
     sales.refresh(models["stg_order_items"], frame(spark, "order_updates", [version]))
     statuses = by_key(sales.read(), "order_id", "order_status")
     assert statuses == {"o1": "canceled", "old": "delivered"}
-    assert file_of_each_order(sales.fact)["old"] == old_file
+    assert len(built_files) == 2 and built_files < set(sales.read().inputFiles())
 
 
 def test_rebuilding_months_leaves_the_others_alone(spark, warehouse):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -167,28 +168,45 @@ def test_a_table_that_is_a_single_file_can_be_streamed(spark, odd_dir, tmp_path)
     assert_matches_sql(job.result(), statement("stg_reviews"), odd_dir)
 
 
-def test_compaction_bounds_the_folders_and_spares_those_of_earlier_runs(spark, tmp_path):
+def test_merging_spares_what_a_replay_needs_and_the_folders_of_earlier_runs(spark, tmp_path):
     def write(table: BatchTable, batch_id: int) -> None:
         rows = [(None, batch_id), (batch_id % 4, batch_id)]
         table.write(small_frame(spark, rows, "key int, value int"), batch_id)
 
     write(BatchTable(spark, str(tmp_path), ["key"]), 0)
-    table = BatchTable(spark, str(tmp_path), ["key"], compact_after=2)
-    for batch_id in [1, 2, 2, 3, 4, 5, 6, 7, 8]:
+    table = BatchTable(spark, str(tmp_path), ["key"], fan_in=2)
+    for batch_id in [1, 2, 3, 3, 4, 5, 6, 7, 7, 8]:
         write(table, batch_id)
-    (tmp_path / "changes_9").mkdir()
+    (tmp_path / "batches_9_9").mkdir()
 
     assert by_key(table.read(), "key", "value") == {None: 8, 0: 8, 1: 5, 2: 6, 3: 7}
     assert by_key(table.read(through=7), "key", "value")[0] == 4
-    kept = {"changes_0", "snapshot_6", "changes_7", "changes_8", "snapshot_8", "changes_9"}
-    assert {folder.name for folder in tmp_path.iterdir()} == kept
+    kept = {"0_0", "0_3", "4_5", "6_6", "7_7", "0_7", "8_8", "9_9"}
+    assert {folder.name.removeprefix("batches_") for folder in tmp_path.iterdir()} == kept
+
+
+def test_a_long_stream_keeps_few_folders_and_a_lookup_opens_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ordermart.streaming.table.BUCKET_BYTES", 2000)
+    table = BatchTable(spark, str(tmp_path), ["key"], accumulates=True, fan_in=7)
+    for batch_id in range(50):
+        rows = spark.range(100, numPartitions=1).selectExpr("id AS key", f"{batch_id} AS value")
+        table.write(rows, batch_id)
+
+    everything = table.read()
+    live = {re.search(r"batches_\w+", path)[0] for path in everything.inputFiles()}
+    assert live == {"batches_0_48", "batches_49_49"} and len(list(tmp_path.iterdir())) < 20
+    assert everything.count() == 5000
+
+    found = table.read(matching=spark.range(7, 8).toDF("key"))
+    assert bag(found) == {(7, batch_id): 1 for batch_id in range(50)}
+    assert len(found.inputFiles()) == 2 and len(everything.inputFiles()) > 10
 
 
 @pytest.mark.parametrize("broadcast_keys", [3, 2])
 @pytest.mark.usefixtures("many_partitions")
 def test_rows_are_found_by_key_among_many_batches(spark, tmp_path, monkeypatch, broadcast_keys):
     monkeypatch.setattr("ordermart.operators.joins.MAX_BROADCAST_KEYS", broadcast_keys)
-    table = BatchTable(spark, str(tmp_path))
+    table = BatchTable(spark, str(tmp_path), ["key"], accumulates=True)
     for batch_id, key in enumerate([1, 2, None, 1, 1]):
         table.write(small_frame(spark, [(key, batch_id), (3, 0)], "key int, value int"), batch_id)
 

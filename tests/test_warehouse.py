@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import date
 
 import pytest
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordermart import files
-from ordermart.scratch import scratch_tables, shared_folder
+from ordermart.plans.dictionary import inventory
+from ordermart.scratch import scratch_tables, shared_folder, store_bucketed
 from ordermart.session import small_frame
 from ordermart.warehouse import Layers, Warehouse
-from tests.rows import bag
+from ordermart.warehouse.table import drop_from_catalog
+from tests.rows import bag, by_key
 
 JUNE, JULY, AUGUST = (date(2018, month, 1) for month in (6, 7, 8))
 
@@ -22,6 +25,12 @@ def monthly(spark, *rows):
     return small_frame(spark, rows, "id string, month date")
 
 
+def end_process(warehouse):
+    """Leave only the warehouse's files."""
+    for namespace, name in warehouse.contents():
+        drop_from_catalog(warehouse.spark, f"{namespace}.{name}")
+
+
 def files_of(table, month):
     return table.read().where(F.col("month") == month).select(F.input_file_name()).collect()
 
@@ -103,38 +112,83 @@ def test_the_root_may_hold_blanks(spark, tmp_path):
         assert table.read().count() == size
 
 
-def test_only_the_named_partitions_are_replaced(spark, warehouse):
+def test_only_the_named_months_are_replaced(spark, warehouse):
     table = warehouse.mart("monthly")
     rows = monthly(spark, ("a", JUNE), ("b", JULY), ("c", AUGUST), ("d", None))
     table.replace(rows, None, "month")
     june_files = files_of(table, JUNE)
 
-    table.replace_partitions(monthly(spark, ("x", JUNE), ("y", JULY)), [JULY, AUGUST, None])
+    table.replace_months(monthly(spark, ("x", JUNE), ("y", JULY)), "month", [JULY, AUGUST, None])
     assert bag(table.read()) == {("a", JUNE): 1, ("y", JULY): 1}
     assert files_of(table, JUNE) == june_files
 
     spark.sql(f"DROP TABLE {table.identifier}")
-    assert table.partition_column() == "month"
-    table.replace_partitions(monthly(spark), [JUNE])
+    table.replace_months(monthly(spark), "month", [JUNE])
     assert bag(table.read()) == {("y", JULY): 1}
 
 
-@pytest.mark.parametrize("broadcast_keys", [3, 2])
 @pytest.mark.usefixtures("many_partitions")
-def test_a_key_can_move_between_partitions(spark, warehouse, monkeypatch, broadcast_keys):
-    monkeypatch.setattr("ordermart.operators.joins.MAX_BROADCAST_KEYS", broadcast_keys)
+def test_replaced_keys_lie_over_untouched_files_until_the_table_is_replaced(spark, warehouse):
     table = warehouse.mart("monthly")
-    table.replace(monthly(spark, ("a", JUNE), ("b", JULY), ("c", JULY), ("d", None)), None, "month")
+    rows = monthly(spark, ("a", JUNE), ("b", JULY), ("c", JULY), ("d", None))
+    table.replace(rows, "ours", "month")
+    base_files = set(table.read().inputFiles())
+
     keys = small_frame(spark, ["a", "b", "d"], "id string")
     table.replace_keys(keys, monthly(spark, ("a", None), ("d", AUGUST)))
     assert bag(table.read()) == {("a", None): 1, ("c", JULY): 1, ("d", AUGUST): 1}
+    end_process(warehouse)
+    table.replace_keys(keys.where("id != 'd'"), monthly(spark, ("b", JUNE), ("b", JUNE)))
+    assert bag(table.read()) == {("b", JUNE): 2, ("c", JULY): 1, ("d", AUGUST): 1}
+    assert base_files < set(table.read().inputFiles())
 
+    for _ in range(2):
+        table.replace(rows, None, "month")
+        assert bag(table.read()) == bag(rows)
+    stored = spark.catalog.getTable(table.identifier)
+    assert (stored.description, stored.tableType) == ("ours", "EXTERNAL")
+    assert warehouse.contents() == [(warehouse.layers.analytics, "monthly")]
 
-def test_an_undivided_table_refuses_a_partial_replacement(spark, warehouse):
+
+def test_an_undivided_table_refuses_to_replace_months(spark, warehouse):
     table = warehouse.mart("monthly")
     table.replace(monthly(spark, ("a", JUNE)))
-    with pytest.raises(ValueError, match="not stored in partitions"):
-        table.replace_partitions(monthly(spark), [JULY])
+    with pytest.raises(ValueError, match="not stored by month"):
+        table.replace_months(monthly(spark), "month", [JULY])
+
+
+def test_comments_and_views_outlive_the_process(spark, warehouse):
+    layer, table = warehouse.layers.analytics, warehouse.mart("numbers")
+    with Warehouse.open(spark, warehouse.root, **asdict(warehouse.layers)):
+        table.replace(spark.range(1), "stock text")
+        spark.sql(f"COMMENT ON TABLE {table.identifier} IS 'ours'")
+        spark.sql(f"ALTER TABLE {table.identifier} ALTER COLUMN id COMMENT 'counted'")
+        spark.catalog.setCurrentDatabase(layer)
+        spark.sql("CREATE VIEW z_odd COMMENT 'odd ones' AS SELECT * FROM numbers WHERE id % 2 = 1")
+        spark.sql("CREATE VIEW a_total AS SELECT sum(id) AS total FROM z_odd")
+        spark.catalog.setCurrentDatabase("default")
+        spark.sql(f"CREATE VIEW {layer}.passing AS SELECT 1 AS one")
+
+    end_process(warehouse)
+    with Warehouse.open(spark, warehouse.root) as later:
+        later.mart("numbers").replace(spark.range(6), "stock text")
+        spark.sql(f"DROP VIEW {layer}.passing")
+
+    end_process(warehouse)
+    with Warehouse.open(spark, warehouse.root) as last:
+        described = by_key(inventory(last), "name", "description")
+    assert described == {"numbers": "ours", "z_odd": "odd ones", "a_total": None}
+    assert spark.catalog.listColumns(table.identifier)[0].description == "counted"
+    assert spark.table(f"{layer}.a_total").first().total == 9
+
+
+def test_a_half_written_definition_leaves_the_one_before_in_force(spark, warehouse):
+    table = warehouse.mart("numbers")
+    table.replace(spark.range(1))
+    table.replace(spark.range(2))
+    files.write_small_file(spark, f"{table.folder}/definition-0.json", '{"version": 2, "defin')
+    end_process(warehouse)
+    assert table.read().count() == 1
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
@@ -144,3 +198,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
         assert files.exists(spark, path)
     assert not files.exists(spark, path)
     assert files.exists(spark, shared_folder(spark))
+
+
+def test_a_bucketed_table_is_grouped_without_a_shuffle(spark, capsys):
+    tables_before = spark.catalog.listTables()
+    rows = store_bucketed(spark.range(90).selectExpr("id % 3 AS key"), "key")
+    counts = rows.groupBy("key").count()
+    counts.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert by_key(counts, "key", "count") == {0: 30, 1: 30, 2: 30}
+    assert spark.catalog.listTables() == tables_before
