@@ -144,7 +144,8 @@ def schedule(sources: DataFrame) -> DataFrame:
     points = steps.withColumn("point", point).where(F.col("point") < total)
     points = points.withColumn("cell", _div("point", POINTS_PER_CELL))
 
-    owned = points.join(stretches, "cell").where("low <= point and point < high")
+    # Spark takes the cells to be as few as the sources; the hint keeps it from broadcasting them.
+    owned = points.join(stretches.hint("merge"), "cell").where("low <= point and point < high")
     rank = _earlier_points(F.col("high"), bits) - _earlier_points(F.col("low"), bits)
     slot = _earlier_points(F.lit(total), bits)
     return owned.select(slot.alias("slot"), "source", rank.alias("block"))
