@@ -13,7 +13,7 @@ from ordermart.llm.jobs import default_mix, default_tokenizer, read
 from ordermart.llm.language_id import learn_languages
 from ordermart.llm.secret_scan import find_secrets, redacted
 from ordermart.llm.simhash import drop_near_duplicates
-from ordermart.scratch import store
+from ordermart.scratch import scratch_tables, store
 
 # A text is in no known language if none of them has this share of its n-grams.
 MIN_LANGUAGE_SCORE = 0.3
@@ -66,9 +66,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each reads what the one before wrote as Parquet."""
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with scratch_tables(spark) as keep:
+        for stage in earlier:
+            docs = keep(stage(spark, docs, sf_dir))
+        return store(last(spark, docs, sf_dir))
 
 
 def _beside_text(docs: DataFrame) -> DataFrame:
