@@ -126,6 +126,7 @@ class BatchTable:
         return paths
 
     def _write(self, rows: DataFrame, part: _Part, size: int = 0) -> None:
+        """Rows of a known ``size`` in bytes are gathered into few files, or into buckets."""
         marked = rows.withColumn(_BATCH, F.lit(part.last).cast("bigint"))
         count = min(1 << (size // BUCKET_BYTES).bit_length(), MAX_BUCKETS)
         if self.keys and count > 1:
@@ -133,7 +134,7 @@ class BatchTable:
             divided = marked.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
             writer = divided.write.partitionBy(_BUCKET).option("partitionOverwriteMode", "static")
         else:
-            writer = marked.write
+            writer = (marked.hint("rebalance") if size else marked).write
         writer.parquet(self._path(part), mode="overwrite")
         self._own_parts.add(part)
 
