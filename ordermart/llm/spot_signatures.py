@@ -67,6 +67,21 @@ class SpotSigs:
 
         return bind(bind(_words(text), of_words), as_set)
 
+    def compare(self, rows: DataFrame, others: Sequence[str], threshold: float = 0.8) -> DataFrame:
+        """Fingerprint each row's ``text`` and compare it with other text columns of the same row.
+
+        Adds ``signatures``, and for each column ``x`` of ``others`` both ``x_signatures`` and
+        ``near_x``, their ``pruned_jaccard``. Rows are handled one by one, so repeated rows agree,
+        other columns stay, and an empty table gives no rows.
+        """
+        theirs = {f"{name}_signatures": self.signatures(name) for name in others}
+        likeness = {
+            f"near_{name}": pruned_jaccard("signatures", f"{name}_signatures", threshold)
+            for name in others
+        }
+        signed = rows.withColumns({"signatures": self.signatures("text"), **theirs})
+        return signed.withColumns(likeness)
+
     def classes(self, docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         """Each ``doc_id`` with its ``class_id``: the smallest id that alike documents lead to.
 

@@ -46,11 +46,9 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, length, distanc
     pairs = [(text, edited(rng, text, 5)[: rng.randrange(2 * len(text))]) for text in texts]
     pairs += [("b c d e f", "b c d e g"), ("The Cat, sat!", "the cat sat")]
     pairs += [("of", "to"), (None, "")]
-    spot_sigs = SpotSigs(ANCHORS, length, distance)
-    signed = small_frame(spark, pairs, "one string, other string").select(
-        *(spot_sigs.signatures(side).alias(side) for side in ("one", "other"))
-    )
-    result = signed.select(pruned_jaccard("one", "other", threshold), *map(digest, signed.columns))
+    rows = with_clutter(small_frame(spark, pairs, "text string, other string"), "signatures")
+    compared = SpotSigs(ANCHORS, length, distance).compare(rows, ["other"], threshold)
+    result = compared.select("near_other", digest("signatures"), digest("other_signatures"))
     assert not runs_python(result)
     for pair, (likeness, *digests) in zip(pairs, result.collect(), strict=True):
         exact = jaccard(*(signatures(text, length, distance) for text in pair))
