@@ -19,6 +19,9 @@ from ordermart.operators.joins import splittable_join
 from ordermart.scratch import cut_lineage, scratch_tables
 from ordermart.session import shuffle_partitions
 
+# A probe is a shuffled row, which costs about as much as verifying this many items.
+ITEMS_PER_KEY = 32
+
 MIN_SEGMENT_BITS = 8
 MAX_SEGMENT_BITS = 40
 
@@ -76,8 +79,8 @@ def nearest_codes(queries: DataFrame, items: DataFrame, k: int = 10) -> DataFram
 
 
 def segment_widths(bits: int, items: int) -> list[int]:
-    """Cut a code into even segments of about log2(items) bits, so that a key has about one item."""
-    ideal = max(math.log2(items or 1), MIN_SEGMENT_BITS)
+    """Cut a code into even segments, so wide that a key has about ``ITEMS_PER_KEY`` items."""
+    ideal = math.log2(max(items / ITEMS_PER_KEY, 2**MIN_SEGMENT_BITS))
     count = max(round(bits / ideal), math.ceil(bits / MAX_SEGMENT_BITS))
     return [(bits + place) // count for place in range(count)]
 
@@ -123,14 +126,17 @@ def _probes(queries: DataFrame, widths: Sequence[int], radius: int) -> DataFrame
 
 
 def _verified(probes: DataFrame, index: DataFrame, segments: int, radius: int) -> DataFrame:
-    """The items within a query's bound that no earlier radius or segment has shown."""
+    """The items within a query's bound that no earlier radius or segment has shown.
+
+    Spark takes the probes to be as few as the queries; the hint keeps it from broadcasting them.
+    """
     errors = [
         F.bit_count(F.col("query")[place].bitwiseXOR(F.col("item")[place]))
         for place in range(segments)
     ]
     steps = F.array(*(segments * error + place for place, error in enumerate(errors)))
     return (
-        splittable_join(probes, index, ["segment", "key"])
+        splittable_join(probes.hint("merge"), index, ["segment", "key"])
         .withColumn("distance", sum(errors))
         .where(F.col("distance") <= F.col("bound"))
         .where(F.array_min(steps) == segments * radius + F.col("segment"))

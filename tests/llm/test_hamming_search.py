@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from ordermart.llm import jobs
-from ordermart.llm.hamming_search import nearest_codes, segment_widths, sign_code
+from ordermart.llm.hamming_search import ITEMS_PER_KEY, nearest_codes, segment_widths, sign_code
 from ordermart.session import small_frame
 from tests.llm.corpora import stored_rows, with_clutter
 
@@ -67,6 +67,6 @@ def test_sign_codes(spark):
 
 
 def test_segments_widen_with_the_number_of_items():
-    assert segment_widths(64, 60_000) == [16] * 4
-    assert segment_widths(64, 3_000_000) == [21, 21, 22]
+    assert segment_widths(64, ITEMS_PER_KEY * 60_000) == [16] * 4
+    assert segment_widths(64, ITEMS_PER_KEY * 3_000_000) == [21, 21, 22]
     assert segment_widths(64, 10**15) == [32, 32]
