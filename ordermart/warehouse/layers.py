@@ -53,6 +53,7 @@ class Warehouse:
         self.root = self._absolute(root)
         self.layers = layers
         self._namespaces: set[str] = set()
+        self._last_seen: dict[tuple[str, str], Definition] = {}
 
     @classmethod
     @contextmanager
@@ -66,13 +67,10 @@ class Warehouse:
         names = json.loads(read_small_file(spark, remembered)) if exists(spark, remembered) else {}
         given = {layer: name for layer, name in layer_names.items() if (name or "").strip()}
         warehouse = cls(spark, root, Layers.named(**names | given))
-        restored_views = warehouse._restore()
+        warehouse._restore()
         try:
             yield warehouse
         finally:
-            for namespace, name in restored_views:
-                if not spark.catalog.tableExists(quote_name(namespace, name)):
-                    save_definition(spark, warehouse._folder(namespace, name), None)
             warehouse.keep_definitions()
 
     @classmethod
@@ -130,19 +128,24 @@ class Warehouse:
         return identifier
 
     def keep_definitions(self) -> None:
-        """Write down the layers' names, and all descriptions and views that the catalog holds."""
+        """Write down the layers' names, and the descriptions and views that the catalog holds.
+
+        Only what has changed in this catalog is written, so other processes' changes stay.
+        """
         remembered, names = f"{self.root}/{_LAYERS_FILE}", json.dumps(asdict(self.layers))
         if not exists(self.spark, remembered) or read_small_file(self.spark, remembered) != names:
             write_small_file(self.spark, remembered, names)
-        for namespace, name in self.contents():
-            folder = self._folder(namespace, name)
+        before, self._last_seen = self._last_seen, self._in_catalog()
+        for key in before | self._last_seen:
+            shown, folder = self._last_seen.get(key), self._folder(*key)
+            if shown == before.get(key):
+                continue
             kept = load_definition(self.spark, folder)
-            shown = Definition.in_catalog(self.spark, quote_name(namespace, name))
-            if kept and kept.location:
+            if not (kept and kept.location):
+                save_definition(self.spark, folder, shown if shown and shown.query else None)
+            elif shown:
                 described = replace(kept, description=shown.description, columns=shown.columns)
                 save_definition(self.spark, folder, described)
-            elif shown.query:
-                save_definition(self.spark, folder, shown)
 
     def contents(self) -> list[tuple[str, str]]:
         """The namespace and name of each table and view that the catalog holds in the layers."""
@@ -154,8 +157,11 @@ class Warehouse:
             if not table.isTemporary
         ]
 
-    def _restore(self) -> list[tuple[str, str]]:
-        """Register what the catalog lacks, and return the namespace and name of each view."""
+    def _in_catalog(self) -> dict[tuple[str, str], Definition]:
+        return {key: Definition.in_catalog(self.spark, quote_name(*key)) for key in self.contents()}
+
+    def _restore(self) -> None:
+        """Register what the catalog lacks."""
         views = {}
         for namespace in astuple(self.layers):
             self._create_namespace(namespace)
@@ -173,7 +179,7 @@ class Warehouse:
             waiting = {key: view for key, view in waiting.items() if key not in created}
         for key in waiting:
             log.warning("the view %s.%s reads something that is no longer there", *key)
-        return [key for key in views if key not in waiting]
+        self._last_seen = self._in_catalog()
 
     def _try_view(self, namespace: str, name: str, view: Definition) -> bool:
         catalog, identifier = self.spark.catalog, quote_name(namespace, name)

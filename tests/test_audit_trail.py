@@ -8,6 +8,7 @@ from datetime import date
 
 import pytest
 
+from ordermart.duckdb_sql import self_contained
 from ordermart.models import Models
 from ordermart.models.archive import ExportArchive
 from ordermart.models.registry import STAR_SCHEMA
@@ -16,8 +17,8 @@ from ordermart.plans.history import CheckHistory
 from ordermart.plans.release import Publisher
 from ordermart.quality.checks import expression_is_true, not_null
 from ordermart.session import small_frame
-from tests.comparison import sql_rows
-from tests.odd_marketplace import EXPORT_SHARES
+from ordermart.sources.schemas import ARCHIVED_IN, RAW_SCHEMAS
+from tests.comparison import connect, sql_rows
 from tests.rows import bag, item, models_of, order
 
 
@@ -63,16 +64,50 @@ def test_every_kind_of_trend(spark, warehouse):
     ]
 
 
+def audits_by_sql(data_dir: str) -> dict[date, tuple[dict, dict, tuple]]:
+    """For each archived export: every check's failures, every model's rows, the fact's totals."""
+    days = " UNION ".join(f"SELECT export_date FROM {archive}" for archive in ARCHIVED_IN)
+    audits = {}
+    with connect(data_dir) as connection:
+
+        def rows(sql: str) -> list[tuple]:
+            return connection.sql(self_contained(sql)).fetchall()
+
+        for (export_date,) in sorted(rows(days)):
+            for archive, tables in ARCHIVED_IN.items():
+                for table in tables:
+                    own = f"source_table = '{table}'" if len(tables) > 1 else "true"
+                    connection.execute(
+                        f"CREATE OR REPLACE VIEW {table} AS "
+                        f"SELECT {', '.join(RAW_SCHEMAS[table].names)} FROM {archive} "
+                        f"WHERE export_date = '{export_date}' AND {own}"
+                    )
+            failures = {row[:3]: row[3] for row in rows("SELECT * FROM check_suite")}
+            models = {model for model, _, _ in failures}
+            sizes = {model: rows(f"SELECT count(*) FROM {model}")[0][0] for model in models}
+            [totals] = rows("SELECT count(*), coalesce(sum(total_amount), 0) FROM fact_sales")
+            audits[export_date] = failures, sizes, totals
+    return audits
+
+
 def test_the_trend_has_every_check_of_every_export(spark, odd_dir):
-    trend = jobs.check_failure_trend(spark, odd_dir)
-    assert bag(trend, "export_date") == {(export_date,): 74 for export_date in EXPORT_SHARES}
-    missing_prices = """
-        SELECT export_date, count(*), count(*) - count(price)
-        FROM export_order_items JOIN export_orders USING (export_date, order_id) GROUP BY ALL
-    """
-    prices = trend.where("model = 'fact_sales' and column_name = 'price' and kind = 'not_null'")
-    counted = bag(prices, "export_date", "row_count", "failures")
-    assert counted == Counter(sql_rows(missing_prices, odd_dir))
+    assert sorted(row[:6] for row in jobs.check_failure_trend(spark, odd_dir).collect()) == sorted(
+        (export_date, *check, sizes[check[0]], count)
+        for export_date, (failures, sizes, _) in audits_by_sql(odd_dir).items()
+        for check, count in failures.items()
+    )
+
+
+def test_the_decisions_on_an_archive(spark, odd_dir):
+    audits, expected = audits_by_sql(odd_dir), []
+    shown = min(audits)
+    for export_date, (failures, sizes, _) in audits.items():
+        known_failures, known_sizes, _ = audits[shown]
+        new = sum(count > 0 and not known_failures[check] for check, count in failures.items())
+        shrunk = sum(10 * sizes[mart] < 9 * known_sizes[mart] for mart in STAR_SCHEMA)
+        decision, shown = ("held", shown) if new or shrunk else ("published", export_date)
+        expected.append((export_date, decision, new, shrunk, shown, *audits[shown][2]))
+    assert sorted(jobs.audited_publish(spark, odd_dir).collect()) == expected
 
 
 def test_an_export_is_judged_against_the_last_one_published(spark, warehouse, monkeypatch):
