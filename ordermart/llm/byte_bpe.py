@@ -96,8 +96,8 @@ class Codec:
 class Tokenizer:
     """Applies one vocabulary to DataFrames.
 
-    Each row is handled whole and on its own, so repeated rows agree and other columns pass
-    through. An empty table gives no rows.
+    Each row is handled on its own and whole, however long, so repeated rows agree. Other columns
+    stay, unless they bear the name of an added one. An empty table gives no rows.
     """
 
     ranks: Broadcast
@@ -108,7 +108,7 @@ class Tokenizer:
         return cls(spark.sparkContext.broadcast(read_ranks(rank_file)))
 
     def encode(self, docs: DataFrame, *, packed: bool = False, decoded: bool = False) -> DataFrame:
-        """Add ``n_tokens`` and ``token_ids``. A null text has no tokens.
+        """Add ``n_tokens`` and ``token_ids``. A null or empty text has no tokens.
 
         The ids are an array, or if ``packed`` little-endian unsigned 32-bit integers in one binary
         value. ``decoded`` adds the column of ``decode`` in the same pass.

@@ -64,9 +64,10 @@ class LanguageModel:
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and ``score``, the share of the text's n-grams that the language has.
 
-        Only the text counts, all of it, so repeated rows agree. Ties go to the language with the
-        most training text. A text that is null or has no letter is ``und`` with score 0, as is
-        every text if the model has learned no language. An empty corpus gives no rows.
+        Only the text counts, all of it however long, so repeated rows agree. Ties go to the
+        language with the most training text. A text that is null, empty or without a letter is
+        ``und`` with score 0, as is every text if the model has learned no language. Other columns
+        stay, unless they bear one of the two names. An empty corpus gives no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self.slots)
         names, rates = [*self.languages, UNDETERMINED], self.false_positive_rates

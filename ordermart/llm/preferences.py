@@ -77,8 +77,8 @@ def format_preferences(
 
     Turns are compared by place, role and text, so the sides may number them differently. They
     sort by ``turn``, null last, then by role and text. A null role is ``unknown``, a null text
-    is empty, and repeated rows count once. Turns without an id form one conversation. Other
-    columns are ignored, and empty tables give no rows.
+    is empty, and repeated rows count once. Turns without an id form one conversation. Texts of
+    any length are rendered whole. Other columns are ignored, and empty tables give no rows.
 
     ``part`` is 0, except that a conversation of more than ``MAX_GROUP_ROWS`` turns continues in
     further rows. Each describes its own turns; joined in order, they give the whole texts.

@@ -40,8 +40,9 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     kinds may. An ``assign`` span covers the value, not its name. Of the ``random`` spans, about
     ``false_discovery_rate`` at most are ordinary text, as far as ``randomness`` models it.
 
-    A null or empty text has no spans. Every row is scanned whole and on its own, so repeated rows
-    get the same spans, and other columns do not matter. An empty corpus gives no rows.
+    A null or empty text has no spans. A text of any length is scanned whole, and repeated rows get
+    the same spans. Other columns stay, except one called ``secrets``.
+    An empty corpus gives no rows.
     """
     if not 0 < false_discovery_rate < 1:
         raise ValueError("false_discovery_rate must lie between 0 and 1")

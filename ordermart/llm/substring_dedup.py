@@ -45,9 +45,10 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_B
     result ``text`` lacks those words and the white space after them, ``n_words`` and ``n_removed``
     count the words, and ``removed`` lists the (start, end) ranges of words, end exclusive.
 
-    Every row comes back, with its other columns. A null text stays null and has no words. Rows
-    without an id come last, and rows that share an id count in the order in which they are read,
-    so only one of several repeated rows keeps its text. An empty corpus gives no rows.
+    Every row comes back, with those of its other columns that have none of these names. A null
+    text stays null, one shorter than a window stays whole, and a very long one is a block of its
+    own. Rows without an id come last, and rows that share an id count in the order in which they
+    are read, so only one of several repeated rows keeps its text. An empty corpus gives no rows.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

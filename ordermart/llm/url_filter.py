@@ -75,9 +75,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     before patterns, then longer rules before shorter ones, then blocking before allowing. A URL
     that no rule fits is allowed, with a null rule.
 
-    Every row comes back once, with its other columns; equal URLs are judged once. Rules that
-    hold a null, are empty or are of an unknown kind or verdict are ignored. Either table may be
-    empty.
+    Every row comes back once, with those of its other columns that have none of these names.
+    URLs of any length are judged whole, and equal ones once. Rules that hold a null, are empty or
+    are of an unknown kind or verdict are ignored. Either table may be empty.
     """
     host, path, query = (F.regexp_extract(or_empty("url"), _URL_PARTS, part) for part in (1, 2, 3))
     parsed = pages.drop("rule", "rule_kind", "verdict").withColumns(

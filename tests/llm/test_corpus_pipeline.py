@@ -77,3 +77,21 @@ def test_every_mixed_row_is_encoded(tables):
 def test_an_empty_corpus(spark, tmp_path):
     corpus(spark, [], FIELDS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("language_id", {3: 2, 4: 1, None: 1}),
+        ("simhash_near_dedup", {1: 1, 3: 1, 4: 1}),
+        ("secret_scan", {1: 1, 2: 1, 3: 2, 4: 1, None: 1}),
+        ("source_mix", {3: 1, 4: 1, None: 1}),
+        ("byte_bpe", {1: 1, 2: 1, 3: 2, 4: 1, None: 1}),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, name, expected):
+    texts = [(1, None), (2, ""), (3, "word for word"), (3, "word for word")]
+    texts += [(None, "word for word"), (4, "one more word for the road " * 40_000)]
+    docs = corpus(spark, [(*row, row[0] and "en", None, None) for row in texts], FIELDS)
+    cluttered = with_clutter(docs, "row", "document", "score", "secrets", "size", "decoded")
+    assert ids(dict(corpus_pipeline.STAGES)[name](spark, cluttered, "").collect()) == expected
