@@ -11,7 +11,8 @@ from ordermart.warehouse import Warehouse
 
 
 def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return publish_view(Warehouse.over_parquet(spark, data_dir, [STAGING_VIEWS[name].source]), name)
+    warehouse = Warehouse.over_parquet(spark, data_dir, [STAGING_VIEWS[name].source])
+    return spark.table(publish_view(warehouse, name))
 
 
 def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -28,14 +28,14 @@ def publish_raw(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
     return warehouse.raw(name).replace(_described(rows, descriptions), description)
 
 
-def publish_view(warehouse: Warehouse, name: str) -> None:
-    """Define a staging view over its raw table. It shows reloaded rows without a rebuild."""
+def publish_view(warehouse: Warehouse, name: str) -> str:
+    """Define a staging view and return its name. It shows reloaded rows without a rebuild."""
     view = STAGING_VIEWS[name]
     source = warehouse.raw(view.source)
     if not source.exists():
         raise LookupError(f"{name} needs {view.source}, which has not been loaded yet")
     query, columns = view.query(source.identifier), describe_columns(name, view.names)
-    warehouse.define_view(warehouse.layers.staging, name, query, view.description, columns)
+    return warehouse.define_view(warehouse.layers.staging, name, query, view.description, columns)
 
 
 def publish_mart(warehouse: Warehouse, name: str, models: Models) -> int:
