@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 
 from ordermart.functions.times import TIME_SHAPE
+from ordermart.warehouse.quoting import quote_text
 
 # The words that exporting tools write for a missing value. They match exactly, quoted or not.
 NULL_WORDS = (
@@ -87,7 +88,8 @@ def closes_field(line: Column) -> Column:
 
 def null_if_missing(field: Column, null_words: Sequence[str] = NULL_WORDS) -> Column:
     """Null for an empty field or a null word; any other text unchanged."""
-    return F.when(~field.isin("", *null_words), field)
+    missing = F.expr(f"array({', '.join(map(quote_text, ('', *null_words)))})")
+    return F.when(~F.array_contains(missing, field), field)
 
 
 def is_integer(value: Column) -> Column:

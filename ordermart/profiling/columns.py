@@ -28,7 +28,7 @@ def profile_columns(table_name: str, rows: DataFrame, *measures: str) -> DataFra
     """
 
     def profile(field: StructField) -> Column:
-        values = (_measure(name, field).alias(name) for name in measures)
+        values = (_measure(name, field) for name in measures)
         return F.struct(F.lit(field.name).alias("column_name"), *values)
 
     profiles = rows.agg(F.array(*map(profile, rows.schema)).alias("profiles"))
@@ -36,22 +36,17 @@ def profile_columns(table_name: str, rows: DataFrame, *measures: str) -> DataFra
 
 
 def _measure(name: str, field: StructField) -> Column:
-    value = F.col(quote_name(field.name))
+    value = quote_name(field.name)
+    if name == "distinct_estimate":
+        return F.hll_sketch_estimate(distinct_sketch(F.col(value))).alias(name)
     is_text = isinstance(field.dataType, StringType)
     is_number = isinstance(field.dataType, NumericType)
-    match name:
-        case "row_count":
-            return F.count("*")
-        case "null_count":
-            return F.count("*") - F.count(value)
-        case "distinct_estimate":
-            return F.hll_sketch_estimate(distinct_sketch(value))
-        case "min_value":
-            return (F.min(value) if is_number else F.lit(None)).cast("double")
-        case "max_value":
-            return (F.max(value) if is_number else F.lit(None)).cast("double")
-        case "max_length":
-            return F.max(F.length(value)) if is_text else F.lit(None).cast("int")
-        case "text_length":
-            return (F.zeroifnull(F.sum(F.length(value))) if is_text else F.lit(None)).cast("bigint")
-    raise ValueError(f"unknown measure: {name}")
+    sql, suits, result_type = {
+        "row_count": ("count(*)", True, "bigint"),
+        "null_count": (f"count(*) - count({value})", True, "bigint"),
+        "min_value": (f"min({value})", is_number, "double"),
+        "max_value": (f"max({value})", is_number, "double"),
+        "max_length": (f"max(length({value}))", is_text, "int"),
+        "text_length": (f"zeroifnull(sum(length({value})))", is_text, "bigint"),
+    }[name]
+    return F.expr(f"CAST({sql if suits else 'NULL'} AS {result_type}) AS {name}")

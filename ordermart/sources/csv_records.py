@@ -40,7 +40,7 @@ def read_fields(spark: SparkSession, pattern: str, columns: list[str]) -> DataFr
     like_header = may_be_header & (_fields(text) == F.lit(columns))
     lines = _lines(spark, pattern).withColumn("like_header", like_header)
 
-    files, changed_header, lines_are_records = _survey(lines).first()
+    files, changed_header, lines_are_records = _overview(lines).first()
     if not files:
         raise ExportError(f"{pattern} has no header")
     if changed_header:
@@ -51,9 +51,8 @@ def read_fields(spark: SparkSession, pattern: str, columns: list[str]) -> DataFr
     split = records.select(record.alias("record"), csv_text.split_fields(record).alias("fields"))
     readable = (F.size("fields") == len(columns)) & csv_text.is_well_quoted(F.col("record"))
     fields = F.when(readable, F.col("fields")).otherwise(_fail("unreadable record: ", "record"))
-    return split.select(fields.alias("fields")).select(
-        [F.get("fields", index).alias(name) for index, name in enumerate(columns)]
-    )
+    each_field = (f"get(fields, {index})" for index in range(len(columns)))
+    return split.select(fields.alias("fields")).selectExpr(*each_field).toDF(*columns)
 
 
 def _lines(spark: SparkSession, pattern: str) -> DataFrame:
@@ -71,7 +70,7 @@ def _lines(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
-def _survey(lines: DataFrame) -> DataFrame:
+def _overview(lines: DataFrame) -> DataFrame:
     """The number of files, one with another header, and whether all other lines are records."""
     blocks = lines.where("filled").groupBy("file", "block").agg(
         F.min_by("like_header", "line").alias("headed"),
@@ -109,15 +108,14 @@ def _with_ends_open(steps: DataFrame, order: WindowSpec, open_at_start: Column)
 
 def _block_starts(lines: DataFrame) -> DataFrame:
     """For each block, whether it ``starts_open`` and whether it ``has_header``."""
-    matters = F.col("opens") | F.col("resets")
-    switches = lines.groupBy(
-        *_BLOCK, F.when(matters, F.col("line")).alias("switch"), "opens", "resets"
-    ).agg(F.bool_or("filled").alias("filled"))
-    in_block = Window.partitionBy("file", "block").orderBy("switch")
-    blocks = _with_ends_open(switches, in_block, F.lit(False)).groupBy(_BLOCK).agg(
-        F.max_by("ends_open", "switch").eqNullSafe(True).alias("opens"),
-        F.bool_or("resets").alias("resets"),
-        F.bool_or("filled").alias("filled"),
+    switch = F.when(F.col("opens") | F.col("resets"), F.struct("line", "opens", "resets"))
+    ends_open = F.aggregate(
+        F.sort_array(F.collect_list(switch)),
+        F.lit(False),
+        lambda is_open, line: (is_open & ~line["resets"]) != line["opens"],
+    )
+    blocks = lines.groupBy(_BLOCK).agg(
+        ends_open.alias("opens"), *(F.bool_or(name).alias(name) for name in ("resets", "filled"))
     )
 
     whole_file = Window.partitionBy("file")
