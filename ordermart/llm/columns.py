@@ -28,18 +28,6 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def document_key(*content: str) -> Column:
-    """What tells documents apart even if ids are null or repeat: the id and a hash of the content.
-
-    The key is never null, and sorts by id with null ids last.
-    """
-    return F.struct(
-        F.isnull("doc_id").alias("anonymous"),
-        F.col("doc_id").alias("doc_id"),
-        F.xxhash64(*content).alias("content"),
-    )
-
-
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, computing the value once however often and wherever ``use`` mentions it.
 

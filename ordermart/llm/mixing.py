@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.columns import NOT_SPACE, SPACE, document_key, word_count
+from ordermart.llm.columns import NOT_SPACE, SPACE, word_count
+from ordermart.llm.documents import document_key, with_row
 from ordermart.operators.joins import splittable_join
 from ordermart.operators.ordered import scan_in_order
 from ordermart.scratch import store
@@ -63,10 +64,7 @@ class Mix:
         passes = self.pieces.groupBy("document", "epoch").agg(
             F.sum("length").alias("taken"), F.min(F.struct("slot", "offset")).alias("place")
         )
-        packed = docs.select(_document().alias("document"), F.struct("*").alias("row"))
-        taken = packed.dropDuplicates(["document"]).join(
-            passes.join(self.sizes, "document"), "document"
-        )
+        taken = with_row(passes.join(self.sizes, "document"), docs, _document())
         words = F.split("row.text", f"(?<={NOT_SPACE})(?={SPACE})")
         beginning = F.array_join(F.slice(words, 1, F.col("taken").cast("int")), "")
         text = F.when(F.col("taken") < F.col("size"), beginning).otherwise(F.col("row.text"))

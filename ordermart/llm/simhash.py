@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.batches import Compute, as_bytes, lengths, slices, with_computed
 from ordermart.llm.classes import with_first_of_class
-from ordermart.llm.columns import document_key
+from ordermart.llm.documents import document_key, with_row
 from ordermart.llm.golay import LEFT, MAX_DISTANCE, RIGHT, GolayCode
 from ordermart.operators.joins import splittable_join
 from ordermart.scratch import store
@@ -76,9 +76,7 @@ def drop_near_duplicates(
     """Exactly one row of each of the ``near_duplicate_groups``: one with the smallest id."""
     grouped = _grouped(docs, shingle_words, max_distance)
     firsts = grouped.where(F.col("document") == F.col("first")).select("document")
-    packed = docs.select(document_key("text").alias("document"), F.struct("*").alias("row"))
-    kept = splittable_join(packed, firsts, "document", "left_semi")
-    return kept.dropDuplicates(["document"]).select("row.*")
+    return with_row(firsts.distinct(), docs, document_key("text")).select("row.*")
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.classes import with_component, with_first_of_class
-from ordermart.llm.columns import bind, document_key, or_empty
+from ordermart.llm.columns import bind, or_empty
+from ordermart.llm.documents import document_key
 from ordermart.operators.joins import splittable_join
 from ordermart.scratch import store
 
