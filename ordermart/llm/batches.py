@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-# The working arrays of an operator are some tens of times as large as its input.
-SLICE_LENGTH = 1 << 20
+# The working arrays of an operator can be a hundred times as large as its input.
+SLICE_LENGTH = 1 << 18
 
 Compute = Callable[[pa.Array], Sequence[pa.Array]]
 
