@@ -1,7 +1,8 @@
 """From raw documents to token ids: identify languages, deduplicate, redact, mix and encode.
 
-Every stage takes (spark, docs, sf_dir). All but the last return the columns of ``docs``. The
-docstrings of the operators say what becomes of nulls, repeated rows and empty tables.
+Every stage takes (spark, docs, sf_dir). All but the last return the columns of ``docs``, extra
+ones included whatever their names. Texts of any length are handled whole, and an empty corpus
+gives no rows.
 """
 
 from __future__ import annotations
@@ -22,33 +23,44 @@ MIN_LANGUAGE_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the labelled languages, and fill in missing labels.
 
-    Null texts and texts without letters go. A corpus without any label is left as it is.
+    Null texts and texts without letters go; repeated rows stay or go together. A corpus without
+    any label is left as it is.
     """
     model = learn_languages(docs)
     if not model.languages:
         return docs
     known = model.identify(_beside_text(docs)).where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    return _unpacked(known, "lang", F.coalesce("row.lang", "lang_pred"))
+    return _unpacked(known, text=F.col("text"), lang=F.coalesce("row.lang", "lang_pred"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the smallest id."""
+    """Of each group of copies and near copies, keep the document with the smallest id.
+
+    Null and blank texts form one group. One of several repeated rows stays, and a null id loses.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential by a marker. No document goes."""
+    """Replace every credential by a marker. No row goes, and a null text stays null."""
     scanned = find_secrets(_beside_text(docs))
-    return _recounted(_unpacked(scanned, "text", redacted("text", F.col("secrets"))))
+    return _recounted(_unpacked(scanned, text=redacted("text", F.col("secrets"))))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its weight, and interleave them."""
+    """Repeat or leave out documents until each source has its weight, and interleave them.
+
+    Null is a source of its own. Repeated rows count as one document, and texts without words go.
+    """
     return _recounted(default_mix(docs).apply(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``; ``round_trips`` says that they decode to it."""
+    """Replace each text by its ``token_ids``; ``round_trips`` says that they decode to it.
+
+    Every row comes back, a null text without tokens. Columns named like the added ones, or
+    ``decoded``, give way.
+    """
     encoded = default_tokenizer(spark).encode(docs, decoded=True)
     original = F.coalesce("text", F.lit("")).cast("binary")
     return encoded.withColumn("round_trips", F.col("decoded") == original).drop("text", "decoded")
@@ -74,12 +86,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _beside_text(docs: DataFrame) -> DataFrame:
-    """Pack each row away, so that the columns which an operator adds replace none of its own."""
-    return docs.select(F.struct("*").alias("row"), "text")
+    """Pack the other columns away, so that those which an operator adds replace none of them."""
+    return docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), "text")
 
 
-def _unpacked(packed: DataFrame, column: str, value: Column) -> DataFrame:
-    return packed.select(F.col("row").withField(column, value).alias("row")).select("row.*")
+def _unpacked(packed: DataFrame, **columns: Column) -> DataFrame:
+    row = F.col("row")
+    for name, value in columns.items():
+        row = row.withField(name, value)
+    return packed.select(row.alias("row")).select("row.*")
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
