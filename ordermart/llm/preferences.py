@@ -64,10 +64,14 @@ class ChatTemplate:
         return F.concat(turn["text"], F.lit(self.closing))
 
 
-def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()
-) -> DataFrame:
-    """One training example per ``conv_id``, from two tables of (conv_id, turn, role, text).
+def as_sides(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The turns of two tables in one, each with its ``side``."""
+    one, other = (rows.withColumn("side", F.lit(s)) for rows, s in zip((chosen, rejected), SIDES))
+    return one.unionByName(other, allowMissingColumns=True)
+
+
+def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """One training example per ``conv_id``, from rows of (conv_id, side, turn, role, text).
 
     Returns ``conv_id``, ``part``, ``shared_turns``, ``prompt``, the completions ``chosen`` and
     ``rejected``, and ``chosen_mask`` and ``rejected_mask``: the (start, end) spans of a completion
@@ -78,13 +82,13 @@ def format_preferences(
     Turns are compared by place, role and text, so the sides may number them differently. They
     sort by ``turn``, null last, then by role and text. A null role is ``unknown``, a null text
     is empty, and repeated rows count once. Turns without an id form one conversation. Texts of
-    any length are rendered whole. Other columns are ignored, and empty tables give no rows.
+    any length are rendered whole. Other columns are ignored, and so are rows whose side is neither
+    ``chosen`` nor ``rejected``. An empty table gives no rows.
 
     ``part`` is 0, except that a conversation of more than ``MAX_GROUP_ROWS`` turns continues in
     further rows. Each describes its own turns; joined in order, they give the whole texts.
     """
-    turns = _turns_of(chosen, "chosen").unionByName(_turns_of(rejected, "rejected"))
-    pairs = groups.by_group_size(turns, "conv_id", _pair_whole, _pair_in_parts)
+    pairs = groups.by_group_size(_packed(turns), "conv_id", _pair_whole, _pair_in_parts)
 
     shared = F.col("shared_turns")
     rests = {side: F.slice(side, shared + 1, F.size(side)) for side in SIDES}
@@ -108,7 +112,7 @@ def format_preferences(
     )
 
 
-def _turns_of(conversations: DataFrame, side: str) -> DataFrame:
+def _packed(turns: DataFrame) -> DataFrame:
     """Each turn as one struct that sorts into the order of the conversation."""
     turn = F.struct(
         F.isnull("turn").alias("unnumbered"),
@@ -116,7 +120,7 @@ def _turns_of(conversations: DataFrame, side: str) -> DataFrame:
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
         or_empty("text").alias("text"),
     )
-    return conversations.select("conv_id", F.lit(side).alias("side"), turn.alias("turn"))
+    return turns.where(F.col("side").isin(*SIDES)).select("conv_id", "side", turn.alias("turn"))
 
 
 def _pair_whole(turns: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from ordermart.llm.preferences import ChatTemplate, format_preferences
+from ordermart.llm.preferences import ChatTemplate, as_sides, format_preferences
 from ordermart.operators import groups
 from ordermart.session import small_frame
 from tests.llm.corpora import with_clutter
@@ -39,7 +40,9 @@ def examples(spark):
     }
     sides = [turns(spark, {key: pair[side] for key, pair in pairs.items()}) for side in (0, 1)]
     cluttered = [with_clutter(side, "side", "part", "prompt", "chosen") for side in sides]
-    return {row.conv_id: row for row in format_preferences(*cluttered, TEMPLATE).collect()}
+    strays = cluttered[0].withColumn("side", F.lit(None))
+    formatted = format_preferences(as_sides(*cluttered).union(strays), TEMPLATE)
+    return {row.conv_id: row for row in formatted.collect()}
 
 
 def test_the_prompt_ends_at_the_first_difference(examples):
@@ -72,11 +75,11 @@ def test_nulls_ties_and_long_turns(examples):
 def test_a_huge_conversation_continues_in_further_rows(spark, monkeypatch):
     chosen = [(n, ("user", "assistant")[n % 2], f"t{n}") for n in range(35)]
     rejected = [(n, role, "other" if n == 13 else text) for n, role, text in chosen[:31]]
-    sides = turns(spark, {1: chosen, 2: ASKED}), turns(spark, {1: rejected, 2: ASKED})
-    whole = format_preferences(*sides).where("conv_id = 1").first()
+    sides = as_sides(turns(spark, {1: chosen, 2: ASKED}), turns(spark, {1: rejected, 2: ASKED}))
+    whole = format_preferences(sides).where("conv_id = 1").first()
 
     monkeypatch.setattr(groups, "MAX_GROUP_ROWS", 10)
-    *parts, short = format_preferences(*sides).orderBy("conv_id", "part").collect()
+    *parts, short = format_preferences(sides).orderBy("conv_id", "part").collect()
     assert ([part.shared_turns for part in parts], short.conv_id) == ([10, 3, 0, 0], 2)
     for column in ("prompt", "chosen", "rejected"):
         assert "".join(part[column] for part in parts) == whole[column]
@@ -84,4 +87,4 @@ def test_a_huge_conversation_continues_in_further_rows(spark, monkeypatch):
 
 
 def test_empty_tables(spark):
-    assert format_preferences(turns(spark, {}), turns(spark, {})).collect() == []
+    assert format_preferences(as_sides(turns(spark, {}), turns(spark, {}))).collect() == []
