@@ -193,6 +193,22 @@ def test_an_order_delivered_on_the_day_of_its_purchase_is_never_open(run):
     assert_rows(result, *((march(day), None, 1, int(day == 3)) for day in (2, 3, 5, 6)))
 
 
+def test_an_order_counts_once_on_each_of_its_routes(run):
+    orders = [
+        placed("late", "2018-03-01", "2018-03-06", "2018-03-05"),
+        placed("just in time", "2018-03-01", "2018-03-03", "2018-03-03"),
+        placed("open", "2018-03-01", None, "2018-03-03"),
+    ]
+    lines = [line(row["order_id"], 1) for row in orders] * 2 + [line("late", 1, seller_id="s9")]
+    result = run(
+        reports.delivery_by_route,
+        raw_orders=orders * 2,
+        raw_order_items=lines,
+        raw_sellers=[{"seller_id": "s1", "seller_state": "AA"}],
+    )
+    assert_rows(result, ("AA", None, 2, 1, 0.5, 3.5, 3.5), (None, None, 1, 1, 1.0, 5.0, 5.0))
+
+
 def test_a_payment_is_split_by_the_positive_lines_of_its_order(run):
     result = run(
         reports.payments_by_category,
