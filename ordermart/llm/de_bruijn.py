@@ -48,16 +48,20 @@ class Graph:
     k: int
     buckets: int
 
-    def junctions(self, blocks: DataFrame) -> DataFrame:
-        """For each ``block`` of texts, the packed junction ``edges`` that its walks pass."""
+    def junctions(self, blocks: DataFrame, partitions: int) -> DataFrame:
+        """For each ``block`` of texts, the packed junction ``edges`` that its walks pass.
+
+        The buckets are of equal size, so they are dealt to the ``partitions`` in turn, not by hash.
+        """
 
         def send(block: tuple, docs: pa.Table) -> pa.Table:
             edges, contexts, _ = self._walks(as_bytes(docs["text"]))
             return _parcels(block[0].as_py(), *_merge_contexts(edges, contexts))
 
         by_block = blocks.select("block", "text").groupBy("block")
-        parcels = by_block.applyInArrow(send, "bucket long, block long, edges binary")
-        return parcels.groupBy("bucket").applyInArrow(_answer, "block long, edges binary")
+        parcels = by_block.applyInArrow(send, "bucket int, block long, edges binary")
+        dealt = parcels.repartitionById(partitions, "bucket")
+        return dealt.groupBy("bucket").applyInArrow(_answer, "block long, edges binary")
 
     def paths(self, blocks: DataFrame, junctions: DataFrame) -> DataFrame:
         """Cut all walks into nonbranching paths: (block, row, doc_id, start, end, path).
@@ -128,14 +132,13 @@ def _parcels(block: int, edges: np.ndarray, contexts: np.ndarray) -> pa.Table:
     packed = np.empty(len(edges), PACKED_EDGE)
     packed["key"], packed["context_low"] = edges, contexts
     packed["context_high"] = contexts >> _HALF
-    buckets = (edges >> _HALF).astype(np.int64)
+    buckets = (edges >> _HALF).astype(np.int32)
     firsts = _run_starts(buckets)
-    parcels = [packed[start:end].tobytes() for start, end in pairwise([*firsts, len(edges)])]
     return pa.table(
         {
             "bucket": buckets[firsts],
             "block": np.full(len(firsts), block, np.int64),
-            "edges": pa.array(parcels, pa.binary()),
+            "edges": _as_binary(packed, firsts),
         }
     )
 
@@ -152,8 +155,7 @@ def _answer(bucket: tuple, parcels: pa.Table) -> pa.Table:
     sizes = [len(content) // PACKED_EDGE.itemsize for content in contents]
     blocks, forks = np.repeat(parcels["block"].to_numpy(), sizes)[is_fork], edges[is_fork]
     firsts = _run_starts(blocks)
-    answers = [forks[start:end].tobytes() for start, end in pairwise([*firsts, len(forks)])]
-    return pa.table({"block": blocks[firsts], "edges": pa.array(answers, pa.binary())})
+    return pa.table({"block": blocks[firsts], "edges": _as_binary(forks, firsts)})
 
 
 def _merge_known_repeats(
@@ -180,5 +182,12 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def _as_binary(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of each run of values, without copying them."""
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
 def _is_among(values: np.ndarray, members: np.ndarray) -> np.ndarray:
     return pc.is_in(values, pa.array(members)).to_numpy(zero_copy_only=False)

@@ -55,10 +55,10 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_B
     added = StructType.fromDDL(RESULT_FIELDS)
     blocks = store_bucketed(_in_blocks(docs, added.names, block_bytes), "block")
     total_bytes = blocks.agg(F.sum("bytes")).first()[0] or 0
-    buckets = max(math.ceil(2 * total_bytes / block_bytes), shuffle_partitions(docs.sparkSession))
+    partitions = shuffle_partitions(docs.sparkSession)
 
-    graph = Graph(window, buckets)
-    paths = store(graph.paths(blocks, store(graph.junctions(blocks))))
+    graph = Graph(window, buckets=max(math.ceil(2 * total_bytes / block_bytes), partitions))
+    paths = store(graph.paths(blocks, store(graph.junctions(blocks, partitions))))
     return _take_out(blocks, _later_occurrences(paths), added)
 
 

@@ -59,7 +59,7 @@ def test_a_shared_passage_compacts_into_one_path_between_two_junctions(spark):
     docs = corpus(spark, [(1, "x a b c d e f y"), (2, "p a b c d e f q")])
     blocks = docs.withColumns({"block": F.col("doc_id"), "row": F.col("doc_id")})
     graph = Graph(k=2, buckets=3)
-    junctions = store(graph.junctions(blocks))
+    junctions = store(graph.junctions(blocks, partitions=2))
     paths = graph.paths(blocks, junctions).groupBy("path", "start", "end").count()
     shared = paths.where("count = 2").select("start", "end")
     assert sorted(shared.collect()) == [(1, 3), (2, 6), (5, 7)]
