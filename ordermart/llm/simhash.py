@@ -84,7 +84,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) ->
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys cover distances from 0 to {MAX_DISTANCE}")
     distinct = fingerprints.select("fingerprint").dropna().distinct()
-    spread = distinct.repartition(shuffle_partitions(distinct.sparkSession), "fingerprint")
+    # A fingerprint becomes some fifty rows, so Spark must not merge these small partitions.
+    partitions = shuffle_partitions(distinct.sparkSession)
+    spread = distinct.repartition(partitions, F.xxhash64("fingerprint"))
     keyed = spread.mapInArrow(_with_keys, "fingerprint long, key long, sides byte")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
