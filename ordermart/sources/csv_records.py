@@ -1,26 +1,49 @@
 """Read CSV files in many tasks, by one grammar whatever their size.
 
 Files are always read as lines, which Spark can split anywhere. A line starts either outside or
-inside a quoted field, and ``csv_text`` tells for both cases where it ends. If no line leaves a
-field open, lines are records. Otherwise a pass over the few lines that open or close a field
-tells every block how it begins. Blocks then put their own records together, and only the records
-that cross a border between blocks are joined afterwards. One parser takes all records apart.
+inside a quoted field, and ``csv_text`` tells for both cases where it ends. A first scan sums up
+each block. If no line leaves a field open, lines are records. Otherwise the summaries tell every
+block how it begins. Blocks then put their own records together, and only the records that cross a
+border between blocks are joined afterwards. One parser takes all records apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Iterator
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import csv_text
+from ordermart.session import small_frame
 
 _BLOCK = ["file", "block", "block_length"]
+_BLOCK_START = "file string, block long, block_length long, starts_open boolean, has_header boolean"
 
 
 class ExportError(ValueError):
     """An export cannot be loaded as it is."""
 
 
+class _Block(NamedTuple):
+    """The summary of a block. It ``opens`` and ``resets`` as if it were one long line.
+
+    ``headed`` says whether its first filled line is like the header, and is None without one.
+    ``special`` counts the lines that are like the header or leave a field open.
+    """
+
+    file: str
+    start: int
+    length: int
+    opens: bool
+    resets: bool
+    headed: bool | None
+    special: int
+
+
 def read_header(spark: SparkSession, pattern: str) -> list[str]:
     """The column names in the first line of the first file."""
     filled = _lines(spark, pattern).where("filled")
@@ -33,19 +56,24 @@ def read_header(spark: SparkSession, pattern: str) -> list[str]:
 def read_fields(spark: SparkSession, pattern: str, columns: list[str]) -> DataFrame:
     """The records of the files as text columns.
 
-    A file whose header is not ``columns`` raises at once, an unreadable record when it is read.
+    A file whose header is not ``columns``, or that ends inside quotes, raises at once. Any other
+    unreadable record raises when it is read.
     """
     text = F.col("text")
     may_be_header = text.startswith(columns[0]) | text.startswith('"')
     like_header = may_be_header & (_fields(text) == F.lit(columns))
-    lines = _lines(spark, pattern).withColumn("like_header", like_header)
+    lines = _lines(spark, pattern)
 
-    files, changed_header, lines_are_records = _overview(lines).first()
-    if not files:
+    files = _summaries(lines.withColumn("like_header", like_header))
+    headed = {blocks[0].file: first.headed for blocks in files if (first := _first_filled(blocks))}
+    if not headed:
         raise ExportError(f"{pattern} has no header")
-    if changed_header:
-        raise ExportError(f"{changed_header} does not have the header {columns}")
-    records = lines.where("filled and not like_header") if lines_are_records else _assembled(lines)
+    if changed := [file for file, has_header in headed.items() if not has_header]:
+        raise ExportError(f"{changed[0]} does not have the header {columns}")
+    if all(sum(block.special for block in blocks) <= 1 for blocks in files):
+        records = lines.where(F.col("filled") & ~like_header)
+    else:
+        records = _assembled(lines, files)
 
     record = _without_line_end(text)
     split = records.select(record.alias("record"), csv_text.split_fields(record).alias("fields"))
@@ -58,6 +86,7 @@ def read_fields(spark: SparkSession, pattern: str, columns: list[str]) -> DataFr
 def _lines(spark: SparkSession, pattern: str) -> DataFrame:
     """Each line with its place. One that ``resets`` ends the same way however it starts."""
     text = F.col("value")
+    opens = csv_text.opens_field(text)
     return spark.read.text(pattern, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -65,27 +94,50 @@ def _lines(spark: SparkSession, pattern: str) -> DataFrame:
         F.monotonically_increasing_id().alias("line"),
         text.alias("text"),
         (~text.isin("", "\r")).alias("filled"),
-        csv_text.opens_field(text).alias("opens"),
-        (csv_text.opens_field(text) != csv_text.closes_field(text)).alias("resets"),
+        opens.alias("opens"),
+        (opens != csv_text.closes_field(text)).alias("resets"),
     )
 
 
-def _overview(lines: DataFrame) -> DataFrame:
-    """The number of files, one with another header, and whether all other lines are records."""
-    blocks = lines.where("filled").groupBy("file", "block").agg(
-        F.min_by("like_header", "line").alias("headed"),
-        F.count_if(F.col("like_header") | F.col("opens")).alias("special"),
+def _summaries(lines: DataFrame) -> list[list[_Block]]:
+    """The blocks of each file, in order. There is one for each split that Spark has planned."""
+    switch = F.when(F.col("opens") | F.col("resets"), F.struct("line", "opens", "resets"))
+    opens = F.aggregate(
+        F.sort_array(F.collect_list(switch)),
+        F.lit(False),
+        lambda is_open, line: _ends_open(is_open, line["opens"], line["resets"]),
     )
-    files = blocks.groupBy("file").agg(
-        F.min_by("headed", "block").alias("headed"), F.sum("special").alias("special")
+    summaries = lines.groupBy(_BLOCK).agg(
+        opens,
+        F.bool_or("resets"),
+        F.expr("min_by(like_header, line) FILTER (WHERE filled)"),
+        F.expr("count_if(like_header OR opens)"),
     )
-    changed = F.min(F.when(~F.col("headed"), F.col("file")))
-    return files.agg(F.count("*"), changed, F.max("special") == 1)
+    blocks = sorted(map(_Block._make, summaries.collect()))
+    return [list(in_file) for _, in_file in groupby(blocks, attrgetter("file"))]
+
+
+def _first_filled(blocks: list[_Block]) -> _Block | None:
+    return next((block for block in blocks if block.headed is not None), None)
+
 
+def _starts(blocks: list[_Block]) -> Iterator[tuple[str, int, int, bool, bool]]:
+    """The ``_BLOCK_START`` of each block of one file."""
+    with_header, is_open = _first_filled(blocks), False
+    for block in blocks:
+        yield block.file, block.start, block.length, is_open, block is with_header
+        is_open = (is_open and not block.resets) != block.opens
+    if is_open:
+        raise ExportError(f"a quote is never closed in {blocks[0].file}")
 
-def _assembled(lines: DataFrame) -> DataFrame:
+
+def _assembled(lines: DataFrame, files: list[list[_Block]]) -> DataFrame:
     """The ``text`` of every record but the headers."""
-    pieces = _record_pieces(lines)
+    starts = [start for blocks in files for start in _starts(blocks)]
+    pieces = _record_pieces(lines, small_frame(lines.sparkSession, starts, _BLOCK_START))
+    if not any(starts_open for *_, starts_open, _ in starts):
+        return pieces.select("text")
+
     complete = (F.col("piece") > 0) & ~F.col("ends_open")
     in_file = Window.partitionBy("file").orderBy("block", "piece")
     mended = (
@@ -97,62 +149,37 @@ def _assembled(lines: DataFrame) -> DataFrame:
     return pieces.where(complete).select("text").union(mended.select("text"))
 
 
-def _with_ends_open(steps: DataFrame, order: WindowSpec, open_at_start: Column) -> DataFrame:
-    """Follow lines, or whole blocks, in order. Since the last reset, each that ``opens`` flips."""
-    opened = F.col("opened")
-    before_reset = F.max(F.when(F.col("resets"), opened - F.col("opens").cast("int"))).over(order)
-    flips = opened - F.coalesce(before_reset, -open_at_start.cast("int"))
-    counted = steps.withColumn("opened", F.count_if("opens").over(order))
-    return counted.withColumn("ends_open", flips % 2 == 1)
-
-
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """For each block, whether it ``starts_open`` and whether it ``has_header``."""
-    switch = F.when(F.col("opens") | F.col("resets"), F.struct("line", "opens", "resets"))
-    ends_open = F.aggregate(
-        F.sort_array(F.collect_list(switch)),
-        F.lit(False),
-        lambda is_open, line: (is_open & ~line["resets"]) != line["opens"],
-    )
-    blocks = lines.groupBy(_BLOCK).agg(
-        ends_open.alias("opens"), *(F.bool_or(name).alias(name) for name in ("resets", "filled"))
-    )
-
-    whole_file = Window.partitionBy("file")
-    in_file = whole_file.orderBy("block")
-    stays_open = F.max_by("ends_open", "block").over(whole_file)
-    starts_open = F.when(stays_open, _fail("a quote is never closed in ", "file")).otherwise(
-        F.lag("ends_open", default=False).over(in_file)
-    )
-    has_header = F.col("filled") & (F.count_if("filled").over(in_file) == 1)
-    return _with_ends_open(blocks, in_file, F.lit(False)).select(
-        *_BLOCK, starts_open.alias("starts_open"), has_header.alias("has_header")
-    )
-
-
-def _record_pieces(lines: DataFrame) -> DataFrame:
+def _record_pieces(lines: DataFrame, starts: DataFrame) -> DataFrame:
     """Each block's lines, joined into records. Piece 0 continues a record of the block before.
 
-    Spark sizes blocks by the cores at hand. Should those change between the two scans, the blocks
-    do not match and the job fails, where an inner join would lose lines.
+    The join, the windows and the grouping share one shuffle. Spark sizes blocks by the cores at
+    hand. Should those change between the two scans, the blocks do not match and the job fails,
+    where an inner join would lose lines.
     """
-    recut = _fail("the scans cut different blocks from ", "file")
-    matched = lines.drop("like_header").join(_block_starts(lines), _BLOCK, "left")
-    matched = matched.withColumn("starts_open", F.coalesce("starts_open", recut))
-
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    continues = F.coalesce(F.lag("ends_open").over(in_block), "starts_open")
+    starts_open = F.coalesce("starts_open", _fail("the scans cut different blocks from ", "file"))
+    so_far = Window.partitionBy(_BLOCK).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+
+    # From the last reset on, each line that opens a field flips between outside and inside.
+    at_reset = F.max(F.when(F.col("resets"), F.col("opened"))).over(earlier)
+    flips = F.col("opened") - F.coalesce(at_reset, -starts_open.cast("int"))
+    ends_open = _ends_open(F.col("continues"), F.col("opens"), F.col("resets"))
     return (
-        _with_ends_open(matched, in_block, F.col("starts_open"))
-        .withColumn("continues", continues)
+        lines.join(starts, _BLOCK, "left")
+        .withColumn("opened", F.count_if("opens").over(earlier))
+        .withColumn("continues", flips % 2 == 1)
         .where("filled or continues")
-        .withColumn("piece", F.count_if(~F.col("continues")).over(in_block))
+        .withColumn("piece", F.count_if(~F.col("continues")).over(so_far))
         .where("not (has_header and piece = 1)")
-        .groupBy("file", "block", "piece")
-        .agg(_joined_text("line"), F.max_by("ends_open", "line").alias("ends_open"))
+        .groupBy(*_BLOCK, "piece")
+        .agg(_joined_text("line"), F.max_by(ends_open, "line").alias("ends_open"))
     )
 
 
+def _ends_open(starts_open: Column, opens: Column, resets: Column) -> Column:
+    return (starts_open & ~resets) != opens
+
+
 def _joined_text(order: str) -> Column:
     """Aggregate: the lines of one record, in order."""
     parts = F.sort_array(F.collect_list(F.struct(order, "text")))

@@ -18,7 +18,16 @@ from tests.rows import bag
 
 BLOCK_SIZE = "spark.sql.files.maxPartitionBytes"
 SCHEMA = "id bigint, zip string, note string"
-BADLY_QUOTED = ['1,"a"x,b', '1,"a,b', '1,"a\nb"x,c']
+COMPLAINTS = {
+    "1,a": "unreadable record",
+    "1,a,b,c": "unreadable record",
+    "one,a,b": "id is no bigint",
+    "1.5,a,b": "id is no bigint",
+    '1,"a"x,b': "unreadable record",
+    '1,"a,b': "a quote is never closed",
+    '1,"a\nb"x,c': "a quote is never closed",
+    "   ": "unreadable record",
+}
 SELLERS = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
 
 
@@ -92,13 +101,31 @@ def test_a_changed_header_is_refused(read, header):
         read(f"{header}\n")
 
 
-@pytest.mark.parametrize("record", ["1,a", "1,a,b,c", "one,a,b", "1.5,a,b", *BADLY_QUOTED, "   "])
+@pytest.mark.parametrize("record", COMPLAINTS)
 @pytest.mark.parametrize("sound", ["2,a,b", '2,a,"b\nc"'])
 def test_an_unreadable_record_fails_the_load(read, record, sound):
-    with pytest.raises(Exception, match="FAILED_READ_FILE|USER_RAISED_EXCEPTION"):
+    with pytest.raises(Exception, match=COMPLAINTS[record]):
         read(f"id,zip,note\n{sound}\n{record}\n").collect()
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_records_of_several_lines_take_one_further_scan_and_one_shuffle(read, spark, capsys):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        loaded = read("id,zip,note\n" + '1,a,"x\ny\nz"\n' * 99)
+        loaded.explain()
+        assert bag(loaded) == {(1, "a", "x\ny\nz"): 99}
+    plan = capsys.readouterr().out
+    above_scan, *scans = plan.split("FileScan text")
+    assert len(scans) == 1 and above_scan.count("Exchange") == 1
+
+
+def test_blocks_that_change_between_the_scans_fail_the_load(read, spark):
+    loaded = read("id,zip,note\n" + '1,a,"x\ny"\n' * 99)
+    spark.conf.set(BLOCK_SIZE, 300)
+    with pytest.raises(Exception, match="the scans cut different blocks"):
+        loaded.collect()
+
+
 def test_types_are_inferred_from_all_rows(read):
     loaded = read("whole,gaps,mixed,a.b,void\n1,1,1,x,\n2,NA,2.5e1,2,\n", schema=None)
     assert [kind for _, kind in loaded.dtypes] == ["bigint", "double", "double", "string", "double"]
@@ -166,6 +193,22 @@ def test_one_changed_header_keeps_every_export_from_being_loaded(warehouse, tmp_
     assert not warehouse.raw("raw_sellers").exists()
 
 
+def test_an_export_cut_off_inside_quotes_keeps_every_export_from_being_loaded(warehouse, tmp_path):
+    (tmp_path / "raw_sellers.csv").write_text(SELLERS + "s1,01037,x,AA\n")
+    (tmp_path / "returns.csv").write_text('units,why\n1,"too\nlate"\n2,"bro')
+    with pytest.raises(ExportError, match="never closed in .*returns.csv"):
+        load_raw(warehouse, str(tmp_path))
+    assert not warehouse.raw("raw_sellers").exists()
+
+
+def test_files_without_any_record_may_lie_beside_the_others(warehouse, tmp_path):
+    parts = tmp_path / "raw_sellers.csv"
+    parts.mkdir()
+    for name, text in {"1": "", "2": "\n\r\n", "3": SELLERS + 's1,01037,"a\nb",AA\n'}.items():
+        (parts / name).write_bytes(text.encode())
+    assert load_raw(warehouse, str(tmp_path))[0].row_count == 1
+
+
 def test_inferred_types_stay_fixed_after_the_first_load(warehouse, tmp_path):
     (tmp_path / "returns.csv").write_text("units\n1\n")
     load_raw(warehouse, str(tmp_path))
