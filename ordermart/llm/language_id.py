@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +28,8 @@ from ordermart.llm.batches import (
     with_computed,
 )
 from ordermart.operators.joins import splittable_join
-from ordermart.scratch import scratch_tables
+from ordermart.operators.ordered import scan_in_order
+from ordermart.scratch import scratch_tables, store
 
 UNDETERMINED = "und"
 
@@ -43,8 +45,11 @@ MIN_SHARE = 2e-5
 # boilerplate and wrong labels from making every language contain everything.
 MAX_RIVAL_RATIO = 3.0
 
-# More than ISO 639-3 has codes. A filter takes 32 KiB, so no model exceeds 256 MiB.
-MAX_LANGUAGES = 8192
+# A filter takes 32 KiB, so no broadcast exceeds 64 MiB. Further languages take further passes.
+LANGUAGES_PER_PASS = 2048
+
+# The slots, with a row of bytes for every eight languages; their rates of false hits; their names.
+_SlicedFilters = tuple[np.ndarray, np.ndarray, list[str]]
 
 _BLANK = ord(" ")
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
@@ -52,45 +57,59 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).a
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``languages``, most written first, their filters, and each one's rate of false hits.
+    """A table of ``filters``: each ``lang``, its ``bits``, and its ``rank`` by amount of text.
 
-    ``slots`` has a row of bytes for every eight languages, and a column for every slot.
+    To use a model on another day, write that table and make a model of it again.
     """
 
-    languages: Sequence[str]
-    slots: np.ndarray
-    false_positive_rates: np.ndarray
+    filters: DataFrame
 
-    def identify(self, docs: DataFrame) -> DataFrame:
+    def identify(self, docs: DataFrame, languages_per_pass: int = LANGUAGES_PER_PASS) -> DataFrame:
         """Add ``lang_pred`` and ``score``, the share of the text's n-grams that the language has.
 
         Only the text counts, all of it however long, so repeated rows agree. Ties go to the
         language with the most training text. A text that is null, empty or without a letter is
         ``und`` with score 0, as is every text if the model has learned no language. Other columns
         stay, unless they bear one of the two names. An empty corpus gives no rows.
-        """
-        shared = docs.sparkSession.sparkContext.broadcast(self.slots)
-        names, rates = [*self.languages, UNDETERMINED], self.false_positive_rates
-
-        def prepare() -> Compute:
-            return lambda texts: _decide(texts, shared.value, rates, names)
 
-        return with_computed(docs, "text", "lang_pred string, score double", prepare)
+        The result does not depend on ``languages_per_pass``, which only bounds the memory.
+        """
+        if languages_per_pass < 1:
+            raise ValueError("languages_per_pass must be at least 1")
+        sliced = self._broadcast(0, languages_per_pass)
+        best = _identified(docs, sliced)
+        for tried in range(languages_per_pass, self.filters.count(), languages_per_pass):
+            best = store(best)
+            sliced.destroy()
+            sliced = self._broadcast(tried, languages_per_pass)
+            best = _challenged(best, sliced)
+        return best
+
+    def _broadcast(self, skipped: int, count: int) -> Broadcast[_SlicedFilters]:
+        """Lay the filters of the next ``count`` languages side by side, and send them out."""
+        rows = self.filters.where(F.col("rank").between(skipped + 1, skipped + count)).collect()
+        rows.sort(key=lambda row: row["rank"])
+        slots = np.zeros((-(-len(rows) // 8), 1 << SLOT_BITS), np.uint8)
+        rates = np.zeros(len(rows))
+        for place, row in enumerate(rows):
+            bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8))
+            slots[place // 8] |= bits << (7 - place % 8)
+            rates[place] = bits.mean() ** PROBES
+        names = [*(row["lang"] for row in rows), UNDETERMINED]
+        return self.filters.sparkSession.sparkContext.broadcast((slots, rates, names))
 
 
 def learn_languages(docs: DataFrame) -> LanguageModel:
     """Build the filters from the whole ``text`` of all rows that have a ``lang``.
 
-    Rows without a language or without letters teach nothing; repeated rows count each time.
+    There may be any number of languages. Rows without a language or without letters teach
+    nothing; repeated rows count each time.
     """
     labelled = docs.select(F.col("lang").alias("lang"), F.col("text").alias("text")).dropna()
     partial = labelled.mapInArrow(_count_ngrams, "lang string, ngram long, count long")
     with scratch_tables(docs.sparkSession) as keep:
         counts = keep(partial.groupBy("lang", "ngram").agg(F.sum("count").alias("count")))
         totals = keep(counts.groupBy("lang").agg(F.sum("count").alias("total")))
-        if totals.count() > MAX_LANGUAGES:
-            raise ValueError("the column lang has more values than there are languages")
-
         typical = (
             splittable_join(counts, totals, "lang")
             .withColumn("share", F.col("count") / F.col("total"))
@@ -99,16 +118,26 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
             .where(F.col("share") * MAX_RIVAL_RATIO >= F.col("top_share"))
         )
         filters = typical.groupBy("lang").applyInArrow(_fill_filter, "lang string, bits binary")
-        rows = filters.join(totals, "lang").collect()
-
-    rows.sort(key=lambda row: (-row["total"], row["lang"]))
-    slots = np.zeros((-(-len(rows) // 8), 1 << SLOT_BITS), np.uint8)
-    rates = np.zeros(len(rows))
-    for place, row in enumerate(rows):
-        bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8))
-        slots[place // 8] |= bits << (7 - place % 8)
-        rates[place] = bits.mean() ** PROBES
-    return LanguageModel([row["lang"] for row in rows], slots, rates)
+        learned = keep(filters.join(totals, "lang")).withColumn("filters", F.lit(1))
+        ranked = scan_in_order(learned, [], [F.desc("total"), "lang"], sums=["filters"])
+        return LanguageModel(store(ranked.selectExpr("lang", "bits", "filters_so_far AS rank")))
+
+
+def _identified(docs: DataFrame, sliced: Broadcast[_SlicedFilters]) -> DataFrame:
+    def prepare() -> Compute:
+        return lambda texts: _decide(texts, *sliced.value)
+
+    return with_computed(docs, "text", "lang_pred string, score double", prepare)
+
+
+def _challenged(best: DataFrame, sliced: Broadcast[_SlicedFilters]) -> DataFrame:
+    """Keep each row's prediction, unless one of these languages scores higher."""
+    row = F.struct("*").withField("text", F.lit(""))
+    rivals = _identified(best.select(row.alias("row"), "text"), sliced)
+    kept = F.col("row").withField("text", F.col("text"))
+    beaten = kept.withField("lang_pred", F.col("lang_pred")).withField("score", F.col("score"))
+    winner = F.when(F.col("score") > F.col("row.score"), beaten).otherwise(kept)
+    return rivals.select(winner.alias("row")).select("row.*")
 
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

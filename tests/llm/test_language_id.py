@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from ordermart.llm import jobs
-from ordermart.llm.language_id import PROBES, LanguageModel, learn_languages
+from ordermart.llm.language_id import LANGUAGES_PER_PASS, SLOT_BITS, LanguageModel, learn_languages
 from tests.llm.corpora import corpus, stored_rows, with_clutter
 
 # Made-up languages, more than one byte of a mask holds. Each has eight letters of its own.
@@ -30,9 +30,13 @@ def model(spark):
     return learn_languages(with_clutter(corpus(spark, rows, ", lang string"), "ngram", "count"))
 
 
+def cluttered(spark, texts):
+    return with_clutter(corpus(spark, enumerate(texts)), "score", "lang", "row")
+
+
 def identified(spark, model, texts):
-    docs = with_clutter(corpus(spark, enumerate(texts)), "score", "lang")
-    return [(row.lang_pred, row.score) for row in sorted(model.identify(docs).collect())]
+    rows = sorted(model.identify(cluttered(spark, texts)).collect())
+    return [(row.lang_pred, row.score) for row in rows]
 
 
 def test_held_out_accuracy_on_the_documents(spark, medium_dir):
@@ -46,10 +50,35 @@ def test_held_out_accuracy_on_the_documents(spark, medium_dir):
 def test_many_languages_and_a_wrong_label(spark, model):
     rng = random.Random(2)
     found = identified(spark, model, [written_in(rng, own, 30) for own in LETTERS.values()])
-    assert [language for language, _ in found] == sorted(model.languages) == list(LETTERS)
+    learned = sorted(row.lang for row in model.filters.collect())
+    assert [language for language, _ in found] == learned == list(LETTERS)
     assert min(score for _, score in found) > 0.8
 
 
+def test_several_passes_give_what_one_does(spark, model):
+    rng = random.Random(6)
+    texts = [written_in(rng, own, 30) for own in LETTERS.values()]
+    texts += [f"{one} {other}" for one, other in zip(texts, reversed(texts))]
+    docs = cluttered(spark, [*texts, None, "", "12 + 3", "xyz"])
+    at_once, in_passes = model.identify(docs), model.identify(docs, languages_per_pass=4)
+    assert in_passes.columns == at_once.columns
+    assert sorted(in_passes.collect()) == sorted(at_once.collect())
+
+
+def test_more_labels_than_one_pass_holds(spark):
+    letters = [chr(0x4E00 + number) for number in range(LANGUAGES_PER_PASS + 50)]
+    model = learn_languages(corpus(spark, [(0, own * 5, own) for own in letters], ", lang string"))
+    found = identified(spark, model, [own * 9 for own in letters[::-40]])
+    assert [language for language, _ in found] == letters[::-40]
+
+
+def test_a_model_is_a_table_that_can_be_kept(spark, model, tmp_path):
+    model.filters.write.parquet(str(tmp_path / "model"))
+    reread = LanguageModel(spark.read.parquet(str(tmp_path / "model")))
+    texts = [written_in(random.Random(7), LETTERS["l05"], 30), "xyz"]
+    assert identified(spark, reread, texts) == identified(spark, model, texts)
+
+
 def test_the_whole_of_a_long_text_counts(spark, model):
     rng = random.Random(3)
     first, second = (written_in(rng, LETTERS[lang], 1000) + " " for lang in ("l01", "l09"))
@@ -63,11 +92,9 @@ def test_texts_without_letters_ties_and_repeated_rows(spark, model):
 
 
 def test_a_crowded_filter_gains_nothing_from_its_false_positives(spark, model):
-    noise = np.random.default_rng(4).random(model.slots.shape[1]) < 0.9
-    slots = model.slots.copy()
-    slots[1] |= noise.astype(np.uint8) << (7 - len(LETTERS) % 8)
-    rates = np.append(model.false_positive_rates, 0.9**PROBES)
-    crowded = LanguageModel([*model.languages, "noise"], slots, rates)
+    bits = np.packbits(np.random.default_rng(4).random(1 << SLOT_BITS) < 0.9).tobytes()
+    noise = spark.createDataFrame([("noise", bits, len(LETTERS) + 1)], model.filters.schema)
+    crowded = LanguageModel(model.filters.union(noise))
     rng = random.Random(5)
     text = f"{written_in(rng, LETTERS['l03'], 300)} {written_in(rng, [*map(chr, HANGUL)], 300)}"
     assert identified(spark, crowded, [text])[0][0] == "l03"
