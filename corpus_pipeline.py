@@ -27,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     any label is left as it is.
     """
     model = learn_languages(docs)
-    if not model.languages:
+    if model.filters.isEmpty():
         return docs
     known = model.identify(_beside_text(docs)).where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return _unpacked(known, text=F.col("text"), lang=F.coalesce("row.lang", "lang_pred"))
