@@ -45,6 +45,12 @@ MIN_SHARE = 2e-5
 # boilerplate and wrong labels from making every language contain everything.
 MAX_RIVAL_RATIO = 3.0
 
+# In a few texts any n-gram has a large share, so a stray label would displace the true language.
+# A language is attested by this many n-grams, or by this part of the largest one's. Any other is
+# no rival, and contains only the n-grams that no attested language uses more often.
+ATTESTING_NGRAMS = 5_000_000
+ATTESTING_PART = 0.1
+
 # A filter takes 32 KiB, so no broadcast exceeds 64 MiB. Further languages take further passes.
 LANGUAGES_PER_PASS = 2048
 
@@ -103,19 +109,24 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     """Build the filters from the whole ``text`` of all rows that have a ``lang``.
 
     There may be any number of languages. Rows without a language or without letters teach
-    nothing; repeated rows count each time.
+    nothing; repeated rows count each time. A label with very little text, such as a misspelt one,
+    leaves the filters of the others as they are.
     """
     labelled = docs.select(F.col("lang").alias("lang"), F.col("text").alias("text")).dropna()
     partial = labelled.mapInArrow(_count_ngrams, "lang string, ngram long, count long")
     with scratch_tables(docs.sparkSession) as keep:
         counts = keep(partial.groupBy("lang", "ngram").agg(F.sum("count").alias("count")))
         totals = keep(counts.groupBy("lang").agg(F.sum("count").alias("total")))
+        largest = totals.agg(F.max("total")).first()[0] or 0
+        is_attested = F.col("total") >= min(ATTESTING_NGRAMS, ATTESTING_PART * largest)
+        top_share = F.max(F.when(is_attested, F.col("share")).otherwise(0))
+        allowance = F.when(is_attested, MAX_RIVAL_RATIO).otherwise(1)
         typical = (
             splittable_join(counts, totals, "lang")
             .withColumn("share", F.col("count") / F.col("total"))
             .where(F.col("share") >= MIN_SHARE)
-            .withColumn("top_share", F.max("share").over(Window.partitionBy("ngram")))
-            .where(F.col("share") * MAX_RIVAL_RATIO >= F.col("top_share"))
+            .withColumn("top_share", top_share.over(Window.partitionBy("ngram")))
+            .where(F.col("share") * allowance >= F.col("top_share"))
         )
         filters = typical.groupBy("lang").applyInArrow(_fill_filter, "lang string, bits binary")
         learned = keep(filters.join(totals, "lang")).withColumn("filters", F.lit(1))

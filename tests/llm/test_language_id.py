@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart.llm import jobs
 from ordermart.llm.language_id import LANGUAGES_PER_PASS, SLOT_BITS, LanguageModel, learn_languages
@@ -47,6 +48,26 @@ def test_held_out_accuracy_on_the_documents(spark, medium_dir):
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) >= 0.97
 
 
+def accuracies(spark, data_dir, label):
+    """By language, the accuracy on every fifth document, with the others labelled as given."""
+    docs, held_out = jobs.read(spark, data_dir, "documents"), F.col("doc_id") % 5 == 0
+    model = learn_languages(docs.where(~held_out).withColumn("lang", label))
+    is_right = (F.col("lang_pred") == F.col("lang")).cast("int")
+    return dict(model.identify(docs.where(held_out)).groupBy("lang").agg(F.avg(is_right)).collect())
+
+
+def test_stray_labels_do_not_displace_the_true_languages(spark, large_dir):
+    # Made up for the test: one label in 500 is misspelt, each in its own way.
+    misspelt = F.when(F.col("doc_id") % 500 == 1, F.concat_ws("-", "lang", "doc_id"))
+    assert min(accuracies(spark, large_dir, F.coalesce(misspelt, "lang")).values()) >= 0.97
+
+
+def test_a_language_with_little_text_is_still_recognised(spark, large_dir):
+    rare = min(row["lang"] for row in stored_rows(large_dir, "documents"))
+    label = F.when((F.col("lang") != rare) | (F.col("doc_id") % 50 == 1), F.col("lang"))
+    assert min(accuracies(spark, large_dir, label).values()) >= 0.97
+
+
 def test_many_languages_and_a_wrong_label(spark, model):
     rng = random.Random(2)
     found = identified(spark, model, [written_in(rng, own, 30) for own in LETTERS.values()])
