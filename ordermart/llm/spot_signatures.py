@@ -28,10 +28,19 @@ _SLACK = 1e-9
 
 
 def common_words(docs: DataFrame, count: int = 100) -> list[str]:
-    """The ``count`` words that the most documents hold, in lower case. Ties go by code point."""
-    words = docs.select(F.explode(F.array_distinct(_words("text"))).alias("word"))
-    ranked = words.groupBy("word").count().orderBy(F.desc("count"), "word")
-    return [row["word"] for row in ranked.take(count)]
+    """Of every ``lang``, the ``count`` words that most of its documents hold, in lower case.
+
+    So a large language cannot crowd out a small one. Documents without a ``lang``, or all if there
+    is no such column, count as one language. A word that only one of a language's documents holds
+    is not common. Words come once each, by their best rank, and ties go by code point.
+    """
+    lang = F.col("lang") if "lang" in map(str.lower, docs.columns) else F.lit("")
+    words = docs.select(lang.alias("lang"), F.explode(F.array_distinct(_words("text"))))
+    held = words.toDF("lang", "word").groupBy("lang", "word").count().where("count > 1")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    leading = held.withColumn("rank", rank).where(F.col("rank") <= count)
+    best = leading.groupBy("word").agg(F.min("rank").alias("rank")).select("rank", "word")
+    return [word for _, word in sorted(best.collect())]
 
 
 @dataclass(frozen=True)

@@ -82,6 +82,29 @@ def test_anchors_are_the_words_in_most_documents(spark):
     assert common_words(with_clutter(docs, "word", "count"), 2) == ["the", "a"]
 
 
+def test_every_language_of_a_skewed_corpus_is_anchored(spark):
+    # Made-up languages, which differ in the endings of their words.
+    rng = random.Random(3)
+
+    def written_in(lang, words):
+        return " ".join(f"{word}{lang}".lower() for word in prose(rng, words, 400).split())
+
+    rows = []
+    for lang in ["big"] * 300 + ["small", None] * 12:
+        start, end, other_end = (written_in(lang, words) for words in (200, 100, 100))
+        rows.append((len(rows), f"{start} {end}", lang, f"{start} {other_end}"))
+    docs = corpus(spark, rows, ", lang string, edited string")
+    anchors = common_words(docs)
+    assert {word + lang for word in ANCHORS for lang in ("big", "small", "none")} <= set(anchors)
+    for row in SpotSigs(anchors).compare(docs, ["edited"], 0.05).collect():
+        assert len(row.signatures) > 50 and 0.35 < row.near_edited < 0.65
+
+
+def test_a_stray_label_adds_no_anchors(spark):
+    rows = [(1, "the cat", "en"), (2, "the dog", "en"), (3, "the rare bird", "enn")]
+    assert common_words(corpus(spark, rows, ", lang string")) == ["the"]
+
+
 def test_an_empty_corpus(spark):
     docs = corpus(spark, [])
     assert SpotSigs(common_words(docs)).classes(docs).collect() == []
