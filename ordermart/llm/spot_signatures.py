@@ -1,7 +1,7 @@
 """Fingerprint documents by spot signatures (Theobald et al., 2008), with SQL functions only.
 
-Running prose is full of common words, while menus, lists and banners have few. So the chains of
-content words that follow common words describe what a page says, rather than what surrounds it.
+Running prose is full of common words, and the chains of content words that follow them describe
+what a page says. Where these anchors are far apart, as in lists, the words between start chains.
 Two sets of such signatures can only be alike if their sizes are. Sets are therefore partitioned
 by length, and most pairs are ruled out before they are intersected.
 """
@@ -23,6 +23,9 @@ from ordermart.scratch import store
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# So many anchors in a row are a signature themselves, since no chain describes such a passage.
+ANCHOR_RUN = 5
+
 # Widens the bounds that prune, so that rounding never rules out a pair right on the threshold.
 _SLACK = 1e-9
 
@@ -59,16 +62,20 @@ class SpotSigs:
 
         Words are runs of letters and digits, in lower case. Of several anchors in a row the last
         one counts, and the start of the text counts as one. A chain may be cut short by the end.
-        Without any anchor, every word starts a chain. Without any content word, the only signature
-        is that of the whole text. Null is read as empty.
+        A word beyond the chain of the last anchor starts a chain too, anchored by the word before
+        it, and every ``ANCHOR_RUN`` anchors in a row are a signature. So a word changes only the
+        signatures near it. A text too short for any has that of the whole text. Null is read as
+        empty.
         """
 
         def of_words(words: Column) -> Column:
             def if_content(word: Column, place: Column) -> Column:
                 return F.when(~word.isin(list(self.anchors)), place)
 
-            content = F.array_compact(F.transform(words, if_content))
-            return bind(content, lambda places: self._chains(words, places))
+            def hashed(content: Column) -> Column:
+                return F.concat(self._chains(words, content), _anchor_runs(words, content))
+
+            return bind(F.array_compact(F.transform(words, if_content)), hashed)
 
         def as_set(chains: Column) -> Column:
             distinct = F.sort_array(F.array_distinct(chains))
@@ -109,14 +116,15 @@ class SpotSigs:
 
     def _chains(self, words: Column, content: Column) -> Column:
         """Hash the chains, given the places of the content words."""
-        has_no_anchor = F.size(content) == F.size(words)
+        reach = self.chain_length * self.spot_distance
 
         def chain(place: Column, rank: Column) -> Column:
             follows_anchor = (rank == 0) | (place > F.get(content, rank - 1) + 1)
+            is_out_of_reach = F.get(content, rank - reach) == place - reach
             steps = [link * self.spot_distance - 1 for link in range(1, self.chain_length + 1)]
             links = [F.get(words, F.get(content, rank + step)) for step in steps]
             signature = F.xxhash64(F.get(words, place - 1), *links)
-            return F.when(follows_anchor | has_no_anchor, signature)
+            return F.when(follows_anchor | is_out_of_reach, signature)
 
         return F.array_compact(F.transform(content, chain))
 
@@ -153,6 +161,21 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(WORD), 0)
 
 
+def _anchor_runs(words: Column, content: Column) -> Column:
+    """Hash every ``ANCHOR_RUN`` anchors in a row, given the places of the content words."""
+
+    def hashed(first: Column) -> Column:
+        return F.xxhash64(*(F.get(words, first + step) for step in range(ANCHOR_RUN)))
+
+    def runs_before(end: Column, rank: Column) -> Column:
+        start = F.coalesce(F.get(content, rank - 1) + 1, F.lit(0))
+        last = end - ANCHOR_RUN
+        return F.when(start <= last, F.transform(F.sequence(start, last), hashed))
+
+    ends = F.array_append(content, F.size(words))
+    return F.flatten(F.array_compact(F.transform(ends, runs_before)))
+
+
 def _links(sets: DataFrame, threshold: float) -> DataFrame:
     """Links that connect the same sets as all alike pairs would.
 

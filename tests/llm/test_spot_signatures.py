@@ -9,7 +9,7 @@ from itertools import combinations
 
 import pytest
 
-from ordermart.llm.spot_signatures import SpotSigs, common_words, digest
+from ordermart.llm.spot_signatures import ANCHOR_RUN, SpotSigs, common_words, digest
 from ordermart.session import small_frame
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -26,10 +26,14 @@ ANCHORS = ("the", "of", "and", "to")
 
 def signatures(text, length=2, distance=1):
     words = re.findall(r"\w+", (text or "").lower())
-    found, has_no_anchor = set(), set(words).isdisjoint(ANCHORS)
+    found, last_anchor = set(), -1
     for place, word in enumerate(words):
         before = words[place - 1] if place else None
-        if word not in ANCHORS and (before in (*ANCHORS, None) or has_no_anchor):
+        if word in ANCHORS:
+            last_anchor, run = place, words[place : place + ANCHOR_RUN]
+            if len(run) == ANCHOR_RUN and set(run) <= set(ANCHORS):
+                found.add(tuple(run))
+        elif before in (*ANCHORS, None) or place - last_anchor > length * distance:
             content = [word for word in words[place : place + 200] if word not in ANCHORS]
             found.add((before, *content[distance - 1 :: distance][:length]))
     return found or {text or ""}
@@ -77,6 +81,20 @@ def test_classes_are_those_of_all_alike_pairs(spark):
     assert Counter(map(tuple, classes.collect())) == Counter(expected)
 
 
+def test_one_anchor_in_a_list_changes_only_nearby_signatures(spark):
+    words = [f"w{number}" for number in range(60)]
+    copies = [" ".join([*words[:place], "the", *words[place:]]) for place in (0, 1, 30, 60)]
+    docs = corpus(spark, enumerate([" ".join(words), *copies]))
+    assert [row.class_id for row in SpotSigs(ANCHORS).classes(docs, 0.9).collect()] == [0] * 5
+
+
+def test_one_content_word_among_anchors_changes_only_nearby_signatures(spark):
+    words = random.Random(4).choices(ANCHORS, k=100)
+    pair = " ".join(words), " ".join([*words[:50], "cat", *words[50:]])
+    rows = small_frame(spark, [pair], "text string, other string")
+    assert 0.85 < SpotSigs(ANCHORS).compare(rows, ["other"]).first().near_other < 1
+
+
 def test_anchors_are_the_words_in_most_documents(spark):
     docs = corpus(spark, enumerate(["The end", "the b, a", "z z z z THE b a", None]))
     assert common_words(with_clutter(docs, "word", "count"), 2) == ["the", "a"]
