@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.jobs import default_mix, default_tokenizer, read
-from ordermart.llm.language_id import learn_languages
+from ordermart.llm.language_id import learn_with_least_fits
 from ordermart.llm.secret_scan import find_secrets, redacted
 from ordermart.llm.simhash import drop_near_duplicates
+from ordermart.operators.joins import splittable_join
 from ordermart.scratch import scratch_tables, store
 
 # A text is in no known language if none of them has this share of its n-grams.
@@ -23,13 +24,15 @@ MIN_LANGUAGE_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the labelled languages, and fill in missing labels.
 
+    A known alphabet is not enough: a text must fit its language half as well as held-out ones do.
     Null texts and texts without letters go; repeated rows stay or go together. A corpus without
     any label is left as it is.
     """
-    model = learn_languages(docs)
+    model, least_fits = learn_with_least_fits(docs)
     if model.filters.isEmpty():
         return docs
-    known = model.identify(_beside_text(docs)).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    scored = splittable_join(model.identify(_beside_text(docs), fit=True), least_fits, "lang_pred")
+    known = scored.where(F.col("score") >= MIN_LANGUAGE_SCORE).where("fit >= least_fit")
     return _unpacked(known, text=F.col("text"), lang=F.coalesce("row.lang", "lang_pred"))
 
 

@@ -51,12 +51,19 @@ MAX_RIVAL_RATIO = 3.0
 ATTESTING_NGRAMS = 5_000_000
 ATTESTING_PART = 0.1
 
+# Languages share their letters, so a text's fit counts only the longer n-grams. A text is in a
+# language if it reaches this part of the median fit of that language's held-out texts.
+MIN_PART_OF_USUAL_FIT = 0.5
+HELD_OUT_ONE_IN = 5
+
 # A filter takes 32 KiB, so no broadcast exceeds 64 MiB. Further languages take further passes.
 LANGUAGES_PER_PASS = 2048
 
 # The slots, with a row of bytes for every eight languages; their rates of false hits; their names.
 _SlicedFilters = tuple[np.ndarray, np.ndarray, list[str]]
 
+_FIELDS = {"lang_pred": "string", "score": "double", "fit": "double"}
+
 _BLANK = ord(" ")
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
 
@@ -70,7 +77,9 @@ class LanguageModel:
 
     filters: DataFrame
 
-    def identify(self, docs: DataFrame, languages_per_pass: int = LANGUAGES_PER_PASS) -> DataFrame:
+    def identify(
+        self, docs: DataFrame, languages_per_pass: int = LANGUAGES_PER_PASS, *, fit: bool = False
+    ) -> DataFrame:
         """Add ``lang_pred`` and ``score``, the share of the text's n-grams that the language has.
 
         Only the text counts, all of it however long, so repeated rows agree. Ties go to the
@@ -78,17 +87,19 @@ class LanguageModel:
         ``und`` with score 0, as is every text if the model has learned no language. Other columns
         stay, unless they bear one of the two names. An empty corpus gives no rows.
 
+        With ``fit``, a column of that name gives that language's score without single letters.
         The result does not depend on ``languages_per_pass``, which only bounds the memory.
         """
         if languages_per_pass < 1:
             raise ValueError("languages_per_pass must be at least 1")
         sliced = self._broadcast(0, languages_per_pass)
-        best = _identified(docs, sliced)
+        added = [name for name in _FIELDS if fit or name != "fit"]
+        best = _identified(docs, sliced, added)
         for tried in range(languages_per_pass, self.filters.count(), languages_per_pass):
             best = store(best)
             sliced.destroy()
             sliced = self._broadcast(tried, languages_per_pass)
-            best = _challenged(best, sliced)
+            best = _challenged(best, sliced, added)
         return best
 
     def _broadcast(self, skipped: int, count: int) -> Broadcast[_SlicedFilters]:
@@ -112,10 +123,45 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     nothing; repeated rows count each time. A label with very little text, such as a misspelt one,
     leaves the filters of the others as they are.
     """
-    labelled = docs.select(F.col("lang").alias("lang"), F.col("text").alias("text")).dropna()
-    partial = labelled.mapInArrow(_count_ngrams, "lang string, ngram long, count long")
+    return _model(_counted(_labelled(docs)))
+
+
+def learn_with_least_fits(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
+    """What ``learn_languages`` gives, and for each ``lang_pred`` the ``least_fit`` of its texts.
+
+    Some of the labelled texts are scored by a model of the others, and the usual fit of a language
+    is the median of those identified rightly. Copies are held out together and count once. A
+    language without such a text takes the median of all languages, or else a perfect fit.
+    """
+    labelled = _labelled(docs)
+    is_held_out = F.xxhash64("text") % HELD_OUT_ONE_IN == 0
     with scratch_tables(docs.sparkSession) as keep:
-        counts = keep(partial.groupBy("lang", "ngram").agg(F.sum("count").alias("count")))
+        held_out, others = labelled.where(is_held_out), keep(_counted(labelled.where(~is_held_out)))
+        model = _model(_summed(others.union(_counted(held_out))))
+        right = _model(others).identify(held_out, fit=True).where("lang = lang_pred")
+        fits = right.select("lang_pred", "fit", F.xxhash64("text")).distinct()
+        usual = keep(fits.groupBy("lang_pred").agg(F.median(F.round("fit", 3)).alias("fit")))
+        overall = usual.agg(F.coalesce(F.median("fit"), F.lit(1.0))).first()[0]
+        least_fit = MIN_PART_OF_USUAL_FIT * F.coalesce("fit", F.lit(overall))
+        languages = model.filters.selectExpr("lang AS lang_pred").join(usual, "lang_pred", "left")
+        return model, store(languages.select("lang_pred", least_fit.alias("least_fit")))
+
+
+def _labelled(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("lang").alias("lang"), F.col("text").alias("text")).dropna()
+
+
+def _counted(labelled: DataFrame) -> DataFrame:
+    return _summed(labelled.mapInArrow(_count_ngrams, "lang string, ngram long, count long"))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("lang", "ngram").agg(F.sum("count").alias("count"))
+
+
+def _model(counts: DataFrame) -> LanguageModel:
+    with scratch_tables(counts.sparkSession) as keep:
+        counts = keep(counts)
         totals = keep(counts.groupBy("lang").agg(F.sum("count").alias("total")))
         largest = totals.agg(F.max("total")).first()[0] or 0
         is_attested = F.col("total") >= min(ATTESTING_NGRAMS, ATTESTING_PART * largest)
@@ -134,25 +180,27 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
         return LanguageModel(store(ranked.selectExpr("lang", "bits", "filters_so_far AS rank")))
 
 
-def _identified(docs: DataFrame, sliced: Broadcast[_SlicedFilters]) -> DataFrame:
+def _identified(docs: DataFrame, sliced: Broadcast[_SlicedFilters], added: list[str]) -> DataFrame:
     def prepare() -> Compute:
-        return lambda texts: _decide(texts, *sliced.value)
+        return lambda texts: _decide(texts, *sliced.value)[: len(added)]
 
-    return with_computed(docs, "text", "lang_pred string, score double", prepare)
+    fields = ", ".join(f"{name} {_FIELDS[name]}" for name in added)
+    return with_computed(docs, "text", fields, prepare)
 
 
-def _challenged(best: DataFrame, sliced: Broadcast[_SlicedFilters]) -> DataFrame:
+def _challenged(best: DataFrame, sliced: Broadcast[_SlicedFilters], added: list[str]) -> DataFrame:
     """Keep each row's prediction, unless one of these languages scores higher."""
     row = F.struct("*").withField("text", F.lit(""))
-    rivals = _identified(best.select(row.alias("row"), "text"), sliced)
-    kept = F.col("row").withField("text", F.col("text"))
-    beaten = kept.withField("lang_pred", F.col("lang_pred")).withField("score", F.col("score"))
+    rivals = _identified(best.select(row.alias("row"), "text"), sliced, added)
+    beaten = kept = F.col("row").withField("text", F.col("text"))
+    for name in added:
+        beaten = beaten.withField(name, F.col(name))
     winner = F.when(F.col("score") > F.col("row.score"), beaten).otherwise(kept)
     return rivals.select(winner.alias("row")).select("row.*")
 
 
-def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The hashes of all n-grams and the text that each is from, a bounded number at a time.
+def _ngrams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """All n-grams, a bounded number at a time: their length, their hashes and their texts.
 
     Texts are lower-cased, and every run of other characters than letters becomes one blank.
     """
@@ -170,7 +218,7 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             hashes = window_hashes(symbols[stretch], length)
             first, last = owners[stretch][: len(hashes)], owners[stretch][length - 1 :]
             counts = first == last if length > 1 else symbols[stretch] != _BLANK
-            yield hashes[counts], first[counts]
+            yield length, hashes[counts], first[counts]
 
 
 def _probed_slots(hashes: np.ndarray) -> list[np.ndarray]:
@@ -183,7 +231,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for run in slices(lengths(texts), SLICE_LENGTH):
-                for hashes, _ in _ngrams(texts[run]):
+                for _, hashes, _ in _ngrams(texts[run]):
                     ngrams, counts = np.unique(hashes.view(np.int64), return_counts=True)
                     columns = [pa.repeat(language, len(ngrams)), ngrams, counts]
                     yield pa.record_batch(columns, ["lang", "ngram", "count"])
@@ -198,19 +246,27 @@ def _fill_filter(profile: pa.Table) -> pa.Table:
 def _decide(
     texts: pa.Array, slots: np.ndarray, rates: np.ndarray, names: Sequence[str]
 ) -> list[pa.Array]:
-    """The name of each text's language and its score. The last name is for no language."""
-    totals, hits = np.zeros(len(texts)), np.zeros((len(texts), len(slots), 8))
-    for hashes, owners in _ngrams(texts):
-        totals += np.bincount(owners, minlength=len(texts))
+    """The name of each text's language, its score and its fit. The last name is for no language."""
+    # Single letters are tallied first, and all longer n-grams second.
+    totals, hits = np.zeros((2, len(texts))), np.zeros((2, len(texts), len(slots), 8))
+    for length, hashes, owners in _ngrams(texts):
+        kind = int(length > 1)
+        totals[kind] += np.bincount(owners, minlength=len(texts))
         probed = _probed_slots(hashes)
         for row, eight_filters in enumerate(slots):
             masks = np.bitwise_and.reduce([eight_filters[slot] for slot in probed])
             tally = np.bincount(owners * 256 + masks, minlength=256 * len(texts))
-            hits[:, row] += tally.reshape(-1, 256) @ _BITS_OF_BYTE
+            hits[kind, :, row] += tally.reshape(-1, 256) @ _BITS_OF_BYTE
+
+    scores = _shares(hits.sum(axis=0), totals.sum(axis=0), rates)
+    winners = np.where(totals.any(axis=0), scores.argmax(axis=1), len(rates))
+    fits = _shares(hits[1], totals[1], rates)[np.arange(len(texts)), winners]
+    return [pa.array(names).take(winners), pa.array(scores.max(axis=1)), pa.array(fits)]
+
 
+def _shares(hits: np.ndarray, totals: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    """The share of each text's n-grams that each language has, and last a 0 for no language."""
     # A filter also answers yes to its rate of the n-grams that the language lacks.
-    observed = hits.reshape(len(texts), -1)[:, : len(rates)] / np.maximum(totals, 1)[:, None]
+    observed = hits.reshape(len(totals), -1)[:, : len(rates)] / np.maximum(totals, 1)[:, None]
     shares = np.clip((observed - rates) / (1 - rates), 0, 1)
-    shares = np.column_stack([shares, np.zeros(len(texts))])
-    winners = np.where(totals > 0, shares.argmax(axis=1), len(rates))
-    return [pa.array(names).take(winners), pa.array(shares.max(axis=1))]
+    return np.column_stack([shares, np.zeros(len(totals))])

@@ -50,6 +50,16 @@ def test_only_texts_in_no_known_language_are_rejected(tables):
     assert all(row.lang for row in tables["language_id"])
 
 
+def test_an_unlabelled_language_in_a_known_alphabet_is_rejected(spark, small_dir):
+    rows = stored_rows(small_dir, "documents")
+    known = {row["doc_id"]: row["lang"] for row in rows if row["lang"] != "de"}
+    labels = {key: lang for key, lang in known.items() if key % 4}
+    partly_labelled = [(row["doc_id"], row["text"], labels.get(row["doc_id"])) for row in rows]
+    docs = corpus(spark, partly_labelled, ", lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, small_dir).collect()
+    assert {row.doc_id: row.lang for row in kept} == known
+
+
 def test_one_of_each_group_of_copies_stays(tables):
     kept = tables["simhash_near_dedup"]
     assert len({row.text for row in kept}) == len(ids(kept)) == len(kept)

@@ -86,6 +86,13 @@ def test_several_passes_give_what_one_does(spark, model):
     assert sorted(in_passes.collect()) == sorted(at_once.collect())
 
 
+def test_the_fit_leaves_out_single_letters_in_any_pass(spark, model):
+    docs = cluttered(spark, ["x".join(LETTERS["l09"]), " ".join(LETTERS["l09"])])
+    foreign, own = sorted(model.identify(docs, languages_per_pass=4, fit=True).collect())
+    assert foreign.lang_pred == own.lang_pred == "l09"
+    assert foreign.fit < 0.05 < foreign.score and own.fit > 0.8
+
+
 def test_more_labels_than_one_pass_holds(spark):
     letters = [chr(0x4E00 + number) for number in range(LANGUAGES_PER_PASS + 50)]
     model = learn_languages(corpus(spark, [(0, own * 5, own) for own in letters], ", lang string"))
