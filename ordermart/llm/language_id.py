@@ -46,9 +46,8 @@ MIN_SHARE = 2e-5
 MAX_RIVAL_RATIO = 3.0
 
 # In a few texts any n-gram has a large share, so a stray label would displace the true language.
-# A language is attested by this many n-grams, or by this part of the largest one's. Any other is
-# no rival, and contains only the n-grams that no attested language uses more often.
-ATTESTING_NGRAMS = 5_000_000
+# A language is fully attested by this part of the largest one's n-grams. With fewer, both its
+# weight as a rival and its allowance against rivals shrink in proportion.
 ATTESTING_PART = 0.1
 
 # Languages share their letters, so a text's fit counts only the longer n-grams. A text is in a
@@ -121,7 +120,7 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
 
     There may be any number of languages. Rows without a language or without letters teach
     nothing; repeated rows count each time. A label with very little text, such as a misspelt one,
-    leaves the filters of the others as they are.
+    hardly touches the filters of the others. Only proportions count, not the size of the corpus.
     """
     return _model(_counted(_labelled(docs)))
 
@@ -163,10 +162,10 @@ def _model(counts: DataFrame) -> LanguageModel:
     with scratch_tables(counts.sparkSession) as keep:
         counts = keep(counts)
         totals = keep(counts.groupBy("lang").agg(F.sum("count").alias("total")))
-        largest = totals.agg(F.max("total")).first()[0] or 0
-        is_attested = F.col("total") >= min(ATTESTING_NGRAMS, ATTESTING_PART * largest)
-        top_share = F.max(F.when(is_attested, F.col("share")).otherwise(0))
-        allowance = F.when(is_attested, MAX_RIVAL_RATIO).otherwise(1)
+        largest = totals.agg(F.max("total")).first()[0] or 1
+        attested = F.least(F.col("total") / largest / ATTESTING_PART, F.lit(1.0))
+        top_share = F.max(attested * F.col("share"))
+        allowance = 1 + (MAX_RIVAL_RATIO - 1) * attested
         typical = (
             splittable_join(counts, totals, "lang")
             .withColumn("share", F.col("count") / F.col("total"))

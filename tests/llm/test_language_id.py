@@ -68,6 +68,15 @@ def test_a_language_with_little_text_is_still_recognised(spark, large_dir):
     assert min(accuracies(spark, large_dir, label).values()) >= 0.97
 
 
+def test_the_filters_do_not_depend_on_the_size_of_the_corpus(spark):
+    rng, letters = random.Random(8), LETTERS["l00"]
+    big, small = written_in(rng, letters, 12_000), written_in(rng, letters[:3], 1000)
+    docs = corpus(spark, [(0, big, "big"), (1, small, "small")], ", lang string")
+    repeated = spark.range(620).crossJoin(F.broadcast(docs))
+    once, often = (sorted(learn_languages(rows).filters.collect()) for rows in (docs, repeated))
+    assert once == often
+
+
 def test_many_languages_and_a_wrong_label(spark, model):
     rng = random.Random(2)
     found = identified(spark, model, [written_in(rng, own, 30) for own in LETTERS.values()])
