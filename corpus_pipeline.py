@@ -53,9 +53,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its weight, and interleave them.
 
+    Documents stay whole, so a source may miss its target by half of the last one.
     Null is a source of its own. Repeated rows count as one document, and texts without words go.
     """
-    return _recounted(default_mix(docs).apply(docs))
+    return _recounted(default_mix(docs).apply(docs, whole=True))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

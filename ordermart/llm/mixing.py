@@ -56,15 +56,19 @@ class Mix:
             "first_slot",
         )
 
-    def apply(self, docs: DataFrame) -> DataFrame:
+    def apply(self, docs: DataFrame, *, whole: bool = False) -> DataFrame:
         """The mixed corpus: each document once per pass that takes it, in the order of the slots.
 
         The one document at which a source reaches its target is cut after the last word taken.
+        With ``whole`` it is taken or left, whichever is nearer the target; a tie takes it.
         """
         passes = self.pieces.groupBy("document", "epoch").agg(
             F.sum("length").alias("taken"), F.min(F.struct("slot", "offset")).alias("place")
         )
-        taken = with_row(passes.join(self.sizes, "document"), docs, _document())
+        passes = passes.join(self.sizes, "document")
+        if whole:
+            passes = passes.where("2 * taken >= size").withColumn("taken", F.col("size"))
+        taken = with_row(passes, docs, _document())
         words = F.split("row.text", f"(?<={NOT_SPACE})(?={SPACE})")
         beginning = F.array_join(F.slice(words, 1, F.col("taken").cast("int")), "")
         text = F.when(F.col("taken") < F.col("size"), beginning).otherwise(F.col("row.text"))

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from ordermart.llm.jobs import default_mix
 from ordermart.scratch import store
 from tests.llm.corpora import ODD_TEXTS, corpus, stored_rows, with_clutter
 
@@ -72,13 +73,21 @@ def test_secrets_go_and_their_documents_stay(tables):
     assert leaky.text.endswith("password=[SECRET]") and leaky.n_chars == len(leaky.text)
 
 
-def test_the_mix_repeats_and_leaves_out_but_keeps_the_size(tables):
+def test_the_mix_repeats_and_leaves_out_but_keeps_the_size(spark, tables):
     before, after = tables["secret_scan"], tables["source_mix"]
-    words = [sum(len(row.text.encode().split()) for row in rows) for rows in (before, after)]
-    assert abs(words[0] - words[1]) <= len({row.source for row in before}) / 2
+    docs = corpus(spark, [(row.doc_id, row.text, row.source) for row in before], ", source string")
+    plan = default_mix(docs).usage().collect()
+    words = sum(len(row.text.encode().split()) for row in before)
+    assert abs(words - sum(row.taken for row in plan)) <= len({row.source for row in before}) / 2
+    assert ids(after) == +Counter({row.doc_id: int(row.taken / row.size + 0.5) for row in plan})
     assert set(ids(after)) < set(ids(before)) and max(ids(after).values()) == 3
 
 
+def test_the_mix_passes_on_whole_documents(tables):
+    texts = {row.doc_id: row.text for row in tables["secret_scan"]}
+    assert [row.doc_id for row in tables["source_mix"] if row.text != texts[row.doc_id]] == []
+
+
 def test_every_mixed_row_is_encoded(tables):
     assert ids(tables["byte_bpe"]) == ids(tables["source_mix"])
     assert all(row.round_trips and len(row.token_ids) == row.n_tokens for row in tables["byte_bpe"])
