@@ -22,8 +22,9 @@ def with_row(chosen: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
     """Add to each chosen ``document`` one ``row`` of the corpus that has that key, as a struct.
 
     The key takes the very type of the stored one, nullability included. Only then do dropping the
-    repeated rows and the join share one shuffle of the texts.
+    repeated rows and the join share one shuffle of the texts. They are never broadcast: the size
+    of their compressed files says little about their size in memory.
     """
     document = key.cast(chosen.schema["document"].dataType).alias("document")
     rows = docs.select(document, F.struct("*").alias("row")).dropDuplicates(["document"])
-    return rows.join(chosen, "document")
+    return rows.hint("merge").join(chosen, "document")

@@ -162,7 +162,10 @@ def _tiles(keyed: DataFrame) -> DataFrame:
     )
     paired = counted.where("is_shared and left_bands > 0 and right_bands > 0")
     places = F.inline(F.concat(placed("left", "right"), placed("right", "left")))
-    members = splittable_join(keyed, paired, "key").select("key", "fingerprint", places)
+    # Spark takes the keys for no larger than the fingerprints they came from, and would gather
+    # them on the driver to broadcast them.
+    joined = splittable_join(keyed.hint("merge"), paired, "key")
+    members = joined.select("key", "fingerprint", places)
     return members.groupBy("key", "tile").agg(*map(gathered, _SIDES)).select(*_SIDES)
 
 

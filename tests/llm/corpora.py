@@ -70,6 +70,10 @@ def smallest_reachable(nodes: Iterable, links: Iterable[tuple]) -> dict:
     return {node: root(node) for node in parents}
 
 
+def planned(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def runs_python(result: DataFrame) -> bool:
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = planned(result)
     return any(name in plan for name in ("Python", "Pandas", "Arrow"))

@@ -7,9 +7,10 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from ordermart.llm import simhash
 from ordermart.llm.jobs import default_mix
 from ordermart.scratch import store
-from tests.llm.corpora import ODD_TEXTS, corpus, stored_rows, with_clutter
+from tests.llm.corpora import ODD_TEXTS, corpus, planned, stored_rows, with_clutter
 
 FIELDS = ", lang string, source string, n_chars long"
 
@@ -67,6 +68,17 @@ def test_one_of_each_group_of_copies_stays(tables):
     assert {0, LEAKY} <= set(ids(kept)) and not {COPY, None} & set(ids(kept))
 
 
+def test_deduplication_broadcasts_neither_keys_nor_texts(spark):
+    docs = store(corpus(spark, [(n, f"text number {n % 50}") for n in range(100)]))
+    fingerprints = store(simhash.with_fingerprints(docs).drop("text"))
+    assert "Broadcast" not in planned(simhash.spanning_links(fingerprints))
+
+    kept = corpus_pipeline.keep_one_per_group(spark, docs, "")
+    join_with_texts = next(step for step in planned(kept).splitlines() if "Join" in step)
+    assert "Broadcast" not in join_with_texts
+    assert ids(kept.collect()) == Counter(range(50))
+
+
 def test_secrets_go_and_their_documents_stay(tables):
     assert ids(tables["secret_scan"]) == ids(tables["simhash_near_dedup"])
     [leaky] = [row for row in tables["secret_scan"] if row.doc_id == LEAKY]
