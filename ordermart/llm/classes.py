@@ -11,7 +11,8 @@ from ordermart.operators.joins import splittable_join
 
 def with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's ``node``, given links from ``one`` to ``other``."""
-    linked = splittable_join(rows, connected_components(links, "one", "other"), "node", "left")
+    components = connected_components(links, "one", "other")
+    linked = splittable_join(rows, components.hint("merge"), "node", "left")
     return linked.withColumn("component", F.coalesce("component", "node"))
 
 
@@ -19,8 +20,9 @@ def with_first_of_class(members: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each ``document`` the ``first`` one that it reaches, itself included.
 
     Documents with the same ``node`` are copies. They take part in the search as that one node.
+    Their rows compress so well that Spark would broadcast millions, so the joins are by merging.
     """
     nodes = with_component(members.groupBy("node").agg(F.min("document").alias("first")), links)
     firsts = nodes.groupBy("component").agg(F.min("first").alias("first"))
-    classes = splittable_join(nodes.drop("first"), firsts, "component").drop("component")
-    return splittable_join(members, classes, "node")
+    classes = splittable_join(nodes.drop("first").hint("merge"), firsts, "component")
+    return splittable_join(members.hint("merge"), classes.drop("component"), "node")

@@ -17,6 +17,7 @@ from tests.llm.corpora import (
     ODD_TEXTS,
     corpus,
     edited,
+    planned,
     prose,
     smallest_reachable,
     stored_rows,
@@ -93,6 +94,14 @@ def test_near_copies_odd_texts_and_long_texts(spark):
     assert {row.doc_id: row.component_id for row in groups} == components(values)
 
 
+def test_documents_find_their_groups_without_a_broadcast(spark):
+    docs = corpus(spark, [(n, f"text number {n % 5}") for n in range(100)])
+    groups = simhash.near_duplicate_groups(docs)
+    assert "Broadcast" not in planned(groups)
+    found = {row.doc_id: row.component_id for row in groups.collect()}
+    assert found == {n: n % 5 for n in range(100)}
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(5, "a b c"), (2, "A B  C"), (2, "A B  C"), (None, "a b c"), (None, "other words")]
     rows += [(5, "same id, other text"), (9, None), (8, " ")]
