@@ -33,11 +33,14 @@ HEX_NUMBER = "[0-9a-f]{32,}"
 CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, false_discovery_rate: float = 0.01, *, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``, an array of (kind, start, end) in code points from 0, end exclusive.
 
     Spans sort by start, then as in ``KINDS``. Those of one kind never overlap; those of different
-    kinds may. An ``assign`` span covers the value, not its name. Of the ``random`` spans, about
+    kinds may. An ``assign`` span covers the value, which is what redaction hides; with
+    ``whole_matches`` it starts at the name. Of the ``random`` spans, about
     ``false_discovery_rate`` at most are ordinary text, as far as ``randomness`` models it.
 
     A null or empty text has no spans. A text of any length is scanned whole, and repeated rows get
@@ -52,7 +55,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     required = required_evidence(assessed, false_discovery_rate)
 
     spans = F.concat(
-        _labelled(_assigned_values(text), "assign"),
+        _labelled(_assignments(text, whole_matches), "assign"),
         _labelled(_located(text, ACCESS_KEY), "access"),
         _labelled(_located(text, HEX_NUMBER), "hex"),
         _labelled(_random_tokens(text, required), "random"),
@@ -112,12 +115,16 @@ def _match(token: Column, end: Column) -> Column:
     return F.struct(token.alias("token"), end.alias("end"))
 
 
-def _assigned_values(text: Column) -> Column:
+def _assignments(text: Column, whole_matches: bool) -> Column:
     def value(match: Column) -> Column:
-        return _match(F.regexp_extract(match["token"], ASSIGNMENT, 2), match["end"])
+        return F.regexp_extract(match["token"], ASSIGNMENT, 2)
 
-    values = F.transform(_located(text, ASSIGNMENT), value)
-    return F.filter(values, lambda match: F.length(match["token"]) >= MIN_ASSIGNED_LENGTH)
+    matches = F.filter(
+        _located(text, ASSIGNMENT), lambda match: F.length(value(match)) >= MIN_ASSIGNED_LENGTH
+    )
+    if whole_matches:
+        return matches
+    return F.transform(matches, lambda match: _match(value(match), match["end"]))
 
 
 def _random_tokens(text: Column, required: Mapping[str, int]) -> Column:

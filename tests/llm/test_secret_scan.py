@@ -27,10 +27,11 @@ NAME_PARTS = (
 ).split()
 
 
-def pattern_spans(text):
+def pattern_spans(text, assign_group=2):
     text = text or ""
+    assignments = [match for match in ASSIGN.finditer(text) if len(match[2]) >= 8]
     kinds = {
-        "assign": (8, [match.span(2) for match in ASSIGN.finditer(text)]),
+        "assign": (8, [match.span(assign_group) for match in assignments]),
         "access": (16, [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text)]),
         "hex": (32, [match.span() for match in re.finditer("[0-9a-f]+", text)]),
     }
@@ -108,12 +109,26 @@ def test_on_the_documents(spark, medium_dir):
     rows = jobs.secret_spans(spark, medium_dir).collect()
     assert len(rows) == len(texts) and any(row.n_random for row in rows)
     for row in rows:
-        spans = [":".join(map(str, span)) for span in pattern_spans(texts[row.doc_id])]
+        matches = pattern_spans(texts[row.doc_id], assign_group=0)
+        spans = [":".join(map(str, span)) for span in matches]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
         assert set(spans) <= set(row.spans.split(","))
 
 
+def test_the_report_lists_whole_matches(spark, tmp_path):
+    expected = {
+        f'😀 Token = "{"ab" * 16}"': (1, 0, 1, "assign:2:43,hex:11:43"),
+        "api_key:AKIA" + "A" * 12: (1, 1, 0, "assign:0:24,access:8:24"),
+        "password = 1234567": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    corpus(spark, enumerate(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(jobs.secret_spans(spark, str(tmp_path)).collect())
+    for row, (*counts, spans) in zip(rows, expected.values(), strict=True):
+        assert row[1:6] == (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_repeated_rows_and_an_empty_corpus(spark):
     twice = find_secrets(corpus(spark, [(None, "token: 12345678")] * 2)).collect()
     assert [row.secrets for row in twice] == [[("assign", 7, 15)]] * 2
