@@ -46,7 +46,7 @@ def publish_mart(warehouse: Warehouse, name: str, models: Models) -> int:
 def store_mart(table: StoredTable, rows: DataFrame) -> int:
     """Replace the table of a mart, in that mart's layout, and return its number of rows."""
     mart, columns = MARTS[table.name], describe_columns(table.name, rows.columns)
-    return table.replace(_described(rows, columns), mart.description, mart.by_month)
+    return table.replace(_described(rows, columns), mart.description, mart.by_month, mart.derived())
 
 
 def describe_columns(model: str, columns: Iterable[str]) -> dict[str, str]:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ordermart.models import dimensions, facts
 from ordermart.models.staging import STAGING_VIEWS
@@ -19,13 +19,15 @@ from ordermart.warehouse import Warehouse
 class Mart:
     """A table of the analytics layer: ``transform`` applied to the models named in ``inputs``.
 
-    With ``by_month``, its files are divided by the month of that date column.
+    With ``by_month``, its files are divided by the month of that date column. ``derived`` gives
+    the columns that follow from the others.
     """
 
     transform: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     description: str
     by_month: str | None = None
+    derived: Callable[[], Mapping[str, Column]] = dict
 
 
 STAR_SCHEMA = {
@@ -48,6 +50,7 @@ STAR_SCHEMA = {
         ("stg_order_items", "stg_orders"),
         "One row per order line, with keys to the four dimensions.",
         by_month="purchased_date",
+        derived=facts.derived_sales_columns,
     ),
 }
 

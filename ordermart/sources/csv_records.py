@@ -5,6 +5,8 @@ inside a quoted field, and ``csv_text`` tells for both cases where it ends. A fi
 each block. If no line leaves a field open, lines are records. Otherwise the summaries tell every
 block how it begins. Blocks then put their own records together, and only the records that cross a
 border between blocks are joined afterwards. One parser takes all records apart.
+
+A gzipped file is never split. The task that reads it puts its records together without a shuffle.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -134,6 +137,9 @@ def _starts(blocks: list[_Block]) -> Iterator[tuple[str, int, int, bool, bool]]:
 def _assembled(lines: DataFrame, files: list[list[_Block]]) -> DataFrame:
     """The ``text`` of every record but the headers."""
     starts = [start for blocks in files for start in _starts(blocks)]
+    if all(blocks[0].file.endswith(".gz") for blocks in files):
+        return _records_of_whole_files(lines)
+
     pieces = _record_pieces(lines, small_frame(lines.sparkSession, starts, _BLOCK_START))
     if not any(starts_open for *_, starts_open, _ in starts):
         return pieces.select("text")
@@ -149,6 +155,27 @@ def _assembled(lines: DataFrame, files: list[list[_Block]]) -> DataFrame:
     return pieces.where(complete).select("text").union(mended.select("text"))
 
 
+def _records_of_whole_files(lines: DataFrame) -> DataFrame:
+    """The ``text`` of every record but the headers, if each file's lines reach a task in order."""
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, headed_file = [], None
+        for batch in batches:
+            records = []
+            for file, text, filled, opens, resets in zip(*batch.to_pydict().values()):
+                ends_open = (bool(parts) and not resets) != opens
+                if parts or filled:
+                    parts.append(text)
+                if parts and not ends_open:
+                    if file == headed_file:
+                        records.append(b"\n".join(parts))
+                    parts, headed_file = [], file
+            yield pa.record_batch([pa.array(records, pa.binary())], ["text"])
+
+    judged = lines.select("file", F.col("text").cast("binary"), "filled", "opens", "resets")
+    return judged.mapInArrow(join_lines, "text binary").select(F.col("text").cast("string"))
+
+
 def _record_pieces(lines: DataFrame, starts: DataFrame) -> DataFrame:
     """Each block's lines, joined into records. Piece 0 continues a record of the block before.
 

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from ordermart.models import Models
+from ordermart.operators import joins
 from ordermart.quality import checks
 from ordermart.quality.declared import ALL_CHECKS, ASSERTIONS
 from ordermart.quality.quarantine import rejected, with_failed_checks
@@ -44,6 +45,15 @@ def test_counts_agree_with_the_failing_rows(models, check, failures):
     assert check.failing_rows(models).count() == failures
 
 
+@pytest.mark.parametrize("bits, broadcast_keys", [(48, 100), (1, 100), (48, 0)])
+def test_keys_are_counted_exactly_through_their_digests(models, monkeypatch, bits, broadcast_keys):
+    monkeypatch.setattr(checks, "MIN_ROWS_FOR_DIGESTS", 0)
+    monkeypatch.setattr(checks, "DIGEST_BITS", bits)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
+    keys = [checks.unique("child", "key"), checks.unique_combination("child", "key", "number")]
+    assert checks.count_failures(keys, models) == {keys[0].name: 1, keys[1].name: 2}
+
+
 def test_relationships_of_several_types_are_counted_in_one_scan(models):
     declared = [
         checks.relationships("child", "key", "parent", "id"),

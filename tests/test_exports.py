@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 from random import Random
 
@@ -119,6 +120,25 @@ def test_records_of_several_lines_take_one_further_scan_and_one_shuffle(read, sp
     assert len(scans) == 1 and above_scan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_gzipped_parts_are_put_together_without_a_shuffle(spark, tmp_path, capsys, line_end):
+    random = Random(9)
+    pieces = ['"', ",", "\n", "\r\n", "\n\n", "\nid,zip,note\n", "\n1,a,b\n", "📦", "word"]
+    rows = [(n, "01037", "".join(random.choices(pieces, k=1 + n % 9))) for n in range(90)]
+    for number, part in enumerate([rows[:50], [], rows[40:]]):
+        with gzip.open(tmp_path / f"{number}.csv.gz", "wt", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator=line_end).writerows([(), ("id", "zip", "note"), *part])
+    settings = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        "spark.sql.files.maxPartitionNum": "1",
+    }
+    with session_settings(spark, settings):
+        loaded = ExportReader().read(spark, str(tmp_path), StructType.fromDDL(SCHEMA))
+        loaded.explain()
+        assert sorted(bag(loaded).elements()) == sorted(rows + rows[40:50])
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_blocks_that_change_between_the_scans_fail_the_load(read, spark):
     loaded = read("id,zip,note\n" + '1,a,"x\ny"\n' * 99)
     spark.conf.set(BLOCK_SIZE, 300)

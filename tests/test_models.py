@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from random import Random
 
 import pytest
 
 from ordermart.models import Models, jobs
 from ordermart.models.dimensions import dim_date
 from ordermart.models.glossary import COLUMN_DESCRIPTIONS
+from ordermart.models.publish import publish_raw, publish_view
 from ordermart.models.registry import MARTS
 from ordermart.models.staging import STAGING_VIEWS
 from ordermart.session import session_settings
@@ -149,3 +151,23 @@ def test_an_unknown_name_is_refused(spark):
 def test_a_view_over_a_missing_table_is_an_error_and_not_empty(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="raw_orders"):
         jobs.stg_orders(spark, str(tmp_path))
+
+
+def test_the_review_view_picks_whole_rows_but_counts_by_the_key_alone(spark, warehouse, capsys):
+    random, times = Random(3), ["2018-01-01 00:00:00", "2018-01-02 00:00:00"]
+    values = {
+        "review_id": [f"r{n}" for n in range(60)],
+        "order_id": ["o1", "o2"],
+        "review_score": [1, 5],
+        "review_comment_title": ["a", "b"],
+        "review_comment_message": ["c", "d"],
+        "review_creation_date": times,
+        "review_answer_timestamp": times,
+    }
+    rows = [{name: random.choice([None, *values[name]]) for name in values} for _ in range(900)]
+    models = models_of(spark, raw_order_reviews=rows)
+    publish_raw(warehouse, "raw_order_reviews", models["raw_order_reviews"])
+    view = spark.table(publish_view(warehouse, "stg_reviews"))
+    assert bag(view) == bag(models["stg_reviews"])
+    view.groupBy().count().explain()
+    assert "ReadSchema: struct<review_id:string>" in capsys.readouterr().out

@@ -35,6 +35,15 @@ def files_of(table, month):
     return table.read().where(F.col("month") == month).select(F.input_file_name()).collect()
 
 
+def test_derived_columns_are_stored_and_all_files_are_compressed(spark, warehouse):
+    table = warehouse.mart("sales")
+    rows = monthly(spark, (None, JUNE), (None, JULY))
+    table.replace(rows, by_month="month", derived={"id": F.month("month").cast("string")})
+    table.replace_months(monthly(spark, ("a", AUGUST)), "month", [AUGUST])
+    assert set(bag(table.read())) == {("6", JUNE), ("7", JULY), ("a", AUGUST)}
+    assert all(path.endswith(".zstd.parquet") for path in table.read().inputFiles())
+
+
 def test_a_custom_layer_name_is_trimmed_and_not_prefixed():
     layers = Layers.named(raw="  landing ", staging=None, analytics=" ")
     assert (layers.raw, layers.staging, layers.analytics) == ("landing", "staging", "analytics")
