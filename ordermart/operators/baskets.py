@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.operators.groups import MAX_GROUP_ROWS, Plan
 from ordermart.operators.joins import splittable_join, union_all
 from ordermart.scratch import cut_lineage, scratch_tables
 
@@ -43,10 +44,14 @@ class Baskets:
 
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str) -> Baskets:
-        """The baskets in two columns. Nulls are left out and repeats count once."""
-        pairs = rows.select(basket, item).toDF("basket", "item").dropna().distinct()
-        sizes = pairs.groupBy("basket").agg(F.count("*").alias("size"))
-        members = cut_lineage(splittable_join(pairs, sizes, "basket"))
+        """The baskets in two columns. Nulls are left out and repeats count once.
+
+        From here on a basket goes by a number, which takes less room in a shuffle than an id.
+        """
+        pairs = cut_lineage(rows.select(basket, item).toDF("id", "item").dropna().distinct())
+        sizes = pairs.groupBy("id").agg(F.count("*").alias("size"))
+        sizes = cut_lineage(sizes.withColumn("basket", F.monotonically_increasing_id()))
+        members = cut_lineage(_merged(pairs, sizes, "id").select("basket", "item", "size"))
         items = members.groupBy("item").agg(
             F.count("*").alias("baskets"),
             F.count_if(F.col("size") > 1).alias("shared_baskets"),
@@ -92,16 +97,18 @@ class Baskets:
         An item's cover is its large baskets, or else its anchor. Items with the same cover share
         one bitmap of all that it reaches. Their other baskets add the bits that this one lacks.
         """
-        in_cover = (F.col("size") > LARGE_BASKET) | (F.col("basket") == F.col("anchor.basket"))
-        seats = self._with_item_facts()
-        cover = F.sort_array(F.collect_list("basket")).alias("cover")
+        is_large = F.col("size") > LARGE_BASKET
+        anchors = self.items.select("item", "anchor.basket")
+        covering = self.members.where(is_large).select("item", "basket").union(anchors)
+        cover = F.sort_array(F.collect_set("basket")).alias("cover")
         # Items of one cover get neighbouring numbers, which keeps the bitmaps dense.
-        covers = seats.where(in_cover).groupBy("item").agg(cover).orderBy("cover", "item")
+        covers = covering.groupBy("item").agg(cover).orderBy("cover", "item")
         covers = cut_lineage(covers.withColumn("number", F.monotonically_increasing_id()))
-        bitmaps = cut_lineage(_bitmaps(splittable_join(self.members, covers, "item")))
+        seats = cut_lineage(_merged(self.members, covers, "item").drop("item", "size"))
+        bitmaps = cut_lineage(_bitmaps(seats))
 
         def reached(owners: DataFrame, *owner: str) -> DataFrame:
-            chunks = splittable_join(owners, bitmaps, "basket").groupBy(*owner, "chunk")
+            chunks = _merged(owners, bitmaps, "basket").groupBy(*owner, "chunk")
             return chunks.agg(*(F.bit_or(word).alias(word) for word in _WORDS))
 
         shared = covers.select("cover").distinct().withColumn("basket", F.explode("cover"))
@@ -109,16 +116,16 @@ class Baskets:
         by_cover = reached(shared, "cover").withColumnsRenamed(known)
         reach = by_cover.groupBy("cover").agg(_ones(known.values()).alias("reach"))
 
-        by_rest = reached(splittable_join(seats.where(~in_cover), covers, "item"), "item", "cover")
+        by_rest = reached(seats.where("not array_contains(cover, basket)"), "number", "cover")
         new = (F.col(word).bitwiseAND(F.bitwise_not(F.zeroifnull(known[word]))) for word in _WORDS)
         further = (
-            splittable_join(by_rest, by_cover, ["cover", "chunk"], "left")
-            .groupBy("item")
+            _merged(by_rest, by_cover, ["cover", "chunk"], "left")
+            .groupBy("number")
             .agg(_ones(new).alias("further"))
         )
         return (
             splittable_join(covers, reach, "cover")
-            .join(further, "item", "left")
+            .join(further, "number", "left")
             .select("item", (F.col("reach") - 1 + F.zeroifnull("further")).alias("neighbour_count"))
         )
 
@@ -127,34 +134,36 @@ class Baskets:
 
         Scores flow from the items into their baskets and from there back to every member. What
         an item would get back from itself is cancelled by a pool of its own, from which it
-        takes a negative amount. An iteration is thus linear in the number of rows.
+        takes a negative amount. An iteration is thus linear in the number of rows, and shuffles
+        nothing but these amounts, once in each direction.
         """
         with scratch_tables(self.members.sparkSession) as keep:
-            linked = self.items.where(F.col("link_weight") > 0)
+            linked = self.items.where(F.col("link_weight") > 0).drop("anchor")
             nodes = keep(linked.withColumn("node", F.monotonically_increasing_id()))
-            shared = self.members.where(F.col("size") > 1).select("basket").distinct()
-            pools = keep(shared.withColumn("pool", F.monotonically_increasing_id()))
-            flows = keep(self._flows(nodes, pools))
+            into_pools, into_nodes = (_passing_on(keep(flows)) for flows in self._flows(nodes))
 
             even_share = 1 / max(nodes.count(), 1)
-            pooled = F.sum(F.col("score") * F.col("gives")).alias("pooled")
-            received = F.sum(F.col("pooled") * F.col("takes"))
-            score = ((1 - damping) * even_share + damping * received).alias("score")
-            scores = nodes.select("node", F.lit(even_share).alias("score"))
+            score = (1 - damping) * even_share + damping * F.col("amount")
+            scores = nodes.select("node", F.lit(even_share)).toDF("holder", "amount")
             for iteration in range(iterations):
                 if iteration and iteration % _ITERATIONS_PER_QUERY == 0:
                     scores = keep(scores)
-                levels = splittable_join(flows, scores, "node").groupBy("pool").agg(pooled)
-                scores = splittable_join(flows, levels, "pool").groupBy("node").agg(score)
-            return cut_lineage(scores.join(nodes, "node").select("item", "score"))
-
-    def _flows(self, nodes: DataFrame, pools: DataFrame) -> DataFrame:
-        """Who gives to and takes from which pool, by numbers, which shuffle faster than ids."""
-        shared = splittable_join(splittable_join(self.members, pools, "basket"), nodes, "item")
-        gives = (1 / F.col("link_weight")).alias("gives")
-        return shared.select("node", "pool", gives, F.lit(1).alias("takes")).union(
-            nodes.select("node", -1 - F.col("node"), gives, -F.col("shared_baskets"))
+                scores = into_nodes(into_pools(scores)).withColumn("amount", score)
+            named = _merged(scores.toDF("node", "score"), nodes, "node")
+            return cut_lineage(named.select("item", "score"))
+
+    def _flows(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Which ``share`` of its amount each node gives to which pools, and each pool to nodes."""
+        shared = self.members.where(F.col("size") > 1)
+        seats = cut_lineage(_merged(shared, nodes, "item").drop("item", "baskets"))
+        own_pool, gives = -1 - F.col("node"), 1 / F.col("link_weight")
+        outward = seats.select("node", gives, "basket", "shared_baskets").union(
+            nodes.select("node", gives, own_pool, "shared_baskets")
         )
+        back = seats.select("basket", F.lit(1), "node", "size").union(
+            nodes.select(own_pool, -F.col("shared_baskets"), "node", F.lit(1))
+        )
+        return _receiver_lists(outward), _receiver_lists(back)
 
     def _with_item_facts(self) -> DataFrame:
         facts = self.items.select("item", "anchor", "shared_baskets")
@@ -187,6 +196,44 @@ class Baskets:
         return both_rare.select(meeting).distinct().union(met_otherwise)
 
 
+def _merged(
+    left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join two tables that both grow with the network, so that neither passes the driver."""
+    return splittable_join(left, right.hint("merge"), on, how)
+
+
+def _receiver_lists(flows: DataFrame) -> DataFrame:
+    """Pack the ``receivers`` of each ``holder`` into arrays, about a tile in each."""
+    tile = F.pmod(F.xxhash64("receiver"), F.ceil(F.col("fan_out") / TILE_SIZE)).alias("tile")
+    is_hub = (F.col("fan_out") > MAX_GROUP_ROWS).alias("is_hub")
+    return (
+        flows.toDF("holder", "share", "receiver", "fan_out")
+        .groupBy("holder", "share", is_hub, tile)
+        .agg(F.sort_array(F.collect_list("receiver")).alias("receivers"))
+        .drop("tile")
+    )
+
+
+def _passing_on(lists: DataFrame) -> Plan:
+    """The step from each ``holder``'s ``amount`` to what the receivers hold afterwards.
+
+    Amounts meet the lists in the task that has summed them up. Only if some holder has too many
+    receivers for one task are they shuffled once more, for a join that can be split.
+    """
+    has_hubs = not lists.where("is_hub").isEmpty()
+
+    def step(amounts: DataFrame) -> DataFrame:
+        if has_hubs:
+            held = _merged(lists, amounts, "holder")
+        else:
+            held = lists.join(amounts.hint("merge"), "holder")
+        sent = held.select(F.explode("receivers"), F.col("amount") * F.col("share"))
+        return sent.toDF("holder", "amount").groupBy("holder").agg(F.sum("amount").alias("amount"))
+
+    return step
+
+
 def _bitmaps(members: DataFrame) -> DataFrame:
     """The items of each ``basket``, by their ``number``, as one row for each ``chunk`` with any."""
     word = F.expr("number div 64")

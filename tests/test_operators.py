@@ -162,6 +162,29 @@ def test_basket_pairs_neighbours_and_ranks(spark, monkeypatch):
     assert by_key(network.page_rank(7, 0.8), "item", "score") == pytest.approx(scores, rel=1e-9)
 
 
+@pytest.mark.parametrize("hub_size, shuffles", [(1000, 2), (5, 4)])
+def test_an_iteration_shuffles_once_each_way_unless_there_are_hubs(
+    spark, monkeypatch, capsys, hub_size, shuffles
+):
+    monkeypatch.setattr(baskets, "TILE_SIZE", 4)
+    monkeypatch.setattr(baskets, "MAX_GROUP_ROWS", hub_size)
+    members = [(basket, item) for basket in range(6) for item in range(10)]
+    network = baskets.Baskets.of(small_frame(spark, members, "b int, i int"), "b", "i")
+    cut_lineage, exchanges = baskets.cut_lineage, []
+
+    def explained(rows):
+        capsys.readouterr()
+        rows.explain()
+        return cut_lineage(rows)
+
+    monkeypatch.setattr(baskets, "cut_lineage", explained)
+    for iterations in (1, 2):
+        scores = by_key(network.page_rank(iterations, 0.8), "item", "score")
+        assert scores == pytest.approx(dict.fromkeys(range(10), 0.1), rel=1e-9)
+        exchanges.append(capsys.readouterr().out.count("Exchange"))
+    assert exchanges[1] - exchanges[0] == shuffles
+
+
 def test_overlapping_bulk_orders_are_not_paired_up(spark):
     random = Random(7)
     contents = [random.sample(range(5000), 500) for _ in range(20)]
