@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from ordermart.models import Models
 from ordermart.models.lookups import buyer_orders
+from ordermart.operators.groups import by_group_size
 from ordermart.operators.joins import splittable_join
 from ordermart.operators.ordered import first_per_key, scan_in_order
 from ordermart.scratch import cut_lineage
+from ordermart.session import shuffle_partitions
 
 _BUYER = "customer_unique_id"
 
@@ -33,8 +35,9 @@ PRIOR_PURCHASES = 10
 # What a product scores for the share of all buyers who took it.
 POPULARITY_WEIGHT = 1.5
 
-# The ranks that a buyer with a huge history needs are spread over tasks in pages of this size.
+# Rankings are handed out in pages of this size, which spreads a huge history's over tasks.
 RANKS_PER_PAGE = 1024
+_PAGE_COLUMNS = ("product_id", "buyers")
 
 
 def purchases(models: Models, before: date) -> DataFrame:
@@ -50,15 +53,51 @@ def learn_segments(bought: DataFrame) -> DataFrame:
 
     A segment's pull on products is damped by the root of its size, or one would swallow the rest.
     """
-    owned = bought.select(_BUYER, "product_id").distinct()
+    return _segments(bought, _owned(bought))
+
+
+def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
+    """The ``count`` best products that each buyer does not own yet; fewer only if fewer exist."""
+    owned = _owned(bought)
+    placed = cut_lineage(splittable_join(owned, _segments(bought, owned), "product_id"))
+    pages = cut_lineage(_pages(_rankings(_listed(placed))))
+    all_buyers = placed.select(_BUYER).distinct().count()
+
+    def holdings(rows: DataFrame) -> DataFrame:
+        return _listed(rows).groupBy(_BUYER, "segment").agg(F.count("*").alias("held"))
+
+    def within_task(rows: DataFrame) -> DataFrame:
+        """A buyer's offers travel once, as arrays, and become rows where they are compared."""
+        history = F.max("held").over(Window.partitionBy(_BUYER))
+        interests = holdings(rows.repartition(_BUYER)).withColumn("history", history)
+        return _best(_offers(interests, rows, pages, count, gather=True), all_buyers, count)
+
+    def across_tasks(rows: DataFrame) -> DataFrame:
+        histories = rows.groupBy(_BUYER).agg(F.count("*").alias("history"))
+        interests = splittable_join(holdings(rows), histories, _BUYER)
+        return _best(_offers(interests, rows, pages, count, gather=False), all_buyers, count)
+
+    return by_group_size(placed, _BUYER, within_task, across_tasks)
+
+
+def product_recommendations(models: Models, cutoff: date) -> DataFrame:
+    """Ten new products for every buyer, learned from the purchases before the cutoff."""
+    return recommend(purchases(models, cutoff))
+
+
+def _owned(bought: DataFrame) -> DataFrame:
+    return cut_lineage(bought.select(_BUYER, "product_id").distinct())
+
+
+def _segments(bought: DataFrame, owned: DataFrame) -> DataFrame:
     ranges = bought.groupBy("product_id", F.xxhash64("seller_id").alias("segment")).count()
     segments = first_per_key(ranges, ["product_id"], [F.desc("count"), "segment"])
-    histories = owned.groupBy(_BUYER).agg((F.count("*") > 1).alias("links_products"))
+    home = F.min(F.struct(-F.col("count"), "segment"))["segment"].alias("segment")
+    links_products = (F.sum("count") > 1).alias("links_products")
     for _ in range(REFINEMENTS):
         placed = splittable_join(owned, segments.select("product_id", "segment"), "product_id")
         choices = placed.groupBy(_BUYER, "segment").count()
-        homes = first_per_key(choices, [_BUYER], [F.desc("count"), "segment"])
-        homes = cut_lineage(homes.join(histories, _BUYER))
+        homes = cut_lineage(choices.groupBy(_BUYER).agg(home, links_products))
         sizes = homes.groupBy("segment").agg(F.count("*").alias("members"))
         votes = (
             splittable_join(owned, homes, _BUYER)
@@ -71,40 +110,9 @@ def learn_segments(bought: DataFrame) -> DataFrame:
     return cut_lineage(segments.select("product_id", "segment"))
 
 
-def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
-    """The ``count`` best products that each buyer does not own yet; fewer only if fewer exist."""
-    owned = bought.select(_BUYER, "product_id").distinct()
-    # The null segment is the whole catalogue.
-    listed = cut_lineage(splittable_join(owned, learn_segments(bought), "product_id")).withColumn(
-        "segment", F.explode(F.array("segment", F.lit(None)))
-    )
-    holdings = listed.groupBy(_BUYER, "segment").agg(F.count("*").alias("held"))
-    histories = holdings.where(F.isnull("segment")).select(_BUYER, F.col("held").alias("history"))
-    affinity = F.when(F.isnull("segment"), 0).otherwise(F.col("held") / F.col("history"))
-    interests = splittable_join(holdings, histories, _BUYER).withColumn("affinity", affinity)
-
-    # Whoever owns n products of a segment lacks at least `count` of its first n + `count`.
-    wanted = _with_ranks(interests, F.col("held") + count)
-    in_segment = F.col("buyers") / (F.col("buyers_total") + PRIOR_PURCHASES)
-    overall = F.col("buyers") / histories.agg(F.count("*")).scalar()
-    offers = splittable_join(wanted, _rankings(listed), ["segment", "rank"], nulls_match=True)
-    score = F.col("affinity") * in_segment + POPULARITY_WEIGHT * overall
-
-    best_first = Window.partitionBy(_BUYER).orderBy(F.desc("score"), "product_id")
-    return (
-        offers.select(_BUYER, "product_id", score.alias("offered"))
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy(_BUYER, "product_id")
-        .agg(F.max("offered").alias("score"), F.bool_or(F.isnull("offered")).alias("is_owned"))
-        .where(~F.col("is_owned"))
-        .select(_BUYER, F.row_number().over(best_first).alias("position"), "product_id", "score")
-        .where(F.col("position") <= count)
-    )
-
-
-def product_recommendations(models: Models, cutoff: date) -> DataFrame:
-    """Ten new products for every buyer, learned from the purchases before the cutoff."""
-    return recommend(purchases(models, cutoff))
+def _listed(placed: DataFrame) -> DataFrame:
+    """Each purchase in its segment, and again in the null segment, which is the whole catalogue."""
+    return placed.withColumn("segment", F.explode(F.array("segment", F.lit(None))))
 
 
 def _rankings(listed: DataFrame) -> DataFrame:
@@ -117,9 +125,61 @@ def _rankings(listed: DataFrame) -> DataFrame:
     return ranked.withColumnRenamed("ranks_so_far", "rank")
 
 
-def _with_ranks(rows: DataFrame, last: Column) -> DataFrame:
-    """Repeat each row for every ``rank`` from 1 to ``last``."""
-    page = F.col("page")
-    paged = rows.withColumn("page", F.explode(F.sequence(F.lit(1), last, F.lit(RANKS_PER_PAGE))))
-    ranks = F.sequence(page, F.least(last, page + RANKS_PER_PAGE - 1))
-    return paged.repartition(_BUYER, "segment", "page").withColumn("rank", F.explode(ranks))
+def _pages(rankings: DataFrame) -> DataFrame:
+    """Each ``page`` of a segment, named by the ranks before it, with its columns as arrays."""
+    earlier = F.col("rank") - 1
+    page = (earlier - earlier % RANKS_PER_PAGE).alias("page")
+    entries = F.sort_array(F.collect_list(F.struct("rank", *_PAGE_COLUMNS)))
+    arrays = (entries[column].alias(column) for column in _PAGE_COLUMNS)
+    return rankings.groupBy("segment", page, "buyers_total").agg(*arrays)
+
+
+def _offers(
+    interests: DataFrame, owned: DataFrame, pages: DataFrame, count: int, *, gather: bool
+) -> DataFrame:
+    """The top products of each buyer's segments, and their own ones, which have no ``affinity``.
+
+    With ``gather``, all rows of a buyer end up in one task.
+    """
+    # Whoever owns n products of a segment lacks at least `count` of its first n + `count`.
+    last = F.col("held") + count
+    page = F.explode(F.sequence(F.lit(0), last - 1, F.lit(RANKS_PER_PAGE)))
+    affinity = F.when(F.isnull("segment"), 0).otherwise(F.col("held") / F.col("history"))
+    ranks = F.least(last - F.col("page"), F.lit(RANKS_PER_PAGE)).cast("int")
+    wanted = interests.withColumn("page", page).withColumns({"affinity": affinity, "ranks": ranks})
+
+    def top(values: Column | str) -> Column:
+        return F.slice(values, 1, F.col("ranks"))
+
+    # Everybody needs the catalogue's first page, so each task gets it once, after the shuffle.
+    is_front = F.isnull("segment") & (F.col("page") == 0)
+    front = pages.where(is_front).select(F.struct(*_PAGE_COLUMNS)).scalar()
+    served = splittable_join(wanted.where(~is_front), pages, ["segment", "page"], nulls_match=True)
+    own = owned.select(_BUYER, F.array("product_id").alias("product_id"))
+    lists = (
+        served.withColumns({column: top(column) for column in _PAGE_COLUMNS})
+        .unionByName(wanted.where(is_front), allowMissingColumns=True)
+        .unionByName(own.withColumn("buyers", F.array(F.lit(0))), allowMissingColumns=True)
+    )
+    spread_by = [] if gather else ["page", F.hash("product_id")]
+    arrays = {column: F.coalesce(column, top(front[column])) for column in _PAGE_COLUMNS}
+    # A list becomes a dozen rows or more, so Spark must not merge these partitions.
+    return (
+        lists.repartition(shuffle_partitions(lists.sparkSession), _BUYER, *spread_by)
+        .withColumns(arrays)
+        .select(_BUYER, "affinity", "buyers_total", F.inline(F.arrays_zip(*_PAGE_COLUMNS)))
+    )
+
+
+def _best(offers: DataFrame, all_buyers: int, count: int) -> DataFrame:
+    in_segment = F.col("buyers") / (F.zeroifnull("buyers_total") + PRIOR_PURCHASES)
+    overall = F.col("buyers") / max(all_buyers, 1)
+    score = F.col("affinity") * in_segment + POPULARITY_WEIGHT * overall
+    best_first = Window.partitionBy(_BUYER).orderBy(F.desc("score"), "product_id")
+    return (
+        offers.groupBy(_BUYER, "product_id")
+        .agg(F.max(score).alias("score"), F.bool_or(F.isnull("affinity")).alias("is_owned"))
+        .where(~F.col("is_owned"))
+        .select(_BUYER, F.row_number().over(best_first).alias("position"), "product_id", "score")
+        .where(F.col("position") <= count)
+    )

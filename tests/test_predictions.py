@@ -12,7 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart.models import Models
+from ordermart.operators import groups
 from ordermart.predictions import categories, complaints, delivery, demand, jobs, recommendations
+from ordermart.session import small_frame
 from ordermart.sources.parquet import read_table
 from ordermart.sources.schemas import RAW_SCHEMAS
 from tests.comparison import assert_same_rows, sql_rows
@@ -204,6 +206,24 @@ def test_the_recommended_scores_are_the_best_of_the_whole_catalogue(spark, monke
         assert offered == pytest.approx(sorted(scores, reverse=True)[:10], abs=1e-6)
 
 
+def test_only_the_offers_of_a_huge_history_are_shuffled_as_rows(spark, monkeypatch, capsys):
+    monkeypatch.setattr(recommendations, "RANKS_PER_PAGE", 7)
+    random = Random(9)
+    rows = [
+        (f"b{buyer}", f"p{product}", f"s{product % 9}")
+        for buyer, size in enumerate([45, *random.choices([1, 2, 4], k=40)])
+        for product in random.sample(range(70), size)
+    ]
+    schema = "customer_unique_id string, product_id string, seller_id string"
+    offers = recommendations.recommend(small_frame(spark, rows, schema))
+    offers.explain()
+    after_unpacking, *_ = capsys.readouterr().out.partition("Generate")
+    assert "Exchange" not in after_unpacking
+
+    monkeypatch.setattr(groups, "MAX_GROUP_ROWS", 20)
+    assert bag(recommendations.recommend(small_frame(spark, rows, schema))) == bag(offers)
+
+
 def test_equal_evidence_gives_equal_weight_whatever_the_ids(spark):
     baskets = {"a": range(10), "b": range(10), "c": range(10), "new": [0], "other": [20, 21]}
     models = models_of(
