@@ -20,7 +20,7 @@ from ordermart.operators.ordered import scan_in_order
 from ordermart.operators.periods import collapse_to_periods
 from ordermart.operators.regression import fit_planes
 from ordermart.operators.sampling import stratified_sample
-from ordermart.session import small_frame
+from ordermart.session import session_settings, small_frame
 from tests.rows import bag, by_key
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -179,9 +179,11 @@ def test_an_iteration_shuffles_once_each_way_unless_there_are_hubs(
 
     monkeypatch.setattr(baskets, "cut_lineage", explained)
     for iterations in (1, 2):
-        scores = by_key(network.page_rank(iterations, 0.8), "item", "score")
+        # Only a plan that is fixed beforehand shows which exchanges are reused.
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            scores = by_key(network.page_rank(iterations, 0.8), "item", "score")
         assert scores == pytest.approx(dict.fromkeys(range(10), 0.1), rel=1e-9)
-        exchanges.append(capsys.readouterr().out.count("Exchange"))
+        exchanges.append(capsys.readouterr().out.count("- Exchange"))
     assert exchanges[1] - exchanges[0] == shuffles
 
 
