@@ -11,7 +11,9 @@ from ordermart.operators import joins
 from ordermart.quality import checks
 from ordermart.quality.declared import ALL_CHECKS, ASSERTIONS
 from ordermart.quality.quarantine import rejected, with_failed_checks
+from ordermart.scratch import store
 from ordermart.session import small_frame
+from tests.reads import rows_read
 from tests.rows import bag, by_key, item, models_of, order
 
 ROWS = [("a", 1), ("a", 1), ("a", -2), ("B", 0), ("b", None), (None, None), (None, None)]
@@ -54,6 +56,52 @@ def test_keys_are_counted_exactly_through_their_digests(models, monkeypatch, bit
     assert checks.count_failures(keys, models) == {keys[0].name: 1, keys[1].name: 2}
 
 
+@pytest.mark.parametrize("rows", [ROWS, ROWS[2:5], []], ids=["repeats", "no repeats", "empty"])
+@pytest.mark.parametrize(
+    "least_rows, bits, broadcast_keys", [(100, 48, 100), (0, 48, 100), (0, 1, 100), (0, 48, 0)]
+)
+def test_keys_and_row_rules_count_together_what_each_finds_alone(
+    spark, monkeypatch, rows, least_rows, bits, broadcast_keys
+):
+    monkeypatch.setattr(checks, "MIN_ROWS_FOR_DIGESTS", least_rows)
+    monkeypatch.setattr(checks, "DIGEST_BITS", bits)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
+    table = small_frame(spark, rows, "key string, count int")
+    models = Models.from_frames(spark, {"single": table, "pair": table})
+    declared = [
+        checks.not_null("single", "key"),
+        checks.unique("single", "key"),
+        checks.unique("single", "count"),
+        checks.expression_is_true("single", "count", "> 0"),
+        checks.unique_combination("pair", "key", "count"),
+        checks.not_null("pair", "count"),
+        checks.accepted_values("pair", "key", ["b"]),
+    ]
+    alone = {check.name: check.failing_rows(models).count() for check in declared}
+    assert checks.count_failures(declared, models) == alone
+
+
+@pytest.mark.parametrize("least_rows", [100, 0])
+def test_the_row_rules_of_a_model_with_a_key_take_no_scan_of_their_own(
+    spark, models, monkeypatch, least_rows
+):
+    monkeypatch.setattr(checks, "MIN_ROWS_FOR_DIGESTS", least_rows)
+    stored = Models.from_frames(spark, {"child": store(models["child"])})
+    key, rule = checks.unique("child", "key"), checks.not_null("child", "number")
+    key_alone = rows_read(spark, lambda: checks.count_failures([key], stored))
+    assert rows_read(spark, lambda: checks.count_failures([rule, key], stored)) == key_alone > 0
+
+
+def test_a_rule_that_cannot_run_does_not_hide_the_key_of_its_model(models):
+    declared = [
+        checks.unique("child", "key"),
+        checks.not_null("child", "misspelt"),
+        checks.not_null("child", "number"),
+    ]
+    counts = checks.count_failures(declared, models)
+    assert [counts[check.name] for check in declared] == [1, None, 3]
+
+
 def test_relationships_of_several_types_are_counted_in_one_scan(models):
     declared = [
         checks.relationships("child", "key", "parent", "id"),
