@@ -85,10 +85,18 @@ class Models:
     A model is read where it is stored and derived from its inputs where it is not, so the same
     check or report runs on a built warehouse, on a folder of raw tables and on DataFrames.
     Threads may share an instance; each model is looked up once.
+
+    ``row_counts`` has the sizes of tables that the caller has just written.
     """
 
-    def __init__(self, spark: SparkSession, stored: Callable[[str], DataFrame | None]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        stored: Callable[[str], DataFrame | None],
+        row_counts: Mapping[str, int] | None = None,
+    ) -> None:
         self.spark = spark
+        self.row_counts = dict(row_counts or {})
         self._stored = stored
         self._known: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = {}
@@ -131,6 +139,12 @@ class Models:
                 self._known[name] = self.derive(name) if stored is None else stored
         return self._known[name]
 
+    def row_count(self, name: str) -> int:
+        """The number of a model's rows. It is read only if ``row_counts`` does not tell."""
+        view = STAGING_VIEWS.get(name)
+        table = view.source if view and not view.one_row_per else name
+        return self.row_counts[table] if table in self.row_counts else self[name].count()
+
     def derive(self, name: str) -> DataFrame:
         """Compute a model from its inputs, even if it is stored."""
         if name in STAGING_VIEWS:

@@ -8,12 +8,13 @@ that readers notice, and it switches all marts at once.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermart.files import escape_glob
@@ -21,10 +22,13 @@ from ordermart.functions.money import sum_money
 from ordermart.models import Models
 from ordermart.models.publish import describe_columns
 from ordermart.models.registry import STAR_SCHEMA
+from ordermart.models.staging import STAGING_VIEWS
 from ordermart.plans.history import CheckHistory
-from ordermart.quality.checks import Check
+from ordermart.quality.checks import Check, KeyCheck
 from ordermart.quality.declared import ALL_CHECKS
+from ordermart.scratch import scratch_tables
 from ordermart.session import in_parallel, small_frame
+from ordermart.sources.schemas import RAW_SCHEMAS
 from ordermart.warehouse import StoredTable, Warehouse
 from ordermart.warehouse.quoting import quote_name
 
@@ -45,11 +49,15 @@ class Publisher:
 
     An export is held if a check fails that passed there, or if a mart has less than
     ``least_share`` of its rows there. The first export is always published.
+
+    Set ``from_archive`` if the raw tables of an export are filtered out of tables that hold many
+    exports. They are then read from there once, instead of once for every mart and check.
     """
 
     warehouse: Warehouse
     checks: Sequence[Check] = ALL_CHECKS
     least_share: Fraction = Fraction(9, 10)
+    from_archive: bool = False
 
     def offer(self, day: date, export: Models) -> bool:
         """Build, check and decide on an export, and tell whether it was published.
@@ -67,13 +75,14 @@ class Publisher:
             raise ValueError(f"the export of {day} is older than one that has been decided on")
 
         history = CheckHistory.of(self.warehouse, "publish_checks")
-        history.record({day: self._build(day, export)}, self.checks)
+        with self._read_once(export) if self.from_archive else nullcontext(export) as source:
+            history.record({day: self._build(day, source)}, self.checks)
         new_failures = shrunk = 0
         if last:
             self._note_totals(last)
             before, now = history.failing(last), history.failing(day)
             new_failures = sum(fails and before.get(name) is False for name, fails in now.items())
-            sizes = zip(self._sizes(day), self._sizes(last))
+            sizes = zip(self._sizes(day, history), self._sizes(last, history))
             shrunk = sum(size < self.least_share * previous for size, previous in sizes)
         else:
             self._define_views(day, decisions)
@@ -95,20 +104,39 @@ class Publisher:
         joined = decisions.join(totals, "published_date", "left")
         return joined.select(*decisions.columns, "line_count", "revenue")
 
+    @contextmanager
+    def _read_once(self, export: Models) -> Iterator[Models]:
+        """The export, with a scratch copy of each raw table that a check of its key reads again."""
+        keyed = {check.model for check in self.checks if isinstance(check, KeyCheck)}
+        tables = [view.source for view in STAGING_VIEWS.values() if view.name in keyed]
+        with scratch_tables(export.spark) as keep:
+            copies, row_counts = _write_counted(export, tables, lambda _, rows: keep(rows))
+            raw = {table: export[table] for table in RAW_SCHEMAS} | copies
+            yield Models(export.spark, raw.get, row_counts)
+
     def _build(self, day: date, export: Models) -> Models:
         """Write the marts where no view shows them yet, and return the models with those."""
 
-        def write(mart: str) -> DataFrame:
-            rows, folder = export[mart], self._folder(mart, day)
+        def write(mart: str, rows: DataFrame) -> DataFrame:
+            folder = self._folder(mart, day)
             rows.write.parquet(folder, "overwrite")
             return export.spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
-        marts = dict(zip(STAR_SCHEMA, in_parallel(export.spark, write, STAR_SCHEMA)))
-        return Models(export.spark, lambda name: marts[name] if name in marts else export[name])
+        marts, row_counts = _write_counted(export, STAR_SCHEMA, write)
+        return Models(
+            export.spark,
+            lambda name: marts[name] if name in marts else export[name],
+            export.row_counts | row_counts,
+        )
+
+    def _sizes(self, day: date, history: CheckHistory) -> list[int]:
+        """The rows of each mart. They were counted with its checks, unless it has none."""
+        recorded = history.row_counts(day)
+
+        def size(mart: str) -> int:
+            return recorded[mart] if mart in recorded else self._built(mart, day).count()
 
-    def _sizes(self, day: date) -> list[int]:
-        spark = self.warehouse.spark
-        return in_parallel(spark, lambda mart: self._built(mart, day).count(), STAR_SCHEMA)
+        return in_parallel(self.warehouse.spark, size, STAR_SCHEMA)
 
     def _define_views(self, day: date, decisions: StoredTable) -> None:
         for name, mart in STAR_SCHEMA.items():
@@ -141,6 +169,19 @@ class Publisher:
         return f"{self.warehouse.root}/releases/{mart}" + (f"/export_date={day}" if day else "")
 
 
+def _write_counted(
+    models: Models, names: Collection[str], write: Callable[[str, DataFrame], DataFrame]
+) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Write tables side by side, and return what was stored and how many rows, each by name."""
+    written = {name: Observation() for name in names}
+
+    def counted(name: str) -> DataFrame:
+        return write(name, models[name].observe(written[name], F.count("*").alias("rows")))
+
+    stored = dict(zip(names, in_parallel(models.spark, counted, names)))
+    return stored, {name: written[name].get["rows"] for name in names}
+
+
 def _append(table: StoredTable, row: tuple) -> None:
     stored = table.read()
     table.replace(stored.union(small_frame(table.spark, [row], stored.schema)).coalesce(1))

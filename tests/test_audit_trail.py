@@ -15,11 +15,12 @@ from ordermart.models.registry import STAR_SCHEMA
 from ordermart.plans import jobs, release
 from ordermart.plans.history import CheckHistory
 from ordermart.plans.release import Publisher
-from ordermart.quality.checks import expression_is_true, not_null
+from ordermart.quality.checks import expression_is_true, not_null, unique, unique_combination
 from ordermart.session import small_frame
 from ordermart.sources.schemas import ARCHIVED_IN, RAW_SCHEMAS
 from tests.comparison import connect, sql_rows
-from tests.rows import bag, item, models_of, order
+from tests.reads import rows_read
+from tests.rows import bag, item, models_of, order, write_folder
 
 
 def day(number: int) -> date:
@@ -133,6 +134,48 @@ def test_an_export_is_judged_against_the_last_one_published(spark, warehouse, mo
     assert all(bag(publisher.published(mart)) == bag(sound[mart]) for mart in STAR_SCHEMA)
 
 
+def test_an_archived_export_is_read_once_with_its_nulls_and_repeats(spark, warehouse, tmp_path):
+    orders = [order("o1"), order("o1"), order(None)]
+    lines = [item("o1"), item("o1", 2, price=None), item(None, None), item(None, None)]
+    of_another_day = [item("o2", number) | {"export_date": day(2)} for number in range(1000)]
+    folder = write_folder(
+        tmp_path,
+        export_orders=[row | {"export_date": day(1)} for row in orders],
+        export_order_items=[row | {"export_date": day(1)} for row in lines] + of_another_day,
+    )
+    first = ExportArchive(Models.from_folder(spark, folder)).models_on(day(1))
+    checks = [
+        unique_combination("stg_order_items", "order_id", "order_item_id"),
+        not_null("stg_order_items", "order_id"),
+        unique("stg_orders", "order_id"),
+        unique("stg_sellers", "seller_id"),
+        unique("fact_sales", "sales_key"),
+    ]
+    publisher = Publisher(warehouse, checks, from_archive=True)
+
+    assert rows_read(spark, lambda: publisher.offer(day(1), first)) < 2 * len(of_another_day)
+    results = warehouse.audit("publish_checks").read()
+    assert set(bag(results, "model", "kind", "row_count", "failures")) == {
+        ("stg_order_items", "unique_combination", 4, 1),
+        ("stg_order_items", "not_null", 4, 2),
+        ("stg_orders", "unique", 3, 1),
+        ("stg_sellers", "unique", 0, 0),
+        ("fact_sales", "unique", 4, 2),
+    }
+    assert bag(publisher.report(), "line_count", "revenue") == {(4, 22): 1}
+
+
+@pytest.mark.parametrize("checked", ["fact_sales", "dim_sellers"])
+def test_a_shrunk_mart_is_found_and_only_an_unchecked_one_is_counted_again(
+    spark, warehouse, checked
+):
+    publisher = Publisher(warehouse, [not_null(checked, "seller_id")])
+    assert publisher.offer(day(1), export(spark, *[1.0] * 1000))
+    read = rows_read(spark, lambda: publisher.offer(day(2), export(spark)))
+    assert (read < 1000) == (checked == "fact_sales")
+    assert bag(publisher.report(), "decision", "shrunk_marts")["held", 1] == 1
+
+
 def test_an_empty_archive_has_no_trend_and_no_decisions(spark, empty_dir):
     assert jobs.check_failure_trend(spark, empty_dir).isEmpty()
     assert jobs.audited_publish(spark, empty_dir).isEmpty()
