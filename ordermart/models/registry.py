daily_run: reuse the row counts of its own writes

Symptom: A run counted the tables that it had just written, once for the build report and once more to choose how to check each key.
Evidence: Twenty scans of a run only counted rows whose number the load or the build had already reported. Each opened every file of its table and took two stages.
Fix: A run hands these numbers to its next step. Deduplicated reviews are still counted, and so is everything in a step that is retried or called alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1836 -> 931 s, shuffle 2.68 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 5.67 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5484 -> 3748 s, shuffle 16.50 -> 16.50 GB, spill 0.00 -> 0.00 GB, read 36.20 -> 34.06 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 972 -> 919 s, shuffle 2.66 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 5.65 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -116,7 +116,9 @@ class Models:
         return cls(spark, stored)
 
     @classmethod
-    def from_warehouse(cls, warehouse: Warehouse) -> Models:
+    def from_warehouse(
+        cls, warehouse: Warehouse, row_counts: Mapping[str, int] | None = None
+    ) -> Models:
         """The models of a warehouse. Its star schema must have been built before it is read."""
         spark = warehouse.spark
 
@@ -130,7 +132,7 @@ class Models:
                 return mart.read()
             return None if name in EXTENSIONS else warehouse.raw(name).read()
 
-        return cls(spark, stored)
+        return cls(spark, stored, row_counts)
 
     def __getitem__(self, name: str) -> DataFrame:
         with self._locks.setdefault(name, Lock()):

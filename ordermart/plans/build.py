@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -37,12 +37,15 @@ def build_staging(warehouse: Warehouse) -> None:
     in_parallel(warehouse.spark, partial(publish_view, warehouse), STAGING_VIEWS)
 
 
-def measure_staging(warehouse: Warehouse) -> list[BuiltModel]:
-    """Count what the staging views show."""
+def measure_staging(
+    warehouse: Warehouse, row_counts: Mapping[str, int] | None = None
+) -> list[BuiltModel]:
+    """Count what the staging views show, unless it follows from the raw tables' ``row_counts``."""
+    models = Models.from_warehouse(warehouse, row_counts)
 
     def measure(name: str) -> BuiltModel:
-        view = warehouse.spark.table(warehouse.staging(name))
-        return BuiltModel(name, "staging", "view", view.count(), len(view.columns))
+        columns = models[name].columns
+        return BuiltModel(name, "staging", "view", models.row_count(name), len(columns))
 
     return in_parallel(warehouse.spark, measure, STAGING_VIEWS)
 
@@ -59,18 +62,22 @@ def build_marts(warehouse: Warehouse, names: Collection[str] = STAR_SCHEMA) -> l
     return in_parallel(warehouse.spark, build, names)
 
 
-def build_warehouse(warehouse: Warehouse, extensions: Collection[str] = ()) -> list[BuiltModel]:
+def build_warehouse(
+    warehouse: Warehouse,
+    extensions: Collection[str] = (),
+    row_counts: Mapping[str, int] | None = None,
+) -> list[BuiltModel]:
     """Build staging, the star schema and the named extensions, in that order.
 
     Nothing of an earlier build stays behind to go stale. Other extensions are retired, so that
     their readers derive them from staging, and the current orders start again from this export.
+    ``row_counts`` has the sizes of raw tables that were just loaded, which saves counting them.
     """
     if unknown := set(extensions) - set(EXTENSIONS):
         raise ValueError(f"unknown extensions: {sorted(unknown)}")
     build_staging(warehouse)
-    marts, views = in_parallel(
-        warehouse.spark, lambda step: step(warehouse), [build_marts, measure_staging]
-    )
+    steps = [build_marts, partial(measure_staging, row_counts=row_counts)]
+    marts, views = in_parallel(warehouse.spark, lambda step: step(warehouse), steps)
     built = views + marts
     for name in EXTENSIONS:
         if name in extensions:

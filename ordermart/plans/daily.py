@@ -40,6 +40,7 @@ class DailyRun:
     extensions: Collection[str] = ()
     aliases: Mapping[str, str] = field(default_factory=dict)
     retry_delay_seconds: float = 300
+    _row_counts: Mapping[str, int] | None = field(default=None, init=False, repr=False)
 
     def run(self) -> bool:
         """Run the steps in order, store the report and tell whether every check passed.
@@ -51,7 +52,7 @@ class DailyRun:
         for name, step in {"load": self.load, "build": self.build, "check": self.check}.items():
             started = time.monotonic()
             try:
-                lines += [(name, *line) for line in self._with_retry(name, step)]
+                lines += [(name, *line) for line in self._with_retry(name, step, _written(lines))]
             except Exception as error:
                 self._store_report([*lines, (name, type(error).__name__, None, ERROR)])
                 raise
@@ -66,22 +67,28 @@ class DailyRun:
 
     def build(self) -> list[Line]:
         """Replace the views and marts; the amounts are their rows."""
-        built = build_warehouse(self.warehouse, self.extensions)
+        built = build_warehouse(self.warehouse, self.extensions, self._row_counts)
         return [(model.model, model.row_count, PASS) for model in built]
 
     def check(self) -> list[Line]:
         """Evaluate the checks; the amounts are their failures."""
-        return run_checks(self.warehouse, self.checks)
+        return run_checks(self.warehouse, self.checks, self._row_counts)
 
     def report(self) -> DataFrame:
         """The stored report of the last run on this warehouse."""
         return self.warehouse.audit(RUN_REPORT).read()
 
-    def _with_retry(self, name: str, step: Callable[[], list[Line]]) -> list[Line]:
+    def _with_retry(
+        self, name: str, step: Callable[[], list[Line]], row_counts: Mapping[str, int]
+    ) -> list[Line]:
+        """Only the first try relies on ``row_counts``; tables may be repaired during the wait."""
+        self._row_counts = row_counts
         try:
             return step()
         except Exception as error:
             log.warning("%s failed, next try in %s s: %s", name, self.retry_delay_seconds, error)
+        finally:
+            self._row_counts = None
         time.sleep(self.retry_delay_seconds)
         return step()
 
@@ -89,3 +96,8 @@ class DailyRun:
         schema = "step string, name string, amount bigint, status string"
         report = small_frame(self.warehouse.spark, lines, schema).coalesce(1)
         self.warehouse.audit(RUN_REPORT).replace(report, "What the last daily run did and found.")
+
+
+def _written(lines: list[tuple]) -> dict[str, int]:
+    """The rows of a report's tables, but for undeclared exports, which may bear a model's name."""
+    return {name: rows for step, name, rows, _ in lines if step == "build" or name in RAW_SCHEMAS}

@@ -15,11 +15,12 @@ from ordermart.models.staging import STAGING_VIEWS
 from ordermart.plans.check import CHECK_RESULTS
 from ordermart.plans.daily import DailyRun
 from ordermart.quality.audits import daily_control_totals
-from ordermart.quality.checks import expression_is_true
+from ordermart.quality.checks import expression_is_true, unique, unique_combination
 from ordermart.quality.declared import ALL_CHECKS
 from ordermart.sources.database import Database
 from ordermart.sources.schemas import RAW_SCHEMAS
-from tests.rows import bag, by_key, item, order, update, write_exports, write_folder
+from tests.reads import rows_read
+from tests.rows import bag, by_key, item, order, review, update, write_exports, write_folder
 
 CLEAN = {
     "raw_orders": [order("o1")],
@@ -172,6 +173,37 @@ def test_views_follow_a_reload_and_marts_wait_for_the_restart(warehouse, tmp_pat
     assert bag(totals) == {(date(2018, 3, 5), 1, 1, 11, True): 1}
 
 
+def test_a_run_does_not_count_again_what_it_has_written(spark, warehouse, tmp_path):
+    lines = [item("o1", number) for number in range(1000)]
+    keys = [
+        unique_combination("stg_order_items", "order_id", "order_item_id"),
+        unique("fact_sales", "sales_key"),
+    ]
+    run = DailyRun(warehouse, write_exports(tmp_path, **CLEAN | {"raw_order_items": lines}), keys)
+    # Two scans of the export, one for the fact and one for each key.
+    assert rows_read(spark, run.run) // len(lines) == 5
+
+
+def test_reported_sizes_are_those_stored_with_nulls_repeats_and_no_rows(warehouse, tmp_path):
+    source = write_exports(
+        tmp_path,
+        raw_orders=[order("o1"), order("o1"), order(None)],
+        raw_order_items=[item("o1"), item("o1"), item(None, None)],
+        raw_order_reviews=[review("r1"), review("r1"), review(None), review(None)],
+    )
+    (tmp_path / "stg_reviews.csv").write_text("number\n1\n2\n3\n")
+    run = DailyRun(warehouse, source, OWN_CHECKS)
+    run.run()
+    reported = by_key(run.report().where("step = 'build'"), "name", "amount")
+    models = Models.from_warehouse(warehouse)
+    assert reported == {name: models[name].count() for name in (*STAGING_VIEWS, *STAR_SCHEMA)}
+    assert (reported["stg_reviews"], reported["fact_sales"], reported["stg_sellers"]) == (2, 4, 0)
+
+    orders = warehouse.raw("raw_orders")
+    orders.replace(orders.read().distinct())
+    assert ("stg_orders", 2, "pass") in run.build()
+
+
 def test_a_step_is_tried_a_second_time(warehouse, tmp_path):
     tries = Counter()
 
